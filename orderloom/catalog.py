@@ -5,7 +5,9 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
-from importlib import import_module, resources
+from functools import cache
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,15 +27,21 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def defined_queries() -> list[str]:
+    """The names of the queries that have a SQL definition. Estimates, models and open searches have none."""
+    return [name for name in all_queries() if name in _sql_files()]
+
+
 def sql_definition(name: str) -> str:
     """A query's definition in DuckDB's SQL, over views named after the data folder's tables.
 
     The definitions lie in each package's ``sql`` folder. They are written for clarity rather than
     scale, and tests compare the Spark jobs with them. ``{{other}}`` stands for another definition.
     """
-    for package in PACKAGES:
-        file = resources.files(f"orderloom.{package}") / "sql" / f"{name}.sql"
-        if file.is_file():
-            text = file.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda mention: f"(\n{sql_definition(mention[1])})", text)
-    raise KeyError(f"There is no SQL definition named {name!r}.")
+    text = _sql_files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda mention: f"(\n{sql_definition(mention[1])})", text)
+
+
+@cache
+def _sql_files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}

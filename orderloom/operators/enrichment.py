@@ -64,7 +64,7 @@ def priced_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
         "category",
         reported_or("price", F.col("price")).alias("price"),
         "line.quantity",
-        reported_or("discount_percentage", F.col("discount_percentage")).alias("discount"),
+        reported_or("discount_percentage", F.zeroifnull("discount_percentage")).alias("discount"),
         "line",
     )
     gross = F.col("gross_amount")
