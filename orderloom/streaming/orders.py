@@ -18,6 +18,7 @@ from orderloom.session import in_parallel, materialize
 from orderloom.sources.snapshots import RECORDS, Draft, Snapshot
 from orderloom.streaming.sink import SnapshotSink, with_stored
 
+_COUNTED = "counted_orders"
 _SALES = ("order_count", "units", "gross_cents")
 _BASKET = ["customer_id", "basket"]
 
@@ -63,7 +64,7 @@ def total_hourly_sales(documents: DataFrame, sink: SnapshotSink) -> StreamingQue
     def apply(draft: Draft, batch: DataFrame) -> None:
         contribution = F.struct("seq", "hour_start", *_SALES)
         arrived = batch.groupBy("order_id").agg(F.min(contribution).alias("new"))
-        counted = draft.read("orders") if "orders" in draft.tables else batch.limit(0)
+        counted = draft.read(_COUNTED) if _COUNTED in draft.tables else batch.limit(0)
         compared = arrived.join(counted.select("order_id", contribution.alias("old")), "order_id", "left")
         replaced = materialize(compared.where("old IS NULL OR new.seq < old.seq"))
 
@@ -74,7 +75,7 @@ def total_hourly_sales(documents: DataFrame, sink: SnapshotSink) -> StreamingQue
         in_parallel(
             draft.spark,
             lambda: draft.add(RECORDS, hours.agg(*(F.sum(name).alias(name) for name in _SALES)), key=["hour_start"]),
-            lambda: draft.add("orders", replaced.select("order_id", "new.*"), key=["order_id"]),
+            lambda: draft.add(_COUNTED, replaced.select("order_id", "new.*"), key=["order_id"]),
         )
 
     return sink.start("hourly_sales", summaries, apply)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from orderloom.session import build_session
+from tests.messy_shop import write_messy_shop
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
+        # Tiny inputs never repay the optimizing compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
@@ -30,6 +34,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> Path:
+    return write_messy_shop(tmp_path_factory.mktemp("messy"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
