@@ -10,13 +10,7 @@ from orderloom.operators.components import component_roots
 from orderloom.operators.enrichment import customer_dimension
 from orderloom.operators.keyed import lookup
 from orderloom.operators.pairs import tiled_join
-from orderloom.session import materialize
-
-# Every way to cut a name in two, around one code point (gap 1) or between two (gap 0).
-_CUTS = """
-    flatten(transform(array(0, 1), gap -> transform(sequence(0, length(name) - gap), head ->
-        xxhash64(city, head, substring(name, 1, head), substring(name, head + gap + 1)))))
-"""
+from orderloom.session import materialize, task_count
 
 
 def linked_accounts(users: DataFrame, documents: DataFrame) -> DataFrame:
@@ -60,16 +54,16 @@ def near_duplicate_customers(users: DataFrame) -> DataFrame:
 
 
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
-    """Two names are one edit apart exactly when a cut of each leaves the same head and tail.
+    """Pairs of names one edit apart. Cut around one code point or between two, they leave the same head and tail.
 
     Names that share a cut differ in one code point only, so there are no false candidates and a
     cut's group is no larger than the alphabet. The final test only guards against hash collisions.
     """
-    cuts = spellings.select("city", "name", F.explode(F.expr(_CUTS)).alias("cut"))
-    groups = cuts.groupBy("city", "cut").agg(F.collect_list("name").alias("names")).where("size(names) > 1")
-    return (
-        groups.withColumn("name_a", F.explode("names"))
-        .select("city", "name_a", F.explode("names").alias("name_b"))
-        .where("name_a < name_b AND levenshtein(name_a, name_b, 1) = 1")
-        .distinct()
+    cuts = (
+        spellings.repartition(task_count(spellings.sparkSession), "city", "name")
+        .withColumn("step", F.expr("explode(sequence(0, 2 * length(name)))"))
+        .withColumns({"head": F.expr("left(name, int(step DIV 2))"), "tail": F.expr("substr(name, int((step + 3) DIV 2))")})
+        .select("city", "name", F.xxhash64("city", "head", "tail").alias("cut"))
     )
+    meetings = cuts.toDF("city", "name_a", "cut").join(cuts.toDF("city", "name_b", "cut").hint("merge"), ["cut", "city"])
+    return meetings.where("name_a < name_b AND levenshtein(name_a, name_b, 1) = 1").drop("cut").distinct()

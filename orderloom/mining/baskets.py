@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import lookup
 from orderloom.operators.pairs import tiled_join
-from orderloom.session import materialize
+from orderloom.session import in_parallel, materialize
 
+SHORT_BASKET = 8
 ITERATIONS_PER_CHECKPOINT = 4
 
+_STOP = ["stop", "is_basket"]
+
 
 def basket_members(documents: DataFrame) -> DataFrame:
     """The distinct pairs of ``order_id`` and ``product_id``, each with its basket's ``size``."""
@@ -83,29 +86,46 @@ def pair_affinity(documents: DataFrame) -> DataFrame:
 
 
 def product_rank(documents: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of products over joint purchases, weighted by baskets, with each one's distinct ``partners``.
-
-    Scores flow from products to baskets and back, so an iteration is linear in the order lines.
-    What a product would get back from itself is cancelled through a private basket of its own.
-    """
+    """PageRank of products over joint purchases, weighted by baskets, with each one's distinct ``partners``."""
     members = basket_members(documents).where("size > 1")
     products = product_baskets(members)
-    product_count = max(products.count(), 1)
-    shared = lookup(members, products, ["product_id"], "inner").selectExpr(
-        "product_id", "order_id AS hub", "false AS is_private", "weight", "1L AS payout"
+
+    def iterate() -> DataFrame:
+        product_count = max(products.count(), 1)
+        inbound, outbound = _routes(members, products)
+        arriving = F.sum(F.col("rank_score") * F.col("share")).alias("flow")
+        updated = ((1 - damping) / product_count + damping * F.sum("flow")).alias("rank_score")
+        scores = products.select("product_id", F.lit(1 / product_count).alias("rank_score"))
+        for iteration in range(1, iterations + 1):
+            flows = lookup(inbound, scores, ["product_id"], "inner").groupBy(*_STOP).agg(arriving)
+            scores = lookup(outbound, flows, _STOP, "inner").groupBy("product_id").agg(updated)
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
+        return scores
+
+    scores, partners = in_parallel(members.sparkSession, iterate, lambda: materialize(_partner_counts(members, products)))
+    return partners.join(scores, "product_id")
+
+
+def _routes(members: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shares of each product's score that go to each stop, and the products that each stop serves.
+
+    Within short baskets a score goes straight to the partners, merged over all such baskets. A long
+    basket is a stop of its own that serves all its members, so it costs two routes per line rather
+    than one per pair; a negative share cancels what a product would get back from itself.
+    """
+    short, long = members.where(F.col("size") <= SHORT_BASKET), members.where(F.col("size") > SHORT_BASKET)
+    direct = short.join(short.selectExpr("order_id", "product_id AS stop"), "order_id").where("product_id != stop")
+    legs = direct.selectExpr("product_id", "stop", "false AS is_basket", "1 AS times").union(
+        long.selectExpr("product_id", "stack(2, order_id, true, 1, product_id, false, -1)")
+    )
+    merged = legs.groupBy("product_id", *_STOP).agg(F.sum("times").alias("times"))
+    weighted = lookup(merged, products, ["product_id"], "inner")
+    inbound = weighted.selectExpr("product_id", *_STOP, "times / weight AS share")
+    outbound = long.selectExpr("order_id AS stop", "true AS is_basket", "product_id").union(
+        products.selectExpr("product_id", "false", "product_id")
     )
-    links = materialize(shared.union(products.selectExpr("product_id", "product_id", "true", "weight", "-baskets")))
-
-    hub = ["hub", "is_private"]
-    pooled = F.sum(F.col("rank_score") / F.col("weight")).alias("pool")
-    paid_out = ((1 - damping) / product_count + damping * F.sum(F.col("pool") * F.col("payout"))).alias("rank_score")
-    scores = products.select("product_id", F.lit(1 / product_count).alias("rank_score"))
-    for iteration in range(1, iterations + 1):
-        pools = lookup(links, scores, ["product_id"], "inner").groupBy(*hub).agg(pooled)
-        scores = lookup(links, pools, hub, "inner").groupBy("product_id").agg(paid_out)
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return _partner_counts(members, products).join(scores, "product_id")
+    return materialize(inbound), materialize(outbound)
 
 
 def frequent_sets(documents: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:

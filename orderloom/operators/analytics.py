@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.baskets import basket_faults, line_fields
 from orderloom.functions.money import discount_ratio, finite, line_discount, line_gross, round_money, sum_money
 from orderloom.functions.text import clean_email, email_domain, trimmed_name
 from orderloom.functions.utc import utc_date, utc_hour
-from orderloom.operators.enrichment import basket_faults
 from orderloom.operators.keyed import first_per_key
 from orderloom.operators.scoring import score_customers
 from orderloom.schemas import WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
@@ -54,19 +54,20 @@ def first_documents(documents: DataFrame, *columns: Column | str) -> DataFrame:
 
 def order_lines(documents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per line of accepted documents, with its amounts and its document's header."""
-    gross = line_gross(F.col("line.price"), F.col("line.quantity"))
-    return documents.withColumn("line", F.explode("products")).select(
+    lines = documents.select(
         *within,
         "order_id",
         "seq",
         F.col("customer.id").alias("customer_id"),
         "order_timestamp",
         round_money(finite(F.col("shipping_cost"))).alias("shipping_cost"),
-        F.col("line.id").alias("product_id"),
-        "line.category",
-        "line.quantity",
-        gross.alias("gross_amount"),
-        line_discount(gross, F.col("line.discount")).alias("discount_amount"),
+        F.inline(line_fields("id", "category", "quantity", "price", "discount")),
+    )
+    return (
+        lines.withColumnRenamed("id", "product_id")
+        .withColumn("gross_amount", line_gross(F.col("price"), F.col("quantity")))
+        .withColumn("discount_amount", line_discount(F.col("gross_amount"), F.col("discount")))
+        .drop("price", "discount")
     )
 
 

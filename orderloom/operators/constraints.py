@@ -54,8 +54,11 @@ def _first_broken_rule(field: T.StructField) -> str:
         rules["too_long"] = f"length({name}) > {text_limit(name)}"
     if is_count(field):
         rules["negative"] = f"{name} < 0"
-    if is_count(field) or is_decimal:
         rules["out_of_range"] = f"try_cast({name} AS {field.dataType.simpleString()}) IS NULL"
+    if is_decimal:
+        whole_digits, places = field.dataType.precision - field.dataType.scale, field.dataType.scale
+        rounds_up_to_overflow = f"{'9' * whole_digits}.{'9' * places}5"
+        rules["out_of_range"] = f"abs({name}) >= {rounds_up_to_overflow}"
     branches = " ".join(f"WHEN {broken} THEN '{name}:{rule}'" for rule, broken in rules.items())
     return f"CASE {branches} END"
 
@@ -78,7 +81,7 @@ def screen_rows(rows: DataFrame, table: WarehouseTable, customer_ids: DataFrame
     is_sound = F.isnull(F.coalesce(*broken))
     return Screened(
         checked.where(is_sound).selectExpr(*stored_form),
-        checked.where(~is_sound).select(*rows.columns, F.array_compact(F.array(*broken)).alias(REASONS)),
+        checked.where(~is_sound).select(*rows.columns, F.split(F.concat_ws(",", *broken), ",").alias(REASONS)),
     )
 
 

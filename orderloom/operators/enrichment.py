@@ -12,10 +12,11 @@ from orderloom.functions import derived
 from orderloom.functions.money import finite, round_money, shipping_cost, sum_money
 from orderloom.functions.text import clean_email, full_name
 from orderloom.operators.keyed import first_per_key, lookup
-from orderloom.operators.ordering import number_rows
+from orderloom.operators.ordering import number_rows, sort_by_position
 from orderloom.operators.validation import REASONS, Screened, reasons_list
-from orderloom.session import materialize
+from orderloom.session import in_parallel, materialize
 
+LINE_FAULTS = ("empty_basket", "bad_line", "unknown_product")
 TOTAL_COLUMNS = ("total_items", "gross_amount", "total_discount_amount", "net_amount")
 DOCUMENT_COLUMNS = ("order_timestamp", "customer", "products", "payment_details", "shipping_cost", *TOTAL_COLUMNS)
 
@@ -96,19 +97,21 @@ def with_net_and_shipping(baskets: DataFrame) -> DataFrame:
     )
 
 
-def basket_faults() -> dict[str, Column]:
-    """What can be wrong with the ``products`` list of a cart or an order document."""
-    return {
-        "empty_basket": F.expr("products IS NULL OR size(products) = 0 OR exists(products, line -> line IS NULL)"),
-        "bad_line": F.expr("exists(products, line -> line IS NOT NULL AND (line.id IS NULL OR line.quantity IS NULL))"),
-    }
-
-
-def unsellable_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """``seq``, ``cart_id`` and ``product_id`` of the lines whose product is unknown or has no category."""
-    lines = carts.select("seq", "cart_id", F.explode("products.id").alias("product_id"))
-    sellable = catalogue.where("category IS NOT NULL").select("product_id")
-    return lookup(lines.where("product_id IS NOT NULL"), sellable, ["product_id"], "left_anti")
+def faulty_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``seq``, ``cart_id`` and the ``LINE_FAULTS`` flags of every line, or missing line, that cannot be priced."""
+    lines = carts.select("seq", "cart_id", F.explode_outer("products").alias("line")).selectExpr(
+        "seq",
+        "cart_id",
+        "line.id AS product_id",
+        "line IS NULL AS empty_basket",
+        "line IS NOT NULL AND (line.id IS NULL OR line.quantity IS NULL) AS bad_line",
+    )
+    return (
+        lookup(lines, catalogue.select("product_id", "category"), ["product_id"])
+        .withColumn("unknown_product", F.expr("product_id IS NOT NULL AND category IS NULL"))
+        .where(" OR ".join(LINE_FAULTS))
+        .select("seq", "cart_id", *LINE_FAULTS)
+    )
 
 
 def judge_carts(carts: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -117,25 +120,22 @@ def judge_carts(carts: DataFrame, users: DataFrame, catalogue: DataFrame) -> Dat
     Only flags and counts are aggregated, so a cart id with any number of rows costs constant memory.
     """
     known_users = users.select("user_id").dropna().distinct().withColumn("is_known", F.lit(True))
-    flags = ("unknown_user", *basket_faults(), "unknown_product")
-    row_evidence = lookup(carts.withColumns(basket_faults()).drop("products"), known_users, ["user_id"]).withColumns(
-        {"unknown_user": F.isnull("is_known"), "is_record": F.lit(True)}
-    )
-    line_evidence = unsellable_lines(carts, catalogue).select("cart_id", F.lit(True).alias("unknown_product"))
+    records = lookup(carts.drop("products"), known_users, ["user_id"]).withColumn("unknown_user", F.isnull("is_known"))
+    flags = ("unknown_user", *LINE_FAULTS)
     summary = (
-        row_evidence.unionByName(line_evidence, allowMissingColumns=True)
+        records.unionByName(faulty_lines(carts, catalogue), allowMissingColumns=True)
         .groupBy("cart_id")
         .agg(
             F.min("user_id").alias("user_id"),
             F.min("seq").alias("first_seq"),
-            F.count("is_record").alias("record_count"),
+            F.count("unknown_user").alias("record_count"),
             (F.min("user_id") != F.max("user_id")).alias("conflicting_users"),
             *(F.bool_or(name).alias(name) for name in flags),
         )
     )
-    faults = {name: F.col(name) for name in ("conflicting_users", *flags)}
-    reasons = F.when(F.col("cart_id").isNull(), F.array(F.lit("null_cart_id"))).otherwise(reasons_list(faults))
-    return summary.select("cart_id", "user_id", "first_seq", "record_count", reasons.alias(REASONS))
+    has_id = F.isnotnull("cart_id")
+    faults = {"null_cart_id": ~has_id} | {name: has_id & F.col(name) for name in ("conflicting_users", *flags)}
+    return summary.select("cart_id", "user_id", "first_seq", "record_count", reasons_list(faults).alias(REASONS))
 
 
 def signup_dates(orders: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def derived_order_fields(carts: DataFrame) -> DataFrame:
 def enrich(carts: DataFrame, users: DataFrame, products: DataFrame) -> Screened:
     """One order document per sound cart, and the rows of all other carts with their reasons.
 
-    ``order_sequence`` numbers the documents from 0 in the order in which their carts first came.
+    The documents are sorted by ``order_sequence``, which numbers them from 0 as their carts first came.
     Carts are judged before any lines are gathered, so only baskets that are returned are ever built.
     """
     catalogue = product_dimension(products)
@@ -177,16 +177,15 @@ def enrich(carts: DataFrame, users: DataFrame, products: DataFrame) -> Screened:
 
     profile = F.struct(F.col("customer_id").alias("id"), "name", "email", "city", "signup_date")
     customers = signup_dates(orders).join(customer_dimension(users), "customer_id")
-    headers = lookup(
-        number_rows(orders, ["first_seq"], "order_sequence"),
-        customers.select("customer_id", profile.alias("customer")),
-        ["customer_id"],
+    numbered, order_count = in_parallel(
+        carts.sparkSession, lambda: number_rows(orders, ["first_seq"], "order_sequence"), orders.count
     )
+    headers = lookup(numbered, customers.select("customer_id", profile.alias("customer")), ["customer_id"])
     sound_carts = lookup(carts, refused.select("cart_id"), ["cart_id"], "left_anti")
     baskets = _gather_baskets(priced_lines(sound_carts, catalogue))
-    documents = with_time_and_payment(baskets.join(headers, "order_id"))
+    documents = sort_by_position(baskets.join(headers, "order_id"), "order_sequence", order_count)
     return Screened(
-        documents.select("order_id", "order_sequence", *DOCUMENT_COLUMNS),
+        with_time_and_payment(documents).select("order_id", "order_sequence", *DOCUMENT_COLUMNS),
         lookup(carts, refused, ["cart_id"], "inner"),
     )
 

@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import lookup
-from orderloom.session import materialize
+from orderloom.session import materialize, task_count
 
 SortOrder = Sequence[Column | str]
 
+ROWS_PER_TASK = 1_000_000
+
 _SLICE = "_slice"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -36,6 +38,13 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str, start: int = 0) ->
     return carried.withColumn(name, F.col(name) + F.zeroifnull("_before") + start).drop(_SLICE, "_before")
 
 
+def sort_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
+    """Sort by a column that is spread evenly over 0 to ``size``, without the extra pass that sampling takes."""
+    tasks = max(task_count(rows.sparkSession), size // ROWS_PER_TASK)
+    task = F.expr(f"int({position} DIV {size // tasks + 1})")
+    return rows.repartitionById(tasks, task).sortWithinPartitions(position)
+
+
 def running_sums(rows: DataFrame, order: SortOrder, sums: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of a non-null value over this row and all before it."""
     totals = {f"_before_{name}": F.sum(value) for name, value in sums.items()}
@@ -75,7 +84,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
         F.min(F.when(place * quantile.denominator >= F.col("_size") * quantile.numerator, F.col(value))).alias(name)
         for name, quantile in quantiles.items()
     ]
-    return lookup(placed, extents, keys, "inner").groupBy(*keys).agg(*picks)
+    return materialize(lookup(placed, extents, keys, "inner").groupBy(*keys).agg(*picks))
 
 
 def _range_slices(rows: DataFrame, order: SortOrder) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.json_values import element_json, parse_object, string_value
 from orderloom.schemas import ENRICHED_ORDERS, SYNTHETIC_ORDERS
+from orderloom.session import materialize
 
 # The datasets that each source setting accepts, the preferred one first.
 ORDER_SOURCES = {
@@ -60,7 +61,7 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 def select_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """The files whose ``file_path`` is among the chosen. Choose on names first, so that only these are parsed."""
-    return files.join(chosen.select("file_path"), "file_path", "left_semi")
+    return files.join(materialize(chosen.select("file_path").dropna()), "file_path", "left_semi")
 
 
 def file_records(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.baskets import total
 from orderloom.functions.derived import varied_discount, varied_quantity
-from orderloom.functions.money import cents, line_discount, line_gross
+from orderloom.functions.money import cents
 from orderloom.operators.enrichment import DOCUMENT_COLUMNS, signup_dates, with_net_and_shipping, with_time_and_payment
 from orderloom.operators.keyed import lookup
+from orderloom.operators.ordering import sort_by_position
 
 FIRST_ORDER_ID = 1_000_001
 REPLICAS_PER_RUN = 1024
-ORDERS_PER_TASK = 1_000_000
 
 
 def upsample(templates: DataFrame, template_count: int, target_rows: int) -> DataFrame:
@@ -28,12 +29,10 @@ def upsample(templates: DataFrame, template_count: int, target_rows: int) -> Dat
     if target_rows <= 0:
         raise ValueError("The target row count must be positive.")
     runs = _replica_runs(templates, template_count, target_rows)
-    tasks = max(templates.sparkSession.sparkContext.defaultParallelism, -(-target_rows // ORDERS_PER_TASK))
 
     def expand(rows: DataFrame) -> DataFrame:
-        spread = rows.repartitionById(tasks, F.floor(F.col("first_row") / target_rows * tasks).cast("int"))
         return (
-            spread.sortWithinPartitions("first_row")
+            sort_by_position(rows, "first_row", target_rows)
             .withColumn("row", F.explode(F.sequence("first_row", "last_row")))
             .withColumns({"order_id": F.col("row") + FIRST_ORDER_ID, "replica_index": F.expr("row - template_row")})
         )
@@ -73,21 +72,13 @@ def _varied_line(line: Column) -> Column:
 
 
 def _with_basket_sums(orders: DataFrame) -> DataFrame:
-    """Total each order's own list of lines, without a shuffle."""
-
-    def gross(line: Column) -> Column:
-        return line_gross(line["price"], line["quantity"])
-
-    def discount(line: Column) -> Column:
-        return line_discount(gross(line), line["discount"])
-
-    def money_total(amount) -> Column:
-        return F.aggregate("products", F.lit(0.0), lambda total, line: total + F.zeroifnull(cents(amount(line)))) / 100.0
-
-    return orders.withColumns(
+    """Total each order's own lines, whose prices and discounts are rounded already, without a shuffle."""
+    gross = F.zip_with("products.price", "products.quantity", lambda price, quantity: cents(price * quantity))
+    discounts = F.zip_with("gross_cents", "products.discount", lambda whole, off: cents(whole / 100.0 * (off / 100.0)))
+    return orders.withColumn("gross_cents", gross).withColumns(
         {
-            "total_items": F.expr("aggregate(products, 0L, (total, line) -> total + line.quantity)"),
-            "gross_amount": money_total(gross),
-            "total_discount_amount": money_total(discount),
+            "total_items": total(F.col("products.quantity"), "bigint"),
+            "gross_amount": total(F.col("gross_cents"), "double") / 100.0,
+            "total_discount_amount": total(discounts, "double") / 100.0,
         }
     )

@@ -25,7 +25,7 @@ class Screened(NamedTuple):
 
 def reasons_list(faults: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in faults.items())))
+    return F.concat(*(F.when(holds, F.array(F.lit(name))).otherwise(F.array()) for name, holds in faults.items()))
 
 
 def screen(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:

@@ -37,7 +37,7 @@ def run_enrichment(
     draft = SnapshotStore(spark, interim_root, ENRICHED_ORDERS).draft()
     in_parallel(
         spark,
-        lambda: draft.write(RECORDS, documents.orderBy("order_sequence"), file_format=file_format),
+        lambda: draft.write(RECORDS, documents, file_format=file_format),
         lambda: draft.quarantine("carts", rejected),
     )
     return draft.publish(source_snapshot_paths=source_paths(raw))

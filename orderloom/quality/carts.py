@@ -9,6 +9,7 @@ from orderloom.functions.money import finite, line_discount, line_gross, whole_c
 from orderloom.operators.enrichment import judge_carts, product_dimension
 from orderloom.operators.keyed import lookup, repeated_keys
 from orderloom.operators.validation import REASONS
+from orderloom.session import materialize
 
 
 def cart_rejects(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def duplicate_ids(rows: DataFrame, id_column: str) -> DataFrame:
 
     Ids are counted on their own first, so only the rows of repeated ids are compared in full.
     """
-    repeated = lookup(rows, repeated_keys(rows, [id_column]).select(id_column), [id_column], "left_semi")
+    repeated = lookup(rows, materialize(repeated_keys(rows, [id_column])), [id_column], "left_semi")
     versions = repeated.groupBy(*(name for name in rows.columns if name != "seq")).agg(
         F.count("*").alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import paging
 from orderloom.quality import api, carts, files, orders, records, warehouse
+from orderloom.session import in_parallel
 from orderloom.sources.json_folders import read_snapshot_files
 from orderloom.sources.tables import read_table, read_tables
 
@@ -82,11 +83,12 @@ def cart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart, user, product and order ids that repeat, and whether their copies conflict."""
-    findings = (
-        carts.duplicate_ids(read_table(spark, data_dir, table), id_column).select(F.lit(table).alias("table_name"), "*")
-        for table, id_column in _RECORD_IDS.items()
-    )
-    return reduce(DataFrame.union, findings)
+
+    def check(table: str) -> DataFrame:
+        findings = carts.duplicate_ids(read_table(spark, data_dir, table), _RECORD_IDS[table])
+        return findings.select(F.lit(table).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(check, table) for table in _RECORD_IDS)))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

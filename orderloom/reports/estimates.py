@@ -13,6 +13,7 @@ from orderloom.functions.utc import utc_month
 from orderloom.operators.keyed import lookup
 from orderloom.reports.products import document_lines
 from orderloom.reports.sales import with_segment
+from orderloom.session import materialize
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
@@ -59,10 +60,10 @@ def order_value_quantiles(orders: DataFrame, customers: DataFrame, percentiles:
 
 def heavy_products(documents: DataFrame, share: float = 0.004) -> DataFrame:
     """Each month's products whose estimated share of the order lines is at least ``share``."""
-    lines = document_lines(documents, utc_month(F.col("order_timestamp")).alias("order_month"))
+    lines = document_lines(documents, utc_month(F.col("order_timestamp")).alias("order_month"), "id")
     most_frequent = F.expr(f"approx_top_k(product_id, {math.ceil(2 / share)}, {TRACKED_PRODUCTS})")
     months = (
-        lines.dropna(subset=["order_month", "product_id"])
+        lines.dropna()
         .groupBy("order_month")
         .agg(F.count("*").alias("month_lines"), most_frequent.alias("leaders"))
     )
@@ -91,7 +92,7 @@ def stratified_order_sample(orders: DataFrame, one_in: int = 100) -> DataFrame:
     histogram = drawn.groupBy(*bin_key).count()
     bins = histogram.select(*bin_key, (quota - taken_before).alias("room"), (size / quota).alias("sample_weight"))
     return (
-        lookup(drawn, bins.where("room > 0"), bin_key, "inner")
+        lookup(drawn, materialize(bins.where("room > 0")), bin_key, "inner")
         .withColumn("place", F.row_number().over(Window.partitionBy(*bin_key).orderBy("draw", "order_id")))
         .where("place <= room")
         .drop("draw", "bin", "room", "place")

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.baskets import line_fields
 from orderloom.functions.money import finite, line_discount, line_gross, whole_cents
 from orderloom.functions.utc import utc_date
 from orderloom.operators.analytics import first_documents
 from orderloom.operators.keyed import top_per_key
 
 
-def document_lines(documents: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per line, its fields at the top level and its id as ``product_id``, beside the given columns."""
-    lines = documents.select(*columns, F.explode("products").alias("line"))
-    return lines.select("*", "line.*").drop("line").withColumnRenamed("id", "product_id")
+def document_lines(documents: DataFrame, column: Column | str, *fields: str) -> DataFrame:
+    """One row per line: a column of its document and some of its own fields, with ``id`` as ``product_id``."""
+    return documents.select(column, F.inline(line_fields(*fields))).withColumnRenamed("id", "product_id")
 
 
 def category_contribution(documents: DataFrame) -> DataFrame:
     """Each order's gross amount split over its categories, largest first."""
-    lines = document_lines(documents, "order_id").dropna(subset=["order_id", "category", "quantity"])
+    lines = document_lines(documents, "order_id", "category", "price", "quantity")
+    lines = lines.dropna(subset=["order_id", "category", "quantity"])
     gross = whole_cents(line_gross(F.col("price"), F.col("quantity")))
     parts = lines.groupBy("order_id", "category").agg(
         F.zeroifnull(F.sum(gross)).alias("gross_cents"), F.sum("quantity").alias("units")
@@ -35,7 +36,8 @@ def category_contribution(documents: DataFrame) -> DataFrame:
 
 def top_products_per_category(documents: DataFrame, count: int = 5) -> DataFrame:
     """Each category's products with the highest net sales. A missing price or discount counts as 0."""
-    lines = document_lines(documents, "order_id").dropna(subset=["order_id", "product_id", "category", "quantity"])
+    lines = document_lines(documents, "order_id", "id", "category", "price", "quantity", "discount")
+    lines = lines.dropna(subset=["order_id", "product_id", "category", "quantity"])
     gross = line_gross(F.col("price"), F.col("quantity"))
     net = whole_cents(gross - F.zeroifnull(line_discount(gross, F.col("discount"))))
     sales = lines.groupBy("category", "product_id").agg(
@@ -52,7 +54,7 @@ def product_price_history(documents: DataFrame) -> DataFrame:
 
     Lines are reduced to one row per product and day before any window runs.
     """
-    lines = document_lines(documents, utc_date(F.col("order_timestamp")).alias("day"))
+    lines = document_lines(documents, utc_date(F.col("order_timestamp")).alias("day"), "id", "price")
     priced = lines.select("product_id", "day", whole_cents(F.col("price")).alias("price_cents")).dropna()
     commonest = F.min(F.struct(-F.col("count"), "price_cents"))["price_cents"]
     daily = priced.groupBy(*priced.columns).count().groupBy("product_id", "day").agg(commonest.alias("price_cents"))
@@ -75,9 +77,9 @@ def product_price_history(documents: DataFrame) -> DataFrame:
 
 def discount_response(documents: DataFrame) -> DataFrame:
     """Per category, the least-squares fit of the logarithm of the quantity on the discount percentage."""
-    fitted_fields = F.arrays_zip(*(F.col("products")[name].alias(name) for name in ("category", "quantity", "discount")))
     points = (
-        document_lines(first_documents(documents, fitted_fields.alias("products")))
+        first_documents(documents, line_fields("category", "quantity", "discount").alias("lines"))
+        .select(F.inline("lines"))
         .where("quantity > 0")
         .select("category", finite(F.col("discount")).alias("x"), F.ln("quantity").alias("y"))
         .dropna()

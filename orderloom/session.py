@@ -19,7 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A JSON object that repeats a key keeps the last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterations and stream batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -65,9 +66,15 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Like a checkpoint, this cuts the lineage. Unlike one, it lets later steps skip columns and
+    tells the planner the true size, so that a small result is joined without shuffling the other side.
+    """
+    spark = rows.sparkSession
+    path = new_work_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

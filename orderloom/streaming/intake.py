@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.money import sum_money
 from orderloom.operators.enrichment import (
-    basket_faults,
+    LINE_FAULTS,
     basket_sums,
+    faulty_lines,
     priced_lines,
     product_dimension,
-    unsellable_lines,
     with_net_and_shipping,
 )
 from orderloom.operators.keyed import lookup
@@ -83,19 +83,19 @@ def read_catalogue(snapshot: Snapshot) -> DataFrame:
 def total_carts(carts: DataFrame, products: DataFrame, sink: SnapshotSink) -> StreamingQuery:
     """Keep each cart's totals and shipping, adding rows as they arrive and quarantining faulty ``carts`` rows."""
     catalogue = materialize(product_dimension(products))
-    faults = {"null_cart_id": F.isnull("cart_id"), **basket_faults(), "unknown_product": F.col("is_unsellable")}
+    faults = {"null_cart_id": F.isnull("cart_id")} | {name: F.col(name) for name in LINE_FAULTS}
     amounts = [sum_money(F.col(name)).alias(name) for name in ("gross_amount", "total_discount_amount")]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        unsellable = unsellable_lines(batch, catalogue).selectExpr("seq", "true AS is_unsellable").distinct()
-        accepted, rejected = screen(batch.join(unsellable, "seq", "left"), faults)
+        flags = faulty_lines(batch, catalogue).groupBy("seq").agg(*(F.bool_or(name).alias(name) for name in LINE_FAULTS))
+        accepted, rejected = screen(batch.join(materialize(flags), "seq", "left"), faults)
         arrived = priced_lines(accepted, catalogue).groupBy("cart_id").agg(*basket_sums())
         parts = with_stored(arrived, draft, RECORDS, batch.select("cart_id"))
         totals = parts.groupBy("cart_id").agg(F.sum("total_items").alias("total_items"), *amounts)
         in_parallel(
             draft.spark,
             lambda: draft.add(RECORDS, with_net_and_shipping(totals), key=["cart_id"]),
-            lambda: draft.quarantine("carts", rejected.drop("is_unsellable")),
+            lambda: draft.quarantine("carts", rejected.drop(*LINE_FAULTS)),
         )
 
     return sink.start("cart_totals", carts, apply)

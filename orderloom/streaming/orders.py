@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.baskets import basket_faults, total
 from orderloom.functions.money import line_gross, whole_cents
 from orderloom.functions.utc import MICROS_PER_SECOND, MINUTE, hour_start
 from orderloom.operators.analytics import document_faults, merge_lines, order_facts, order_lines
-from orderloom.operators.enrichment import basket_faults
 from orderloom.operators.keyed import lookup
 from orderloom.operators.validation import screen
 from orderloom.session import in_parallel, materialize
@@ -47,18 +45,14 @@ def total_hourly_sales(documents: DataFrame, sink: SnapshotSink) -> StreamingQue
     Each order's counted document is remembered. If one with a lower ``seq`` comes after all, the
     old contribution is taken back, so past hours are corrected without being recomputed.
     """
-
-    def line_total(value: Callable[[Column], Column]) -> Column:
-        total = F.aggregate("products", F.lit(0).cast("bigint"), lambda so_far, line: so_far + F.zeroifnull(value(line)))
-        return F.zeroifnull(total)
-
+    gross = F.zip_with("products.price", "products.quantity", lambda price, units: whole_cents(line_gross(price, units)))
     summaries = documents.where("order_id IS NOT NULL").select(
         "order_id",
         "seq",
         hour_start(F.col("order_timestamp")).alias("hour_start"),
         F.lit(1).cast("bigint").alias("order_count"),
-        line_total(lambda line: line["quantity"]).alias("units"),
-        line_total(lambda line: whole_cents(line_gross(line["price"], line["quantity"]))).alias("gross_cents"),
+        total(F.col("products.quantity"), "bigint").alias("units"),
+        total(gross, "bigint").alias("gross_cents"),
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tiny inputs never repay the optimizing compiler's work.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),

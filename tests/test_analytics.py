@@ -64,10 +64,12 @@ def test_dominant_category_compares_cents_and_skips_null(transform):
 
 
 def test_faulty_documents_are_quarantined_or_fail_a_strict_run(transform):
-    documents = document(1, 10, line(1)), document(2, 10, None, signup_date=None), document(3, 10, line(1, quantity=None))
+    documents = document(1, 10, line(1)), document(2, 10, signup_date=None), document(3, 10, line(1, quantity=None))
+    documents += (document(4, 10, line(1), None),)
     assert rows(transform(*documents).rejected("documents"), "order_id", "reasons") == [
         (2, ["null_signup_date", "empty_basket"]),
         (3, ["bad_line"]),
+        (4, ["bad_line"]),
     ]
     with pytest.raises(RejectedRowsError, match="bad_line"):
         transform(*documents, strict=True)
