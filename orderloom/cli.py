@@ -25,13 +25,16 @@ from orderloom.plans.transform import CUSTOMER_TABLE, ORDER_TABLE, run_transform
 from orderloom.schemas import RAW_RESOURCES
 from orderloom.session import build_session
 from orderloom.sources.database import DEFAULT_BATCH_SIZE, Database
-from orderloom.sources.inputs import RawInputs, latest_orders, latest_raw, order_table, raw_tables
+from orderloom.sources.inputs import RawInputs, extracted_run, latest_orders, latest_raw, order_table, raw_tables
 from orderloom.sources.json_folders import read_snapshot_files
 from orderloom.sources.saved_tables import FILE_FORMATS, save_table
 from orderloom.sources.shop_api import LivePages, PageSource, RecordedPages, RetryPolicy
-from orderloom.sources.snapshots import Snapshot
+from orderloom.sources.snapshots import Snapshot, SnapshotStore
 from orderloom.sources.tables import read_table, read_tables
 from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming.jobs import STREAM_JOBS
+from orderloom.streaming.replay import read_arrivals
+from orderloom.streaming.sink import SnapshotSink
 
 _OPTIONS = {
     "--root": {"default": "data", "help": "folder for all zones and the warehouse"},
@@ -49,6 +52,7 @@ _OPTIONS = {
     "--connections": {"type": int, "default": 8, "help": "most requests or database sessions at once"},
     "--max-attempts": {"type": int, "default": MAX_ATTEMPTS, "help": "tries per page"},
     "--backoff-seconds": {"type": float, "default": 1.0, "help": "first wait before a retry; it then doubles"},
+    "--run-id": {"type": int, "help": "which extracted run to read; default: each resource's latest"},
     "--target-rows": {"type": int, "help": "default: three per enriched order, and at least 10000"},
     "--source": {"choices": tuple(ORDER_SOURCES), "default": "auto", "help": "which orders to analyse"},
     "--as-of-date": {"type": date.fromisoformat, "help": "date for customer tenure; default: today in UTC"},
@@ -59,11 +63,15 @@ _OPTIONS = {
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per database batch"},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1]},
     "--output": {"help": "new folder for the result; default: show its first rows"},
+    "--interval": {"help": "time between batches, such as '1 minute'; default: stop when caught up"},
+    "--files-per-batch": {"type": int},
+    "job": {"choices": tuple(STREAM_JOBS)},
     "name": {"help": "the query; the command 'queries' lists them"},
 }
 _API_OPTIONS = ("--base-url", "--recording", "--page-size", "--timeout-seconds", "--connections")
-_ENRICH_OPTIONS = ("--data-dir", "--raw-root", "--interim-root", "--strict", "--format")
-_TRANSFORM_OPTIONS = ("--data-dir", "--interim-root", "--processed-root", "--source", "--as-of-date", "--strict", "--format")
+_STAGE_OPTIONS = ("--data-dir", "--interim-root", "--strict", "--format")
+_ENRICH_OPTIONS = (*_STAGE_OPTIONS, "--raw-root", "--run-id")
+_TRANSFORM_OPTIONS = (*_STAGE_OPTIONS, "--processed-root", "--source", "--as-of-date")
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +95,10 @@ def upsample(spark: SparkSession, args: Namespace) -> None:
 
 def transform(spark: SparkSession, args: Namespace) -> Snapshot:
     """Build the order and customer tables from the latest orders."""
-    orders = order_table(spark, args.data_dir) if args.data_dir else latest_orders(spark, args.interim_root, args.source)
+    if args.data_dir:
+        orders = order_table(spark, args.data_dir)
+    else:
+        orders = latest_orders(spark, args.interim_root, args.source)
     return _describe(run_transformation(spark, orders, args.processed_root, args.as_of_date, args.strict, args.format))
 
 
@@ -133,6 +144,18 @@ def run(spark: SparkSession, args: Namespace) -> None:
     print(f"Finished stage {args.stop_after} in {args.root}")
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume a streaming job on the Parquet files that land in a folder."""
+    job = STREAM_JOBS[args.job]
+    if job.static_tables and not args.data_dir:
+        raise ValueError(f"Give --data-dir, the folder with {' and '.join(job.static_tables)}.")
+    store = Warehouse(spark, args.root) if job.writes_warehouse else SnapshotStore(spark, args.root, args.job)
+    arrivals = read_arrivals(spark, args.input, job.table, args.files_per_batch)
+    static_tables = read_tables(spark, args.data_dir, *job.static_tables)
+    job.start(arrivals, *static_tables, SnapshotSink(store, args.interval)).awaitTermination()
+    print(f"Caught up with {args.input} in {store.path}")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query over a folder of Parquet tables."""
     if args.name not in all_queries():
@@ -155,6 +178,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     replay: ("--input", "--warehouse-root"),
     delete: ("--input", "--warehouse-root"),
     run: ("--data-dir", *_API_OPTIONS, "--root", "--as-of-date", "--target-rows", "--stop-after"),
+    stream: ("job", "--input", "--root", "--data-dir", "--interval", "--files-per-batch"),
     query: ("name", "--input", "--output", "--format"),
 }
 
@@ -180,7 +204,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="orderloom", description="Order and customer analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for action, options in _COMMANDS.items():
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
@@ -198,7 +223,9 @@ def _page_source(args: Namespace) -> PageSource:
 
 
 def _raw_inputs(spark: SparkSession, args: Namespace) -> RawInputs:
-    return raw_tables(spark, args.data_dir) if args.data_dir else latest_raw(spark, args.raw_root)
+    if args.data_dir:
+        return raw_tables(spark, args.data_dir)
+    return latest_raw(spark, args.raw_root) if args.run_id is None else extracted_run(spark, args.raw_root, args.run_id)
 
 
 def _describe(snapshot: Snapshot) -> Snapshot:

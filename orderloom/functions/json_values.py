@@ -55,6 +55,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def integer_value(value: Column) -> Column:
+    """A JSON integer as a bigint; null for a value of any other type."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
 def element_json(value: Column, text: Column) -> Column:
     """A list element as JSON, given that element read both as VARIANT and as a string.
 

@@ -15,18 +15,26 @@ from orderloom.session import materialize, task_count
 
 def linked_accounts(users: DataFrame, documents: DataFrame) -> DataFrame:
     """Every customer id with its group of ids linked by shared email addresses, through chains of any length."""
-    claimed = users.selectExpr("user_id AS customer_id", "email").union(documents.select("customer.id", "customer.email"))
-    claims = materialize(claimed.dropna(subset="customer_id").withColumn("email", clean_email(F.col("email"))).distinct())
-
+    claims = materialize(
+        users.select("user_id", "email")
+        .union(documents.select("customer.id", "customer.email"))
+        .select(F.col("user_id").alias("customer_id"), clean_email(F.col("email")).alias("email"))
+        .dropna()
+        .distinct()
+    )
     # Linking an address's ids to its lowest one connects them with one edge each.
-    shared = claims.where("email != ''").groupBy("email").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("ids"))
-    edges = lookup(claims, shared.where("ids > 1"), ["email"], "inner").select("customer_id", "first_id")
-    roots = component_roots(edges).toDF("customer_id", "group_id")
+    addresses = claims.groupBy("email").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("ids"))
+    edges = lookup(claims, addresses.where("email != '' AND ids > 1"), ["email"], "inner")
+    roots = component_roots(edges.select("customer_id", "first_id")).toDF("customer_id", "group_id")
 
-    others = roots.groupBy("group_id").agg(F.count("*").alias("others"))
-    grouped = claims.select("customer_id").distinct().join(roots, "customer_id", "left")
-    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "customer_id"))
-    return lookup(grouped, others, ["group_id"]).selectExpr("customer_id", "group_id", "zeroifnull(others) + 1 AS group_size")
+    grouped = (
+        claims.select("customer_id")
+        .distinct()
+        .join(roots, "customer_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+    )
+    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    return lookup(grouped, sizes, ["group_id"]).fillna(1, ["group_size"])
 
 
 def near_duplicate_customers(users: DataFrame) -> DataFrame:
@@ -34,22 +42,21 @@ def near_duplicate_customers(users: DataFrame) -> DataFrame:
 
     Spellings are matched once each, however many users share them, and only then expanded to users.
     """
-    people = customer_dimension(users).select(
-        "customer_id", F.lower("name").alias("name"), F.lower(squeeze(F.col("city"))).alias("city")
+    normalised = customer_dimension(users).select(
+        "customer_id", F.lower(squeeze(F.col("city"))).alias("city"), F.lower("name").alias("name")
     )
-    people = materialize(people).where("name != '' AND city != ''")
+    people = materialize(normalised).where("name != '' AND city != ''")
     spellings = people.groupBy("city", "name").count()
     shared = spellings.where("count > 1").selectExpr("city", "name AS name_a", "name AS name_b")
-    matches = materialize(shared.union(_one_edit_apart(spellings)))
+    matches = materialize(shared.unionByName(_one_edit_apart(spellings)))
 
-    side_a, side_b = (
-        lookup(people.selectExpr("city", f"name AS name_{x}", f"customer_id AS id_{x}"), matches, ["city", f"name_{x}"], "inner")
-        for x in "ab"
-    )
-    return (
-        tiled_join(side_a, side_b, matches.columns)
-        .where("name_a != name_b OR id_a < id_b")
-        .selectExpr("least(id_a, id_b) AS customer_a", "greatest(id_a, id_b) AS customer_b", "int(name_a != name_b) AS edits")
+    def bearers(side: str) -> DataFrame:
+        named = people.toDF(f"id_{side}", "city", f"name_{side}")
+        return lookup(named, matches, ["city", f"name_{side}"], "inner")
+
+    pairs = tiled_join(bearers("a"), bearers("b"), matches.columns).where("name_a != name_b OR id_a < id_b")
+    return pairs.selectExpr(
+        "least(id_a, id_b) AS customer_a", "greatest(id_a, id_b) AS customer_b", "int(name_a != name_b) AS edits"
     )
 
 
@@ -59,11 +66,13 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     Names that share a cut differ in one code point only, so there are no false candidates and a
     cut's group is no larger than the alphabet. The final test only guards against hash collisions.
     """
+    head, tail = F.expr("left(name, int(step DIV 2))"), F.expr("substr(name, int((step + 3) DIV 2))")
     cuts = (
         spellings.repartition(task_count(spellings.sparkSession), "city", "name")
         .withColumn("step", F.expr("explode(sequence(0, 2 * length(name)))"))
-        .withColumns({"head": F.expr("left(name, int(step DIV 2))"), "tail": F.expr("substr(name, int((step + 3) DIV 2))")})
-        .select("city", "name", F.xxhash64("city", "head", "tail").alias("cut"))
+        .select(F.xxhash64("city", head, tail).alias("cut"), "city", "name")
     )
-    meetings = cuts.toDF("city", "name_a", "cut").join(cuts.toDF("city", "name_b", "cut").hint("merge"), ["cut", "city"])
+    # Spark estimates the cuts at the size of the names, and must not broadcast them on that ground.
+    others = cuts.withColumnRenamed("name", "name_b").hint("merge")
+    meetings = cuts.withColumnRenamed("name", "name_a").join(others, ["cut", "city"])
     return meetings.where("name_a < name_b AND levenshtein(name_a, name_b, 1) = 1").drop("cut").distinct()

@@ -1,4 +1,4 @@
-"""What is bought together. A basket is the distinct products of all documents of one order.
+"""Baskets and the pairs within them. A basket is the distinct products of all documents of one order.
 
 No basket is ever cut or sampled. What keeps a huge one affordable is that each product's longest
 basket is never expanded into pairs; it is only asked whether it holds a partner found elsewhere.
@@ -6,26 +6,24 @@ basket is never expanded into pairs; it is only asked whether it holds a partner
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import lookup
 from orderloom.operators.pairs import tiled_join
-from orderloom.session import in_parallel, materialize
+from orderloom.session import materialize
 
-SHORT_BASKET = 8
-ITERATIONS_PER_CHECKPOINT = 4
 
-_STOP = ["stop", "is_basket"]
+def basket_lines(documents: DataFrame) -> DataFrame:
+    """The distinct pairs of ``order_id`` and ``product_id``."""
+    return documents.select("order_id", F.explode("products.id").alias("product_id")).dropna().distinct()
 
 
 def basket_members(documents: DataFrame) -> DataFrame:
-    """The distinct pairs of ``order_id`` and ``product_id``, each with its basket's ``size``."""
-    members = documents.select("order_id", F.explode("products.id").alias("product_id")).dropna().distinct()
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes, ["order_id"], "inner"))
+    """The ``basket_lines``, each with its basket's ``size``."""
+    lines = basket_lines(documents)
+    sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
+    return materialize(lookup(lines, sizes, ["order_id"], "inner"))
 
 
 def product_baskets(members: DataFrame) -> DataFrame:
@@ -38,44 +36,60 @@ def product_baskets(members: DataFrame) -> DataFrame:
     return materialize(summary)
 
 
-def repeated_pairs(members: DataFrame) -> DataFrame:
-    """The pairs ``product_a`` < ``product_b`` in two or more baskets, with ``basket_count`` and each side's baskets.
+def repeated_pairs(members: DataFrame, products: DataFrame) -> DataFrame:
+    """The pairs ``product_a`` < ``product_b`` that two or more baskets hold, with their ``basket_count``.
 
     The shortest basket of such a pair is the longest of neither product, so the pair is found
-    without them. Of the two longest baskets only the shorter can hold both, and is looked up.
+    without those. Of the two longest baskets only the shorter can hold both, and is looked up.
     """
-    shorter = _outside_longest(members, product_baskets(members))
-    side_a, side_b = (
-        shorter.selectExpr("order_id", f"product_id AS product_{x}", f"baskets AS baskets_{x}", f"longest AS longest_{x}")
-        for x in "ab"
-    )
+    shorter = _outside_longest(members, products)
+
+    def side(suffix: str) -> DataFrame:
+        return shorter.selectExpr("order_id", f"product_id AS product_{suffix}", f"longest AS longest_{suffix}")
+
     found = (
-        tiled_join(side_a, side_b, ["order_id"])
+        tiled_join(side("a"), side("b"), ["order_id"])
         .where("product_a < product_b")
         .groupBy(
             "product_a",
             "product_b",
-            "baskets_a",
-            "baskets_b",
             F.expr("least(longest_a, longest_b).order_id AS order_id"),
             F.expr("if(longest_a < longest_b, product_b, product_a) AS product_id"),
         )
-        .count()
+        .agg(F.count("*").alias("found_in"))
     )
+    holders = members.select("order_id", "product_id", F.lit(1).alias("looked_up"))
     return (
-        found.join(members, ["order_id", "product_id"], "left")
-        .withColumn("basket_count", F.col("count") + F.isnotnull("size").cast("bigint"))
+        found.join(holders, ["order_id", "product_id"], "left")
+        .selectExpr("product_a", "product_b", "found_in + zeroifnull(looked_up) AS basket_count")
         .where("basket_count >= 2")
-        .select("product_a", "product_b", "basket_count", "baskets_a", "baskets_b")
+    )
+
+
+def partner_counts(members: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's distinct ``partners``: the rest of its longest basket, and those it meets only elsewhere."""
+    visits = _outside_longest(members, products).selectExpr("order_id", "product_id", "longest.order_id AS home")
+    present = members.selectExpr("order_id", "product_id AS partner")
+    met = tiled_join(visits, present, ["order_id"]).selectExpr("product_id", "partner", "home AS order_id").distinct()
+    only_elsewhere = lookup(met, present, ["order_id", "partner"], "left_anti")
+    extra = only_elsewhere.groupBy("product_id").agg(F.count("*").alias("extra"))
+    return products.join(extra, "product_id", "left").selectExpr(
+        "product_id", "longest.size - 1 + zeroifnull(extra) AS partners"
     )
 
 
 def pair_affinity(documents: DataFrame) -> DataFrame:
     """Confidence both ways, and lift, of every pair of products that at least two baskets hold."""
     members = basket_members(documents)
+    products = product_baskets(members)
+    pairs = repeated_pairs(members, products)
+    for side in ("a", "b"):
+        counts = products.selectExpr(f"product_id AS product_{side}", f"double(baskets) AS baskets_{side}")
+        pairs = lookup(pairs, counts, [f"product_{side}"], "inner")
+
     all_baskets = members.agg(F.count_distinct("order_id").cast("double")).scalar()
-    together, with_a, with_b = F.col("basket_count"), F.col("baskets_a").cast("double"), F.col("baskets_b")
-    return repeated_pairs(members).select(
+    together, with_a, with_b = F.col("basket_count"), F.col("baskets_a"), F.col("baskets_b")
+    return pairs.select(
         "product_a",
         "product_b",
         "basket_count",
@@ -85,106 +99,6 @@ def pair_affinity(documents: DataFrame) -> DataFrame:
     )
 
 
-def product_rank(documents: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of products over joint purchases, weighted by baskets, with each one's distinct ``partners``."""
-    members = basket_members(documents).where("size > 1")
-    products = product_baskets(members)
-
-    def iterate() -> DataFrame:
-        product_count = max(products.count(), 1)
-        inbound, outbound = _routes(members, products)
-        arriving = F.sum(F.col("rank_score") * F.col("share")).alias("flow")
-        updated = ((1 - damping) / product_count + damping * F.sum("flow")).alias("rank_score")
-        scores = products.select("product_id", F.lit(1 / product_count).alias("rank_score"))
-        for iteration in range(1, iterations + 1):
-            flows = lookup(inbound, scores, ["product_id"], "inner").groupBy(*_STOP).agg(arriving)
-            scores = lookup(outbound, flows, _STOP, "inner").groupBy("product_id").agg(updated)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
-        return scores
-
-    scores, partners = in_parallel(members.sparkSession, iterate, lambda: materialize(_partner_counts(members, products)))
-    return partners.join(scores, "product_id")
-
-
-def _routes(members: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The shares of each product's score that go to each stop, and the products that each stop serves.
-
-    Within short baskets a score goes straight to the partners, merged over all such baskets. A long
-    basket is a stop of its own that serves all its members, so it costs two routes per line rather
-    than one per pair; a negative share cancels what a product would get back from itself.
-    """
-    short, long = members.where(F.col("size") <= SHORT_BASKET), members.where(F.col("size") > SHORT_BASKET)
-    direct = short.join(short.selectExpr("order_id", "product_id AS stop"), "order_id").where("product_id != stop")
-    legs = direct.selectExpr("product_id", "stop", "false AS is_basket", "1 AS times").union(
-        long.selectExpr("product_id", "stack(2, order_id, true, 1, product_id, false, -1)")
-    )
-    merged = legs.groupBy("product_id", *_STOP).agg(F.sum("times").alias("times"))
-    weighted = lookup(merged, products, ["product_id"], "inner")
-    inbound = weighted.selectExpr("product_id", *_STOP, "times / weight AS share")
-    outbound = long.selectExpr("order_id AS stop", "true AS is_basket", "product_id").union(
-        products.selectExpr("product_id", "false", "product_id")
-    )
-    return materialize(inbound), materialize(outbound)
-
-
-def frequent_sets(documents: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:
-    """All sets of two or more products that at least ``min_baskets``, and one in ``one_in``, baskets hold.
-
-    Sets grow by one product per pass. A row holds a frequent set and what is left of a basket
-    behind it, and equal rows merge. Only frequent products are ever listed, and there are at most
-    ``one_in`` times the mean basket size of those, whatever the number of baskets.
-    """
-    members = basket_members(documents)
-    basket_total = members.select("order_id").distinct().count()
-    threshold = max(min_baskets, -(-basket_total // one_in))
-    frequent = members.groupBy("product_id").count().where(F.col("count") >= threshold).select("product_id")
-    remainders = (
-        lookup(members, frequent, ["product_id"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
-        .selectExpr("cast(array() AS array<bigint>) AS items", "rest", "1L AS baskets")
-    )
-
-    levels = []
-    while True:
-        remainders = materialize(_advance(remainders))
-        counted = remainders.select("items", F.explode("rest").alias("next"), "baskets").groupBy("items", "next")
-        levels.append(materialize(counted.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= threshold)))
-        if levels[-1].isEmpty():
-            break
-        extensions = levels[-1].groupBy("items").agg(F.collect_list("next").alias("frequent"))
-        remainders = lookup(remainders, extensions, ["items"], "inner")
-        remainders = remainders.withColumn("rest", F.array_intersect("rest", "frequent"))
-
-    return reduce(DataFrame.union, levels).select(
-        F.concat_ws(",", F.array_append("items", F.col("next")).cast("array<string>")).alias("product_ids"),
-        (F.size("items") + 1).alias("set_size"),
-        F.col("baskets").alias("basket_count"),
-        (F.col("baskets") / basket_total).alias("support"),
-    )
-
-
-def _advance(remainders: DataFrame) -> DataFrame:
-    """Move each remaining product in turn into the set, keeping the products behind it."""
-    return (
-        remainders.select("items", "rest", "baskets", F.posexplode("rest").alias("position", "next"))
-        .where("position + 1 < size(rest)")
-        .groupBy(F.expr("array_append(items, next) AS items"), F.expr("slice(rest, position + 2, size(rest)) AS rest"))
-        .agg(F.sum("baskets").alias("baskets"))
-    )
-
-
 def _outside_longest(members: DataFrame, products: DataFrame) -> DataFrame:
-    return lookup(members.where("size > 1"), products, ["product_id"], "inner").where("order_id != longest.order_id")
-
-
-def _partner_counts(members: DataFrame, products: DataFrame) -> DataFrame:
-    """A product's partners are the rest of its longest basket, and whoever it meets elsewhere but not there."""
-    visits = _outside_longest(members, products).selectExpr("order_id", "product_id", "longest.order_id AS home")
-    present = members.selectExpr("order_id", "product_id AS partner")
-    met = tiled_join(visits, present, ["order_id"]).selectExpr("product_id", "partner", "home AS order_id").distinct()
-    elsewhere = lookup(met, present, ["order_id", "partner"], "left_anti").groupBy("product_id").count()
-    return products.join(elsewhere, "product_id", "left").selectExpr(
-        "product_id", "longest.size - 1 + zeroifnull(count) AS partners"
-    )
+    with_longest = lookup(members.where("size > 1"), products.select("product_id", "longest"), ["product_id"], "inner")
+    return with_longest.where("order_id != longest.order_id")

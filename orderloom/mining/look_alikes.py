@@ -42,49 +42,57 @@ def look_alikes(
 
     ``crowd`` is the number of seekers from which a bucket is split; it affects only the cost.
     """
-    owned = _product_sets(documents, rule)
-    distinct = materialize(
-        owned.groupBy("products").agg(F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("twin"))
-    )
-    sets = distinct.select("customer_id", "products")
-    best = distinct.where("twin != customer_id").selectExpr("customer_id", "twin AS similar_customer_id", "1D AS similarity")
+    owners = _product_sets(documents, rule)
+
+    # Customers with equal sets match each other fully. The lowest id stands for them all in the search.
+    ends = F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("twin")
+    sets = materialize(owners.groupBy("products").agg(*ends))
+    shared = sets.where("twin != customer_id").withColumn("similarity", F.lit(1.0))
+    stand_ins = shared.selectExpr("products", "customer_id AS similar_customer_id", "similarity")
+    represented = lookup(owners, stand_ins, ["products"], "inner").where("customer_id != similar_customer_id")
+
+    known = shared.selectExpr("customer_id", "twin AS similar_customer_id", "similarity")
+    best = _search(sets.select("customer_id", "products"), known, rule, tolerance, crowd)
+    return best.unionByName(represented.drop("products"))
+
 
+def _search(sets: DataFrame, best: DataFrame, rule: MatchRule, tolerance: float, crowd: int) -> DataFrame:
+    """Improve the ``best`` known matches level by level, until no bucket is crowded."""
     entries = sets.selectExpr("*", "0L AS bucket", "0 AS passed")
+    most_similar_first = F.struct(-F.col("similarity"), "similar_customer_id")
     for depth in count(1):
         placed = _fill_buckets(_next_shared(entries, depth, rule), best, depth, tolerance)
-        crowded = placed.where(F.col("seekers") > crowd)
-        pairs = _seekers_with_members(placed.where(F.col("seekers") <= crowd), rule).union(_with_smallest(crowded))
-        matches = best.union(_verified(pairs, sets, rule))
-        best = materialize(first_per_key(matches, ["customer_id"], F.expr("struct(-similarity, similar_customer_id)")))
+        quiet, crowded = placed.where(F.col("seekers") <= crowd), placed.where(F.col("seekers") > crowd)
+        matches = _verified(_seekers_with_members(quiet, rule).union(_with_smallest(crowded)), sets, rule)
+        best = materialize(first_per_key(best.union(matches), ["customer_id"], most_similar_first))
         if crowded.isEmpty():
-            break
-        entries = crowded.select("customer_id", "bucket", "passed").join(sets, "customer_id")
-
-    firsts = distinct.where("twin != customer_id").selectExpr("products", "customer_id AS similar_customer_id")
-    twins = lookup(owned, firsts, ["products"], "inner").where("customer_id != similar_customer_id")
-    return best.union(twins.select("customer_id", "similar_customer_id", F.lit(1.0)))
+            return best
+        entries = lookup(crowded.select("customer_id", "bucket", "passed"), sets, ["customer_id"], "inner")
 
 
 def _product_sets(documents: DataFrame, rule: MatchRule) -> DataFrame:
-    """Each customer's ``products``, rarest first. Sets that no other is close to in size are never gathered."""
+    """The ``products`` of each customer who could have a match, rarest first."""
     bought = documents.select(F.col("customer.id").alias("customer_id"), F.explode("products.id").alias("product_id"))
     purchases = materialize(bought.dropna().distinct())
-
-    # Sizes that can match lie in the same or in neighbouring classes.
-    size_class = F.floor(F.log(1.01 / rule.min_similarity, F.col("count"))).alias("size_class")
-    sized = purchases.groupBy("customer_id").count().where(F.col("count") >= rule.min_shared).select("customer_id", size_class)
-    nearby = sized.select(F.expr("explode(sequence(size_class - 1, size_class + 1)) AS size_class"))
-    populated = nearby.groupBy("size_class").count().where("count > 1").select("size_class")
-    comparable = lookup(sized, populated, ["size_class"], "left_semi").select("customer_id")
-
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = lookup(lookup(purchases, comparable, ["customer_id"], "left_semi"), buyers, ["product_id"], "inner")
+    wanted = lookup(purchases, _comparable_customers(purchases, rule), ["customer_id"], "left_semi")
     rarest_first = F.sort_array(F.collect_list(F.struct("buyers", "product_id")))["product_id"]
+    ranked = lookup(wanted, buyers, ["product_id"], "inner")
     return materialize(ranked.groupBy("customer_id").agg(rarest_first.alias("products")))
 
 
+def _comparable_customers(purchases: DataFrame, rule: MatchRule) -> DataFrame:
+    """The customers whom another is close enough to in size. A lone giant account is thus never gathered."""
+    sizes = purchases.groupBy("customer_id").count().where(F.col("count") >= rule.min_shared)
+    # A class is a little wider than the largest ratio of matching sizes, so matches lie in neighbouring classes.
+    classed = sizes.withColumn("size_class", F.floor(F.log(1.01 / rule.min_similarity, F.col("count"))))
+    nearby = classed.selectExpr("explode(sequence(size_class - 1, size_class + 1)) AS size_class")
+    populated = nearby.groupBy("size_class").count().where("count > 1").select("size_class")
+    return lookup(classed, populated, ["size_class"], "left_semi").select("customer_id")
+
+
 def _next_shared(entries: DataFrame, depth: int, rule: MatchRule) -> DataFrame:
-    """Extend each bucket by every later product that leaves enough of the set for a match."""
+    """Extend each bucket by every product behind those ``passed`` that leaves enough of the set for a match."""
     size = F.size("products")
     needed = F.greatest(F.lit(rule.min_shared), F.ceil(size * rule.min_similarity - 1e-9)).cast("int")
     choices = F.slice("products", F.col("passed") + 1, F.greatest(size - needed + depth - F.col("passed"), F.lit(0)))
@@ -93,7 +101,10 @@ def _next_shared(entries: DataFrame, depth: int, rule: MatchRule) -> DataFrame:
 
 
 def _fill_buckets(entries: DataFrame, best: DataFrame, depth: int, tolerance: float) -> DataFrame:
-    """Mark who still seeks in each bucket, and keep the buckets where a seeker has company."""
+    """Mark who still seeks in each bucket, and keep the buckets where a seeker has company.
+
+    ``reach`` is the most that a set can share with one that it first meets in this bucket.
+    """
     could_improve = F.col("reach") / F.col("size") > F.col("similarity") + tolerance
     marked = (
         lookup(entries, best.select("customer_id", "similarity"), ["customer_id"])
@@ -110,7 +121,7 @@ def _fill_buckets(entries: DataFrame, best: DataFrame, depth: int, tolerance: fl
 
 def _seekers_with_members(placed: DataFrame, rule: MatchRule) -> DataFrame:
     seekers = placed.where("seeks").select("bucket", "customer_id", "size", "reach")
-    members = placed.selectExpr("bucket", "customer_id AS similar_customer_id", "size AS other_size", "reach AS other_reach")
+    members = placed.select(*seekers.columns).toDF("bucket", "similar_customer_id", "other_size", "other_reach")
     feasible = rule.holds(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
     return lookup(members, seekers, ["bucket"], "inner").where(feasible).select("customer_id", "similar_customer_id")
 
@@ -123,7 +134,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: MatchRule) -> DataFrame:
     candidates = pairs.where("customer_id != similar_customer_id").distinct()
     own = lookup(candidates, sets, ["customer_id"], "inner")
     both = lookup(own, sets.toDF("similar_customer_id", "other_products"), ["similar_customer_id"], "inner")
-    shared, size, other_size = F.size(F.array_intersect("products", "other_products")), F.size("products"), F.size("other_products")
+    size, other_size = F.size("products"), F.size("other_products")
+    shared = F.size(F.array_intersect("products", "other_products"))
     return both.where(rule.holds(shared, size, other_size)).select(
         "customer_id", "similar_customer_id", (shared / (size + other_size - shared)).alias("similarity")
     )

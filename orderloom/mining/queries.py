@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.mining import accounts, baskets
+from orderloom.mining import accounts, baskets, bundles, centrality
 from orderloom.mining.look_alikes import look_alikes
 from orderloom.sources.tables import read_table, read_tables
 
@@ -16,12 +16,12 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.product_rank(read_table(spark, data_dir, "order_documents"))
+    return centrality.product_rank(read_table(spark, data_dir, "order_documents"))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products that are often bought together, as bundle candidates."""
-    return baskets.frequent_sets(read_table(spark, data_dir, "order_documents"))
+    return bundles.frequent_sets(read_table(spark, data_dir, "order_documents"))
 
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:

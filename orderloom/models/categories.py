@@ -27,7 +27,7 @@ def propose_categories(products: DataFrame) -> DataFrame:
         product_dimension(products).select("product_id", "category", split.alias("data_split"), _terms().alias("terms"))
     )
     training = catalogue.where("data_split = 'train'")
-    counts = materialize(training.select(F.explode("terms").alias("term"), "category").groupBy("term", "category").count())
+    counts = materialize(training.withColumn("term", F.explode("terms")).groupBy("term", "category").count())
     classes = training.groupBy("category").agg(F.count("*").alias("members"), F.sum(F.size("terms")).alias("length"))
     vocabulary = counts.agg(F.count_distinct("term")).scalar()
 
@@ -57,4 +57,5 @@ def _terms() -> Column:
     words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{N}]+"), 0)
     head_noun = F.try_element_at(F.regexp_extract_all(F.substring_index(title, ",", 1), F.lit(r"\p{L}+"), 0), F.lit(-1))
     octave = F.floor(F.log2(F.abs("price") + 1.0)).cast("string")
-    return F.array_union(words, F.array_compact(F.array(F.concat(F.lit("head:"), head_noun), F.concat(F.lit("price:"), octave))))
+    extras = F.array(F.concat(F.lit("head:"), head_noun), F.concat(F.lit("price:"), octave))
+    return F.array_union(words, F.array_compact(extras))

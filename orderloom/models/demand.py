@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.reports.customers import latest_order_date
@@ -25,7 +25,7 @@ def forecast_demand(orders: DataFrame, test_days: int = 28) -> DataFrame:
     )
     history = daily.where("age >= 0")
 
-    def orders_where(condition):
+    def orders_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("orders")).otherwise(0))
 
     by_weekday = F.array(*(orders_where(F.weekday("order_date") == day) for day in range(7))).alias("by_weekday")

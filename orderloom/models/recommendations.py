@@ -1,9 +1,9 @@
-"""Product recommendations from popularity and item-to-item neighbourhoods.
+"""Product recommendations from popularity and from what is bought together.
 
-A candidate's score is its share of all buyers, plus the chance that it accompanies one of the
-customer's own products, weighted by how often they buy that product. Every product that the
-customer does not own is a candidate; those outside their products' neighbourhoods compete on
-popularity alone, so only the head of that ranking has to be looked at.
+A candidate's score is its share of all buyers, plus the chance that it comes as a companion of one
+of the customer's own products, weighted by how often they buy that product. Every product that the
+customer does not own is a candidate. Those that are no companion compete on popularity alone, so
+the head of that ranking holds all of them that can win.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.utc import DAY, MICROS_PER_SECOND
-from orderloom.mining.baskets import basket_members, repeated_pairs
+from orderloom.mining.baskets import basket_members, product_baskets, repeated_pairs
 from orderloom.models.holdout import HORIZON_DAYS
 from orderloom.operators.keyed import lookup, top_per_key
 from orderloom.operators.ordering import number_rows
 from orderloom.session import in_parallel, materialize
 
-NEIGHBOURHOOD = 20
+# A companion makes up at least this share of all that is bought with a product.
+COMPANION_SHARE = 0.01
 # Added to small denominators, so that thin evidence counts for less.
 SMOOTHING = 3
 PLACES_PER_BLOCK = 4096
@@ -27,14 +28,14 @@ PLACES_PER_BLOCK = 4096
 def recommend(documents: DataFrame, count: int = 10, held_out_days: int = HORIZON_DAYS) -> DataFrame:
     """Each customer's ``count`` best products that are new to them, learned without the last ``held_out_days``."""
     past = _past_documents(documents, held_out_days)
-    lines = past.select(F.col("customer.id").alias("customer_id"), F.explode("products.id").alias("product_id")).dropna()
+    lines = past.selectExpr("customer.id AS customer_id", "explode(products.id) AS product_id").dropna()
     owned = materialize(lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("lines").alias("all_lines"))
-    popularity, neighbours = in_parallel(documents.sparkSession, lambda: _popularity(owned), lambda: _neighbours(past))
+    popularity, companions = in_parallel(documents.sparkSession, lambda: _popularity(owned), lambda: _companions(past))
 
     tastes = lookup(owned, customers, ["customer_id"], "inner")
-    related = lookup(tastes, neighbours, ["product_id"], "inner").selectExpr(
-        "customer_id", "neighbour AS product_id", f"strength * lines / (all_lines + {SMOOTHING}) AS affinity"
+    related = lookup(tastes, companions, ["product_id"], "inner").selectExpr(
+        "customer_id", "companion AS product_id", f"chance * lines / (all_lines + {SMOOTHING}) AS affinity"
     )
     popular = lookup(_leading_places(customers, count), popularity.select("place", "product_id"), ["place"], "inner")
     candidates = (
@@ -44,8 +45,8 @@ def recommend(documents: DataFrame, count: int = 10, held_out_days: int = HORIZO
         .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("lines").alias("owned"))
         .where("owned = 0")
     )
-    # Rounding keeps the order of summation from deciding a tie.
     scored = lookup(candidates, popularity.drop("place"), ["product_id"], "inner")
+    # Rounding keeps the order of summation from deciding a tie.
     best_first = [F.desc(F.rint((F.col("affinity") + F.col("share")) * 1e14)), "product_id"]
     best = top_per_key(scored, ["customer_id"], best_first, count)
     return best.select("customer_id", F.col("place").cast("int"), "product_id")
@@ -64,19 +65,28 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return number_rows(shares, [F.desc("share"), "product_id"], "place")
 
 
-def _neighbours(past: DataFrame) -> DataFrame:
-    """The products that most often share a basket with each product, and the ``strength`` of that tie."""
-    both_ways = repeated_pairs(basket_members(past)).selectExpr(
-        "basket_count",
-        "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b) AS (product_id, neighbour, baskets)",
+def _companions(past: DataFrame) -> DataFrame:
+    """Each product's companions, with the ``chance`` that one is in a basket that has the product."""
+    members = basket_members(past)
+    products = product_baskets(members)
+    both_ways = repeated_pairs(members, products).selectExpr(
+        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, companion)", "basket_count"
+    )
+    return materialize(
+        lookup(both_ways, products, ["product_id"], "inner")
+        .where(F.col("basket_count") >= F.col("weight") * COMPANION_SHARE)
+        .selectExpr("product_id", "companion", f"(basket_count - 1) / (baskets + {SMOOTHING}) AS chance")
     )
-    ties = both_ways.selectExpr("product_id", "neighbour", f"(basket_count - 1) / (baskets + {SMOOTHING}) AS strength")
-    return materialize(top_per_key(ties, ["product_id"], [F.desc("strength"), "neighbour"], NEIGHBOURHOOD).drop("place"))
 
 
 def _leading_places(customers: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough places of the popularity ranking to hold ``count`` products they do not own."""
-    blocks = customers.selectExpr("customer_id", f"products + {count - 1} AS last").selectExpr(
-        "*", f"explode(sequence(0L, last, {PLACES_PER_BLOCK})) AS first"
+    """For each customer, enough places of the popularity ranking to hold ``count`` products they do not own.
+
+    The places are listed in blocks, so that no row is as long as the largest account's history.
+    """
+    block_end = F.least(F.col("first") + (PLACES_PER_BLOCK - 1), "last")
+    return (
+        customers.withColumn("last", F.col("products") + (count - 1))
+        .withColumn("first", F.expr(f"explode(sequence(0L, last, {PLACES_PER_BLOCK}))"))
+        .select("customer_id", F.explode(F.sequence("first", block_end)).alias("place"))
     )
-    return blocks.selectExpr("customer_id", f"explode(sequence(first, least(first + {PLACES_PER_BLOCK - 1}, last))) AS place")

@@ -18,6 +18,7 @@ from orderloom.functions.money import discount_ratio, finite, line_discount, lin
 from orderloom.functions.text import clean_email, email_domain, trimmed_name
 from orderloom.functions.utc import utc_date, utc_hour
 from orderloom.operators.keyed import first_per_key
+from orderloom.operators.records import MALFORMED_FLAGS
 from orderloom.operators.scoring import score_customers
 from orderloom.schemas import WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
 from orderloom.session import materialize
@@ -35,14 +36,15 @@ REQUIRED_COLUMNS = (
 _HEADER = ("customer_id", "order_timestamp", "shipping_cost")
 
 
-def document_faults() -> dict[str, Column]:
-    """The reasons for which an order document is left out of both tables."""
+def document_faults(documents: DataFrame) -> dict[str, Column]:
+    """The reasons for which a document is left out of both tables. Those typed from JSON bring two more."""
     return {
         "null_order_id": F.isnull("order_id"),
         "null_order_timestamp": F.isnull("order_timestamp"),
         "null_customer_id": F.isnull("customer.id"),
         "null_signup_date": F.isnull("customer.signup_date"),
         **basket_faults(),
+        **{flag: F.col(flag) for flag in MALFORMED_FLAGS if flag in documents.columns},
     }
 
 

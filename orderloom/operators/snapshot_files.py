@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import element_json, parse_object, string_value
+from orderloom.functions.json_values import element_json, integer_value, parse_object, string_value
 from orderloom.schemas import ENRICHED_ORDERS, SYNTHETIC_ORDERS
 from orderloom.session import materialize
 
@@ -37,6 +37,11 @@ def latest_path(datasets: Sequence[str]) -> Column:
     return F.coalesce(*(F.max(F.when(F.col("dataset_name") == name, F.col("file_path"))) for name in datasets))
 
 
+def file_members(members: str) -> Column:
+    """Some top-level members (DDL) of ``file_text`` as a struct; null unless it is one JSON object that fits."""
+    return parse_object(F.col("file_text"), f"struct<{members}>")
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Replace each file's text by what it holds.
 
@@ -44,14 +49,14 @@ def describe_files(files: DataFrame) -> DataFrame:
     and ``resource_name`` what it calls itself. All are null for an unreadable file, whose ``fault``
     says why.
     """
-    contents = parse_object(F.col("file_text"), "struct<records array<variant>, record_count variant, resource variant>")
+    contents = file_members("records array<variant>, record_count variant, resource variant")
     readable = F.isnotnull("contents.records")
     resource = F.coalesce(string_value(F.col("contents.resource")), F.lit(UNNAMED_RESOURCE))
-    is_object = parse_object(F.col("file_text"), "struct<resource variant>").isNotNull()
+    is_object = file_members("resource variant").isNotNull()
     described = files.withColumn("contents", contents).withColumns(
         {
             "record_count": F.array_size("contents.records").cast("bigint"),
-            "declared_count": F.when(readable, F.to_json("contents.record_count").try_cast("bigint")),
+            "declared_count": F.when(readable, integer_value(F.col("contents.record_count"))),
             "resource_name": F.when(readable, resource),
             "fault": F.when(~readable, F.when(is_object, "no_records_list").otherwise("invalid_json")),
         }
@@ -77,7 +82,7 @@ def file_records(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> Da
 
 def _explode_records(files: DataFrame) -> DataFrame:
     carried = [name for name in files.columns if name != "file_text"]
-    values = parse_object(F.col("file_text"), "struct<records array<variant>>")["records"]
+    values = file_members("records array<variant>")["records"]
     return (
         files.withColumn("texts", F.from_json("file_text", "records array<string>")["records"])
         .select(*carried, "texts", F.posexplode(values).alias("position", "record"))

@@ -28,9 +28,14 @@ def reasons_list(faults: Mapping[str, Column]) -> Column:
     return F.concat(*(F.when(holds, F.array(F.lit(name))).otherwise(F.array()) for name, holds in faults.items()))
 
 
+def any_fault(faults: Mapping[str, Column]) -> Column:
+    """Whether any of the conditions holds. A null condition does not."""
+    return reduce(operator.or_, faults.values()).eqNullSafe(True)
+
+
 def screen(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:
-    """Split rows by whether any of the named conditions holds. A null condition does not."""
-    faulty = reduce(operator.or_, faults.values()).eqNullSafe(True)
+    """Split rows by whether any of the named conditions holds."""
+    faulty = any_fault(faults)
     return Screened(rows.where(~faulty), rows.where(faulty).withColumn(REASONS, reasons_list(faults)))
 
 

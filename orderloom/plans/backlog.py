@@ -75,7 +75,7 @@ def replay_batches(
     batches = _list_batches(customers, orders, broken_rules)
     if not batches:
         return batch_log(warehouse)
-    orphans = _fail_orphaning_batches(batches, customers, orders, start.read(CUSTOMERS.name))
+    orphans = _check_foreign_key(batches, customers, orders, start.read(CUSTOMERS.name))
 
     committed = {table: _of_outcome(rows.accepted, batches, COMMITTED) for table, rows in screened.items()}
     faults = broken_rules.union(orphans)
@@ -125,15 +125,16 @@ def _of_outcome(rows: DataFrame, batches: list[_Batch], outcome: str) -> DataFra
 def _list_batches(customers: DataFrame, orders: DataFrame, broken_rules: DataFrame) -> list[_Batch]:
     """The batches in order, taken to be committed unless a row breaks a column rule."""
     kinds = {"customers": customers, "orders": orders, "broken": broken_rules}
-    tagged = reduce(DataFrame.union, (rows.select("batch_at", F.lit(kind).alias("kind")) for kind, rows in kinds.items()))
-    counted = tagged.groupBy(F.unix_micros("batch_at")).agg(*(F.count_if(F.col("kind") == kind) for kind in kinds))
+    tagged = (rows.select("batch_at", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
+    tallies = (F.count_if(F.col("kind") == kind) for kind in kinds)
+    counted = reduce(DataFrame.union, tagged).groupBy(F.unix_micros("batch_at")).agg(*tallies)
     return [
         _Batch(number, {CUSTOMERS: customer_rows, ORDERS: order_rows}, CONSTRAINT_FAILED if broken else COMMITTED)
         for number, customer_rows, order_rows, broken in sorted(counted.collect())
     ]
 
 
-def _fail_orphaning_batches(batches: list[_Batch], customers: DataFrame, orders: DataFrame, stored: DataFrame) -> DataFrame:
+def _check_foreign_key(batches: list[_Batch], customers: DataFrame, orders: DataFrame, stored: DataFrame) -> DataFrame:
     """Mark the batches that break the foreign key, and return their violations.
 
     A failed batch takes its customers away from later ones, so the check repeats until no more fail.
@@ -143,7 +144,7 @@ def _fail_orphaning_batches(batches: list[_Batch], customers: DataFrame, orders:
     dependent = materialize(lookup(unstored, customers.select(*own_customer), own_customer, "left_anti"))
     while True:
         orphans = orders_ahead_of_customers(dependent, _of_outcome(customers, batches, COMMITTED))
-        failing = {number for (number,) in _of_outcome(orphans, batches, COMMITTED).select("batch").distinct().collect()}
+        failing = {row.batch for row in _of_outcome(orphans, batches, COMMITTED).select("batch").distinct().collect()}
         if not failing:
             refused = _of_outcome(orphans, batches, FOREIGN_KEY_FAILED)
             return violations(refused.withColumn(REASONS, F.lit([FOREIGN_KEY_REASON])), ORDERS)

@@ -73,5 +73,5 @@ def run_upsampling(
         template_snapshot_path=enriched.path,
         base_record_count=cart_count,
         target_record_count=target_rows,
-        generation_strategy="consecutive replicas of each template; quantity, discount and time vary by hash of the ids",
+        generation_strategy="consecutive replicas of each template; quantity, discount and time vary by hash",
     )

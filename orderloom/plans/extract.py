@@ -17,7 +17,7 @@ from orderloom.schemas import RAW_RESOURCES
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.inputs import RawInputs
 from orderloom.sources.shop_api import PageSource, RetryPolicy
-from orderloom.sources.snapshots import RECORDS, Snapshot, SnapshotStore
+from orderloom.sources.snapshots import RECORDS, Draft, Snapshot, SnapshotStore
 
 SAVED = "saved"
 
@@ -31,9 +31,10 @@ def run_extraction(
 ) -> DataFrame:
     """Extract the resources of every run that the source holds, and return each collection's ``outcome``.
 
-    A run takes its resources in the order given and stops at the first that cannot be saved. All
-    runs are processed side by side: a resource's new snapshot has their records, unchanged and
-    sorted by run and position, and a table ``collections`` with each run's endpoint, time and count.
+    A run takes its resources in the order given and stops at the first that cannot be saved. Every
+    saved collection keeps its records unchanged and in order, and has a row in ``collections`` with
+    its endpoint, time and count. The collections of one resource share part files, sorted by run,
+    so that a million runs do not make a million folders; ``extracted_run`` reads any one of them.
     """
     unknown = sorted(set(resources) - set(RAW_RESOURCES))
     if unknown:
@@ -46,8 +47,11 @@ def run_extraction(
     outcomes = materialize(_outcomes(log.select("run_id").distinct(), resources, chains, pages))
 
     saved = outcomes.where(F.col("outcome") == SAVED)
-    latest_runs = saved.groupBy("resource_name").agg(F.max("run_id")).collect()
-    in_parallel(spark, *(partial(_save, source, raw_root, pages, saved, *latest) for latest in latest_runs))
+    by_time = F.struct("extracted_at", "run_id")
+    latest_runs = dict(saved.groupBy("resource_name").agg(F.max_by("run_id", by_time)).collect())
+    drafts = in_parallel(spark, *(partial(_write, source, raw_root, pages, saved, name) for name in latest_runs))
+    for draft, (resource, run_id) in zip(drafts, latest_runs.items()):
+        draft.publish(endpoint=source.endpoint(resource), latest_run_id=run_id)
     return outcomes
 
 
@@ -107,14 +111,12 @@ def _record_faults(records: DataFrame) -> DataFrame:
     )
 
 
-def _save(
-    source: PageSource, raw_root: str, pages: DataFrame, saved: DataFrame, resource: str, latest_run_id: int
-) -> Snapshot:
+def _write(source: PageSource, raw_root: str, pages: DataFrame, saved: DataFrame, resource: str) -> Draft:
     collections = saved.where(F.col("resource_name") == resource)
     own_pages = pages.where(F.col("resource_name") == resource)
     in_order = lookup(own_pages, collections.select("run_id"), ["run_id"], "left_semi").orderBy("run_id", "page_skip")
-    endpoint = source.endpoint(resource)
-    described = collections.select(*COLLECTION, F.lit(endpoint).alias("endpoint"), "extracted_at", "record_count")
+    endpoint = F.lit(source.endpoint(resource)).alias("endpoint")
+    described = collections.select(*COLLECTION, endpoint, "extracted_at", "record_count")
 
     draft = SnapshotStore(pages.sparkSession, raw_root, resource).draft()
     in_parallel(
@@ -122,4 +124,4 @@ def _save(
         lambda: draft.write(RECORDS, page_records(in_order).select("run_id", "record_index", "record_json")),
         lambda: draft.write("collections", described),
     )
-    return draft.publish(endpoint=endpoint, latest_run_id=latest_run_id)
+    return draft

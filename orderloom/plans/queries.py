@@ -6,7 +6,6 @@ The data folder itself is never changed.
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +27,12 @@ from orderloom.schemas import RAW_RESOURCES
 from orderloom.session import materialize, new_work_folder
 from orderloom.sources.database import embedded_database
 from orderloom.sources.inputs import order_table, raw_tables
-from orderloom.sources.saved_tables import save_table
+from orderloom.sources.saved_tables import report_skipped
 from orderloom.sources.shop_api import RecordedPages, RetryPolicy
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.tables import read_table, read_tables, table_path
 from orderloom.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # Queries report as of a fixed date by default, so that their results can be compared between runs.
 REPORTING_DATE = date(2026, 4, 3)
 
@@ -51,9 +48,7 @@ def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unvalidated records of every recorded collection that can be read to its end."""
     responses = RecordedPages(table_path(data_dir, "api_responses")).responses(spark, RAW_RESOURCES, RetryPolicy())
     chains = paging.page_chains(responses)
-    failures = save_table(paging.failed_pages(chains), new_work_folder(spark, "failed-collections"))
-    if failures.record_count:
-        log.warning("%d collections failed; their pages and causes are in %s", failures.record_count, *failures.paths)
+    report_skipped(paging.failed_pages(chains), "collections")
     return paging.page_records(paging.page_bodies(responses, chains)).select(
         "run_id", "resource_name", "record_index", integer_at(F.col("record"), "id").alias("record_id"), "record_json"
     )
@@ -154,9 +149,9 @@ def database_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
         database.create_tables()
         database.upsert(stored_customers, owned_orders)
         load_database(database, *_staged(spark, data_dir), new_work_folder(spark, "database"))
-        orders = database.read(ORDERS).select("order_id", "customer_id", "order_date", "final_amount", "dominant_category")
-        customers = database.read(CUSTOMERS).select("customer_id", "full_name", "city", "total_spent")
-        return materialize(lookup(orders, customers, ["customer_id"], "inner"))
+        joined = lookup(database.read(ORDERS), database.read(CUSTOMERS), ["customer_id"], "inner")
+        order_columns = ("order_id", "customer_id", "order_date", "final_amount", "dominant_category")
+        return materialize(joined.select(*order_columns, "full_name", "city", "total_spent"))
 
 
 def raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import sum_money
-from orderloom.operators.analytics import customer_facts, order_facts, order_lines
+from orderloom.operators.analytics import customer_facts, document_faults, order_facts, order_lines
 from orderloom.operators.records import order_columns
 from orderloom.operators.snapshot_files import describe_files, file_records, latest_path, select_files, source_datasets
-from orderloom.operators.validation import REASONS
-from orderloom.plans.transform import CUSTOMER_TABLE, ORDER_TABLE, screen_documents, today
+from orderloom.operators.validation import REASONS, any_fault, screen
+from orderloom.plans.transform import CUSTOMER_TABLE, ORDER_TABLE, today
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.snapshots import Draft, Snapshot, SnapshotStore
 
@@ -33,12 +33,14 @@ def run_shop_transformation(
     paths = files.groupBy(*SHOP).agg(latest_path(source_datasets(source)).alias("file_path"))
     chosen = select_files(files, paths).select(*SHOP, "file_path", "file_text")
     typed = file_records(chosen).withColumns({"seq": F.col("record_index"), **order_columns()})
+    faults = document_faults(typed)
+    with_evidence = typed.withColumn("record_json", F.when(any_fault(faults), F.to_json("record")))
     sources, documents = in_parallel(
         spark,
         lambda: materialize(describe_files(chosen)),
-        lambda: materialize(typed.drop("record_index", "record", "record_json")),
+        lambda: materialize(with_evidence.drop("record_index", "record")),
     )
-    accepted, rejected = screen_documents(documents)
+    accepted, rejected = screen(documents, faults)
     unreadable = sources.where("fault IS NOT NULL").select(*SHOP, "file_path", F.array("fault").alias(REASONS))
     draft = SnapshotStore(spark, processed_root, "shop_analytics").draft()
 
@@ -55,7 +57,10 @@ def run_shop_transformation(
         )
 
     in_parallel(
-        spark, write_tables, lambda: draft.quarantine("records", rejected), lambda: draft.quarantine("files", unreadable)
+        spark,
+        write_tables,
+        lambda: draft.quarantine("records", rejected),
+        lambda: draft.quarantine("files", unreadable),
     )
     draft.write(SHOPS_TABLE, _shop_summaries(draft, sources, rejected).withColumn("as_of_date", F.lit(as_of)))
     return draft.publish(source=source, as_of_date=as_of.isoformat())

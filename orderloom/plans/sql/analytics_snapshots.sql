@@ -30,7 +30,8 @@ WITH sources AS (
     SELECT shop_id, count(*) AS accepted_count FROM {{accepted_documents}} GROUP BY shop_id
 )
 SELECT shop_id, file_path AS source_path,
-    CASE WHEN record_count IS NULL THEN 'unreadable' WHEN order_count IS NULL THEN 'empty' ELSE 'written' END AS outcome,
+    CASE WHEN record_count IS NULL THEN 'unreadable' WHEN order_count IS NULL THEN 'empty' ELSE 'written' END
+        AS outcome,
     record_count - coalesce(accepted_count, 0) AS rejected_count,
     CASE WHEN record_count IS NOT NULL THEN coalesce(order_count, 0) END AS order_count,
     CASE WHEN record_count IS NOT NULL THEN coalesce(customer_count, 0) END AS customer_count,

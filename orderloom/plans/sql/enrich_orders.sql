@@ -5,7 +5,8 @@ WITH order_ids AS (
     GROUP BY cart_id
 ), baskets AS (
     SELECT cart_id AS order_id,
-        list(struct_pack(id := product_id, title, category, price, quantity, discount) ORDER BY seq, line_index) AS products,
+        list(struct_pack(id := product_id, title, category, price, quantity, discount) ORDER BY seq, line_index)
+            AS products,
         sum(quantity)::BIGINT AS total_items,
         round_even(coalesce(sum(gross_amount), 0) * 100, 0) / 100 AS gross_amount,
         round_even(coalesce(sum(discount_amount), 0) * 100, 0) / 100 AS total_discount_amount

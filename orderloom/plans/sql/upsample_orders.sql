@@ -13,7 +13,8 @@ WITH templates AS (
 ), drawn AS (
     SELECT *,
         ('0x' || md5(concat_ws('|', 'synthetic_qty', order_id, line.id, replica_index))[:8])::BIGINT AS quantity_hash,
-        ('0x' || md5(concat_ws('|', 'synthetic_discount', order_id, line.id, replica_index))[:8])::BIGINT AS discount_hash
+        ('0x' || md5(concat_ws('|', 'synthetic_discount', order_id, line.id, replica_index))[:8])::BIGINT
+            AS discount_hash
     FROM lines
 ), varied AS (
     SELECT order_id, place, line.id, line.title, line.category, line.price,

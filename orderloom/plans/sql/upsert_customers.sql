@@ -6,7 +6,8 @@ winners AS (
 )
 SELECT *, 'inserted' AS load_action FROM winners ANTI JOIN warehouse_customers USING (customer_id)
 UNION ALL
-SELECT *, 'updated' FROM (FROM winners EXCEPT FROM warehouse_customers) SEMI JOIN warehouse_customers USING (customer_id)
+SELECT *, 'updated'
+FROM (FROM winners EXCEPT FROM warehouse_customers) SEMI JOIN warehouse_customers USING (customer_id)
 UNION ALL
 SELECT *, 'unchanged' FROM (FROM winners INTERSECT FROM warehouse_customers)
 UNION ALL

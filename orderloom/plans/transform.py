@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from orderloom.operators.analytics import customer_facts, document_faults, order_facts, order_lines
-from orderloom.operators.records import MALFORMED_FLAGS
-from orderloom.operators.validation import Screened, refuse_rejects, screen
+from orderloom.operators.validation import refuse_rejects, screen
 from orderloom.session import in_parallel
 from orderloom.sources.inputs import Dataset
 from orderloom.sources.snapshots import Snapshot, SnapshotStore
@@ -24,12 +22,6 @@ def today() -> date:
     return datetime.now(timezone.utc).date()
 
 
-def screen_documents(documents: DataFrame) -> Screened:
-    """Set aside the documents that cannot be analysed, including those typed from malformed JSON values."""
-    malformed = {flag: F.col(flag) for flag in MALFORMED_FLAGS if flag in documents.columns}
-    return screen(documents, document_faults() | malformed)
-
-
 def run_transformation(
     spark: SparkSession,
     source: Dataset,
@@ -47,7 +39,7 @@ def run_transformation(
     if not tables or not set(tables) <= set(BOTH_TABLES):
         raise ValueError(f"Choose tables from {', '.join(BOTH_TABLES)}.")
     as_of = as_of or today()
-    accepted, rejected = screen_documents(source.rows)
+    accepted, rejected = screen(source.rows, document_faults(source.rows))
     if strict:
         refuse_rejects(rejected, "order documents", "order_id")
     draft = SnapshotStore(spark, processed_root, ANALYTICS if len(set(tables)) > 1 else tables[0]).draft()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.baskets import line_fields
 from orderloom.functions.money import finite, line_discount, line_gross, whole_cents
 from orderloom.operators.enrichment import judge_carts, product_dimension
 from orderloom.operators.keyed import lookup, repeated_keys
@@ -60,8 +61,10 @@ def line_amount_reconciliation(carts: DataFrame) -> DataFrame:
     Enrichment trusts the former and analytics uses the latter, so this explains where they disagree.
     """
     numbers = ("price", "total", "discount_percentage", "discounted_total")
-    lines = carts.select(F.explode("products").alias("line")).select(
-        F.col("line.id").alias("product_id"), "line.quantity", *(finite(F.col("line")[name]).alias(name) for name in numbers)
+    lines = (
+        carts.select(F.inline(line_fields("id", "quantity", *numbers)))
+        .withColumnRenamed("id", "product_id")
+        .withColumns({name: finite(F.col(name)) for name in numbers})
     )
     gross = line_gross(F.col("price"), F.col("quantity"))
     net = gross - line_discount(gross, F.col("discount_percentage"))

@@ -7,9 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import parse_object, string_value, value_at
+from orderloom.functions.json_values import string_value, value_at
 from orderloom.operators.keyed import lookup
-from orderloom.operators.snapshot_files import ORDER_SOURCES, describe_files, latest_path, select_files, source_datasets
+from orderloom.operators.snapshot_files import (
+    ORDER_SOURCES,
+    describe_files,
+    file_members,
+    latest_path,
+    select_files,
+    source_datasets,
+)
 from orderloom.schemas import ORDER_RESOURCES, RAW_RESOURCES
 
 
@@ -42,7 +49,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
 def lineage_audit(files: DataFrame) -> DataFrame:
     """For each order file and raw resource, whether its source is current, superseded, gone or undeclared."""
-    declared = parse_object(F.col("file_text"), "struct<source_snapshot_paths variant>")["source_snapshot_paths"]
+    declared = file_members("source_snapshot_paths variant")["source_snapshot_paths"]
     sources = (
         files.where(F.col("dataset_name").isin(*ORDER_RESOURCES))
         .select("file_path", "shop_id", declared.alias("declared"))

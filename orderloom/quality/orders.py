@@ -14,7 +14,8 @@ from orderloom.operators.validation import REASONS, screen
 
 def document_rejects(documents: DataFrame) -> DataFrame:
     """One row per document and reason for which the analytics tables leave it out."""
-    return screen(documents, document_faults()).rejected.select("seq", "order_id", F.explode(REASONS).alias("reason"))
+    rejected = screen(documents, document_faults(documents)).rejected
+    return rejected.select("seq", "order_id", F.explode(REASONS).alias("reason"))
 
 
 def transaction_id_collisions(documents: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from orderloom.operators import paging
 from orderloom.quality import api, carts, files, orders, records, warehouse
 from orderloom.session import in_parallel
 from orderloom.sources.json_folders import read_snapshot_files
+from orderloom.sources.saved_tables import report_skipped
 from orderloom.sources.tables import read_table, read_tables
 
 _RECORD_IDS = {"carts": "cart_id", "shop_users": "user_id", "products": "product_id", "order_documents": "order_id"}
@@ -47,8 +48,10 @@ def snapshot_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records of the readable snapshot files; ``unreadable_snapshots`` lists the other files."""
-    return records.scan_records(read_snapshot_files(spark, data_dir))
+    """All records of the readable snapshot files. The other files are reported with their reasons."""
+    snapshot_files = read_snapshot_files(spark, data_dir)
+    report_skipped(files.unreadable_files(snapshot_files), "files")
+    return records.scan_records(snapshot_files)
 
 
 def check_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import integer_at, list_at, parse_object
+from orderloom.functions.json_values import integer_at, list_at
 from orderloom.functions.money import round_money
 from orderloom.functions.text import clean_email, trimmed_name
 from orderloom.operators.keyed import lookup
 from orderloom.operators.ordering import with_previous
 from orderloom.operators.records import absent_required_keys, cart_columns, cart_line, order_columns, product_columns
-from orderloom.operators.snapshot_files import describe_files, file_records
+from orderloom.operators.snapshot_files import describe_files, file_members, file_records
 from orderloom.schemas import ORDER_RESOURCES, RAW_RESOURCES, REQUIRED_KEYS
 from orderloom.session import materialize
 
@@ -35,20 +35,24 @@ def missing_required_keys(files: DataFrame) -> DataFrame:
 
 def field_coverage(files: DataFrame) -> DataFrame:
     """Per readable file and top-level field, required or found, how many records have it and a value for it."""
-    required = F.create_map(*(F.lit(part) for name, keys in REQUIRED_KEYS.items() for part in (name, list(keys))))
-    listed = files.select(
+    requirements = (F.when(F.col("dataset_name") == name, F.lit(list(keys))) for name, keys in REQUIRED_KEYS.items())
+    opened = files.select(
         "file_path",
-        F.coalesce(required[F.col("dataset_name")], F.array()).alias("required"),
-        F.explode(F.array(parse_object(F.col("file_text"), "struct<records array<variant>>")["records"])).alias("records"),
-    ).where("records IS NOT NULL")
-    records = listed.selectExpr(
-        "file_path", "required", "bigint(size(records)) AS record_count", "posexplode_outer(records) AS (position, record)"
+        F.coalesce(*requirements, F.array()).alias("required"),
+        F.inline(F.array(file_members("records array<variant>"))),
+    )
+    records = opened.where("records IS NOT NULL").select(
+        "file_path",
+        "required",
+        F.size("records").cast("bigint").alias("record_count"),
+        F.posexplode_outer("records").alias("position", "record"),
     )
     # The first record also names the required fields, so that these get a row even if no record has them.
+    names = F.expr("array_union(map_keys(members), if(position > 0, array(), required))")
     fields = (
         records.withColumn("members", F.expr("coalesce(try_cast(record AS map<string, variant>), map())"))
-        .withColumn("field_name", F.expr("explode(array_union(map_keys(members), if(position > 0, array(), required)))"))
-        .withColumns({"is_required": F.expr("array_contains(required, field_name)"), "value": F.expr("members[field_name]")})
+        .withColumn("field_name", F.explode(names))
+        .selectExpr("*", "array_contains(required, field_name) AS is_required", "members[field_name] AS value")
     )
     coverage = fields.groupBy("file_path", "field_name", "is_required", "record_count").agg(
         F.count("value").alias("with_key"),
@@ -65,10 +69,11 @@ def field_coverage(files: DataFrame) -> DataFrame:
 
 def parse_cart_lines(files: DataFrame) -> DataFrame:
     """Every cart line typed, with the integers that are missing or malformed named in ``bad_fields``."""
+    raw_lines = list_at(F.col("record"), "products")
     lines = (
         _records(files, "carts")
         .withColumns(cart_columns())
-        .select(*PLACE, "cart_id", "user_id", F.posexplode(list_at(F.col("record"), "products")).alias("position", "line"))
+        .select(*PLACE, "cart_id", "user_id", F.posexplode(raw_lines).alias("position", "line"))
         .withColumn("line", cart_line(F.col("line")))
         .selectExpr(
             *PLACE,

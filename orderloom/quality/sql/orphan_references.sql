@@ -1,7 +1,8 @@
 WITH lines AS (SELECT seq, cart_id, unnest(products).id AS product_id FROM carts),
 catalogue AS {{product_dimension}},
 uses AS (
-    SELECT 'unknown_user' AS problem, user_id AS missing_id, seq, cart_id FROM carts ANTI JOIN shop_users USING (user_id)
+    SELECT 'unknown_user' AS problem, user_id AS missing_id, seq, cart_id
+    FROM carts ANTI JOIN shop_users USING (user_id)
     UNION ALL
     SELECT 'unknown_product', product_id, seq, cart_id FROM lines ANTI JOIN catalogue USING (product_id)
     UNION ALL

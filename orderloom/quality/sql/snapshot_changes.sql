@@ -6,7 +6,8 @@ WITH steps AS (
 ), entries AS (
     SELECT file_path, try_cast(trunc(try_cast(record ->> 'id' AS DECIMAL(38, 18))) AS BIGINT) AS product_id,
         record ->> 'title' AS title, record ->> 'category' AS category,
-        CASE WHEN isfinite(try_cast(record ->> 'price' AS DOUBLE)) THEN try_cast(record ->> 'price' AS DOUBLE) END AS price
+        CASE WHEN isfinite(try_cast(record ->> 'price' AS DOUBLE)) THEN try_cast(record ->> 'price' AS DOUBLE) END
+            AS price
     FROM {{file_records}}
     WHERE product_id IS NOT NULL
     QUALIFY record_index = min(record_index) OVER (PARTITION BY file_path, product_id)

@@ -13,7 +13,7 @@ from orderloom.functions.utc import utc_month
 from orderloom.operators.keyed import lookup
 from orderloom.reports.products import document_lines
 from orderloom.reports.sales import with_segment
-from orderloom.session import materialize
+from orderloom.session import materialize, task_count
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
@@ -21,8 +21,8 @@ BUYER_SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 8192
 # Tracking this many products keeps every count within 0.035% of the number of lines.
 TRACKED_PRODUCTS = 10_000
-# Sample draws have 32 bits, of which this many name a bin.
-DRAW_BIN_BITS = 16
+# With this many bins per task, even a category that holds all orders has only small bins.
+SAMPLE_BINS_PER_TASK = 64
 
 
 def buyer_sketches(orders: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     return sketches.cube("dominant_category", "order_month").agg(*merged_buyers())
 
 
-def order_value_quantiles(orders: DataFrame, customers: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def order_value_quantiles(
+    orders: DataFrame, customers: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimated percentiles of the final amount per segment and category.
 
     The sketch holds whole cents, so every estimate is an amount that really occurs.
@@ -80,10 +82,11 @@ def stratified_order_sample(orders: DataFrame, one_in: int = 100) -> DataFrame:
     A histogram of the hashes tells which bins reach into the sample, so only their orders are
     ranked, and each bin on its own.
     """
+    bin_count = SAMPLE_BINS_PER_TASK * task_count(orders.sparkSession)
     drawn = (
         orders.select("order_id", "dominant_category", "customer_id", "final_amount")
         .withColumn("draw", stable_hash("sample", F.col("order_id")))
-        .withColumn("bin", F.shiftright("draw", 32 - DRAW_BIN_BITS))
+        .withColumn("bin", F.shiftright(F.col("draw") * bin_count, 32))
     )
     category, bin_key = Window.partitionBy("dominant_category"), ["dominant_category", "bin"]
     size = F.sum("count").over(category)

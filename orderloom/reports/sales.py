@@ -48,7 +48,8 @@ def revenue_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
     reduced per customer first, which shrinks both the join and the eightfold expansion.
     """
     amounts = {"gross_amount": "gross_amount", "discount_amount": "total_discount_amount", "revenue": "final_amount"}
-    reduced = orders.groupBy("customer_id", "dominant_category", F.trunc("order_date", "month").alias("order_month")).agg(
+    month = F.trunc("order_date", "month").alias("order_month")
+    reduced = orders.groupBy("customer_id", "dominant_category", month).agg(
         F.count("*").alias("order_count"), *(F.sum(source).alias(name) for name, source in amounts.items())
     )
     dimensions = ("customer_segment", "dominant_category", "order_month")

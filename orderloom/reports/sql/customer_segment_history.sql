@@ -1,5 +1,7 @@
 WITH observed AS (
-    SELECT DISTINCT customer_id, batch_at, customer_segment, city FROM staged_customers WHERE customer_segment IS NOT NULL
+    SELECT DISTINCT customer_id, batch_at, customer_segment, city
+    FROM staged_customers
+    WHERE customer_segment IS NOT NULL
 ), starts AS (
     FROM observed
     WINDOW timeline AS (PARTITION BY customer_id ORDER BY batch_at)

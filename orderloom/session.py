@@ -47,22 +47,23 @@ def task_count(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a single-process session may leave the setting out; it then gets a temporary folder.
+    Only a single-process session may do without one; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_single_process(spark):
-            raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderloom-"))
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not is_single_process(spark):
+        raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
     return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/orderloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
-    def exists(self) -> bool:
-        """Whether there is anything at this path."""
-        return self._system.exists(self._location)
+    def exists(self, name: str | None = None) -> bool:
+        """Whether there is anything at this path or, given a name, an entry of that name."""
+        return self._system.exists(self._child(name) if name else self._location)
 
     def names(self, suffix: str = "") -> list[str]:
         """The sorted names of the visible entries that end in ``suffix``."""

@@ -6,7 +6,7 @@ so existing data folders keep working.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,11 +18,11 @@ from orderloom.functions.json_values import value_at
 from orderloom.operators import analytics
 from orderloom.operators.records import RAW_COLUMNS, order_columns
 from orderloom.operators.snapshot_files import file_records, source_datasets
-from orderloom.operators.validation import require_columns, require_rows
+from orderloom.operators.validation import require_columns
 from orderloom.schemas import ENRICHED_ORDERS, RAW_RESOURCES, REQUIRED_KEYS
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.files import Folder
-from orderloom.sources.snapshots import SnapshotStore
+from orderloom.sources.snapshots import Snapshot, SnapshotStore
 from orderloom.sources.tables import read_checked_table, table_path
 
 _RAW_TABLES = {"carts": "carts", "users": "shop_users", "products": "products"}
@@ -58,7 +58,7 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawInputs:
         rows = read_checked_table(spark, data_dir, table, _REQUIRED_RAW_COLUMNS[resource])
         return Dataset(resource, table_path(data_dir, table), rows)
 
-    return dict(zip(RAW_RESOURCES, in_parallel(spark, *(partial(read, name) for name in RAW_RESOURCES))))
+    return _each_resource(spark, read)
 
 
 def order_table(spark: SparkSession, data_dir: str) -> Dataset:
@@ -70,8 +70,12 @@ def order_table(spark: SparkSession, data_dir: str) -> Dataset:
 
 def latest_raw(spark: SparkSession, raw_root: str) -> RawInputs:
     """The latest carts, users and products of the raw zone, each chosen on its own."""
-    readers = (partial(_latest_raw_resource, spark, raw_root, name) for name in RAW_RESOURCES)
-    return dict(zip(RAW_RESOURCES, in_parallel(spark, *readers)))
+    return _each_resource(spark, partial(_latest_raw_resource, spark, raw_root))
+
+
+def extracted_run(spark: SparkSession, raw_root: str, run_id: int) -> RawInputs:
+    """The carts, users and products of one of the runs that the latest extraction saved."""
+    return _each_resource(spark, lambda name: _read_run(SnapshotStore(spark, raw_root, name).current(), run_id))
 
 
 def latest_orders(spark: SparkSession, interim_root: str, source: str = "auto") -> Dataset:
@@ -79,10 +83,8 @@ def latest_orders(spark: SparkSession, interim_root: str, source: str = "auto")
     for resource in source_datasets(source):
         snapshot = SnapshotStore(spark, interim_root, resource).latest()
         if snapshot is not None:
-            if snapshot.record_count() == 0:
-                raise InvalidInputError(f"{snapshot.path} holds no records.")
             arrival = "order_sequence" if resource == ENRICHED_ORDERS else "order_id"
-            return Dataset(resource, snapshot.path, snapshot.read().withColumn("seq", F.col(arrival)))
+            return Dataset(resource, snapshot.path, _records(snapshot).withColumn("seq", F.col(arrival)))
         folder = Folder(spark, f"{interim_root}/orders")
         names = [name for name in folder.names(".json") if f"{resource}_" in name]
         if names:
@@ -90,6 +92,10 @@ def latest_orders(spark: SparkSession, interim_root: str, source: str = "auto")
     raise MissingSnapshotError(f"There are no orders for source {source!r} in {interim_root}.")
 
 
+def _each_resource(spark: SparkSession, read: Callable[[str], Dataset]) -> RawInputs:
+    return dict(zip(RAW_RESOURCES, in_parallel(spark, *(partial(read, name) for name in RAW_RESOURCES))))
+
+
 def _latest_raw_resource(spark: SparkSession, raw_root: str, resource: str) -> Dataset:
     store = SnapshotStore(spark, raw_root, resource)
     snapshot = store.latest()
@@ -98,16 +104,24 @@ def _latest_raw_resource(spark: SparkSession, raw_root: str, resource: str) -> D
         if not names:
             raise MissingSnapshotError(f"There is no snapshot in {store.path}.")
         return _read_document(spark, resource, f"{store.path}/{names[-1]}", RAW_COLUMNS[resource]())
-    if "latest_run_id" not in snapshot.details:
-        require_rows(snapshot.read(), snapshot.path)
-        return Dataset(resource, snapshot.path, snapshot.read())
-    extracted = snapshot.read().where(F.col("run_id") == snapshot.details["latest_run_id"])
-    records = extracted.withColumn("record", F.try_parse_json("record_json"))
-    return _typed(resource, snapshot.path, records, RAW_COLUMNS[resource]())
+    if "latest_run_id" in snapshot.details:
+        return _read_run(snapshot, snapshot.details["latest_run_id"])
+    return Dataset(resource, snapshot.path, _records(snapshot))
+
+
+def _records(snapshot: Snapshot) -> DataFrame:
+    if snapshot.record_count() == 0:
+        raise InvalidInputError(f"{snapshot.path} holds no records.")
+    return snapshot.read()
+
+
+def _read_run(snapshot: Snapshot, run_id: int) -> Dataset:
+    records = snapshot.read().where(F.col("run_id") == run_id).withColumn("record", F.try_parse_json("record_json"))
+    return _typed(snapshot.resource, f"{snapshot.path}#run={run_id}", records, RAW_COLUMNS[snapshot.resource]())
 
 
 def _read_document(spark: SparkSession, resource: str, path: str, columns: Mapping[str, Column]) -> Dataset:
-    file = spark.read.text(path, wholetext=True).select(F.lit(path).alias("file_path"), F.col("value").alias("file_text"))
+    file = spark.read.text(path, wholetext=True).toDF("file_text").withColumn("file_path", F.lit(path))
     return _typed(resource, path, file_records(file), columns)
 
 

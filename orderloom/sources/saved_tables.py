@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -13,6 +14,9 @@ from pyspark.sql import types as T
 
 from orderloom.functions.json_values import json_safe
 from orderloom.operators.keyed import last_per_key, upsert
+from orderloom.session import new_work_folder
+
+log = logging.getLogger(__name__)
 
 # JSON is written for other tools to read: every key present, times in UTC, dates and times as ISO text.
 _FORMAT_OPTIONS = {
@@ -83,3 +87,11 @@ def save_table(rows: DataFrame, path: str, key: Sequence[str] = (), file_format:
     writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write
     writer.format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(path, mode="errorifexists")
     return SavedTable(schema, (path,), tuple(key), file_format, written.get["rows"])
+
+
+def report_skipped(skipped: DataFrame, label: str) -> SavedTable:
+    """Save the list of inputs that a scan had to leave out in the shared folder, and warn if it has entries."""
+    report = save_table(skipped, new_work_folder(skipped.sparkSession, label))
+    if report.record_count:
+        log.warning("Left out %d %s; see the list and causes in %s", report.record_count, label, *report.paths)
+    return report

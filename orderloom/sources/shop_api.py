@@ -122,10 +122,13 @@ class LivePages:
             .where("length > 0 AND total > length")
             .withColumn("width", width)
             .withColumn("start", F.expr("explode(sequence(length, total - 1, width))"))
-            .selectExpr("resource_name", "start", "least(start + width, total) AS stop", "start + width < total AS exact")
+            .withColumn("stop", F.expr("least(start + width, total)"))
+            .selectExpr("resource_name", "start", "stop", "stop < total AS exact")
         )
 
-    def _fetch_spans(self, run_id: int, retry: RetryPolicy, spans: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch_spans(
+        self, run_id: int, retry: RetryPolicy, spans: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         """Read each span until it is full. An ``exact`` one must end where the next one starts."""
         schema = to_arrow_schema(API_RESPONSES)
         for span in (row for batch in spans for row in batch.to_pylist()):

@@ -68,11 +68,15 @@ class SnapshotStore:
         self.spark, self.resource = spark, resource
         self.manifests = Folder(spark, f"{root}/{resource}/manifests")
         self.path = self.manifests.path.removesuffix("/manifests")
+        self._version_seen = 0
 
     def latest(self) -> Snapshot | None:
-        """The newest snapshot, if there is one."""
-        names = self.manifests.names(".json")
-        return self._load(names[-1]) if names else None
+        """The newest snapshot, if there is one. Only the first call lists the folder."""
+        if not self._version_seen:
+            self._version_seen = max(self._versions(), default=0)
+        while self.manifests.exists(_manifest_name(self._version_seen + 1)):
+            self._version_seen += 1
+        return self.at(self._version_seen) if self._version_seen else None
 
     def current(self) -> Snapshot:
         """The newest snapshot, which must exist."""
@@ -83,7 +87,7 @@ class SnapshotStore:
 
     def history(self) -> list[Snapshot]:
         """All snapshots, oldest first."""
-        return [self._load(name) for name in self.manifests.names(".json")]
+        return [self.at(version) for version in self._versions()]
 
     def all_rejected(self, name: str) -> DataFrame:
         """The quarantined rows of one input over all snapshots."""
@@ -103,12 +107,16 @@ class SnapshotStore:
             draft.tables.update(draft.base.tables)
         return draft
 
-    def _load(self, name: str) -> Snapshot:
-        manifest = json.loads(self.manifests.read_text(name))
+    def at(self, version: int) -> Snapshot:
+        """The snapshot with this number."""
+        manifest = json.loads(self.manifests.read_text(_manifest_name(version)))
         for section in ("tables", "quarantine"):
             manifest[section] = {table: SavedTable.from_manifest(entry) for table, entry in manifest[section].items()}
         return Snapshot(self.spark, **manifest)
 
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self.manifests.names(".json")]
+
 
 class Draft:
     """A snapshot being written. Different tables may be written from different threads."""
@@ -165,7 +173,7 @@ class Draft:
             "quarantine": self.quarantined,
         }
         text = json.dumps(manifest, default=SavedTable.to_manifest)
-        if not self.store.manifests.publish_text(f"{self.version:010d}.json", text):
+        if not self.store.manifests.publish_text(_manifest_name(self.version), text):
             raise ConcurrentWriteError(f"Another job published version {self.version} of {self.store.path} first.")
         log.info("Published version %d of %s at %s", self.version, self.store.resource, self.path)
         return Snapshot(self.spark, **manifest)
@@ -178,3 +186,7 @@ class Draft:
         rows = replace(table, paths=table.paths[kept:]).read(self.spark)
         merged = save_table(rows, f"{self.path}/{name}_merged", table.key, table.file_format)
         self.tables[name] = replace(table, paths=(*table.paths[:kept], *merged.paths))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

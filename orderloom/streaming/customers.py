@@ -79,7 +79,11 @@ def track_sessions(documents: DataFrame, sink: SnapshotSink, max_delay: str | No
         forget_after(events, "order_timestamp", max_delay)
         .dropDuplicates()
         .groupBy("customer_id", F.window("order_timestamp", f"{SESSION_GAP_MINUTES} minutes"))
-        .agg(F.min("order_timestamp").alias("first"), F.max("order_timestamp").alias("last"), F.count("*").alias("events"))
+        .agg(
+            F.min("order_timestamp").alias("first"),
+            F.max("order_timestamp").alias("last"),
+            F.count("*").alias("events"),
+        )
         .selectExpr("customer_id", "window.start AS slot", "first", "last", "events")
     )
 
@@ -98,6 +102,10 @@ def read_sessions(snapshot: Snapshot) -> DataFrame:
         .withColumn("follows_gap", pause > SESSION_GAP_MINUTES * MINUTE * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("follows_gap").over(timeline))
         .groupBy("customer_id", "session")
-        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("event_count"))
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("events").alias("event_count"),
+        )
         .drop("session")
     )

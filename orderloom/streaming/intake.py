@@ -84,10 +84,11 @@ def total_carts(carts: DataFrame, products: DataFrame, sink: SnapshotSink) -> St
     """Keep each cart's totals and shipping, adding rows as they arrive and quarantining faulty ``carts`` rows."""
     catalogue = materialize(product_dimension(products))
     faults = {"null_cart_id": F.isnull("cart_id")} | {name: F.col(name) for name in LINE_FAULTS}
+    any_line = [F.bool_or(name).alias(name) for name in LINE_FAULTS]
     amounts = [sum_money(F.col(name)).alias(name) for name in ("gross_amount", "total_discount_amount")]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        flags = faulty_lines(batch, catalogue).groupBy("seq").agg(*(F.bool_or(name).alias(name) for name in LINE_FAULTS))
+        flags = faulty_lines(batch, catalogue).groupBy("seq").agg(*any_line)
         accepted, rejected = screen(batch.join(materialize(flags), "seq", "left"), faults)
         arrived = priced_lines(accepted, catalogue).groupBy("cart_id").agg(*basket_sums())
         parts = with_stored(arrived, draft, RECORDS, batch.select("cart_id"))

@@ -23,7 +23,7 @@ _BASKET = ["customer_id", "basket"]
 
 def maintain_order_facts(documents: DataFrame, sink: SnapshotSink) -> StreamingQuery:
     """Keep the order table equal to the batch result, recomputing only the orders that a batch touches."""
-    faults = document_faults()
+    faults = document_faults(documents)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         accepted, rejected = screen(batch, faults)
@@ -45,7 +45,7 @@ def total_hourly_sales(documents: DataFrame, sink: SnapshotSink) -> StreamingQue
     Each order's counted document is remembered. If one with a lower ``seq`` comes after all, the
     old contribution is taken back, so past hours are corrected without being recomputed.
     """
-    gross = F.zip_with("products.price", "products.quantity", lambda price, units: whole_cents(line_gross(price, units)))
+    gross = F.zip_with("products.price", "products.quantity", lambda price, n: whole_cents(line_gross(price, n)))
     summaries = documents.where("order_id IS NOT NULL").select(
         "order_id",
         "seq",

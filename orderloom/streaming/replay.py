@@ -1,4 +1,4 @@
-"""Reading a finished table as a stream, to backfill a streaming job."""
+"""Streams of files as they land, and of finished tables, to backfill a streaming job."""
 
 from __future__ import annotations
 
@@ -6,25 +6,39 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.session import new_work_folder
+from orderloom.schemas import TABLES
+from orderloom.session import new_work_folder, task_count
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import read_table, table_path
 
-BYTES_PER_PIECE = 8 << 20
+SMALLEST_PIECE_BYTES, LARGEST_PIECE_BYTES = 256 << 10, 1 << 30
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, arrival: list[str], batches: int = 3) -> DataFrame:
-    """All rows of a table, unchanged, as a stream of about ``batches`` batches in the order of ``arrival``.
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder, oldest first, as a stream with the named table's schema."""
+    reader = spark.readStream.schema(TABLES[table])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
-    A file source cuts batches between files and takes them oldest first, so the table is copied
-    into range-partitioned pieces that are dated in order.
+
+def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: list[str], batches: int = 3) -> DataFrame:
+    """All rows of a table, unchanged, as a stream of about ``batches`` batches.
+
+    Batches are cut between files. A table that has enough files is read where it lies; any other
+    is first copied into pieces, which then arrive in the order of the ``arrival`` columns.
     """
-    rows = read_table(spark, data_dir, name)
-    pieces_per_batch = 1 + Folder(spark, table_path(data_dir, name)).size() // (batches * BYTES_PER_PIECE)
-    landing = Folder(spark, new_work_folder(spark, f"landing-{name}"))
-    rows.repartitionByRange(batches * pieces_per_batch, *arrival).write.parquet(landing.path)
+    folder = Folder(spark, table_path(data_dir, table))
+    if len(folder.names(".parquet")) < batches:
+        folder = _cut_into_pieces(read_table(spark, data_dir, table), folder.size(), arrival, batches)
+    return read_arrivals(spark, folder.path, table, -(-len(folder.names(".parquet")) // batches))
+
+
+def _cut_into_pieces(rows: DataFrame, size: int, arrival: list[str], batches: int) -> Folder:
+    spark, batch_size = rows.sparkSession, size // batches
+    per_batch = max(batch_size // LARGEST_PIECE_BYTES + 1, min(batch_size // SMALLEST_PIECE_BYTES, task_count(spark)))
+    landing = Folder(spark, new_work_folder(spark, "landing"))
+    rows.repartitionByRange(batches * per_batch, *arrival).write.parquet(landing.path)
 
     pieces = sorted(landing.names(".parquet"), key=lambda piece: int(piece.split("-")[1]))
     for millis, piece in enumerate(pieces, start=time.time_ns() // 1_000_000 - len(pieces)):
         landing.set_modified(piece, millis)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", pieces_per_batch).parquet(landing.path)
+    return landing

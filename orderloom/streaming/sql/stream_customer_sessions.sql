@@ -4,8 +4,8 @@ WITH placed AS (
     WHERE customer.id IS NOT NULL AND order_id IS NOT NULL AND order_timestamp IS NOT NULL
 ), paused AS (
     SELECT *,
-        epoch_us(order_timestamp) - lag(epoch_us(order_timestamp)) OVER (PARTITION BY customer_id ORDER BY order_timestamp)
-            AS pause
+        epoch_us(order_timestamp)
+            - lag(epoch_us(order_timestamp)) OVER (PARTITION BY customer_id ORDER BY order_timestamp) AS pause
     FROM placed
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY customer_id ORDER BY order_timestamp) AS number

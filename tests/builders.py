@@ -23,7 +23,8 @@ def at(text: str) -> datetime:
 
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records as a table of the named schema; a missing ``seq`` is the position in the list."""
-    return pa.Table.from_pylist([{"seq": n} | record for n, record in enumerate(records)], to_arrow_schema(TABLES[name]))
+    numbered = [{"seq": position} | record for position, record in enumerate(records)]
+    return pa.Table.from_pylist(numbered, to_arrow_schema(TABLES[name]))
 
 
 def frame(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
@@ -52,7 +53,8 @@ def local_path(uri: str) -> Path:
 
 def in_file_order(uri: str, column: str) -> list:
     """A column of a saved Parquet table, in the order of its part files and their rows."""
-    return [value for part in sorted(local_path(uri).glob("part-*")) for value in pq.read_table(part)[column].to_pylist()]
+    parts = sorted(local_path(uri).glob("part-*"))
+    return [value for part in parts for value in pq.read_table(part)[column].to_pylist()]
 
 
 def user(user_id, first="Mira", last="Holt", email="mira@shop.example", city="Lund") -> dict:

@@ -40,12 +40,17 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: Path) -> i
     actual_rows, expected_rows = rows(result), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         for column, actual, wanted in zip(result.columns, actual_row, expected_row):
-            is_close = column in INEXACT and None not in (actual, wanted) and math.isclose(actual, wanted, abs_tol=1e-13)
-            assert actual == wanted or is_close, f"{column} differs:\n{actual_row}\n{expected_row}"
+            assert _agree(column, actual, wanted), f"{column} differs:\n{actual_row}\n{expected_row}"
     assert len(actual_rows) == len(expected_rows)
     return len(actual_rows)
 
 
+def _agree(column: str, actual, wanted) -> bool:
+    if column in INEXACT and None not in (actual, wanted):
+        return math.isclose(actual, wanted, abs_tol=1e-13)
+    return actual == wanted
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [[_plain(value, name) for value in table[name].to_pylist()] for name in table.column_names]
     exact = [name not in INEXACT for name in table.column_names]

@@ -19,6 +19,7 @@ CATEGORIES = ["tools", "Tools", "toys", "", "ｚ", "\U0001f600"]
 CITIES = ["Lund", "lund ", "Lund", " LUND", "Umeå", "", None]
 NAMES = ["Ann", "ann", "Anne", "Ana", "Ånn", "An\U0001f600", " Ann\t", "A  n\x1fn", 'O"B\\\n', "", None]
 EMAILS = ["a@x.example", "A@X.example", " a@x.example", "b@c@y.example", "plain", "É@y.example", "", None]
+ODD_TIMES = ["2025-03-09T23:59:59.5", "2025-03-10T01:00:00+05:30", "2025-02-30T00:00:00Z", "2025-03-09", "", None, 7]
 ODD_JSON_NUMBERS = ["3", " 4 ", 3.7, -3.7, "2.50", "", "n/a", "NaN", None, True, [1], {"a": 1}, BIG_ID, 2**63, 1e2]
 
 
@@ -60,7 +61,8 @@ class MessyShop(Random):
         return self.mostly(self.randint(1, 14), None, BIG_ID, 99, share=0.04)
 
     def amount(self):
-        return self.mostly(self.choice([0.0, 0.115, 0.545, 9.995, 10.0, 20.0, 149.99, 150.0]), None, nan, inf, -inf, -5.0)
+        usual = self.choice([0.0, 0.115, 0.545, 9.995, 10.0, 20.0, 149.99, 150.0])
+        return self.mostly(usual, None, nan, inf, -inf, -5.0)
 
     def quantity(self):
         return self.mostly(self.randint(1, 3), None, 0, -2, 40)
@@ -191,7 +193,10 @@ class MessyShop(Random):
             {"dominant_category": None},
         ]
         keys = [(number, batch) for number in range(240, 290) for batch in range(1, 7) if self.random() < 0.3]
-        return [self.order_row(n, self.randint(1, 26), batch) | self.mostly({}, *edges, share=0.25) for n, batch in keys]
+        return [
+            self.order_row(number, self.randint(1, 26), batch) | self.mostly({}, *edges, share=0.25)
+            for number, batch in keys
+        ]
 
     def json_number(self, usual):
         return self.mostly(usual, *ODD_JSON_NUMBERS, share=0.1)
@@ -202,9 +207,16 @@ class MessyShop(Random):
     def raw_record(self, resource, record_id, share):
         line = {"id": self.json_number(1), "quantity": self.json_number(2), "price": self.json_number(1.5), "Total": 3}
         fields = {
-            "carts": {"userId": self.json_number(1), "products": self.mostly([line, None, "x"], None, {}, "[1]", share=0.2)},
+            "carts": {
+                "userId": self.json_number(1),
+                "products": self.mostly([line, None, "x"], None, {}, "[1]", share=0.2),
+            },
             "users": {"firstName": self.choice(NAMES), "lastName": None, "email": "a@x.example", "x.y": {"id": 1}},
-            "products": {"title": self.choice(["Saw", "saw"]), "category": self.mostly("a", None), "price": self.json_amount()},
+            "products": {
+                "title": self.choice(["Saw", "saw"]),
+                "category": self.mostly("a", None),
+                "price": self.json_amount(),
+            },
         }[resource]
         record = {"id": record_id} | fields
         renamed = self.choice(list(record))
@@ -212,7 +224,6 @@ class MessyShop(Random):
         return self.mostly(record, broken, broken, None, 5, "text", json.dumps(record), [record], share=share)
 
     def order_record(self):
-        times = ["2025-03-09T23:59:59.5", "2025-03-10T01:00:00+05:30", "2025-02-30T00:00:00Z", "2025-03-09", "", None, 7]
         lines = [
             {
                 "id": self.json_number(self.randint(1, 3)),
@@ -231,7 +242,7 @@ class MessyShop(Random):
         }
         record = {
             "order_id": self.json_number(self.randint(1, 6)),
-            "order_timestamp": self.mostly("2025-03-09T07:05:00Z", *times, share=0.3),
+            "order_timestamp": self.mostly("2025-03-09T07:05:00Z", *ODD_TIMES, share=0.3),
             "customer": self.mostly(customer, None, "someone"),
             "products": self.mostly(lines, None, [], [None]),
             "shipping_cost": self.json_amount(),
@@ -252,7 +263,9 @@ class MessyShop(Random):
                         else self.raw_record(dataset, self.json_number(self.randint(1, 6)), 0.2)
                         for _ in range(self.randint(0, 8))
                     ]
-                    sources = {name: self.mostly(f"shop{shop}/{name}_9.json", 5, None, share=0.2) for name in RAW_RESOURCES}
+                    sources = {
+                        name: self.mostly(f"shop{shop}/{name}_9.json", 5, None, share=0.2) for name in RAW_RESOURCES
+                    }
                     contents = {
                         "resource": self.mostly(dataset, None, 5, "", share=0.3),
                         "record_count": self.mostly(len(records), 99, "3", 2.5, None, share=0.4),
@@ -276,7 +289,8 @@ class MessyShop(Random):
             for resource in RAW_RESOURCES[: self.mostly(3, 1, 2)]:
                 total = self.randint(0, 7)
                 for skip in (offset for offset in range(total + 1) if self.random() < 0.97):
-                    ids = [self.mostly(skip + n, 0, str(skip), None, share=0.03) for n in range(self.choice([0, 1, 2, 3, 3, 3]))]
+                    length = self.choice([0, 1, 2, 3, 3, 3])
+                    ids = [self.mostly(skip + n, 0, str(skip), None, share=0.03) for n in range(length)]
                     records = [self.raw_record(resource, record_id, 0.02) for record_id in ids]
                     body = {
                         self.mostly(resource, "other", share=0.02): self.mostly(records, None, {}, share=0.03),

@@ -60,7 +60,8 @@ def test_dominant_category_compares_cents_and_skips_null(transform):
         document(2, 10, line(1, 90.0, category=None), line(2, None, category="z"), line(3, 5.0, -1, category="a")),
         document(3, 10, line(1, category=None)),
     )
-    assert rows(snapshot.read(ORDER_TABLE), "order_id", "dominant_category", "gross_amount") == [(1, "a", 0.6), (2, "z", 85.0)]
+    orders = snapshot.read(ORDER_TABLE)
+    assert rows(orders, "order_id", "dominant_category", "gross_amount") == [(1, "a", 0.6), (2, "z", 85.0)]
 
 
 def test_faulty_documents_are_quarantined_or_fail_a_strict_run(transform):
@@ -85,7 +86,8 @@ def test_tables_are_written_in_id_order(spark, messy_dir, tmp_path, many_partiti
 
 
 def test_shop_tables_are_sorted_json_with_their_rejects(spark, messy_dir, tmp_path, many_partitions):
-    snapshot = run_shop_transformation(spark, read_table(spark, messy_dir, "snapshot_files"), tmp_path, "enriched", AS_OF)
+    files = read_table(spark, messy_dir, "snapshot_files")
+    snapshot = run_shop_transformation(spark, files, tmp_path, "enriched", AS_OF)
     parts = sorted(local_path(f"{snapshot.path}/{ORDER_TABLE}").glob("part-*"))
     orders = [json.loads(text) for part in parts for text in part.read_text(encoding="utf-8").splitlines()]
     assert orders == sorted(orders, key=lambda order: (order["shop_id"], order["order_id"]))

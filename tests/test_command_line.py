@@ -4,7 +4,7 @@ from orderloom.cli import main
 from orderloom.plans import full_run
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.sources.warehouse import Warehouse
-from tests.builders import AS_OF
+from tests.builders import AS_OF, staged_order, stored, write_tables
 from tests.compare import rows
 
 
@@ -21,7 +21,8 @@ def run(spark, capsys):
 def test_stages_run_one_by_one(spark, run, messy_dir, tmp_path):
     zones = ("--interim-root", tmp_path / "interim", "--processed-root", tmp_path / "processed")
     assert "no orders" in run("transform", *zones, status=1)
-    assert "records: 40 rows" in run("upsample", "--data-dir", messy_dir, *zones[:2], "--target-rows", 40, "--format", "json")
+    upsampled = run("upsample", "--data-dir", messy_dir, *zones[:2], "--target-rows", 40, "--format", "json")
+    assert "records: 40 rows" in upsampled
     assert "First order: Row(order_id=10000" in run("load", *zones, "--warehouse-root", tmp_path, "--as-of-date", AS_OF)
     assert "constraint_failed" in run("replay", "--input", messy_dir, "--warehouse-root", tmp_path)
     run("delete", "--input", messy_dir, "--warehouse-root", tmp_path)
@@ -35,13 +36,21 @@ def test_queries_are_listed_and_run(run, messy_dir, tmp_path):
     assert "either --base-url or --recording" in run("extract", status=1)
 
 
+def test_a_stream_picks_up_only_new_files(spark, run, tmp_path):
+    for delivery in (1, 2):
+        write_tables(tmp_path / "landing" / str(delivery), warehouse_orders=[stored(staged_order(delivery, 1))])
+        run("stream", "customer_scores", "--input", tmp_path / "landing/*", "--root", tmp_path)
+        scores = SnapshotStore(spark, tmp_path, "customer_scores").current().read()
+        assert rows(scores, "total_orders", "customer_segment") == [(delivery, "High")]
+
+
 def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, messy_dir, tmp_path, monkeypatch):
     def run_all():
         return full_run.run_all(spark, str(messy_dir), str(tmp_path), AS_OF, target_rows=200)
 
     def versions():
-        zones = (("raw", "carts"), ("interim", "enriched_orders"), ("interim", "synthetic_orders"), ("processed", "analytics"))
-        return [len(SnapshotStore(spark, tmp_path / zone, resource).history()) for zone, resource in zones]
+        stores = ("raw/carts", "interim/enriched_orders", "interim/synthetic_orders", "processed/analytics")
+        return [len(SnapshotStore(spark, tmp_path, store).history()) for store in stores]
 
     def stop(*_):
         raise OSError("storage went away")

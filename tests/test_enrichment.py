@@ -14,7 +14,7 @@ from tests.compare import rows
 
 USERS = [user(10, email="MIRA@shop.example"), user(11, "Jon", "Berg")]
 PRODUCTS = [product(100, "tools", 100.0, "Drill"), product(101, "garden", 25.0, "Rake")]
-DRILLS = {"id": 100, "price": 100.0, "quantity": 2, "total": 200.0, "discount_percentage": 10.0, "discounted_total": 180.0}
+DRILLS = {"id": 100, "quantity": 2, "total": 200.0, "discount_percentage": 10.0, "discounted_total": 180.0}
 RAKE = {"id": 101, "quantity": 1, "discount_percentage": 5.0}
 
 
@@ -28,7 +28,8 @@ def raw(spark, tmp_path):
 
 def test_carts_become_order_documents(spark, raw, tmp_path):
     snapshot = run_enrichment(spark, raw([cart(1, 10, DRILLS), cart(2, 10, RAKE)]), tmp_path)
-    customer = {"id": 10, "name": "Mira Holt", "email": "mira@shop.example", "city": "Lund", "signup_date": date(2024, 8, 23)}
+    profile = {"id": 10, "name": "Mira Holt", "email": "mira@shop.example", "city": "Lund"}
+    customer = profile | {"signup_date": date(2024, 8, 23)}
     assert rows(snapshot.read(), "order_id", "order_timestamp", "customer", "payment_details.*") == [
         (1, datetime(2025, 4, 5, 16, 18), customer, "cash_on_delivery", "paid", "TXN-76921712"),
         (2, datetime(2025, 12, 20, 7, 13), customer, "card", "paid", "TXN-61275991"),
@@ -76,7 +77,8 @@ def test_a_strict_run_fails_and_publishes_nothing(spark, raw, tmp_path, carts, u
 def test_empty_inputs_and_missing_columns_fail(spark, raw, tmp_path):
     with pytest.raises(InvalidInputError, match="products.parquet holds no records"):
         raw([cart(1, 10, RAKE)], products=[])
-    pq.write_table(arrow_table("products", PRODUCTS).drop_columns(["price", "category"]), tmp_path / "tables/products.parquet")
+    incomplete = arrow_table("products", PRODUCTS).drop_columns(["price", "category"])
+    pq.write_table(incomplete, tmp_path / "tables/products.parquet")
     with pytest.raises(InvalidInputError, match="lacks required columns: category, price"):
         raw_tables(spark, tmp_path / "tables")
 
@@ -84,7 +86,8 @@ def test_empty_inputs_and_missing_columns_fail(spark, raw, tmp_path):
 def test_upsampling_replicates_in_blocks_and_varies_by_hash(spark, raw, tmp_path):
     snapshot = run_upsampling(spark, raw([cart(1, 10, DRILLS), cart(2, 11, RAKE), cart(3, 99, RAKE)]), tmp_path, 5)
     columns = ("order_id", "template_order_id", "replica_index", "order_timestamp", "customer.signup_date")
-    assert rows(snapshot.read(), *columns, "products[0].quantity", "products[0].discount", "net_amount", "shipping_cost") == [
+    columns += ("products[0].quantity", "products[0].discount", "net_amount", "shipping_cost")
+    assert rows(snapshot.read(), *columns) == [
         (1000001, 1, 0, datetime(2025, 12, 7, 0, 44), date(2024, 12, 6), 3, 10.5, 268.5, 0.0),
         (1000002, 1, 1, datetime(2025, 7, 19, 7, 57), date(2024, 12, 6), 3, 10.5, 268.5, 0.0),
         (1000003, 1, 2, datetime(2025, 8, 13, 1, 4), date(2024, 12, 6), 1, 10.5, 89.5, 5.49),

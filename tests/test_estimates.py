@@ -55,7 +55,8 @@ def test_heavy_products_of_every_month(spark, data_dir):
         assert estimate == pytest.approx(months[month][product_id], abs=0.001 * total)
     for month, counts in months.items():
         total = counts.total()
-        assert {(month, item) for item, count in counts.items() if count >= 0.005 * total} <= {row[:2] for row in result}
+        heavy = {(month, item) for item, count in counts.items() if count >= 0.005 * total}
+        assert heavy <= {row[:2] for row in result}
 
 
 def test_heavy_products_stand_out_of_more_products_than_are_tracked(spark):
@@ -63,4 +64,5 @@ def test_heavy_products_stand_out_of_more_products_than_are_tracked(spark):
         "timestamp_seconds(0) AS order_timestamp",
         "array(named_struct('id', CASE WHEN id % 200 = 0 THEN -1 WHEN id % 400 = 1 THEN -2 ELSE id END)) AS products",
     )
-    assert rows(estimates.heavy_products(documents), "product_id", "estimated_lines") == [(-1, pytest.approx(1000, abs=200))]
+    heavy = estimates.heavy_products(documents)
+    assert rows(heavy, "product_id", "estimated_lines") == [(-1, pytest.approx(1000, abs=200))]

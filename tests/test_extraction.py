@@ -7,12 +7,13 @@ import pytest
 
 from orderloom.errors import ExtractionError
 from orderloom.plans.extract import require_saved, run_extraction
-from orderloom.sources.inputs import latest_raw
+from orderloom.sources.inputs import extracted_run, latest_raw
 from orderloom.sources.shop_api import LivePages, RecordedPages, RetryPolicy, http_get
 from orderloom.sources.snapshots import SnapshotStore
 from tests.builders import in_file_order
 from tests.compare import rows
 
+COUNTED = ("run_id", "record_count")
 NO_WAIT = RetryPolicy(backoff_seconds=0)
 RECORDS = {
     "carts": [{"id": n, "userId": 1, "products": [{"id": 1, "quantity": "2"}], "note": 10.0} for n in range(23)],
@@ -68,7 +69,8 @@ def test_collections_are_saved_unchanged_and_in_order(spark, shop, extract, tmp_
     assert in_file_order(f"{snapshot.path}/records", "record_json") == compact
     assert rows(snapshot.read("collections"), "endpoint", "record_count") == [("https://shop.example/carts", 23)]
     assert len(shop.requests()) == len(set(shop.requests())) == 6 + 1 + 2
-    assert rows(latest_raw(spark, tmp_path)["carts"].rows, "cart_id", "products.quantity") == [(n, [2]) for n in range(23)]
+    carts = latest_raw(spark, tmp_path)["carts"].rows
+    assert rows(carts, "cart_id", "products.quantity") == [(n, [2]) for n in range(23)]
 
 
 def test_short_pages_and_transient_failures_lose_nothing(shop, extract):
@@ -81,11 +83,17 @@ def test_without_a_total_only_the_first_page_is_read(shop, extract):
     assert rows(extract("carts"), "outcome", "record_count") == [("saved", 4)]
 
 
-@pytest.mark.parametrize(("statuses", "cause", "attempts"), [([404], "refused", 1), ([503] * 9, "retries_exhausted", 4)])
+@pytest.mark.parametrize(
+    ("statuses", "cause", "attempts"), [([404], "refused", 1), ([503] * 9, "retries_exhausted", 4)]
+)
 def test_a_failed_page_stops_the_run(spark, shop, extract, tmp_path, statuses, cause, attempts):
     shop.failures = {("carts", 8): statuses}
     outcomes = extract()
-    assert rows(outcomes, "resource_name", "outcome") == [("carts", "fetch_failed"), ("products", "skipped"), ("users", "skipped")]
+    assert rows(outcomes, "resource_name", "outcome") == [
+        ("carts", "fetch_failed"),
+        ("products", "skipped"),
+        ("users", "skipped"),
+    ]
     assert shop.requests().count("carts@8") == attempts
     assert all(SnapshotStore(spark, tmp_path, resource).latest() is None for resource in RECORDS)
     with pytest.raises(ExtractionError, match=f"{cause} at offset 8"):
@@ -102,10 +110,13 @@ def test_an_invalid_collection_leaves_the_earlier_snapshot(spark, shop, extract,
 
 def test_every_saved_run_of_a_recording_can_be_read_back(spark, messy_dir, tmp_path):
     outcomes = run_extraction(spark, RecordedPages(f"{messy_dir}/api_responses.parquet"), tmp_path)
-    saved = rows(outcomes.where("resource_name = 'carts' AND outcome = 'saved'"), "run_id", "record_count")
+    saved = rows(outcomes.where("resource_name = 'carts' AND outcome = 'saved'"), *COUNTED)
     snapshot = SnapshotStore(spark, tmp_path, "carts").current()
     assert rows(snapshot.read().groupBy("run_id").count()) == saved
-    assert rows(snapshot.read("collections"), "run_id", "record_count") == saved
+    assert rows(snapshot.read("collections"), *COUNTED) == saved
+
+    (run_id, product_count), *_ = rows(outcomes.where("resource_name = 'products' AND outcome = 'saved'"), *COUNTED)
+    assert extracted_run(spark, tmp_path, run_id)["products"].rows.count() == product_count
 
 
 def test_waits_double():

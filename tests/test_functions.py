@@ -103,8 +103,8 @@ def test_calendar_parts_ignore_the_session_time_zone(evaluate):
 
 def test_only_one_whole_json_object_parses(evaluate):
     # Deliberately corrupted documents, made up for this test.
-    broken = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1},{"a":1}', '[{"a":1}]', '{"a":1}}', '{"a":1}]', '{"a":1', "{'a':1}"]
-    broken += ['{"b":NaN,"a":1}', '{"b":[1,,2],"a":1}', '{"a":01}', "null", "", None]
+    broken = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1},{"a":1}', '[{"a":1}]', '{"a":1}}', '{"a":1}]', '{"a":1']
+    broken += ["{'a':1}", '{"b":NaN,"a":1}', '{"b":[1,,2],"a":1}', '{"a":01}', "null", "", None]
     parsed = evaluate(lambda document: json_values.parse_object(document, "struct<a int>"), [' {"a":1}\n', *broken])
     assert parsed == [{"a": 1}] + [None] * len(broken)
 

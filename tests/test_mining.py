@@ -33,23 +33,36 @@ def assert_best_matches(result, documents, tolerance):
 
 def test_look_alikes_on_shop_data(spark, data_root):
     data_dir = data_root / "sf0.01"
-    assert_best_matches(queries.similar_customers(spark, str(data_dir)), read_records(data_dir, "order_documents"), 0.05)
+    result = queries.similar_customers(spark, str(data_dir))
+    assert_best_matches(result, read_records(data_dir, "order_documents"), 0.05)
 
 
-def test_look_alikes_are_exact_when_best_sellers_crowd_every_bucket(spark):
+def best_seller_sets():
     random = Random(5)
-    sets = [random.sample(range(6), random.randint(1, 5)) + random.sample(range(10, 90), random.randint(0, 3)) for _ in range(150)]
-    sets += [list(range(400)), *([*range(500, 512), own] for own in range(600, 620))]
+    sets = [
+        random.sample(range(6), random.randint(1, 5)) + random.sample(range(10, 90), random.randint(0, 3))
+        for _ in range(150)
+    ]
+    return [*sets, list(range(400))]
+
+
+def near_copies():
+    return [[*range(500, 512), own] for own in range(600, 620)]
+
+
+@pytest.mark.parametrize(("sets", "tolerance"), [(best_seller_sets(), 0), (best_seller_sets() + near_copies(), 0.1)])
+def test_look_alikes_keep_their_tolerance_when_every_bucket_is_crowded(spark, sets, tolerance):
     documents = [document(number, number, None, *map(line, products)) for number, products in enumerate(sets)]
-    assert_best_matches(look_alikes(frame(spark, "order_documents", documents[:151]), tolerance=0, crowd=3), documents[:151], 0)
-    assert_best_matches(look_alikes(frame(spark, "order_documents", documents), tolerance=0.1, crowd=3), documents, 0.1)
+    result = look_alikes(frame(spark, "order_documents", documents), tolerance=tolerance, crowd=3)
+    assert_best_matches(result, documents, tolerance)
 
 
 @pytest.mark.parametrize("name", ["product_pair_affinity", "product_rank", "frequent_product_sets"])
 def test_long_baskets_count_in_full(spark, tmp_path, name):
     random = Random(6)
     baskets = [range(1200), range(640, 1300), *(random.sample(range(8), 4) for _ in range(40)), [2000]]
-    data_dir = write_tables(tmp_path, order_documents=[document(n, 1, *map(line, ids)) for n, ids in enumerate(baskets)])
+    documents = [document(number, 1, *map(line, ids)) for number, ids in enumerate(baskets)]
+    data_dir = write_tables(tmp_path, order_documents=documents)
     assert assert_matches_definition(getattr(queries, name)(spark, data_dir), name, Path(data_dir)) > 0
 
 

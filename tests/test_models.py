@@ -69,7 +69,8 @@ def test_future_spend_is_predicted_better_than_by_the_overall_mean(spark, data_d
     actual, predicted = np.log1p(result.future_spent.astype(float).clip(0)), np.log1p(result.predicted_spent)
     judged = result.held_out
     assert (result.predicted_spent >= 0).all()
-    assert squared_error(predicted[judged], actual[judged]) <= 0.8 * squared_error(actual[~judged].mean(), actual[judged])
+    baseline_error = squared_error(actual[~judged].mean(), actual[judged])
+    assert squared_error(predicted[judged], actual[judged]) <= 0.8 * baseline_error
 
 
 def test_histories_split_at_the_cutoff(spark, messy_dir):
@@ -95,7 +96,8 @@ def test_later_orders_of_held_out_customers_change_no_prediction(spark, data_dir
 
 def test_predictions_exist_without_anyone_to_learn_from(spark):
     first = stored(staged_order(1, 5))
-    orders = frame(spark, "warehouse_orders", [first, first | {"order_id": 2, "order_date": first["order_date"] + timedelta(90)}])
+    second = first | {"order_id": 2, "order_date": first["order_date"] + timedelta(days=90)}
+    orders = frame(spark, "warehouse_orders", [first, second])
     assert rows(repeat_purchase(orders)) == [(5, 1, True, True, 0.5)]
     assert rows(future_spend(orders), "predicted_spent") == [(0.0,)]
 
@@ -119,7 +121,8 @@ def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, dat
         assert place == len(recommended[customer]) and item in buyers and item not in past[customer]
     assert {customer: len(set(items)) for customer, items in recommended.items()} == dict.fromkeys(past, 10)
     hits = sum(not later[who].isdisjoint(recommended[who]) for who in past)
-    baseline = sum(not later[who].isdisjoint([item for item in best_sellers if item not in past[who]][:10]) for who in past)
+    popular = {who: [item for item in best_sellers if item not in past[who]][:10] for who in past}
+    baseline = sum(not later[who].isdisjoint(popular[who]) for who in past)
     assert hits >= 1.1 * baseline
 
 
@@ -134,7 +137,8 @@ def test_categories_are_proposed_better_than_by_the_commonest(spark, data_dir):
     training, judged = result[result.data_split == "train"], result[result.data_split == "test"]
     assert result.product_id.is_unique and set(result.predicted_category) <= set(training.category)
     assert ((result.data_split == "unlabelled") == result.category.isna()).all() and (judged.product_id % 5 == 0).all()
-    assert (judged.predicted_category != judged.category).sum() <= 0.5 * (judged.category != training.category.mode()[0]).sum()
+    baseline_errors = (judged.category != training.category.mode()[0]).sum()
+    assert (judged.predicted_category != judged.category).sum() <= 0.5 * baseline_errors
 
 
 def test_categories_come_from_training_rows_only(spark):
@@ -149,7 +153,8 @@ def test_categories_come_from_training_rows_only(spark):
 
 
 def test_the_forecast_beats_a_flat_mean_without_seeing_the_test_days(spark, data_dir):
-    counts = Counter((row["dominant_category"], row["order_date"]) for row in read_records(data_dir, "warehouse_orders"))
+    orders = read_records(data_dir, "warehouse_orders")
+    counts = Counter((row["dominant_category"], row["order_date"]) for row in orders)
     days = [max(day for _, day in counts) - timedelta(days=back) for back in range(56)]
     result = rows(queries.category_demand_forecast(spark, str(data_dir)))
     assert [row[:4] for row in result] == [

@@ -21,7 +21,8 @@ from tests.compare import rows
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 _random = Random(1)
-RECORDS = [(_random.choice([0, 0, 0, 1, 2, 3]), step, _random.randint(-9, 9)) for step in _random.sample(range(999), 200)]
+_steps = _random.sample(range(999), 200)
+RECORDS = [(_random.choice([0, 0, 0, 1, 2, 3]), step, _random.randint(-9, 9)) for step in _steps]
 BY_STEP = sorted(RECORDS, key=lambda record: record[1])
 
 
@@ -54,7 +55,8 @@ def test_predecessors_are_found_within_a_key_that_spans_slices(numbers):
         (key, step, before[1] if before and before[0] == key else None)
         for (key, step, _), before in zip(in_order, [None, *in_order])
     ]
-    assert rows(ordering.with_previous(numbers, ["key"], ["step"]), "key", "step", "previous.step AS before") == expected
+    chained = ordering.with_previous(numbers, ["key"], ["step"])
+    assert rows(chained, "key", "step", "previous.step AS before") == expected
 
 
 def test_quantiles_are_exact(numbers):
@@ -124,7 +126,8 @@ def test_chains_are_followed_past_stray_hops_and_up_to_a_gap(spark, fan_out):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(3).sample(range(100, 300), 200)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (1, 2), (2, 3), (3, 1), (2, 1), (5, 5)]
-    expected = [(2, 1), (3, 1), *((node, 10) for node in [*range(11, 40), 50]), *((node, 100) for node in range(101, 300))]
+    expected = [(2, 1), (3, 1), *((node, 10) for node in [*range(11, 40), 50])]
+    expected += [(node, 100) for node in range(101, 300)]
     assert rows(component_roots(table(spark, edges, "a", "b"))) == expected
 
 

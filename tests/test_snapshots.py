@@ -35,7 +35,8 @@ def test_nothing_is_visible_until_it_is_published(spark, store):
         draft = store.draft()
         draft.write(RECORDS, spark.range(size))
         assert draft.publish(size=size) == store.current()
-    assert [(each.version, each.record_count(), each.read().count()) for each in store.history()] == [(1, 2, 2), (2, 0, 0)]
+    history = [(each.version, each.record_count(), each.read().count()) for each in store.history()]
+    assert history == [(1, 2, 2), (2, 0, 0)]
 
 
 def test_the_slower_of_two_writers_fails(store):
@@ -69,7 +70,13 @@ def test_exported_json_is_strict_and_has_every_key(spark, tmp_path):
         "seq": 0,
         "order_id": 2**62 + 1,
         "order_timestamp": "2025-03-09T23:05:00Z",
-        "customer": {"id": 1, "name": "Mira Holt", "email": "mira@shop.example", "city": None, "signup_date": "2025-02-01"},
+        "customer": {
+            "id": 1,
+            "name": "Mira Holt",
+            "email": "mira@shop.example",
+            "city": None,
+            "signup_date": "2025-02-01",
+        },
         "products": [{"id": 1, "title": None, "category": "tools", "price": None, "quantity": 1, "discount": 0.0}],
         "payment_details": None,
         "shipping_cost": 5.0,
@@ -100,10 +107,14 @@ def test_an_unknown_source_setting_fails(spark, messy_dir, tmp_path):
 
 def test_jobs_read_zones_of_single_document_json_files(spark, tmp_path):
     raw = tmp_path / "raw"
-    write_document(raw / "carts/carts_20260101T000000Z.json", [{"id": 1, "userId": 5, "products": []}])
-    write_document(raw / "carts/carts_20260102T000000Z.json", [{"id": "2", "userId": 5, "products": [{"id": 7, "quantity": 3.7}]}])
-    write_document(raw / "users/users_20260101T000000Z.json", [{"id": 5, "firstName": "A", "lastName": "B", "email": None}])
-    write_document(raw / "products/p_20260101T000000Z.json", [{"id": 7, "title": "Saw", "category": "tools", "price": "2.5"}])
+    files = {
+        "carts/carts_20260101T000000Z.json": {"id": 1, "userId": 5, "products": []},
+        "carts/carts_20260102T000000Z.json": {"id": "2", "userId": 5, "products": [{"id": 7, "quantity": 3.7}]},
+        "users/users_20260101T000000Z.json": {"id": 5, "firstName": "A", "lastName": "B", "email": None},
+        "products/p_20260101T000000Z.json": {"id": 7, "title": "Saw", "category": "tools", "price": "2.5"},
+    }
+    for name, record in files.items():
+        write_document(raw / name, [record])
     enriched = run_enrichment(spark, latest_raw(spark, raw), tmp_path / "own", file_format="json")
     assert rows(enriched.read(), "order_id", "products.title", "gross_amount") == [(2, ["Saw"], 7.5)]
 
@@ -117,7 +128,8 @@ def test_jobs_read_zones_of_single_document_json_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("records", "complaint"), [({"error": "aborted"}, "no list of records"), ([{"order_id": 1}], "lacks required columns")]
+    ("records", "complaint"),
+    [({"error": "aborted"}, "no list of records"), ([{"order_id": 1}], "lacks required columns")],
 )
 def test_an_unusable_latest_file_fails(spark, tmp_path, records, complaint):
     write_document(tmp_path / "orders/enriched_orders_20260103T000000Z.json", records)

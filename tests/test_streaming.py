@@ -1,5 +1,6 @@
 """Streaming jobs reach the same result when rows come in any order and the job is stopped on the way."""
 
+from itertools import cycle
 from random import Random
 
 import pyarrow.parquet as pq
@@ -7,28 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.quality.orders import document_rejects
-from orderloom.schemas import TABLES
-from orderloom.sources.snapshots import Draft, Snapshot, SnapshotStore
-from orderloom.sources.tables import read_table
+from orderloom.sources.snapshots import Draft, SnapshotStore
+from orderloom.sources.tables import read_table, read_tables
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming import customers, intake, orders
-from orderloom.streaming.replay import replay_table
+from orderloom.streaming import customers, orders
+from orderloom.streaming.jobs import STREAM_JOBS
+from orderloom.streaming.replay import read_arrivals, replay_table
 from orderloom.streaming.sink import SnapshotSink
 from tests.builders import arrow_table, document, line, read_records
 from tests.compare import assert_matches_definition, rows
 
-JOBS = {
-    "stream_api_health": ("api_responses", intake.watch_api_health, Snapshot.read),
-    "stream_snapshot_catalog": ("snapshot_files", intake.catalogue_snapshots, intake.read_catalogue),
-    "stream_cart_totals": ("carts", intake.total_carts, Snapshot.read),
-    "stream_order_analytics": ("order_documents", orders.maintain_order_facts, Snapshot.read),
-    "stream_hourly_sales": ("order_documents", orders.total_hourly_sales, orders.read_hourly_sales),
-    "stream_double_orders": ("order_documents", orders.flag_double_orders, Snapshot.read),
-    "stream_customer_sessions": ("order_documents", customers.track_sessions, customers.read_sessions),
-    "stream_customer_scores": ("warehouse_orders", customers.maintain_scores, Snapshot.read),
-    "stream_customer_upsert": ("staged_customers", customers.upsert_customers, customers.read_upserted_customers),
-}
-
 
 class Landing:
     """A folder that is read as a stream, one delivered file per batch."""
@@ -36,19 +25,19 @@ class Landing:
     def __init__(self, spark, folder, table):
         folder.mkdir()
         self.folder, self.table = folder, table
-        self.stream = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1).parquet(str(folder))
+        self.stream = read_arrivals(spark, folder, table, files_per_batch=1)
 
     def deliver(self, records):
         pq.write_table(arrow_table(self.table, records), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize(("name", "stops_after_publishing"), [(name, n % 2 == 0) for n, name in enumerate(JOBS)])
+@pytest.mark.parametrize(("name", "stops_after_publishing"), list(zip(STREAM_JOBS, cycle([True, False]))))
 def test_any_order_of_arrival_with_a_stop(spark, messy_dir, tmp_path, monkeypatch, name, stops_after_publishing):
-    table, job, read = JOBS[name]
-    records = read_records(messy_dir, table)
+    job = STREAM_JOBS[name]
+    records = read_records(messy_dir, job.table)
     Random(4).shuffle(records)
-    landing = Landing(spark, tmp_path / "landing", table)
-    static = [read_table(spark, messy_dir, "products")] if table == "carts" else []
+    landing = Landing(spark, tmp_path / "landing", job.table)
+    static = read_tables(spark, messy_dir, *job.static_tables)
     sink, publish = SnapshotSink(Warehouse.copy_of(spark, messy_dir, tmp_path)), Draft.publish
 
     def stop_in_second_batch(draft):
@@ -62,9 +51,9 @@ def test_any_order_of_arrival_with_a_stop(spark, messy_dir, tmp_path, monkeypatc
         landing.deliver(records[part::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Draft, "publish", stop_in_second_batch)
-        job(landing.stream, *static, sink).awaitTermination()
-    job(landing.stream, *static, sink).awaitTermination()
-    assert_matches_definition(read(sink.store.current()), name, messy_dir)
+        job.start(landing.stream, *static, sink).awaitTermination()
+    job.start(landing.stream, *static, sink).awaitTermination()
+    assert_matches_definition(job.read(sink.store.current()), f"stream_{name}", messy_dir)
 
 
 def test_a_replay_comes_in_ordered_batches_and_quarantines_each_fault_once(spark, messy_dir, tmp_path):
@@ -78,7 +67,8 @@ def test_a_replay_comes_in_ordered_batches_and_quarantines_each_fault_once(spark
 
 @pytest.mark.parametrize(("max_delay", "sizes"), [(None, [3, 1]), ("1 hour", [1, 1, 1])])
 def test_a_late_order_joins_two_sessions_unless_the_delay_is_bounded(spark, tmp_path, max_delay, sizes):
-    landing, sink = Landing(spark, tmp_path / "landing", "order_documents"), SnapshotSink(SnapshotStore(spark, tmp_path, "s"))
+    landing = Landing(spark, tmp_path / "landing", "order_documents")
+    sink = SnapshotSink(SnapshotStore(spark, tmp_path, "sessions"))
     for times in (["10:00", "11:00", "20:00"], ["10:30"]):
         landing.deliver([document(1, 1, line(1), time=f"2025-04-01T{time}") for time in times])
         customers.track_sessions(landing.stream, sink, max_delay).awaitTermination()

@@ -11,11 +11,21 @@ from orderloom.plans import queries
 from orderloom.plans.backlog import VIOLATIONS, replay_batches
 from orderloom.plans.load import delete_customers, load_analytics, load_database, merge_staged
 from orderloom.plans.transform import run_transformation
-from orderloom.sources.database import embedded_database
+from orderloom.sources.database import Database, embedded_database
 from orderloom.sources.inputs import Dataset
 from orderloom.sources.snapshots import Draft
 from orderloom.sources.warehouse import Warehouse
-from tests.builders import AS_OF, document, frame, line, read_records, staged_customer, staged_order, stored, write_tables
+from tests.builders import (
+    AS_OF,
+    document,
+    frame,
+    line,
+    read_records,
+    staged_customer,
+    staged_order,
+    stored,
+    write_tables,
+)
 from tests.compare import connect, rows
 
 
@@ -52,7 +62,8 @@ def test_a_load_replaces_adds_keeps_and_can_be_repeated(spark, warehouse, tmp_pa
     loaded = contents(warehouse.current())
     assert rows(load_analytics(warehouse, analytics).counts, "rows_inserted", "rows_updated") == [(0, 2), (0, 2)]
     assert contents(warehouse.current()) == loaded
-    assert rows(load_analytics(warehouse, analytics, truncate=True).counts, "rows_inserted", "rows_held") == [(2, 2), (2, 2)]
+    reloaded = load_analytics(warehouse, analytics, truncate=True)
+    assert rows(reloaded.counts, "rows_inserted", "rows_held") == [(2, 2), (2, 2)]
 
 
 def test_a_merge_that_stops_between_the_tables_changes_neither(spark, warehouse, monkeypatch):
@@ -79,7 +90,7 @@ def test_deleting_a_customer_takes_their_current_orders_only(spark, warehouse):
 
 @pytest.mark.parametrize("first_stop", [None, 3])
 def test_batches_commit_whole_or_not_at_all_and_resume(spark, warehouse, first_stop):
-    customers = [staged_customer(3, 1), staged_customer(3, 1), staged_customer(4, 2, total_spent=nan), staged_customer(5, 3)]
+    customers = [staged_customer(3, 1)] * 2 + [staged_customer(4, 2, total_spent=nan), staged_customer(5, 3)]
     orders = [
         staged_order(10, 3, 1, final_amount=1.005),
         staged_order(20, 1, 2),
@@ -142,11 +153,12 @@ def test_a_database_load_keeps_text_nulls_and_cents_and_can_be_repeated(spark, t
         staged_customer(2, city="", full_name="O'Brien \n ", total_spent=123456789012.34),
     ]
     batch = staged(spark, customers, [staged_order(2**62 + 1, 1), staged_order(5, 9)])
+    expected = rows(frame(spark, "warehouse_customers", list(map(stored, customers))))
     with embedded_database(spark) as database:
         for _ in range(2):
             report = load_database(database, *batch, tmp_path, batch_size=1)
             assert report.details["rows_loaded"] == report.details["rows_held"] == {"customers": 2, "orders": 1}
-            assert rows(database.read(CUSTOMERS)) == rows(frame(spark, "warehouse_customers", list(map(stored, customers))))
+            assert rows(database.read(CUSTOMERS)) == expected
         assert rows(database.read(ORDERS), "order_id") == [(2**62 + 1,)]
     assert rows(report.rejected("orders"), "order_id") == [(5,)]
 
@@ -159,3 +171,13 @@ def test_a_failed_database_load_rolls_both_tables_back(spark):
         with pytest.raises(Py4JJavaError, match="foreign key"):
             database.upsert(customers, orders)
         assert (database.count(CUSTOMERS), database.count(ORDERS)) == (0, 0)
+
+
+def test_rows_that_a_repeated_task_sends_twice_are_merged_once(spark, monkeypatch):
+    send = Database._send
+    monkeypatch.setattr(Database, "_send", lambda self, sent, *others: send(self, sent.union(sent), *others))
+    customers = frame(spark, "warehouse_customers", [stored(staged_customer(1))])
+    orders = frame(spark, "warehouse_orders", [stored(staged_order(1, 1))])
+    with embedded_database(spark) as database:
+        database.create_tables()
+        assert database.upsert(customers, orders) == {"customers": 1, "orders": 1}
