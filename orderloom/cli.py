@@ -138,6 +138,11 @@ def delete(spark: SparkSession, args: Namespace) -> None:
     _describe(delete_customers(Warehouse(spark, args.warehouse_root), requests))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold past upserts into the warehouse's tables, to make reading them cheaper."""
+    _describe(Warehouse(spark, args.warehouse_root).compact())
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run all stages into a freshly loaded warehouse, going on from where a stopped run ended."""
     run_all(spark, args.data_dir or _page_source(args), args.root, args.as_of_date, args.target_rows, args.stop_after)
@@ -157,7 +162,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one query over a folder of Parquet tables."""
+    """Run one query over a folder of Parquet tables, or over the folder that holds the warehouse."""
     if args.name not in all_queries():
         raise ValueError(f"There is no query named {args.name!r}.")
     result = all_queries()[args.name](spark, args.input)
@@ -177,6 +182,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     load_jdbc: (*_TRANSFORM_OPTIONS, "--jdbc-url", "--batch-size", "--connections"),
     replay: ("--input", "--warehouse-root"),
     delete: ("--input", "--warehouse-root"),
+    compact: ("--warehouse-root",),
     run: ("--data-dir", *_API_OPTIONS, "--root", "--as-of-date", "--target-rows", "--stop-after"),
     stream: ("job", "--input", "--root", "--data-dir", "--interval", "--files-per-batch"),
     query: ("name", "--input", "--output", "--format"),

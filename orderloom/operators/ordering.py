@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import lookup
-from orderloom.session import materialize, task_count
+from orderloom.session import materialize
 
 SortOrder = Sequence[Column | str]
 
@@ -40,7 +40,7 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str, start: int = 0) ->
 
 def sort_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
     """Sort by a column that is spread evenly over 0 to ``size``, without the extra pass that sampling takes."""
-    tasks = max(task_count(rows.sparkSession), size // ROWS_PER_TASK)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
     task = F.expr(f"int({position} DIV {size // tasks + 1})")
     return rows.repartitionById(tasks, task).sortWithinPartitions(position)
 

@@ -159,9 +159,11 @@ def _growth(start: Draft, committed: dict[WarehouseTable, DataFrame]) -> dict[in
     def per_batch(table: WarehouseTable) -> DataFrame:
         columns = table.key, F.col(table.amount).alias("amount")
         stored = start.read(table.name).select(*columns, F.lit(None).cast("bigint").alias("batch"))
-        replaced = F.lag("amount").over(Window.partitionBy(table.key).orderBy("batch"))
-        versions = stored.union(committed[table].select(*columns, "batch")).withColumn("replaced", replaced)
-        return versions.groupBy("batch").agg(
+        staged = committed[table].select(*columns, "batch")
+        earlier_amount = F.lag("amount").over(Window.partitionBy(table.key).orderBy("batch"))
+        versions = stored.join(staged, table.key, "left_semi").union(staged).withColumn("replaced", earlier_amount)
+        steps = versions.where("batch IS NOT NULL").unionByName(stored, allowMissingColumns=True)
+        return steps.groupBy("batch").agg(
             F.lit(table.name), F.count_if(F.isnull("replaced")), F.sum(F.col("amount") - F.zeroifnull("replaced"))
         )
 

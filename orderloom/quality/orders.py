@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.baskets import line_fields
+from orderloom.functions.money import sum_money
 from orderloom.functions.text import clean_email
 from orderloom.functions.utc import DAY, HOUR, MICROS_PER_SECOND, utc_date
 from orderloom.operators.analytics import document_faults, first_documents
@@ -64,3 +66,22 @@ def late_order_report(documents: DataFrame) -> DataFrame:
         *(F.count_if(F.col("delay") > seconds).alias(name) for name, seconds in limits.items()),
         F.max("delay").alias("longest_delay_seconds"),
     )
+
+
+def upsample_fidelity(enriched: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """Per category, the lines, mean quantity and mean discount of the enriched orders and of those made from them.
+
+    It shows the bias that upsampling brings: quantities are raised to 1, discounts are kept between
+    0 and a cap, and the last templates may go unused.
+    """
+
+    def summary(documents: DataFrame, kind: str) -> DataFrame:
+        lines = documents.select(F.inline(line_fields("category", "quantity", "discount")))
+        return lines.groupBy("category").agg(
+            F.count("*").alias(f"{kind}_lines"),
+            (F.sum("quantity") / F.count("*")).alias(f"{kind}_quantity"),
+            (sum_money(F.col("discount")) / F.count("*")).alias(f"{kind}_discount"),
+        )
+
+    compared = summary(enriched, "enriched").join(summary(synthetic, "synthetic"), "category", "left")
+    return compared.fillna(0, ["synthetic_lines"])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import paging
-from orderloom.quality import api, carts, files, orders, records, warehouse
-from orderloom.session import in_parallel
+from orderloom.operators.constraints import CUSTOMERS, ORDERS
+from orderloom.plans.enrich import run_enrichment, run_upsampling
+from orderloom.quality import api, carts, files, orders, records, tables, warehouse
+from orderloom.session import in_parallel, new_work_folder
+from orderloom.sources.inputs import raw_tables
 from orderloom.sources.json_folders import read_snapshot_files
 from orderloom.sources.saved_tables import report_skipped
 from orderloom.sources.tables import read_table, read_tables
@@ -86,12 +90,12 @@ def cart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart, user, product and order ids that repeat, and whether their copies conflict."""
+    return _for_each_input(spark, data_dir, lambda rows, name: tables.duplicate_ids(rows, _RECORD_IDS[name]))
 
-    def check(table: str) -> DataFrame:
-        findings = carts.duplicate_ids(read_table(spark, data_dir, table), _RECORD_IDS[table])
-        return findings.select(F.lit(table).alias("table_name"), "*")
 
-    return reduce(DataFrame.union, in_parallel(spark, *(partial(check, table) for table in _RECORD_IDS)))
+def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each column of the carts, users, products and order documents is."""
+    return _for_each_input(spark, data_dir, lambda rows, _: tables.column_profile(rows))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +128,14 @@ def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.late_order_report(read_table(spark, data_dir, "order_documents"))
 
 
+def upsample_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the upsampled orders resemble the enriched ones, per category."""
+    raw, interim_root = raw_tables(spark, data_dir), new_work_folder(spark, "interim")
+    enriched = run_enrichment(spark, raw, interim_root)
+    synthetic = run_upsampling(spark, raw, interim_root, enriched=enriched)
+    return orders.upsample_fidelity(enriched.read(), synthetic.read())
+
+
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged values that the warehouse's column rules would refuse."""
     return warehouse.constraint_violations(*read_tables(spark, data_dir, "staged_customers", "staged_orders"))
@@ -131,8 +143,20 @@ def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders that would arrive before their customer."""
-    tables = read_tables(spark, data_dir, "staged_orders", "staged_customers", "warehouse_customers")
-    return warehouse.foreign_key_violations(*tables)
+    inputs = read_tables(spark, data_dir, "staged_orders", "staged_customers", "warehouse_customers")
+    return warehouse.foreign_key_violations(*inputs)
+
+
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored columns merging the staged rows would overwrite, and how often."""
+    staged = read_tables(spark, data_dir, "staged_customers", "staged_orders")
+    return warehouse.load_preview(*staged, *read_tables(spark, data_dir, "warehouse_customers", "warehouse_orders"))
+
+
+def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and the total amount that each warehouse table holds."""
+    stored_customers, stored_orders = read_tables(spark, data_dir, "warehouse_customers", "warehouse_orders")
+    return warehouse.table_totals(stored_customers, CUSTOMERS).union(warehouse.table_totals(stored_orders, ORDERS))
 
 
 def warehouse_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +167,10 @@ def warehouse_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose amount is extreme for their category."""
     return warehouse.order_value_outliers(read_table(spark, data_dir, "warehouse_orders"))
+
+
+def _for_each_input(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    def findings(name: str) -> DataFrame:
+        return check(read_table(spark, data_dir, name), name).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(findings, name) for name in _RECORD_IDS)))

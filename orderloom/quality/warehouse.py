@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.constraints import (
     CUSTOMERS,
     ORDERS,
+    WarehouseTable,
+    latest_rows,
     orders_ahead_of_customers,
+    screen_load,
     screen_rows,
     violations,
     without_stored_customer,
@@ -31,6 +34,35 @@ def foreign_key_violations(staged_orders: DataFrame, staged_customers: DataFrame
     return orders_ahead_of_customers(unstored, staged_customers).distinct()
 
 
+def load_preview(
+    staged_customers: DataFrame, staged_orders: DataFrame, customers: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """A dry run of merging the staged rows: per column, how many stored rows they would match and change."""
+    screened = screen_load(staged_customers, staged_orders, customers)
+
+    def preview(table: WarehouseTable, stored: DataFrame) -> DataFrame:
+        matched = latest_rows(screened[table].accepted, table).alias("new").join(stored.alias("old"), table.key)
+        changes = (
+            F.struct(F.lit(name), F.count_if(F.expr(f"NOT new.{name} <=> old.{name}")))
+            for name in table.schema.names
+            if name != table.key
+        )
+        summary = matched.agg(F.count("*").alias("rows_matched"), F.array(*changes).alias("changes"))
+        per_column = F.inline("changes").alias("column_name", "rows_changed")
+        return summary.select(F.lit(table.name).alias("table_name"), per_column, "rows_matched")
+
+    return preview(CUSTOMERS, customers).union(preview(ORDERS, orders))
+
+
+def table_totals(rows: DataFrame, table: WarehouseTable) -> DataFrame:
+    """One row with the number of rows that a warehouse table holds and the sum of their main amount."""
+    return rows.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("rows_held"),
+        F.zeroifnull(F.sum(table.amount)).alias("amount_held"),
+    )
+
+
 def total_drift(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The customers whose stored totals are not those of their stored orders, as partial loads leave them."""
     actual = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("final_amount").alias("spent"))

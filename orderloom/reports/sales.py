@@ -44,26 +44,32 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 def revenue_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Totals by segment, category and month with every subtotal.
 
-    ``total_level`` adds 4, 2 and 1 for these dimensions where they are left out. Orders are
-    reduced per customer first, which shrinks both the join and the eightfold expansion.
+    ``total_level`` adds 4, 2 and 1 for these dimensions where they are left out. A customer has one
+    segment, so even the distinct buyers of all segments are the sum of those of each. That halves
+    the expansion of the orders.
     """
     amounts = {"gross_amount": "gross_amount", "discount_amount": "total_discount_amount", "revenue": "final_amount"}
-    month = F.trunc("order_date", "month").alias("order_month")
-    reduced = orders.groupBy("customer_id", "dominant_category", month).agg(
-        F.count("*").alias("order_count"), *(F.sum(source).alias(name) for name, source in amounts.items())
-    )
-    dimensions = ("customer_segment", "dominant_category", "order_month")
-    cube = (
-        with_segment(reduced, customers)
-        .cube(*dimensions)
+    dimensions = segment, category, month = ("customer_segment", "dominant_category", "order_month")
+    per_segment = (
+        with_segment(orders, customers)
+        .withColumn(month, F.trunc("order_date", "month"))
+        .groupingSets([dimensions, (segment, category), (segment, month), (segment,)], *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.sum("order_count").alias("order_count"),
+            F.grouping_id().cast("int").alias("level"),
+            F.count("*").alias("order_count"),
             F.count_distinct("customer_id").alias("buyers"),
+            *(F.sum(source).alias(name) for name, source in amounts.items()),
+        )
+    )
+    with_and_without = F.expr(f"stack(2, level, {segment}, level + 4, NULL) AS (total_level, {segment})")
+    return (
+        per_segment.select(with_and_without, category, month, "order_count", "buyers", *amounts)
+        .groupBy("total_level", *dimensions)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("order_count", "buyers")),
             *(F.sum(name).cast(MONEY_SUM).alias(name) for name in amounts),
         )
     )
-    return cube.select("total_level", *dimensions, "order_count", "buyers", *amounts)
 
 
 def hour_weekday_profile(orders: DataFrame) -> DataFrame:

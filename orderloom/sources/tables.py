@@ -1,4 +1,7 @@
-"""Input tables: ``NAME.parquet`` files or folders within a data folder."""
+"""Input tables: ``NAME.parquet`` files or folders within a data folder.
+
+In a folder that holds a loaded warehouse, its tables are ``warehouse_customers`` and ``warehouse_orders``.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.validation import column_paths, require_columns, require_rows
 from orderloom.schemas import TABLES
 from orderloom.session import in_parallel
+from orderloom.sources.snapshots import SnapshotStore
+
+WAREHOUSE = "warehouse"
+_LOADED_TABLES = {"warehouse_customers": "customers", "warehouse_orders": "orders"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,12 +25,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables with their declared schemas."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read tables with their declared schemas. Those of a loaded warehouse come from one and the same version."""
+    loaded = SnapshotStore(spark, data_dir, WAREHOUSE).latest() if _LOADED_TABLES.keys() & names else None
+
+    def read(name: str) -> DataFrame:
+        if loaded is not None and name in _LOADED_TABLES:
+            return loaded.read(_LOADED_TABLES[name])
+        return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+    return [read(name) for name in names]
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str]) -> DataFrame:

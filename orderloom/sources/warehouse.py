@@ -6,15 +6,15 @@ from pyspark.sql import SparkSession
 
 from orderloom.operators.constraints import CUSTOMERS, ORDERS
 from orderloom.sources.saved_tables import SavedTable
-from orderloom.sources.snapshots import Draft, SnapshotStore
-from orderloom.sources.tables import table_path
+from orderloom.sources.snapshots import Draft, Snapshot, SnapshotStore
+from orderloom.sources.tables import WAREHOUSE, table_path
 
 
 class Warehouse(SnapshotStore):
     """Every load publishes one snapshot of both tables. Read both from one ``current()`` to see them agree."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "warehouse")
+        super().__init__(spark, root, WAREHOUSE)
 
     def draft(self) -> Draft:
         """Start a change from two empty tables, as after a truncation."""
@@ -22,6 +22,14 @@ class Warehouse(SnapshotStore):
         draft.tables.update({table.name: SavedTable(table.schema, key=(table.key,)) for table in (CUSTOMERS, ORDERS)})
         return draft
 
+    def compact(self) -> Snapshot:
+        """Fold past upserts into one folder per table, after which reading needs no join."""
+        draft = self.revise()
+        for table in (CUSTOMERS, ORDERS):
+            if len(draft.tables[table.name].paths) > 1:
+                draft.write(table.name, draft.read(table.name), [table.key])
+        return draft.publish()
+
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, root: str) -> Warehouse:
         """A writable copy of a data folder's ``warehouse_customers`` and ``warehouse_orders``.

@@ -2,7 +2,10 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.plans import full_run
+from orderloom.plans.load import merge_staged
+from orderloom.quality.queries import warehouse_counts
 from orderloom.sources.snapshots import SnapshotStore
+from orderloom.sources.tables import read_tables
 from orderloom.sources.warehouse import Warehouse
 from tests.builders import AS_OF, staged_order, stored, write_tables
 from tests.compare import rows
@@ -29,6 +32,16 @@ def test_stages_run_one_by_one(spark, run, messy_dir, tmp_path):
     assert Warehouse(spark, tmp_path).current().read("orders").where("customer_id IN (2, 5)").isEmpty()
 
 
+def test_queries_see_a_loaded_warehouse_before_and_after_compaction(spark, run, messy_dir, tmp_path):
+    warehouse = Warehouse.copy_of(spark, messy_dir, tmp_path)
+    loads = merge_staged(warehouse, *read_tables(spark, messy_dir, "staged_customers", "staged_orders"))
+    expected = [rows(load.counts(), "table_name", "rows_held", "amount_held")[0] for load in loads.values()]
+    assert rows(warehouse_counts(spark, tmp_path)) == expected != rows(warehouse_counts(spark, messy_dir))
+    run("compact", "--warehouse-root", tmp_path)
+    assert [len(table.paths) for table in warehouse.current().tables.values()] == [1, 1]
+    assert rows(warehouse_counts(spark, tmp_path)) == expected
+
+
 def test_queries_are_listed_and_run(run, messy_dir, tmp_path):
     assert "top_customers" in run("queries")
     assert "10 rows" in run("query", "top_customers", "--input", messy_dir, "--output", tmp_path / "top")
