@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import ConfigurationError
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,7 +32,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "orderloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. The library never changes a session that it is given."""
+    """Start a session with the recommended settings. A session made elsewhere is left as it was found."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -43,7 +45,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when the size of its input understates it."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,77 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.session import new_work_folder
-from orderloom.sources.snapshots import Snapshot, SnapshotStore
-from orderloom.sources.tables import read_table
-from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming import customers, intake, orders
-from orderloom.streaming.replay import replay_table
-from orderloom.streaming.sink import SnapshotSink
+from orderloom.streaming import jobs
 
 
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's failure and throttling rates over a sliding hour."""
-    responses = replay_table(spark, data_dir, "api_responses", ["fetched_at", "run_id"])
-    return _catch_up(intake.watch_api_health, responses).read()
+    return jobs.API_HEALTH.backfill(spark, data_dir, arrival=["fetched_at", "run_id"])
 
 
 def stream_snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A checked catalogue of the snapshot files, marking each dataset's latest."""
-    files = replay_table(spark, data_dir, "snapshot_files", ["written_at", "file_path"])
-    return intake.read_catalogue(_catch_up(intake.catalogue_snapshots, files))
+    return jobs.SNAPSHOT_CATALOG.backfill(spark, data_dir, arrival=["written_at", "file_path"])
 
 
 def stream_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart's totals and shipping, priced against the catalogue."""
-    carts = replay_table(spark, data_dir, "carts", ["seq"])
-    return _catch_up(intake.total_carts, carts, read_table(spark, data_dir, "products")).read()
+    return jobs.CART_TOTALS.backfill(spark, data_dir, arrival=["seq"])
 
 
 def stream_order_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact table, kept current through late and repeated documents."""
-    return _catch_up(orders.maintain_order_facts, _documents(spark, data_dir)).read()
+    return jobs.ORDER_ANALYTICS.backfill(spark, data_dir, arrival=["seq"])
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and gross sales per hour of order time, each order once."""
-    return orders.read_hourly_sales(_catch_up(orders.total_hourly_sales, _documents(spark, data_dir)))
+    return jobs.HOURLY_SALES.backfill(spark, data_dir, arrival=["seq"])
 
 
 def stream_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that repeat the same customer's basket within ten minutes."""
-    return _catch_up(orders.flag_double_orders, _documents(spark, data_dir)).read()
+    return jobs.DOUBLE_ORDERS.backfill(spark, data_dir, arrival=["seq"])
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying sessions."""
-    return customers.read_sessions(_catch_up(customers.track_sessions, _documents(spark, data_dir)))
+    return jobs.CUSTOMER_SESSIONS.backfill(spark, data_dir, arrival=["seq"])
 
 
 def stream_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer totals, scores and segments after the last order has arrived."""
-    stream = replay_table(spark, data_dir, "warehouse_orders", ["order_date", "order_id"])
-    return _catch_up(customers.maintain_scores, stream).read()
+    return jobs.CUSTOMER_SCORES.backfill(spark, data_dir, arrival=["order_date", "order_id"])
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse's customers with the staged rows applied as they arrive."""
-    warehouse = Warehouse.copy_of(spark, data_dir, new_work_folder(spark, "warehouse"))
-    staged = replay_table(spark, data_dir, "staged_customers", ["batch_at", "customer_id"])
-    customers.upsert_customers(staged, SnapshotSink(warehouse)).awaitTermination()
-    return customers.read_upserted_customers(warehouse.current())
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, data_dir, "order_documents", ["seq"])
-
-
-def _catch_up(job: Callable[..., StreamingQuery], stream: DataFrame, *tables: DataFrame) -> Snapshot:
-    store = SnapshotStore(stream.sparkSession, new_work_folder(stream.sparkSession, "stream"), job.__name__)
-    job(stream, *tables, SnapshotSink(store)).awaitTermination()
-    return store.current()
+    return jobs.CUSTOMER_UPSERT.backfill(spark, data_dir, arrival=["batch_at", "customer_id"])

@@ -7,11 +7,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import TABLES
-from orderloom.session import new_work_folder, task_count
+from orderloom.session import SHUFFLE_PARTITIONS, new_work_folder, task_count
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import read_table, table_path
 
 SMALLEST_PIECE_BYTES, LARGEST_PIECE_BYTES = 256 << 10, 1 << 30
+BYTES_PER_STATE_PARTITION = 8 << 20
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,6 +33,12 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: list[s
     return read_arrivals(spark, folder.path, table, -(-len(folder.names(".parquet")) // batches))
 
 
+def partitions_for_replay(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The session's shuffle partitions, or fewer for a small table: every batch writes files for each of them."""
+    by_size = Folder(spark, table_path(data_dir, table)).size() // BYTES_PER_STATE_PARTITION
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(spark.sparkContext.defaultParallelism, by_size))
+
+
 def _cut_into_pieces(rows: DataFrame, size: int, arrival: list[str], batches: int) -> Folder:
     spark, batch_size = rows.sparkSession, size // batches
     per_batch = max(batch_size // LARGEST_PIECE_BYTES + 1, min(batch_size // SMALLEST_PIECE_BYTES, task_count(spark)))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.keyed import lookup
+from orderloom.session import SHUFFLE_PARTITIONS
 from orderloom.sources.snapshots import Draft, SnapshotStore
 
 
@@ -17,11 +19,13 @@ class SnapshotSink:
     """Where a streaming job writes, and how often: every ``interval``, or without one until it has caught up.
 
     A batch's changes to all tables, and its number, are published in one manifest. If Spark repeats
-    the batch after a stop, the number shows that it is in already.
+    the batch after a stop, the number shows that it is in already. ``partitions`` sizes the job's
+    state, in place of the session's shuffle partitions; Spark fixes that at a job's first start.
     """
 
     store: SnapshotStore
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None], output_mode: str = "append"
@@ -40,7 +44,22 @@ class SnapshotSink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.store.path}/checkpoints/{name}").start()
+        with _shuffle_partitions(stream.sparkSession, self.partitions) if self.partitions else nullcontext():
+            return writer.option("checkpointLocation", f"{self.store.path}/checkpoints/{name}").start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the change need last no longer than that."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def with_stored(rows: DataFrame, draft: Draft, table: str, touched: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.quality.orders import document_rejects
+from orderloom.session import SHUFFLE_PARTITIONS
 from orderloom.sources.snapshots import Draft, SnapshotStore
 from orderloom.sources.tables import read_table, read_tables
 from orderloom.sources.warehouse import Warehouse
@@ -65,6 +66,19 @@ def test_a_replay_comes_in_ordered_batches_and_quarantines_each_fault_once(spark
     assert len(by_batch) == 3 and sum(by_batch, []) == expected == rows(store.all_rejected("documents"), "seq")
 
 
+def test_a_table_of_several_files_is_replayed_where_it_lies_with_state_of_the_given_size(spark, messy_dir, tmp_path):
+    table = read_table(spark, messy_dir, "warehouse_orders")
+    table.repartition(6).write.parquet(f"{tmp_path}/warehouse_orders.parquet")
+    store, session_partitions = SnapshotStore(spark, tmp_path, "scores"), spark.conf.get(SHUFFLE_PARTITIONS)
+    stream = replay_table(spark, tmp_path, "warehouse_orders", ["order_id"])
+    query = customers.maintain_scores(stream, SnapshotSink(store, partitions=2))
+    query.awaitTermination()
+    assert str(tmp_path) in query.lastProgress.sources[0].description and len(store.history()) == 3
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == session_partitions
+    assert_matches_definition(store.current().read(), "stream_customer_scores", messy_dir)
+
+
 @pytest.mark.parametrize(("max_delay", "sizes"), [(None, [3, 1]), ("1 hour", [1, 1, 1])])
 def test_a_late_order_joins_two_sessions_unless_the_delay_is_bounded(spark, tmp_path, max_delay, sizes):
     landing = Landing(spark, tmp_path / "landing", "order_documents")
