@@ -10,7 +10,7 @@ class ConfigurationError(OrderloomError):
 
 
 class InvalidInputError(OrderloomError):
-    """An input is empty, unreadable or lacks a required column."""
+    """An input is missing, empty or unreadable, or lacks a required column."""
 
 
 class RejectedRowsError(OrderloomError):

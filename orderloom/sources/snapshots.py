@@ -156,8 +156,10 @@ class Draft:
 
     def quarantine(self, name: str, rejected: DataFrame) -> int:
         """Keep the rejected rows of one input. Returns their number."""
-        self.quarantined[name] = save_table(rejected, f"{self.path}/rejected_{name}")
-        return self.quarantined[name].record_count
+        saved = self.quarantined[name] = save_table(rejected, f"{self.path}/rejected_{name}")
+        if saved.record_count:
+            log.warning("Quarantined %d rows of %s in %s", saved.record_count, name, *saved.paths)
+        return saved.record_count
 
     def publish(self, **details: Any) -> Snapshot:
         """Make the snapshot visible, unless another one was published since this draft began."""

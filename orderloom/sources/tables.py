@@ -9,9 +9,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.errors import InvalidInputError
 from orderloom.operators.validation import column_paths, require_columns, require_rows
 from orderloom.schemas import TABLES
 from orderloom.session import in_parallel
+from orderloom.sources.files import Folder
 from orderloom.sources.snapshots import SnapshotStore
 
 WAREHOUSE = "warehouse"
@@ -35,7 +37,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     def read(name: str) -> DataFrame:
         if loaded is not None and name in _LOADED_TABLES:
             return loaded.read(_LOADED_TABLES[name])
-        return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+        path = table_path(data_dir, name)
+        if not Folder(spark, path).exists():
+            raise InvalidInputError(f"There is no table {name} in {data_dir}.")
+        return spark.read.schema(TABLES[name]).parquet(path)
 
     return [read(name) for name in names]
 

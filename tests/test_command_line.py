@@ -46,6 +46,7 @@ def test_queries_are_listed_and_run(run, messy_dir, tmp_path):
     assert "top_customers" in run("queries")
     assert "10 rows" in run("query", "top_customers", "--input", messy_dir, "--output", tmp_path / "top")
     assert "no query named" in run("query", "everything", "--input", messy_dir, status=1)
+    assert "no table warehouse_orders" in run("query", "first_orders", "--input", tmp_path, status=1)
     assert "either --base-url or --recording" in run("extract", status=1)
 
 
