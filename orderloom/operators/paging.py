@@ -59,8 +59,8 @@ def page_bodies(responses: DataFrame, chains: DataFrame) -> DataFrame:
     """The ``body_text`` of every non-empty page of the collections that were read to their end."""
     complete = lookup(chains.where("length > 0"), failed_pages(chains).select(*COLLECTION), COLLECTION, "left_anti")
     request = [*PAGE, "attempt"]
-    answered = responses.where(F.col("http_status") == OK).join(complete, request, "left_semi")
-    return answered.dropDuplicates(request).select(*PAGE, "body_text")
+    answered = responses.where(F.col("http_status") == OK).dropDuplicates(request)
+    return answered.join(complete, request, "left_semi").select(*PAGE, "body_text")
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from orderloom.operators.scoring import score_customers
 from orderloom.reports.customers import customer_totals
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.snapshots import RECORDS, Draft, Snapshot
-from orderloom.streaming.sink import SnapshotSink, forget_after
+from orderloom.streaming.sink import SnapshotSink, forget_after, stored_like
 
 SESSION_GAP_MINUTES = 30
 _STREAMED = "streamed_customers"
@@ -24,12 +24,11 @@ def upsert_customers(staged: DataFrame, sink: SnapshotSink) -> StreamingQuery:
     def apply(draft: Draft, batch: DataFrame) -> None:
         accepted, rejected = screen_rows(batch, CUSTOMERS)
         winners = latest_rows(accepted, CUSTOMERS)
-        if _STREAMED in draft.tables:
-            compared = winners.join(_last_batches(draft.read(_STREAMED)), "customer_id", "left")
-            winners = compared.where("last_batch_at IS NULL OR last_batch_at < batch_at").drop("last_batch_at")
+        applied = _last_batches(stored_like(accepted, draft, _STREAMED, batch.select("customer_id")))
+        newer = winners.join(applied, "customer_id", "left").where("last_batch_at IS NULL OR last_batch_at < batch_at")
         added, _ = in_parallel(
             draft.spark,
-            lambda: draft.add(_STREAMED, winners, key=[CUSTOMERS.key]),
+            lambda: draft.add(_STREAMED, newer.drop("last_batch_at"), key=[CUSTOMERS.key]),
             lambda: draft.quarantine(CUSTOMERS.name, rejected),
         )
         draft.attach(CUSTOMERS.name, added)

@@ -14,7 +14,7 @@ from orderloom.operators.keyed import lookup
 from orderloom.operators.validation import screen
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.snapshots import RECORDS, Draft, Snapshot
-from orderloom.streaming.sink import SnapshotSink, with_stored
+from orderloom.streaming.sink import SnapshotSink, stored_like, with_stored
 
 _COUNTED = "counted_orders"
 _SALES = ("order_count", "units", "gross_cents")
@@ -58,7 +58,7 @@ def total_hourly_sales(documents: DataFrame, sink: SnapshotSink) -> StreamingQue
     def apply(draft: Draft, batch: DataFrame) -> None:
         contribution = F.struct("seq", "hour_start", *_SALES)
         arrived = batch.groupBy("order_id").agg(F.min(contribution).alias("new"))
-        counted = draft.read(_COUNTED) if _COUNTED in draft.tables else batch.limit(0)
+        counted = stored_like(batch, draft, _COUNTED, batch.select("order_id"))
         compared = arrived.join(counted.select("order_id", contribution.alias("old")), "order_id", "left")
         replaced = materialize(compared.where("old IS NULL OR new.seq < old.seq"))
 

@@ -62,12 +62,19 @@ def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
             spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
-def with_stored(rows: DataFrame, draft: Draft, table: str, touched: DataFrame) -> DataFrame:
-    """``rows`` together with the rows that the table has for the keys in ``touched``."""
+def stored_like(rows: DataFrame, draft: Draft, table: str, touched: DataFrame) -> DataFrame:
+    """The table's rows for the keys in ``touched``, in the columns of ``rows``; none before it exists.
+
+    A batch of ordinary size is broadcast against the table, which is then scanned but not shuffled.
+    """
     if table not in draft.tables:
-        return rows
-    stored = lookup(draft.read(table), touched.distinct(), touched.columns, "left_semi")
-    return rows.unionByName(stored.select(*rows.columns))
+        return rows.where("false")
+    return lookup(draft.read(table), touched.distinct(), touched.columns, "left_semi").select(*rows.columns)
+
+
+def with_stored(rows: DataFrame, draft: Draft, table: str, touched: DataFrame) -> DataFrame:
+    """``rows`` together with the table's rows for the keys in ``touched``."""
+    return rows.union(stored_like(rows, draft, table, touched))
 
 
 def forget_after(stream: DataFrame, event_time: str, max_delay: str | None) -> DataFrame:
