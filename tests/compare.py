@@ -17,6 +17,9 @@ from orderloom.schemas import TABLES
 # Columns that are unrounded results of sums or divisions. All other doubles must be equal bit for bit.
 INEXACT = {"mean_score", "running_share", "slope", "intercept", "r_squared", "rank_score", "lift", "mean_days"}
 
+# Settings that keep small inputs spread over several tasks and joined by shuffle, as large ones are.
+SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of every table in the folder."""

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from orderloom.session import build_session
+from tests.compare import SPREAD_OUT
 from tests.messy_shop import write_messy_shop
 
 # Tiny inputs repay neither the optimizing compiler nor a checksum or marker beside every local file.
@@ -31,7 +32,7 @@ def spark(tmp_path_factory):
         # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("orderloom tests", "local[4]", settings)
+    session = build_session("orderloom tests", "local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -64,5 +65,4 @@ def settings(spark):
 
 @pytest.fixture
 def many_partitions(settings):
-    """Keep small inputs spread over several tasks and joined by shuffle, as large ones are."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(SPREAD_OUT)
