@@ -57,11 +57,11 @@ def replay_batches(
     """Apply the staged batches that the warehouse has not finished yet, and return its ``batch_log``.
 
     A batch with a row that breaks a constraint, or with an order whose customer would be missing,
-    changes nothing; its ``violations`` are quarantined. ``max_batches`` stops after that many.
+    changes nothing; its ``violations`` are quarantined. ``max_batches`` stops after that many. If
+    another job changes the warehouse meanwhile, the checks no longer hold and the replay fails.
     """
     start = warehouse.revise()
-    if start.base is None:
-        start.publish()
+    current = start.base or start.publish()
     spark, folder = warehouse.spark, f"{start.path}/batches"
     finished = batch_log(warehouse).select("batch_at")
 
@@ -88,14 +88,14 @@ def replay_batches(
 
     held = growth.get(None, Counter())
     for batch in batches[:max_batches]:
-        draft = warehouse.revise()
+        draft = warehouse.revise(current)
         if batch.outcome != COMMITTED:
             draft.quarantined[VIOLATIONS] = SavedTable(faults.schema, (f"{folder}/{VIOLATIONS}/batch={batch.number}",))
         else:
             held.update(growth[batch.number])
             for table in filter(batch.rows.get, committed):
                 draft.attach(table.name, SavedTable(table.schema, (f"{folder}/{table.name}/batch={batch.number}",)))
-        draft.publish(batch=_log_entry(batch, held))
+        current = draft.publish(batch=_log_entry(batch, held))
     return batch_log(warehouse)
 
 

@@ -96,13 +96,17 @@ class SnapshotStore:
             raise MissingSnapshotError(f"No snapshot in {self.path} has screened {name}.")
         return replace(tables[-1], paths=tuple(path for table in tables for path in table.paths)).read(self.spark)
 
+    def initial_tables(self) -> dict[str, SavedTable]:
+        """The empty tables that every snapshot starts with."""
+        return {}
+
     def draft(self) -> Draft:
         """Start a snapshot from nothing."""
         return Draft(self, self.latest())
 
-    def revise(self) -> Draft:
-        """Start a snapshot that has the tables of the newest one."""
-        draft = self.draft()
+    def revise(self, base: Snapshot | None = None) -> Draft:
+        """Start a snapshot with the tables of the newest one, or of a ``base`` that must still be the newest."""
+        draft = Draft(self, base or self.latest())
         if draft.base is not None:
             draft.tables.update(draft.base.tables)
         return draft
@@ -125,7 +129,7 @@ class Draft:
         self.store, self.spark, self.base = store, store.spark, base
         self.version = base.version + 1 if base else 1
         self.progress = dict(base.progress) if base else {}
-        self.tables: dict[str, SavedTable] = {}
+        self.tables = store.initial_tables()
         self.quarantined: dict[str, SavedTable] = {}
         self.started_at = datetime.now(timezone.utc)
         self.path = f"{store.path}/{self.started_at:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"

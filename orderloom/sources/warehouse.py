@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.operators.constraints import CUSTOMERS, ORDERS
 from orderloom.sources.saved_tables import SavedTable
-from orderloom.sources.snapshots import Draft, Snapshot, SnapshotStore
+from orderloom.sources.snapshots import Snapshot, SnapshotStore
 from orderloom.sources.tables import WAREHOUSE, table_path
 
 
@@ -16,11 +16,8 @@ class Warehouse(SnapshotStore):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, WAREHOUSE)
 
-    def draft(self) -> Draft:
-        """Start a change from two empty tables, as after a truncation."""
-        draft = super().draft()
-        draft.tables.update({table.name: SavedTable(table.schema, key=(table.key,)) for table in (CUSTOMERS, ORDERS)})
-        return draft
+    def initial_tables(self) -> dict[str, SavedTable]:
+        return {table.name: SavedTable(table.schema, key=(table.key,)) for table in (CUSTOMERS, ORDERS)}
 
     def compact(self) -> Snapshot:
         """Fold past upserts into one folder per table, after which reading needs no join."""

@@ -5,7 +5,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from orderloom.catalog import sql_definition
-from orderloom.errors import RejectedRowsError
+from orderloom.errors import ConcurrentWriteError, RejectedRowsError
 from orderloom.operators.constraints import CUSTOMERS, ORDERS
 from orderloom.plans import queries
 from orderloom.plans.backlog import VIOLATIONS, replay_batches
@@ -119,6 +119,29 @@ def test_batches_commit_whole_or_not_at_all_and_resume(spark, warehouse, first_s
     ]
 
 
+def test_a_backlog_notices_a_deletion_between_its_batches(spark, warehouse, monkeypatch):
+    backlog, publish = staged(spark, [], [staged_order(20, 1, 1), staged_order(21, 2, 2)]), Draft.publish
+
+    def publish_and_then_delete(draft, **details):
+        snapshot = publish(draft, **details)
+        monkeypatch.undo()
+        delete_customers(warehouse, frame(spark, "customer_deletions", [{"customer_id": 2}]))
+        return snapshot
+
+    monkeypatch.setattr(Draft, "publish", publish_and_then_delete)
+    with pytest.raises(ConcurrentWriteError):
+        replay_batches(warehouse, *backlog)
+    assert [entry[1] for entry in rows(replay_batches(warehouse, *backlog))] == ["committed", "foreign_key_failed"]
+
+
+def test_a_long_backlog_is_compacted_on_the_way(spark, warehouse):
+    orders = [staged_order(100 + day // 2, 1, day, final_amount=float(day)) for day in range(1, 21)]
+    last_entry = rows(replay_batches(warehouse, *staged(spark, [], orders)))[-1]
+    held = rows(warehouse.current().read(ORDERS.name), "count(*)", "sum(final_amount)")
+    assert held == [last_entry[-2:]] == [(13, 40 + sum(range(1, 20, 2)) + 20)]
+    assert len(warehouse.current().tables[ORDERS.name].paths) < 16
+
+
 def test_a_backlog_can_start_a_new_warehouse(spark, tmp_path):
     log = replay_batches(Warehouse(spark, tmp_path), *staged(spark, [staged_customer(1, 2)], [staged_order(1, 1, 1)]))
     assert [entry[1:] for entry in rows(log)] == [("foreign_key_failed", 0, 1, 0, 0, 0), ("committed", 1, 0, 1, 0, 0)]
