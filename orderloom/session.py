@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import ConfigurationError
+from orderloom.sources.files import WorkFolder
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -63,9 +65,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings within a block, and put the earlier ones back after it."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/orderloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. What is written there is removed when the application ends."""
+    return f"{WorkFolder(spark, shared_folder(spark), f'orderloom-{label}').path}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,11 +91,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Like a checkpoint, this cuts the lineage. Unlike one, it lets later steps skip columns and
     tells the planner the true size, so that a small result is joined without shuffling the other side.
+    The table lasts as long as the application. Use ``Scratch`` for one that is needed for less.
     """
-    spark = rows.sparkSession
-    path = new_work_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _saved(rows, new_work_folder(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """Intermediate tables in the shared folder that are removed at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = WorkFolder(spark, shared_folder(spark), "orderloom-scratch")
+        self._numbers = count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        """An unused path that goes with the block."""
+        return f"{self._folder.path}/{next(self._numbers)}"
+
+    def materialize(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``rows`` once, as ``materialize`` does. ``options`` are for the Parquet writer."""
+        return _saved(rows, self.new_path(), options)
+
+
+def _saved(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

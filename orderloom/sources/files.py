@@ -57,3 +57,17 @@ class Folder:
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
         self._system.setTimes(self._child(name), epoch_millis, -1)
+
+
+class WorkFolder(Folder):
+    """A folder made here and now under a random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, rather than when the application ends."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
