@@ -7,6 +7,7 @@ ids of the pieces are remembered for as long as the worker lives. Any other toke
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import cached_property
 
@@ -19,8 +20,10 @@ from orderloom.llm.arrays import binary_array, flat_bytes
 MAX_REMEMBERED = 600_000
 
 _LONGEST_REMEMBERED = 32
-# The marks and spaces before which a text is cut, if they follow a letter or digit.
-_WORD_ENDS = " \n\t\r.,;:!?"
+_SPACES = " \n\t\r"
+# Marks that often follow a word. Those that special tokens are usually made of are left out.
+_MARKS = ".,;:!?)\"$%&*#"
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class TextEncoder:
@@ -30,6 +33,7 @@ class TextEncoder:
         self._definition = definition
         self._special_strings_as_text = special_strings_as_text
         self._keeps_words_apart = _keeps_words_apart(json.loads(definition))
+        self._byte_alphabet = _byte_alphabet()
         self._remembered: dict[bytes, bytes] = {}
 
     @cached_property
@@ -50,12 +54,12 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
         recall = self._remembered.get
-        encoded = [recall(piece) or self._encode_piece(piece) for piece in pieces.dictionary.to_numpy(False)]
+        encoded = [recall(piece) or self._learn(piece) for piece in pieces.dictionary.to_numpy(False)]
         ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
         return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        ids = array("I", self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+    def _learn(self, piece: bytes) -> bytes:
+        ids = array("I", self._tokenize(piece)).tobytes()
         if len(piece) <= _LONGEST_REMEMBERED:
             if len(self._remembered) >= MAX_REMEMBERED:
                 # Common words were met first, so the later half holds the rare ones.
@@ -64,9 +68,28 @@ class TextEncoder:
             self._remembered[piece] = ids
         return ids
 
+    def _tokenize(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if self._keeps_words_apart and _LATIN_WORD.fullmatch(text):
+            # A single word needs no splitting, which takes the library twice as long as merging does.
+            spelled = piece.decode("latin-1").translate(self._byte_alphabet)
+            return [token.id for token in self._tokenizer.model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _byte_alphabet() -> str:
+    """The character for each byte in byte-level vocabularies: its own if that is visible, else one from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
+
 
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether the ids of a text are those of its pieces between ``_word_edges``, one after the other."""
+
+    def is_self_contained(added: dict) -> bool:
+        looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+        return not (looks_around or added["content"].isalpha() or set(added["content"]) & set(_SPACES + _MARKS))
+
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -74,22 +97,23 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"] or set(added["content"]) & set(_WORD_ENDS)
-            for added in definition.get("added_tokens", [])
-        )
+        and all(map(is_self_contained, definition.get("added_tokens", [])))
     )
 
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """For each byte from the third on, whether byte-level splitting is sure to start a new token there.
 
-    That is so where a Latin word ends, and where a word follows a line break that stands alone.
+    That is so at a mark after a Latin word, at a space after either, and after a line break that stands alone.
     """
-    is_word = np.array([code < 128 and chr(code).isalnum() for code in range(256)])[data]
+    is_word = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
     # U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
     is_word[1:] |= (data[:-1] == 0xC3) & (data[1:] & 0xC0 == 0x80) & (data[1:] & 0xDF != 0x97)
-    ends_word = np.array([chr(code) in _WORD_ENDS for code in range(256)])[data[2:]]
-    is_visible = (data > ord(" ")) & (data < 0x7F)
-    starts_line = (is_visible | is_word)[:-2] & (data[1:-1] == ord("\n")) & (is_visible[2:] | (data[2:] == 0xC3))
-    return (is_word[1:-1] & ends_word) | starts_line
+    is_visible = is_word | ((data > ord(" ")) & (data < 0x7F))
+    is_space, is_mark = (_is_among(data[2:], characters) for characters in (_SPACES, _MARKS))
+    starts_line = is_visible[:-2] & (data[1:-1] == ord("\n")) & (is_visible[2:] | (data[2:] == 0xC3))
+    return (is_word[1:-1] & is_mark) | (is_visible[1:-1] & is_space) | starts_line
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(chr(code) in characters for code in range(256))), bool)
