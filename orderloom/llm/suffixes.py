@@ -53,13 +53,10 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     """
     blocks = [(np.empty(0, np.int64),) * 4]
     for first in range(0, len(data) - window + 1, _BLOCK_BYTES):
-        anchors = _anchors(data[first : first + _BLOCK_BYTES + window - 1], window, gram)
-        opens_run = changes(anchors)
-        opens_run[bounds[slice(*np.searchsorted(bounds, [first, first + len(anchors)]))] - first] = True
-        starts = np.flatnonzero(opens_run)
-        # Only periodic text keeps one anchor for long.
-        parts = -(-np.diff(starts, append=len(anchors)) // _MAX_RUN)
-        starts = first + np.repeat(starts, parts) + _MAX_RUN * ranges(np.zeros_like(parts), parts)
+        hashes = _gram_hashes(data[first : first + _BLOCK_BYTES + window - 1], gram)
+        anchors = _sliding_minima(hashes, window - gram + 1)
+        text_starts = bounds[slice(*np.searchsorted(bounds, [first, first + len(anchors)]))]
+        starts = first + _run_starts(hashes, anchors, text_starts - first)
         texts = np.searchsorted(bounds, starts, side="right") - 1
         ends = np.minimum(np.append(starts[1:], first + len(anchors)), bounds[texts + 1] - window + 1)
         runs = anchors[starts - first].view(np.int64), texts, starts - bounds[texts], ends - starts
@@ -67,15 +64,33 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     return tuple(map(np.concatenate, zip(*blocks)))
 
 
-def _anchors(data: np.ndarray, window: int, gram: int) -> np.ndarray:
+def _run_starts(hashes: np.ndarray, anchors: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Runs start with each new anchor and each text. Periodic text keeps its anchor by repeating it.
+
+    Such a run is cut where the anchor first comes again, which shows it to be shared, and then at intervals.
+    """
+    opens_run = changes(anchors)
+    opens_run[text_starts] = True
+    renewals = np.flatnonzero((hashes[: len(anchors) - 1] == anchors[1:]) & ~opens_run[1:]) + 1
+    opens_run[renewals[changes(np.searchsorted(np.flatnonzero(opens_run), renewals))]] = True
+    starts = np.flatnonzero(opens_run)
+    parts = -(-np.diff(starts, append=len(anchors)) // _MAX_RUN)
+    return np.repeat(starts, parts) + _MAX_RUN * ranges(np.zeros_like(parts), parts)
+
+
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     hashes = _scramble(_q_grams(data))
     for offset in _doubling_offsets(Q, gram):
         hashes = _scramble(hashes[:-offset] * _MULTIPLIERS[0] + hashes[offset:])
-    for offset in _doubling_offsets(1, window - gram + 1):
-        hashes = np.minimum(hashes[:-offset], hashes[offset:])
     return hashes
 
 
+def _sliding_minima(values: np.ndarray, length: int) -> np.ndarray:
+    for offset in _doubling_offsets(1, length):
+        values = np.minimum(values[:-offset], values[offset:])
+    return values
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first, or differs from the one before it."""
     differs = np.ones(len(values), bool)
