@@ -27,7 +27,8 @@ def row_key(*further: Column) -> list[Column]:
     They sort as ``doc_id`` does, nulls last. Rows that agree in id, text and ``further`` share a key.
     """
     doc_id = F.col("doc_id").cast("long")
-    variant = F.xxhash64(doc_id.isNull(), text_bytes(), *further)
+    content = F.shiftrightunsigned(F.xxhash64(text_bytes(), *further), 1)
+    variant = F.when(doc_id.isNull(), content).otherwise(F.bitwise_not(content))
     return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("_id"), variant.alias("_variant")]
 
 

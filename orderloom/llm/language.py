@@ -122,8 +122,8 @@ def _closeness(model: LanguageModel, language: str, score: float, size_class: in
 
 def count_grams(text: bytes) -> Vector:
     """The distinct hashed n-grams of a text's lower-case letters, with one space around each word, and their counts."""
-    letters = f" {text.decode(errors='replace').lower()} "
-    counted, before = [], np.empty(0, np.uint32)
+    letters = text.decode(errors="replace").lower() + " "
+    counted, before = [], np.array([_SPACE], np.uint32)
     for first in range(0, len(letters), _BLOCK_CHARS):
         codes = np.frombuffer(letters[first : first + _BLOCK_CHARS].encode("utf-32-le"), np.uint32)
         codes = np.concatenate([before, np.where(np.strings.isalpha(codes.view("U1")), codes, _SPACE)])
@@ -131,7 +131,7 @@ def count_grams(text: bytes) -> Vector:
         is_kept[1:] |= is_kept[:-1].copy()
         is_kept[0] = True
         codes = codes[is_kept]
-        if len(codes) > 1:
+        if len(codes) > len(before):
             counted.append(np.unique(_hashed_grams(codes, len(before)), return_counts=True))
             before = codes[1 - LONGEST_GRAM :]
     if len(counted) == 1:
