@@ -69,7 +69,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
         wanted = candidates.join(broadcast_if_small(terms), ["phrase_id", "length"]).select("*", shifts)
         wanted = wanted.withColumn("position", F.expr("start + offset + shift"))
-        found = wanted.join(_postings_near(index, candidates, slop, scratch), [*ROW_KEY, "position", "term"], "left_semi")
+        nearby = _postings_near(index, candidates, slop, scratch)
+        found = wanted.join(nearby, [*ROW_KEY, "position", "term"], "left_semi")
         nearest = found.groupBy(*place, "offset").agg(F.expr("min(struct(abs(shift) AS distance, position)) AS word"))
         matches = nearest.groupBy(*place).agg(
             F.count("*").alias("found"),

@@ -92,7 +92,12 @@ def identify(model: LanguageModel, min_closeness: float = 0.4) -> Column:
         nearest = [_nearest(model, text.as_py()) for text in texts]
         closeness = np.array([_closeness(model, *found) for found in nearest])
         languages, scores = ([found[part] for found in nearest] for part in range(2))
-        columns = [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), closeness, closeness < min_closeness]
+        columns = [
+            pa.array(languages, pa.string()),
+            pa.array(scores, pa.float64()),
+            closeness,
+            closeness < min_closeness,
+        ]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "closeness", "rejected"])
 
     return identify_languages(text_bytes())

@@ -148,7 +148,8 @@ def _measure(recipe: Recipe) -> Column:
 def _with_scale(sources: DataFrame, histogram: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``scale`` at which probabilities ``min(1, scale * measure)`` are expected to give the sample's words.
 
-    Each distinct size is tried as the last below certainty. A wrong guess gives too low a scale, so the highest is right.
+    Each distinct size is tried as the last below certainty. A wrong guess gives too low a scale,
+    so the highest is right.
     """
     up_to_here = Window.partitionBy("source").orderBy("size")
     guesses = histogram.where("size > 0").select(

@@ -86,7 +86,8 @@ def _bodies(headers: np.ndarray, starts: np.ndarray) -> list[tuple[int, np.ndarr
 def _exception_places(headers: np.ndarray, starts: np.ndarray) -> np.ndarray:
     counts = headers["exceptions"].astype(np.int64)
     lists = starts + HEADER.itemsize + BLOCK_SIZE // 8 * headers["width"].astype(np.int64)
-    return np.repeat(lists, counts) + ranges(np.zeros_like(counts), counts) * np.repeat(1 + headers["high_bytes"], counts)
+    entry_bytes = np.repeat(1 + headers["high_bytes"], counts)
+    return np.repeat(lists, counts) + entry_bytes * ranges(np.zeros_like(counts), counts)
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:

@@ -108,7 +108,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         def arrivals(amounts: DataFrame) -> DataFrame:
             return scratch.materialize(amounts.groupBy(*node).agg(F.sum("amount").alias("amount")))
 
-        planted = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, amount)")
+        planted = seeds.selectExpr(
+            "host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, amount)"
+        )
         steps = [arrivals(planted.where("host IS NOT NULL AND amount > 0 AND amount < double('inf')"))]
         while not steps[-1].where(F.col("amount") > tolerance).isEmpty():
             passed = routes.join(steps[-1], node)

@@ -56,7 +56,9 @@ def write_archives(
     spark = pages.sparkSession
     folder = Folder(spark, folder).path
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    typed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html").alias("payload"))
+    typed = pages.select(
+        F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html").alias("payload")
+    )
     digested = typed.withColumn("digest", F.sha2("payload", 256))
     copies = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = copies.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
@@ -147,7 +149,9 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
             yield pa.RecordBatch.from_pylist([entry])
 
     sources = one_task_each(archives.select("path").where("path IS NOT NULL"), "path")
-    write_manifest(sources.mapInArrow(normalise, "file string, source string, n_records long, index_bytes long"), folder)
+    write_manifest(
+        sources.mapInArrow(normalise, "file string, source string, n_records long, index_bytes long"), folder
+    )
     return list_archives(spark, folder)
 
 
@@ -220,7 +224,9 @@ def _read_parts(batches: Iterable[pa.RecordBatch], index_bytes: int) -> Iterator
         with open_file(path) as archive:
             entries = _index_entries(path + INDEX_SUFFIX, part["first"], part["first"] + index_bytes)
             for _, nearby in groupby(entries, lambda entry: entry["offset"] // _BYTES_AT_ONCE):
-                records = [{"path": path, **fetch_record(archive, entry["offset"], entry["length"])} for entry in nearby]
+                records = [
+                    {"path": path, **fetch_record(archive, entry["offset"], entry["length"])} for entry in nearby
+                ]
                 yield pa.RecordBatch.from_pylist(records, schema)
 
 

@@ -47,7 +47,12 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     pieces = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "\n", "assistant", "🙂", "$1", "%", "+", ""]
     roles = ["user", "assistant", "assistant", None, "", "a b+\n<|im_end|>\n"]
     rows = [
-        (rng.choice([None, *range(30)]), rng.choice([None, *range(9)]), rng.choice(roles), "".join(rng.choices(pieces, k=5)))
+        (
+            rng.choice([None, *range(30)]),
+            rng.choice([None, *range(9)]),
+            rng.choice(roles),
+            "".join(rng.choices(pieces, k=5)),
+        )
         for _ in range(400)
     ]
     rows += [*rows[:20], (40, 0, "assistant", None), (41, 0, "assistant", prose(0, 200_000) + "<" + "\\" * 50_000)]

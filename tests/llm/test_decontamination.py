@@ -37,7 +37,8 @@ def test_stored_documents(spark, corpus_dir):
     expected = brute_force(rows, stored_rows(corpus_dir, "benchmark", "item_id", "text"))
     assert any(row[-1] for row in expected)
     assert bag(contamination_report(spark, str(corpus_dir))) == bag(
-        (*counts, len(items), sha256(",".join(sorted(map(str, items)))), verdict) for *counts, items, verdict in expected
+        (*counts, len(items), sha256(",".join(sorted(map(str, items)))), verdict)
+        for *counts, items, verdict in expected
     )
 
 
@@ -67,7 +68,9 @@ def test_slop_adds_proximity_matches_with_their_distance(spark):
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    docs = documents(spark, [(1, prose(1, 30)), (1, prose(2, 30)), (None, prose(1, 40)), (None, None), (3, "x"), (3, "x")])
+    docs = documents(
+        spark, [(1, prose(1, 30)), (1, prose(2, 30)), (None, prose(1, 40)), (None, None), (3, "x"), (3, "x")]
+    )
     kept = drop_contaminated(docs, table(spark, SCHEMA, [(0, prose(1, 15))]))
     assert kept.dtypes == docs.dtypes
     assert bag(kept.select("doc_id", "text")) == [(1, prose(2, 30)), (3, "x"), (3, "x"), (None, None)]

@@ -47,7 +47,11 @@ def test_stored_documents(spark, corpus_dir):
 def test_odd_rows_and_sources_give_the_same_mix_however_they_are_partitioned(spark, many_partitions):
     sources = ["B", "a", "", None, "\uffff", "🙂", "hot", "hot", "hot"]
     rows = [(n, prose(n, 5 + n % 40), None, sources[n % 9]) for n in range(600)]
-    rows += [*((*row, None, "a") for row in odd_rows()), (1, None, None, "blank"), *[(2, prose(2, 900), None, "same")] * 300]
+    rows += [
+        *((*row, None, "a") for row in odd_rows()),
+        (1, None, None, "blank"),
+        *[(2, prose(2, 900), None, "same")] * 300,
+    ]
     docs = documents(spark, rows)
     plan = plan_mix(docs, MIX_RECIPE).collect()
     assert_meets_targets(plan, rows)

@@ -47,7 +47,10 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 def variants() -> list[tuple]:
     base = prose(1, 600)
-    return [*((n, f"{base} {prose(n, n % 7)}") for n in range(10, 60)), (5, base.replace(" ", "\t\n").replace("a", "A"))]
+    return [
+        *((n, f"{base} {prose(n, n % 7)}") for n in range(10, 60)),
+        (5, base.replace(" ", "\t\n").replace("a", "A")),
+    ]
 
 
 def test_stored_documents(spark, corpus_dir):
@@ -65,7 +68,9 @@ def test_near_copies_and_odd_rows(spark, many_partitions):
 def test_every_cut_connects_what_all_pairs_connect_also_in_a_crowd(spark, segments, distance):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(40)] + [2**63 + 1] * 120
-    flipped = (rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(2, 4))) for _ in range(1000))
+    flipped = (
+        rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(2, 4))) for _ in range(1000)
+    )
     prints = {value - 2**63 for value in flipped}
     with Scratch(spark) as scratch:
         stored = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
@@ -80,7 +85,14 @@ def test_more_fingerprints_get_wider_segments():
 
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
-    rows = [*variants(), (70, prose(70, 50), "en"), (70, prose(70, 50), "de"), (None, prose(71, 50)), (None, None), (72, "")]
+    rows = [
+        *variants(),
+        (70, prose(70, 50), "en"),
+        (70, prose(70, 50), "de"),
+        (None, prose(71, 50)),
+        (None, None),
+        (72, ""),
+    ]
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

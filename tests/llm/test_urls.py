@@ -63,7 +63,9 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles(spark):
 def test_a_table_of_seeds_blocks_hosts_without_any_rule(spark):
     seeds = spark.createDataFrame([("listed.test", 0.0, 1.0)], "host string, trust double, distrust double")
     pages = table(spark, SCHEMA, [(1, "http://listed.test/a"), (2, "http://other.test/")])
-    assert bag(judge_pages(pages, [], seeds).select("page_id", "rule", "verdict")) == [(1, None, BLOCK), (2, None, ALLOW)]
+    assert bag(
+        judge_pages(pages, [], seeds).select("page_id", "rule", "verdict")
+    ) == [(1, None, BLOCK), (2, None, ALLOW)]
 
 
 def test_no_pages_give_no_rows(spark):

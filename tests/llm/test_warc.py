@@ -15,7 +15,7 @@ SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string
 # Made-up records, as another crawler might write them.
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 9\r\n\r\nrobots: 1\r\n\r\n",
-    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: x:y\r\ncontent-length: 14\r\n\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length: 14\r\n\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
 ]
 
@@ -48,7 +48,14 @@ def test_odd_pages_survive_writing_normalising_and_reading(spark, many_partition
     # Made-up pages, some of which imitate the archive's own syntax.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 5
     rows = [(3, "http://a.test/\r\nPage-ID: 1 é", forged), (2, None, forged), (2, None, forged), (None, "", forged)]
-    rows += [(4, "u", "é" * 50), (5, "u", "é" * 50), (6, "u", "x" * 99), (7, "u", "x" * 99), (8, "u", None), (9, "u", "")]
+    rows += [
+        (4, "u", "é" * 50),
+        (5, "u", "é" * 50),
+        (6, "u", "x" * 99),
+        (7, "u", "x" * 99),
+        (8, "u", None),
+        (9, "u", ""),
+    ]
     rows += [(10, "u", prose(1, 400_000)), (None, "u", prose(2, 50)), *((n, "u", prose(3, 50)) for n in range(20, 90))]
     streams = warc.write_archives(table(spark, SCHEMA, rows).coalesce(1), str(tmp_path / "a"), archive_bytes=1000)
     indexed = warc.normalise_archives(streams, str(tmp_path / "b"))
