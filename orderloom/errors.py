@@ -27,3 +27,7 @@ class MissingSnapshotError(OrderloomError):
 
 class ConcurrentWriteError(OrderloomError):
     """Another writer published a snapshot first."""
+
+
+class UnsettledModelError(OrderloomError):
+    """A model was still changing when its iterations ran out."""

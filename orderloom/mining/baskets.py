@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.keyed import lookup
+from orderloom.operators.keyed import lookup, set_digest
 from orderloom.operators.pairs import tiled_join
 from orderloom.session import materialize
 
+LONG_BASKET = 64
+
 
 def basket_lines(documents: DataFrame) -> DataFrame:
     """The distinct pairs of ``order_id`` and ``product_id``."""
@@ -67,15 +69,29 @@ def repeated_pairs(members: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def partner_counts(members: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's distinct ``partners``: the rest of its longest basket, and those it meets only elsewhere."""
-    visits = _outside_longest(members, products).selectExpr("order_id", "product_id", "longest.order_id AS home")
+    """Each product's distinct ``partners``: the rest of its longest basket, and those it meets only elsewhere.
+
+    Products that lie in the same long baskets meet the same partners there, so one ``stand_in`` looks for all.
+    """
+    is_long = F.col("size") > LONG_BASKET
+    classed = members.where(is_long).groupBy("product_id").agg(set_digest("order_id").alias("baskets"))
+    firsts = classed.groupBy("baskets").agg(F.min("product_id").alias("stand_in"))
+    stand_ins = materialize(lookup(classed, firsts, ["baskets"], "inner").drop("baskets"))
+    visits = lookup(_outside_longest(members, products), stand_ins, ["product_id"])
     present = members.selectExpr("order_id", "product_id AS partner")
-    met = tiled_join(visits, present, ["order_id"]).selectExpr("product_id", "partner", "home AS order_id").distinct()
-    only_elsewhere = lookup(met, present, ["order_id", "partner"], "left_anti")
-    extra = only_elsewhere.groupBy("product_id").agg(F.count("*").alias("extra"))
-    return products.join(extra, "product_id", "left").selectExpr(
-        "product_id", "longest.size - 1 + zeroifnull(extra) AS partners"
-    )
+
+    def met_only_elsewhere(own: DataFrame) -> DataFrame:
+        visitors = materialize(own.selectExpr("order_id", "product_id", "stand_in", "longest.order_id AS home"))
+        met = tiled_join(visitors, present, ["order_id"]).drop("order_id").withColumnRenamed("home", "order_id")
+        return lookup(met.distinct(), present, ["order_id", "partner"], "left_anti")
+
+    in_long = met_only_elsewhere(visits.where(is_long).where("product_id = stand_in"))
+    in_long = materialize(in_long.select("stand_in", "partner"))
+    in_short = lookup(met_only_elsewhere(visits.where(~is_long)), in_long, ["stand_in", "partner"], "left_anti")
+    extra_long = lookup(stand_ins, in_long.groupBy("stand_in").agg(F.count("*").alias("in_long")), ["stand_in"])
+    extra_short = in_short.groupBy("product_id").agg(F.count("*").alias("in_short"))
+    counted = products.join(extra_long, "product_id", "left").join(extra_short, "product_id", "left")
+    return counted.selectExpr("product_id", "longest.size - 1 + zeroifnull(in_long) + zeroifnull(in_short) AS partners")
 
 
 def pair_affinity(documents: DataFrame) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.mining.baskets import basket_members, partner_counts, product_baskets
 from orderloom.operators.keyed import lookup
-from orderloom.session import in_parallel, materialize
+from orderloom.session import Scratch, in_parallel, materialize, task_count
 
 SHORT_BASKET = 8
 ITERATIONS_PER_CHECKPOINT = 4
+ROUTES_PER_LANE = 100_000
 
 _STOP = ["stop", "is_basket"]
 
@@ -30,16 +31,40 @@ def product_rank(documents: DataFrame, iterations: int = 20, damping: float = 0.
 def _iterate(members: DataFrame, products: DataFrame, iterations: int, damping: float) -> DataFrame:
     even_share = 1 / max(products.count(), 1)
     inbound, outbound = _routes(members, products)
+    product_lanes, stop_lanes = _lanes(inbound, ["product_id"]), _lanes(outbound, _STOP)
+    inbound = _laid_out(inbound, ["product_id"], product_lanes, _STOP, stop_lanes)
+    outbound = _laid_out(outbound, _STOP, stop_lanes, ["product_id"], product_lanes)
     flow = F.sum(F.col("rank_score") * F.col("share")).alias("flow")
     new_score = ((1 - damping) * even_share + damping * F.sum("flow")).alias("rank_score")
 
-    scores = products.select("product_id", F.lit(even_share).alias("rank_score"))
-    for iteration in range(1, iterations + 1):
-        flows = lookup(inbound, scores, ["product_id"], "inner").groupBy(*_STOP).agg(flow)
-        scores = lookup(outbound, flows, _STOP, "inner").groupBy("product_id").agg(new_score)
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores
+    def follow(routes: DataFrame, values: DataFrame, start: list[str], end: list[str]) -> GroupedData:
+        per_lane = values.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")).drop("lanes")
+        return routes.join(per_lane, [*start, "lane"]).groupBy(*end, "lanes")
+
+    scores = product_lanes.withColumn("rank_score", F.lit(even_share))
+    try:
+        with Scratch(members.sparkSession) as scratch:
+            for iteration in range(iterations):
+                if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                    scores = scratch.materialize(scores)
+                flows = follow(inbound, scores, ["product_id"], _STOP).agg(flow)
+                scores = follow(outbound, flows, _STOP, ["product_id"]).agg(new_score)
+            return materialize(scores.drop("lanes"))
+    finally:
+        inbound.unpersist()
+        outbound.unpersist()
+
+
+def _lanes(routes: DataFrame, start: list[str]) -> DataFrame:
+    """Into how many ``lanes`` the routes from each start are split, so that a best seller fills no partition."""
+    return materialize(routes.groupBy(*start).agg(F.ceil(F.count("*") / ROUTES_PER_LANE).alias("lanes")))
+
+
+def _laid_out(routes: DataFrame, start: list[str], own: DataFrame, end: list[str], onward: DataFrame) -> DataFrame:
+    """The routes with their ``lane`` and their end's ``lanes``, partitioned once so that no iteration shuffles them."""
+    in_lanes = lookup(routes, own, start, "inner").withColumn("lane", F.pmod(F.xxhash64(*end), "lanes")).drop("lanes")
+    saved, key = materialize(lookup(in_lanes, onward, end, "inner")), [*start, "lane"]
+    return saved.repartition(task_count(routes.sparkSession), *key).sortWithinPartitions(*key).persist()
 
 
 def _routes(members: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:

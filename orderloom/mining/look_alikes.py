@@ -9,6 +9,7 @@ first products that they could share:
   those who share nothing more, and the others meet again when the bucket is split by one more product.
 
 No candidate is dropped unless a bound shows that it cannot improve a result by more than the tolerance.
+A set is only ever held as one row per product, so an account may be of any size.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.keyed import first_per_key, lookup
+from orderloom.operators.keyed import first_per_key, lookup, set_digest
+from orderloom.operators.ordering import number_rows
 from orderloom.session import materialize
 
 
@@ -40,49 +42,56 @@ def look_alikes(
 ) -> DataFrame:
     """For every customer with a match, one whose exact ``similarity`` is within ``tolerance`` of their best.
 
-    ``crowd`` is the number of seekers from which a bucket is split; it affects only the cost.
+    ``crowd`` is the number of seekers from which a bucket is split. It may change which of the matches
+    within the tolerance is named, but never whether a customer gets one.
     """
-    owners = _product_sets(documents, rule)
+    members, owners = _product_sets(documents, rule)
 
     # Customers with equal sets match each other fully. The lowest id stands for them all in the search.
     ends = F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("twin")
-    sets = materialize(owners.groupBy("products").agg(*ends))
+    sets = materialize(owners.groupBy("digest").agg(*ends))
     shared = sets.where("twin != customer_id").withColumn("similarity", F.lit(1.0))
-    stand_ins = shared.selectExpr("products", "customer_id AS similar_customer_id", "similarity")
-    represented = lookup(owners, stand_ins, ["products"], "inner").where("customer_id != similar_customer_id")
+    stand_ins = shared.selectExpr("digest", "customer_id AS similar_customer_id", "similarity")
+    represented = lookup(owners, stand_ins, ["digest"], "inner").where("customer_id != similar_customer_id")
 
     known = shared.selectExpr("customer_id", "twin AS similar_customer_id", "similarity")
-    best = _search(sets.select("customer_id", "products"), known, rule, tolerance, crowd)
-    return best.unionByName(represented.drop("products"))
+    best = _search(sets.select("customer_id"), members, known, rule, tolerance, crowd)
+    return best.unionByName(represented.select(*best.columns))
 
 
-def _search(sets: DataFrame, best: DataFrame, rule: MatchRule, tolerance: float, crowd: int) -> DataFrame:
+def _search(
+    customers: DataFrame, members: DataFrame, best: DataFrame, rule: MatchRule, tolerance: float, crowd: int
+) -> DataFrame:
     """Improve the ``best`` known matches level by level, until no bucket is crowded."""
-    entries = sets.selectExpr("*", "0L AS bucket", "0 AS passed")
+    entries = customers.selectExpr("customer_id", "0L AS bucket", "0L AS passed")
     most_similar_first = F.struct(-F.col("similarity"), "similar_customer_id")
     for depth in count(1):
-        placed = _fill_buckets(_next_shared(entries, depth, rule), best, depth, tolerance)
+        placed = _fill_buckets(_next_shared(entries, members, depth, rule), best, depth, tolerance)
         quiet, crowded = placed.where(F.col("seekers") <= crowd), placed.where(F.col("seekers") > crowd)
-        matches = _verified(_seekers_with_members(quiet, rule).union(_with_smallest(crowded)), sets, rule)
+        matches = _verified(_seekers_with_members(quiet, rule).union(_with_smallest(crowded)), members, rule)
         best = materialize(first_per_key(best.union(matches), ["customer_id"], most_similar_first))
         if crowded.isEmpty():
             return best
-        entries = lookup(crowded.select("customer_id", "bucket", "passed"), sets, ["customer_id"], "inner")
+        entries = crowded.select("customer_id", "bucket", "passed")
 
 
-def _product_sets(documents: DataFrame, rule: MatchRule) -> DataFrame:
-    """The ``products`` of each customer who could have a match, rarest first."""
+def _product_sets(documents: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:
+    """The products of those who could have a match, by ``place`` from the rarest, and each set's ``digest``."""
     bought = documents.select(F.col("customer.id").alias("customer_id"), F.explode("products.id").alias("product_id"))
     purchases = materialize(bought.dropna().distinct())
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     wanted = lookup(purchases, _comparable_customers(purchases, rule), ["customer_id"], "left_semi")
-    rarest_first = F.sort_array(F.collect_list(F.struct("buyers", "product_id")))["product_id"]
-    ranked = lookup(wanted, buyers, ["product_id"], "inner")
-    return materialize(ranked.groupBy("customer_id").agg(rarest_first.alias("products")))
+    ranked = number_rows(
+        lookup(wanted, buyers, ["product_id"], "inner"), ["customer_id", "buyers", "product_id"], "row"
+    )
+    summary = F.min("row").alias("first_row"), F.count("*").alias("size"), set_digest("product_id").alias("digest")
+    owners = materialize(ranked.groupBy("customer_id").agg(*summary))
+    members = lookup(ranked, owners, ["customer_id"], "inner")
+    return materialize(members.selectExpr("customer_id", "size", "product_id", "row - first_row + 1 AS place")), owners
 
 
 def _comparable_customers(purchases: DataFrame, rule: MatchRule) -> DataFrame:
-    """The customers whom another is close enough to in size. A lone giant account is thus never gathered."""
+    """The customers whom another is close enough to in size. A lone giant account is thus never searched."""
     sizes = purchases.groupBy("customer_id").count().where(F.col("count") >= rule.min_shared)
     # A class is a little wider than the largest ratio of matching sizes, so matches lie in neighbouring classes.
     classed = sizes.withColumn("size_class", F.floor(F.log(1.01 / rule.min_similarity, F.col("count"))))
@@ -91,13 +100,12 @@ def _comparable_customers(purchases: DataFrame, rule: MatchRule) -> DataFrame:
     return lookup(classed, populated, ["size_class"], "left_semi").select("customer_id")
 
 
-def _next_shared(entries: DataFrame, depth: int, rule: MatchRule) -> DataFrame:
+def _next_shared(entries: DataFrame, members: DataFrame, depth: int, rule: MatchRule) -> DataFrame:
     """Extend each bucket by every product behind those ``passed`` that leaves enough of the set for a match."""
-    size = F.size("products")
-    needed = F.greatest(F.lit(rule.min_shared), F.ceil(size * rule.min_similarity - 1e-9)).cast("int")
-    choices = F.slice("products", F.col("passed") + 1, F.greatest(size - needed + depth - F.col("passed"), F.lit(0)))
-    extended = entries.select("customer_id", "bucket", "passed", size.alias("size"), F.posexplode(choices))
-    return extended.selectExpr("customer_id", "size", "xxhash64(bucket, col) AS bucket", "passed + pos + 1 AS passed")
+    needed = F.greatest(F.lit(rule.min_shared), F.ceil(F.col("size") * rule.min_similarity - 1e-9))
+    choices = members.where(F.col("place") <= F.col("size") - needed + depth)
+    extended = lookup(choices, entries, ["customer_id"], "inner").where("place > passed")
+    return extended.selectExpr("customer_id", "size", "xxhash64(bucket, product_id) AS bucket", "place AS passed")
 
 
 def _fill_buckets(entries: DataFrame, best: DataFrame, depth: int, tolerance: float) -> DataFrame:
@@ -130,12 +138,11 @@ def _with_smallest(crowded: DataFrame) -> DataFrame:
     return crowded.selectExpr("stack(2, customer_id, smallest, smallest, customer_id)")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rule: MatchRule) -> DataFrame:
-    candidates = pairs.where("customer_id != similar_customer_id").distinct()
-    own = lookup(candidates, sets, ["customer_id"], "inner")
-    both = lookup(own, sets.toDF("similar_customer_id", "other_products"), ["similar_customer_id"], "inner")
-    size, other_size = F.size("products"), F.size("other_products")
-    shared = F.size(F.array_intersect("products", "other_products"))
-    return both.where(rule.holds(shared, size, other_size)).select(
-        "customer_id", "similar_customer_id", (shared / (size + other_size - shared)).alias("similarity")
-    )
+def _verified(pairs: DataFrame, members: DataFrame, rule: MatchRule) -> DataFrame:
+    pair = ["customer_id", "similar_customer_id"]
+    own = lookup(pairs.where("customer_id != similar_customer_id").distinct(), members, ["customer_id"], "inner")
+    others = members.selectExpr("customer_id AS similar_customer_id", "size AS other_size", "product_id")
+    overlaps = lookup(own, others, ["similar_customer_id", "product_id"], "inner").groupBy(*pair, "size", "other_size")
+    shared, size, other_size = F.col("count"), F.col("size"), F.col("other_size")
+    matches = overlaps.count().where(rule.holds(shared, size, other_size))
+    return matches.select(*pair, (shared / (size + other_size - shared)).alias("similarity"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.errors import UnsettledModelError
 from orderloom.operators.ordering import number_rows
 from orderloom.operators.scoring import min_max_scale
 
@@ -24,7 +25,8 @@ def cluster_customers(
 ) -> DataFrame:
     """Each customer's ``cluster_id`` and ``distance`` to their cluster's mean, on log-scaled axes.
 
-    Iterations end once ``settled_share`` of the customers are nearest to their own cluster's mean.
+    Iterations end once ``settled_share`` of the customers are nearest to their own cluster's mean. If
+    ``max_iterations`` do not get there, the job fails rather than return unsettled groups.
     """
     logs = {axis: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for axis, name in AXES.items()}
     scaled = min_max_scale(customers, logs).select("customer_id", "total_spent", *AXES)
@@ -44,6 +46,8 @@ def cluster_customers(
         if centres == means and unmoved >= settled_share * total:
             break
         assignment, means = reassignment, next_means
+    else:
+        raise UnsettledModelError(f"The customer groups have not settled after {max_iterations} iterations.")
     grouped = points.withColumn("cluster_id", assignment)
     return grouped.select("customer_id", "cluster_id", F.sqrt(_squared_distance_to_own(means)).alias("distance"))
 

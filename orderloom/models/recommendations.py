@@ -1,9 +1,12 @@
-"""Product recommendations from popularity and from what is bought together.
+"""Product recommendations from popularity and from what is put into a basket together.
 
-A candidate's score is its share of all buyers, plus the chance that it comes as a companion of one
-of the customer's own products, weighted by how often they buy that product. Every product that the
-customer does not own is a candidate. Those that are no companion compete on popularity alone, so
-the head of that ranking holds all of them that can win.
+Every line is evidence for the few lines around it, so the evidence grows with the lines and not with the
+pairs of a basket. Each product thus has a ranked list of companions, and popularity is one more list.
+
+A candidate's score is the best reason to offer it: its share of all purchases, or its chance as a
+companion of one of the customer's products, weighted by how often they buy that product. Since the best
+reason counts, and not their sum, the winners stand at the heads of the lists, just behind what the
+customer owns. Reading that far gives exactly the result of scoring every product.
 """
 
 from __future__ import annotations
@@ -12,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.utc import DAY, MICROS_PER_SECOND
-from orderloom.mining.baskets import basket_members, product_baskets, repeated_pairs
 from orderloom.models.holdout import HORIZON_DAYS
 from orderloom.operators.keyed import lookup, top_per_key
 from orderloom.operators.ordering import number_rows
 from orderloom.session import in_parallel, materialize
 
-# A companion makes up at least this share of all that is bought with a product.
-COMPANION_SHARE = 0.01
+# How many lines before and after a line are its companions, and their weight against popularity.
+CONTEXT_LINES = 4
+COMPANION_WEIGHT = 2
 # Added to small denominators, so that thin evidence counts for less.
 SMOOTHING = 3
 PLACES_PER_BLOCK = 4096
@@ -33,22 +36,26 @@ def recommend(documents: DataFrame, count: int = 10, held_out_days: int = HORIZO
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("lines").alias("all_lines"))
     popularity, companions = in_parallel(documents.sparkSession, lambda: _popularity(owned), lambda: _companions(past))
 
-    tastes = lookup(owned, customers, ["customer_id"], "inner")
-    related = lookup(tastes, companions, ["product_id"], "inner").selectExpr(
-        "customer_id", "companion AS product_id", f"chance * lines / (all_lines + {SMOOTHING}) AS affinity"
+    lists = companions.groupBy("product_id").agg(F.min("place").alias("first"), F.max("place").alias("end"))
+    tastes = lookup(lookup(owned, customers, ["customer_id"], "inner"), lists, ["product_id"], "inner").selectExpr(
+        "customer_id",
+        f"{COMPANION_WEIGHT} * lines / (all_lines + {SMOOTHING}) AS weight",
+        "first",
+        f"least(first + products + {count - 1}, end) AS last",
+    )
+    related = lookup(_places(tastes), companions, ["place"], "inner").selectExpr(
+        "customer_id", "companion AS product_id", "weight * chance AS score"
     )
-    popular = lookup(_leading_places(customers, count), popularity.select("place", "product_id"), ["place"], "inner")
+    heads = customers.selectExpr("customer_id", "0L AS first", f"products + {count - 1} AS last")
+    popular = lookup(_places(heads), popularity, ["place"], "inner").withColumnRenamed("share", "score").drop("place")
     candidates = (
-        related.unionByName(popular.drop("place"), allowMissingColumns=True)
+        related.unionByName(popular)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("lines").alias("owned"))
+        .agg(F.max("score").alias("score"), F.count("lines").alias("owned"))
         .where("owned = 0")
     )
-    scored = lookup(candidates, popularity.drop("place"), ["product_id"], "inner")
-    # Rounding keeps the order of summation from deciding a tie.
-    best_first = [F.desc(F.rint((F.col("affinity") + F.col("share")) * 1e14)), "product_id"]
-    best = top_per_key(scored, ["customer_id"], best_first, count)
+    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", F.col("place").cast("int"), "product_id")
 
 
@@ -66,27 +73,25 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 
 def _companions(past: DataFrame) -> DataFrame:
-    """Each product's companions, with the ``chance`` that one is in a basket that has the product."""
-    members = basket_members(past)
-    products = product_baskets(members)
-    both_ways = repeated_pairs(members, products).selectExpr(
-        "stack(2, product_a, product_b, product_b, product_a) AS (product_id, companion)", "basket_count"
+    """Each product's companions with their ``chance``, best first in a run of ``place``. One meeting is no evidence."""
+    baskets = past.selectExpr("array_compact(products.id) AS ids")
+    later = ", ".join(f"slice(ids, {1 + gap}, size(ids))" for gap in range(1, CONTEXT_LINES + 1))
+    context = baskets.selectExpr(f"inline(arrays_zip(ids, {later}))")
+    meetings = context.select(F.col("ids").alias("one"), F.explode(F.array(*context.columns[1:])).alias("other"))
+    both_ways = meetings.where("one != other").selectExpr("stack(2, one, other, other, one) AS (product_id, companion)")
+    repeated = both_ways.groupBy("product_id", "companion").count().where("count > 1")
+    sales = context.groupBy(F.col("ids").alias("product_id")).agg(F.count("*").alias("lines"))
+    chances = lookup(repeated, sales, ["product_id"], "inner").selectExpr(
+        "product_id", "companion", f"(count - 1) / (lines + {SMOOTHING}) AS chance"
     )
-    return materialize(
-        lookup(both_ways, products, ["product_id"], "inner")
-        .where(F.col("basket_count") >= F.col("weight") * COMPANION_SHARE)
-        .selectExpr("product_id", "companion", f"(basket_count - 1) / (baskets + {SMOOTHING}) AS chance")
-    )
-
+    return number_rows(chances, ["product_id", F.desc("chance"), "companion"], "place")
 
-def _leading_places(customers: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough places of the popularity ranking to hold ``count`` products they do not own.
 
-    The places are listed in blocks, so that no row is as long as the largest account's history.
-    """
+def _places(ranges: DataFrame) -> DataFrame:
+    """One row per ``place`` from ``first`` to ``last``, listed in blocks so that no row is as long as a whole range."""
     block_end = F.least(F.col("first") + (PLACES_PER_BLOCK - 1), "last")
     return (
-        customers.withColumn("last", F.col("products") + (count - 1))
-        .withColumn("first", F.expr(f"explode(sequence(0L, last, {PLACES_PER_BLOCK}))"))
-        .select("customer_id", F.explode(F.sequence("first", block_end)).alias("place"))
+        ranges.withColumn("first", F.expr(f"explode(sequence(first, last, {PLACES_PER_BLOCK}))"))
+        .withColumn("place", F.explode(F.sequence("first", block_end)))
+        .drop("first", "last")
     )

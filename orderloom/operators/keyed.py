@@ -59,3 +59,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("copies"))
     return counted.where("copies > 1")
+
+
+def set_digest(member: str) -> Column:
+    """Aggregate: about 128 bits that stand for a group's distinct values, whatever their number and order."""
+    hashes = {name: F.xxhash64(F.lit(name), member).cast("decimal(20,0)") for name in ("high", "low")}
+    return F.struct(*(F.sum(hashed).alias(name) for name, hashed in hashes.items()))

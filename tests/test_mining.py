@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from orderloom.mining import queries
+from orderloom.mining import baskets, centrality, queries
 from orderloom.mining.accounts import near_duplicate_customers
 from orderloom.mining.look_alikes import look_alikes
 from tests.builders import document, frame, line, read_records, user, write_tables
@@ -60,8 +60,8 @@ def test_look_alikes_keep_their_tolerance_when_every_bucket_is_crowded(spark, se
 @pytest.mark.parametrize("name", ["product_pair_affinity", "product_rank", "frequent_product_sets"])
 def test_long_baskets_count_in_full(spark, tmp_path, name):
     random = Random(6)
-    baskets = [range(1200), range(640, 1300), *(random.sample(range(8), 4) for _ in range(40)), [2000]]
-    documents = [document(number, 1, *map(line, ids)) for number, ids in enumerate(baskets)]
+    contents = [range(1200), range(640, 1300), *(random.sample(range(8), 4) for _ in range(40)), [2000]]
+    documents = [document(number, 1, *map(line, ids)) for number, ids in enumerate(contents)]
     data_dir = write_tables(tmp_path, order_documents=documents)
     assert assert_matches_definition(getattr(queries, name)(spark, data_dir), name, Path(data_dir)) > 0
 
@@ -75,3 +75,22 @@ def test_one_edit_is_one_code_point_and_a_swap_is_two(spark):
         (2, 4, 1),
         (3, 4, 1),
     ]
+
+
+def test_three_overlapping_baskets_of_fifty_thousand_products_are_mined_in_full(spark):
+    documents = spark.range(3).selectExpr(
+        "id AS order_id",
+        "struct(id) AS customer",
+        "transform(sequence(id * 5000, id * 5000 + 49999), product -> struct(product AS id)) AS products",
+    )
+    ranked = centrality.product_rank(documents).groupBy("partners").agg({"*": "count", "rank_score": "sum"})
+    found = rows(ranked, "partners", "`count(1)`", "`sum(rank_score)`")
+    assert [row[:2] for row in found] == [(49_999, 10_000), (54_999, 10_000), (59_999, 40_000)]
+    assert sum(row[2] for row in found) == pytest.approx(1)
+    assert rows(look_alikes(documents)) == [(0, 1, 45 / 55), (1, 0, 45 / 55), (2, 1, 45 / 55)]
+
+
+def test_splitting_routes_into_lanes_changes_no_rank(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(centrality, "ROUTES_PER_LANE", 3)
+    monkeypatch.setattr(baskets, "LONG_BASKET", 2)
+    assert_matches_definition(queries.product_rank(spark, str(messy_dir)), "product_rank", messy_dir)

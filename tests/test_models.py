@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.errors import UnsettledModelError
 from orderloom.models import queries
 from orderloom.models.categories import propose_categories
 from orderloom.models.clusters import AXES, cluster_customers
@@ -126,6 +127,19 @@ def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, dat
     assert hits >= 1.1 * baseline
 
 
+def test_a_product_bought_with_hundreds_of_others_keeps_them_all_as_evidence(spark):
+    pairs = [document(n, 0, line(0), line(1000 + n % 300)) for n in range(900)]
+    rarities = [document(None, 1, line(n)) for n in range(1, 999)]
+    regular = [document(None, 2, line(0))] * 20
+    result = recommend(frame(spark, "order_documents", pairs + rarities + regular), held_out_days=0)
+    assert rows(result.where("customer_id = 2"), "product_id") == [(1000 + n,) for n in range(10)]
+
+
+def test_clustering_that_cannot_settle_in_time_fails(spark, data_dir):
+    with pytest.raises(UnsettledModelError, match="after 1 iterations"):
+        cluster_customers(read_table(spark, data_dir, "warehouse_customers"), settled_share=1.0, max_iterations=1)
+
+
 def test_recommendations_stop_when_candidates_run_out(spark):
     documents = [document(1, 1, line(1), line(2), line(3)), document(None, 2, line(3), None), document(3, 3, line(2))]
     result = recommend(frame(spark, "order_documents", documents), held_out_days=0)
