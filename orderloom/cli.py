@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from orderloom.catalog import all_queries
-from orderloom.errors import OrderloomError
+from orderloom.errors import ConfigurationError, OrderloomError
 from orderloom.operators.paging import MAX_ATTEMPTS
 from orderloom.operators.snapshot_files import ORDER_SOURCES
 from orderloom.plans.backlog import replay_batches
@@ -21,10 +21,12 @@ from orderloom.plans.extract import require_saved, run_extraction
 from orderloom.plans.full_run import STAGES, run_all
 from orderloom.plans.load import delete_customers, load_analytics, load_database
 from orderloom.plans.shops import SHOPS_TABLE, run_shop_transformation
+from orderloom.plans.strict_shops import run_shops_strictly
 from orderloom.plans.transform import CUSTOMER_TABLE, ORDER_TABLE, run_transformation
 from orderloom.schemas import RAW_RESOURCES
-from orderloom.session import build_session
+from orderloom.session import build_session, is_single_process
 from orderloom.sources.database import DEFAULT_BATCH_SIZE, Database
+from orderloom.sources.files import Folder
 from orderloom.sources.inputs import RawInputs, extracted_run, latest_orders, latest_raw, order_table, raw_tables
 from orderloom.sources.json_folders import read_snapshot_files
 from orderloom.sources.saved_tables import FILE_FORMATS, save_table
@@ -68,7 +70,8 @@ _OPTIONS = {
     "job": {"choices": tuple(STREAM_JOBS)},
     "name": {"help": "the query; the command 'queries' lists them"},
 }
-_API_OPTIONS = ("--base-url", "--recording", "--page-size", "--timeout-seconds", "--connections")
+_RETRY_OPTIONS = ("--max-attempts", "--backoff-seconds")
+_API_OPTIONS = ("--base-url", "--recording", "--page-size", "--timeout-seconds", "--connections", *_RETRY_OPTIONS)
 _STAGE_OPTIONS = ("--data-dir", "--interim-root", "--strict", "--format")
 _ENRICH_OPTIONS = (*_STAGE_OPTIONS, "--raw-root", "--run-id")
 _TRANSFORM_OPTIONS = (*_STAGE_OPTIONS, "--processed-root", "--source", "--as-of-date")
@@ -145,10 +148,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run all stages into a freshly loaded warehouse, going on from where a stopped run ended."""
-    run_all(spark, args.data_dir or _page_source(args), args.root, args.as_of_date, args.target_rows, args.stop_after)
+    source, retry = args.data_dir or _page_source(args), RetryPolicy(args.max_attempts, args.backoff_seconds)
+    run_all(spark, source, args.root, args.as_of_date, args.target_rows, args.stop_after, args.strict, retry)
     print(f"Finished stage {args.stop_after} in {args.root}")
 
 
+def run_shops(spark: SparkSession, args: Namespace) -> None:
+    """Enrich, transform and load every shop in a folder of JSON snapshot files, each stage all or nothing."""
+    stages = run_shops_strictly(spark, read_snapshot_files(spark, args.input), args.root, args.source, args.as_of_date)
+    for snapshot in stages:
+        _describe(snapshot)
+    stages.outcomes().orderBy("shop_id", "stage").show(truncate=False)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that land in a folder."""
     job = STREAM_JOBS[args.job]
@@ -173,7 +185,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable, Sequence[str]] = {
-    extract: (*_API_OPTIONS, "--resource", "--raw-root", "--max-attempts", "--backoff-seconds"),
+    extract: (*_API_OPTIONS, "--resource", "--raw-root"),
     enrich: _ENRICH_OPTIONS,
     upsample: (*_ENRICH_OPTIONS, "--target-rows"),
     transform: _TRANSFORM_OPTIONS,
@@ -183,7 +195,8 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     replay: ("--input", "--warehouse-root"),
     delete: ("--input", "--warehouse-root"),
     compact: ("--warehouse-root",),
-    run: ("--data-dir", *_API_OPTIONS, "--root", "--as-of-date", "--target-rows", "--stop-after"),
+    run: ("--data-dir", *_API_OPTIONS, "--root", "--as-of-date", "--target-rows", "--stop-after", "--strict"),
+    run_shops: ("--input", "--root", "--source", "--as-of-date"),
     stream: ("job", "--input", "--root", "--data-dir", "--interval", "--files-per-batch"),
     query: ("name", "--input", "--output", "--format"),
 }
@@ -199,7 +212,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(args.log_level)
     try:
-        args.action(SparkSession.getActiveSession() or build_session(f"orderloom {args.command}"), args)
+        spark = SparkSession.getActiveSession() or build_session(f"orderloom {args.command}")
+        _require_shared_roots(spark, args)
+        args.action(spark, args)
     except (OrderloomError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -220,6 +235,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _require_shared_roots(spark: SparkSession, args: Namespace) -> None:
+    """On a cluster, a root that falls to each machine's own disk must be asked for by its ``file:`` address."""
+    roots = {name: path for name, path in vars(args).items() if name.endswith("root") and not path.startswith("file:")}
+    for name, path in roots.items():
+        if not is_single_process(spark) and Folder(spark, path).is_local:
+            raise ConfigurationError(f"Give --{name.replace('_', '-')} a folder that all executors share, not {path}.")
+
+
 def _page_source(args: Namespace) -> PageSource:
     if bool(args.base_url) == bool(args.recording):
         raise ValueError("Give either --base-url or --recording.")

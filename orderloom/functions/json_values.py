@@ -19,8 +19,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 _NUMBER = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*"
 _DATE = r"\d{4}-\d{2}-\d{2}"
-_LOCAL_TIME = _DATE + r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
+_LOCAL_TIME = _DATE + r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
+_WITHOUT_SECONDS = r"\A(.{16})(?!:)"
+# Every digit after the 19th significant one, with or without a decimal point among those.
+_SURPLUS_DIGIT = r"(?<=[1-9]\d{18}|[1-9][\d.]{19,9999})\d"
 
 
 def parse_object(text: Column, shape: str) -> Column:
@@ -79,8 +82,11 @@ def _matching(text: Column, pattern: str) -> Column:
 
 
 def as_integer(text: Column) -> Column:
-    """Decimal text as a bigint, exact in all 64 bits, with its fraction cut."""
-    return _matching(text, _NUMBER).try_cast("decimal(38,18)").try_cast("bigint")
+    """Decimal text as a bigint, exact in all 64 bits, with its fraction cut.
+
+    Digits that no bigint has room for are zeroed first, since the cast to a decimal would round them.
+    """
+    return F.regexp_replace(_matching(text, _NUMBER), _SURPLUS_DIGIT, "0").try_cast("decimal(38,19)").try_cast("bigint")
 
 
 def integer_at(record: Column, path: str) -> Column:
@@ -94,8 +100,8 @@ def number_at(record: Column, path: str) -> Column:
 
 
 def is_malformed_number(record: Column, path: str) -> Column:
-    """Whether the value is something other than a number, empty text, null or absent."""
-    return F.coalesce(~text_at(record, path).rlike(rf"\A({_NUMBER})?\z"), F.lit(False))
+    """Whether the value is something other than a finite number, empty text, null or absent."""
+    return number_at(record, path).isNull() & (F.coalesce(text_at(record, path), F.lit("")) != "")
 
 
 def date_at(record: Column, path: str) -> Column:
@@ -104,10 +110,11 @@ def date_at(record: Column, path: str) -> Column:
 
 
 def timestamp_at(record: Column, path: str) -> Column:
-    """An ISO date and time with optional fraction and offset; without an offset it is UTC."""
+    """An ISO date and time with optional seconds, fraction and offset; without an offset it is UTC."""
     text = text_at(record, path)
     in_utc = F.concat(_matching(text, _LOCAL_TIME), F.lit("Z"))
-    return F.coalesce(_matching(text, _LOCAL_TIME + _OFFSET), in_utc).try_cast("timestamp")
+    with_offset = F.coalesce(_matching(text, _LOCAL_TIME + _OFFSET), in_utc)
+    return F.regexp_replace(with_offset, _WITHOUT_SECONDS, "$1:00").try_cast("timestamp")
 
 
 def json_safe(value: Column, data_type: T.DataType) -> Column:

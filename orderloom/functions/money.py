@@ -28,8 +28,11 @@ def cents(amount: Column) -> Column:
 
 
 def whole_cents(amount: Column) -> Column:
-    """Whole cents as a bigint; null if the amount is not finite or does not fit."""
-    return cents(amount).try_cast("bigint")
+    """Whole cents as a bigint; null if the amount is not finite. One that does not fit fails the job."""
+    refusal = F.raise_error(
+        F.concat(F.lit("The amount "), amount.cast("string"), F.lit(" has too many cents to count."))
+    )
+    return F.coalesce(cents(amount).try_cast("bigint"), F.when(finite(amount).isNotNull(), refusal))
 
 
 def round_money(amount: Column) -> Column:

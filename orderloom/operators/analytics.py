@@ -20,18 +20,12 @@ from orderloom.functions.utc import utc_date, utc_hour
 from orderloom.operators.keyed import first_per_key
 from orderloom.operators.records import MALFORMED_FLAGS
 from orderloom.operators.scoring import score_customers
-from orderloom.schemas import WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
+from orderloom.schemas import NESTED_ORDER_KEYS, WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
 from orderloom.session import materialize
 
 COMPLEXITY_PER_PRODUCT = 2
 
-REQUIRED_COLUMNS = (
-    "order_id",
-    "order_timestamp",
-    "shipping_cost",
-    *(f"customer.{name}" for name in ("id", "name", "email", "city", "signup_date")),
-    *(f"products.{name}" for name in ("id", "category", "price", "quantity", "discount")),
-)
+REQUIRED_COLUMNS = ("order_id", "order_timestamp", "shipping_cost", *NESTED_ORDER_KEYS)
 
 _HEADER = ("customer_id", "order_timestamp", "shipping_cost")
 

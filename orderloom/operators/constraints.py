@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from orderloom.operators.keyed import last_per_key, lookup
 from orderloom.operators.validation import REASONS, Screened
 from orderloom.schemas import INT, TEXT, WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
+from orderloom.session import materialize
 
 # The longest text that a column holds, in code points, and the only column that may be null.
 TEXT_LIMIT = 255
@@ -72,9 +73,10 @@ def screen_rows(rows: DataFrame, table: WarehouseTable, customer_ids: DataFrame
     broken: list[Column] = [F.expr(_first_broken_rule(field)) for field in table.schema]
     checked = rows
     if customer_ids is not None:
-        known = customer_ids.select("customer_id").distinct().withColumn("has_customer", F.lit(True))
-        checked = lookup(rows, known, ["customer_id"])
-        broken.append(F.when(F.isnull("has_customer"), FOREIGN_KEY_REASON))
+        # The customers are searched once and by id alone. The rows then meet only the few that are unknown.
+        unknown = materialize(rows.select("customer_id").distinct().join(customer_ids, "customer_id", "left_anti"))
+        checked = lookup(rows, unknown.withColumn("is_orphan", F.lit(True)), ["customer_id"])
+        broken.append(F.when(F.col("is_orphan"), FOREIGN_KEY_REASON))
 
     types = {field.name: field.dataType.simpleString() for field in table.schema}
     stored_form = [f"try_cast({name} AS {types[name]}) AS {name}" if name in types else name for name in rows.columns]

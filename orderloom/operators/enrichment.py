@@ -1,10 +1,13 @@
 """From raw carts, users and products to nested order documents.
 
 A cart is all rows with one ``cart_id``. Where a user or product id repeats, its first row counts.
+``within`` names columns, such as a shop id, within whose groups alone the ids have meaning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,10 @@ TOTAL_COLUMNS = ("total_items", "gross_amount", "total_discount_amount", "net_am
 DOCUMENT_COLUMNS = ("order_timestamp", "customer", "products", "payment_details", "shipping_cost", *TOTAL_COLUMNS)
 
 
-def customer_dimension(users: DataFrame) -> DataFrame:
+def customer_dimension(users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One clean profile per user id: ``customer_id``, ``name``, ``email`` and ``city``."""
-    return first_per_key(users.where("user_id IS NOT NULL"), ["user_id"], "seq").select(
+    return first_per_key(users.where("user_id IS NOT NULL"), [*within, "user_id"], "seq").select(
+        *within,
         F.col("user_id").alias("customer_id"),
         full_name(F.col("first_name"), F.col("last_name")).alias("name"),
         clean_email(F.col("email")).alias("email"),
@@ -31,9 +35,10 @@ def customer_dimension(users: DataFrame) -> DataFrame:
     )
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
+def product_dimension(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One catalogue entry per product id. A missing price stays null; a missing discount is 0."""
-    return first_per_key(products.where("product_id IS NOT NULL"), ["product_id"], "seq").select(
+    return first_per_key(products.where("product_id IS NOT NULL"), [*within, "product_id"], "seq").select(
+        *within,
         "product_id",
         "title",
         "category",
@@ -42,24 +47,23 @@ def product_dimension(products: DataFrame) -> DataFrame:
     )
 
 
-def priced_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row per non-null cart line, with its gaps filled from the product dimension.
+def judged_lines(carts: DataFrame, catalogue: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per cart line or missing line, with its gaps filled from the product dimension and its ``LINE_FAULTS``.
 
     The totals that the shop reported win over computed ones, even where they do not add up.
     """
-    lines = (
-        carts.select("seq", "cart_id", F.posexplode("products").alias("line_index", "line"))
-        .where("line IS NOT NULL")
-        .withColumn("product_id", F.col("line.id"))
-    )
+    record = [*within, "seq", "cart_id", "user_id"]
+    lines = carts.select(*record, F.posexplode_outer("products").alias("line_index", "line"))
 
     def reported_or(field: str, fallback: Column) -> Column:
         return round_money(F.coalesce(finite(F.col(f"line.{field}")), fallback))
 
-    filled = lookup(lines, catalogue, ["product_id"]).select(
+    filled = lookup(lines.withColumn("product_id", F.col("line.id")), catalogue, [*within, "product_id"]).select(
+        *within,
         "seq",
         F.col("line_index").cast("bigint"),
         "cart_id",
+        "user_id",
         "product_id",
         F.coalesce("line.title", "title").alias("title"),
         "category",
@@ -67,6 +71,9 @@ def priced_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
         "line.quantity",
         reported_or("discount_percentage", F.zeroifnull("discount_percentage")).alias("discount"),
         "line",
+        F.expr("line IS NULL AS empty_basket"),
+        F.expr("line IS NOT NULL AND (line.id IS NULL OR line.quantity IS NULL) AS bad_line"),
+        F.expr("product_id IS NOT NULL AND category IS NULL AS unknown_product"),
     )
     gross = F.col("gross_amount")
     return (
@@ -77,6 +84,11 @@ def priced_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def priced_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The ``judged_lines`` that are not null or missing, without their faults."""
+    return judged_lines(carts, catalogue).where("NOT empty_basket").drop("user_id", *LINE_FAULTS)
+
+
 def basket_sums() -> list[Column]:
     """Aggregates that total priced lines into items, gross amount and discount."""
     return [
@@ -97,52 +109,38 @@ def with_net_and_shipping(baskets: DataFrame) -> DataFrame:
     )
 
 
-def faulty_lines(carts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """``seq``, ``cart_id`` and the ``LINE_FAULTS`` flags of every line, or missing line, that cannot be priced."""
-    lines = carts.select("seq", "cart_id", F.explode_outer("products").alias("line")).selectExpr(
-        "seq",
-        "cart_id",
-        "line.id AS product_id",
-        "line IS NULL AS empty_basket",
-        "line IS NOT NULL AND (line.id IS NULL OR line.quantity IS NULL) AS bad_line",
-    )
-    return (
-        lookup(lines, catalogue.select("product_id", "category"), ["product_id"])
-        .withColumn("unknown_product", F.expr("product_id IS NOT NULL AND category IS NULL"))
-        .where(" OR ".join(LINE_FAULTS))
-        .select("seq", "cart_id", *LINE_FAULTS)
-    )
-
-
-def judge_carts(carts: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per ``cart_id``: ``user_id``, ``first_seq``, ``record_count`` and the ``reasons``, if any, to reject it.
+def judge_carts(lines: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per cart of ``judged_lines``: ``user_id``, ``first_seq``, ``record_count`` and any ``reasons`` to reject it.
 
     Only flags and counts are aggregated, so a cart id with any number of rows costs constant memory.
     """
-    known_users = users.select("user_id").dropna().distinct().withColumn("is_known", F.lit(True))
-    records = lookup(carts.drop("products"), known_users, ["user_id"]).withColumn("unknown_user", F.isnull("is_known"))
+    user, opens_record = [*within, "user_id"], "zeroifnull(line_index) = 0"
+    known_users = users.select(*user).dropna().distinct().withColumn("is_known", F.lit(True))
+    telling = lines.where(" OR ".join((opens_record, *LINE_FAULTS)))
     flags = ("unknown_user", *LINE_FAULTS)
     summary = (
-        records.unionByName(faulty_lines(carts, catalogue), allowMissingColumns=True)
-        .groupBy("cart_id")
+        lookup(telling, known_users, user)
+        .withColumn("unknown_user", F.isnull("is_known"))
+        .groupBy(*within, "cart_id")
         .agg(
             F.min("user_id").alias("user_id"),
             F.min("seq").alias("first_seq"),
-            F.count("unknown_user").alias("record_count"),
+            F.count_if(F.expr(opens_record)).alias("record_count"),
             (F.min("user_id") != F.max("user_id")).alias("conflicting_users"),
             *(F.bool_or(name).alias(name) for name in flags),
         )
     )
     has_id = F.isnotnull("cart_id")
     faults = {"null_cart_id": ~has_id} | {name: has_id & F.col(name) for name in ("conflicting_users", *flags)}
-    return summary.select("cart_id", "user_id", "first_seq", "record_count", reasons_list(faults).alias(REASONS))
+    return summary.withColumn(REASONS, reasons_list(faults)).drop("conflicting_users", *flags)
 
 
-def signup_dates(orders: DataFrame) -> DataFrame:
+def signup_dates(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each customer's ``signup_date``, from pairs of ``order_id`` and ``customer_id``."""
     customer_id = F.col("customer_id")
     first_order_at = F.min(derived.order_timestamp(F.col("order_id"), customer_id))
-    return orders.groupBy("customer_id").agg(derived.signup_date(customer_id, first_order_at).alias("signup_date"))
+    signup_date = derived.signup_date(customer_id, first_order_at).alias("signup_date")
+    return orders.groupBy(*within, "customer_id").agg(signup_date)
 
 
 def with_time_and_payment(orders: DataFrame) -> DataFrame:
@@ -162,37 +160,38 @@ def derived_order_fields(carts: DataFrame) -> DataFrame:
     )
 
 
-def enrich(carts: DataFrame, users: DataFrame, products: DataFrame) -> Screened:
+def enrich(carts: DataFrame, users: DataFrame, products: DataFrame, within: Sequence[str] = ()) -> Screened:
     """One order document per sound cart, and the rows of all other carts with their reasons.
 
-    The documents are sorted by ``order_sequence``, which numbers them from 0 as their carts first came.
-    Carts are judged before any lines are gathered, so only baskets that are returned are ever built.
+    The documents are sorted by ``order_sequence``, which numbers them from 0 by group and then as their carts
+    first came. Lines are priced once, and carts are judged before any lines are gathered, so only baskets
+    that are returned are ever built.
     """
-    catalogue = product_dimension(products)
-    verdicts = materialize(judge_carts(carts, users, catalogue))
-    refused = verdicts.where(F.size(REASONS) > 0).select("cart_id", REASONS)
+    cart, order, customer = ([*within, name] for name in ("cart_id", "order_id", "customer_id"))
+    lines = materialize(judged_lines(carts, product_dimension(products, within), within))
+    verdicts = materialize(judge_carts(lines, users, within))
+    refused = verdicts.where(F.size(REASONS) > 0).select(*cart, REASONS)
     orders = verdicts.where(F.size(REASONS) == 0).selectExpr(
-        "cart_id AS order_id", "user_id AS customer_id", "first_seq"
+        *within, "cart_id AS order_id", "user_id AS customer_id", "first_seq"
     )
 
     profile = F.struct(F.col("customer_id").alias("id"), "name", "email", "city", "signup_date")
-    customers = signup_dates(orders).join(customer_dimension(users), "customer_id")
+    customers = signup_dates(orders, within).join(customer_dimension(users, within), customer)
     numbered, order_count = in_parallel(
-        carts.sparkSession, lambda: number_rows(orders, ["first_seq"], "order_sequence"), orders.count
+        carts.sparkSession, lambda: number_rows(orders, [*within, "first_seq"], "order_sequence"), orders.count
     )
-    headers = lookup(numbered, customers.select("customer_id", profile.alias("customer")), ["customer_id"])
-    sound_carts = lookup(carts, refused.select("cart_id"), ["cart_id"], "left_anti")
-    baskets = _gather_baskets(priced_lines(sound_carts, catalogue))
-    documents = sort_by_position(baskets.join(headers, "order_id"), "order_sequence", order_count)
+    headers = lookup(numbered, customers.select(*customer, profile.alias("customer")), customer)
+    baskets = _gather_baskets(lookup(lines, refused.select(*cart), cart, "left_anti"), within)
+    documents = sort_by_position(baskets.join(headers, order), "order_sequence", order_count)
     return Screened(
-        with_time_and_payment(documents).select("order_id", "order_sequence", *DOCUMENT_COLUMNS),
-        lookup(carts, refused, ["cart_id"], "inner"),
+        with_time_and_payment(documents).select(*order, "order_sequence", *DOCUMENT_COLUMNS),
+        lookup(carts, refused, cart, "inner"),
     )
 
 
-def _gather_baskets(lines: DataFrame) -> DataFrame:
+def _gather_baskets(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     """Nest priced lines per order in their original order, and total them in the same shuffle."""
     item = F.struct(F.col("product_id").alias("id"), "title", "category", "price", "quantity", "discount")
     in_order = F.sort_array(F.collect_list(F.struct("seq", "line_index", item.alias("item"))))
-    grouped = lines.groupBy(F.col("cart_id").alias("order_id"))
+    grouped = lines.groupBy(*within, F.col("cart_id").alias("order_id"))
     return with_net_and_shipping(grouped.agg(in_order["item"].alias("products"), *basket_sums()))

@@ -38,11 +38,15 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str, start: int = 0) ->
     return carried.withColumn(name, F.col(name) + F.zeroifnull("_before") + start).drop(_SLICE, "_before")
 
 
-def sort_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
-    """Sort by a column that is spread evenly over 0 to ``size``, without the extra pass that sampling takes."""
+def spread_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
+    """Cut into ranges of a column that is spread evenly over 0 to ``size``, without the pass that sampling takes."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
-    task = F.expr(f"int({position} DIV {size // tasks + 1})")
-    return rows.repartitionById(tasks, task).sortWithinPartitions(position)
+    return rows.repartitionById(tasks, F.expr(f"int({position} DIV {size // tasks + 1})"))
+
+
+def sort_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
+    """Sort by such a column."""
+    return spread_by_position(rows, position, size).sortWithinPartitions(position)
 
 
 def running_sums(rows: DataFrame, order: SortOrder, sums: Mapping[str, Column]) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import as_integer, element_json, parse_object
+from orderloom.functions.json_documents import read_object
+from orderloom.functions.json_values import as_integer, element_json
 from orderloom.operators.chains import landings
 from orderloom.operators.keyed import first_per_key, lookup
 from orderloom.session import materialize
@@ -66,28 +67,36 @@ def page_bodies(responses: DataFrame, chains: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of ``page_bodies``: ``record_index``, ``record`` (VARIANT) and ``record_json``."""
     resource = F.col("resource_name")
-    values = _members()[resource].try_cast("array<variant>")
-    texts = F.from_json(F.from_json("body_text", "map<string,string>")[resource], "array<string>")
+    values = _member(F.col("members"), resource).try_cast("array<variant>").alias("value")
+    texts = F.from_json(_member(F.col("member_texts"), resource), "array<string>").alias("text")
     return (
-        pages.withColumn("texts", texts)
-        .select(*PAGE, "texts", F.posexplode(values).alias("position", "record"))
+        _with_members(pages)
+        .withColumn("member_texts", F.from_json("body_text", "map<string,string>"))
+        .select(*PAGE, F.posexplode(F.arrays_zip(values, texts)).alias("position", "element"))
         .select(
             *COLLECTION,
             F.expr("page_skip + position AS record_index"),
-            "record",
-            element_json(F.col("record"), F.get("texts", "position")).alias("record_json"),
+            F.col("element.value").alias("record"),
+            element_json(F.col("element.value"), F.col("element.text")).alias("record_json"),
         )
     )
 
 
-def _members() -> Column:
-    return parse_object(F.col("body_text"), "map<string,variant>")
+def _with_members(pages: DataFrame) -> DataFrame:
+    name = F.format_string("The page of %s at offset %s in run %s", "resource_name", "page_skip", "run_id")
+    return pages.withColumn("members", read_object("body_text", "map<string,variant>", name))
+
+
+def _member(members: Column, name: Column) -> Column:
+    """A parsed map keeps repeated keys, of which the last counts."""
+    from_the_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
+    return F.get(F.map_values(members), F.size(members) - from_the_end)
 
 
 def measure_pages(responses: DataFrame) -> DataFrame:
     """Replace each body by its number of records, its stated total and what is wrong with it."""
     status, members = F.col("http_status"), F.col("members")
-    listed = members[F.col("resource_name")]
+    listed = _member(members, F.col("resource_name"))
     length = F.when(listed.isNotNull(), F.array_size(listed.try_cast("array<variant>"))).when(members.isNotNull(), 0)
     cause = (
         F.when(is_transient(status), "retries_exhausted")
@@ -96,7 +105,7 @@ def measure_pages(responses: DataFrame) -> DataFrame:
         .when(F.isnull("length"), "not_a_list")
     )
     return (
-        responses.withColumn("members", F.when(status == OK, _members()))
-        .withColumns({"length": length, "total": as_integer(members["total"].try_cast("string"))})
+        _with_members(responses.withColumn("body_text", F.when(status == OK, F.col("body_text"))))
+        .withColumns({"length": length, "total": as_integer(_member(members, F.lit("total")).try_cast("string"))})
         .select(*PAGE, "attempt", "fetched_at", "http_status", "length", "total", cause.alias("cause"))
     )

@@ -14,8 +14,9 @@ from orderloom.functions.json_values import (
     number_at,
     text_at,
     timestamp_at,
+    value_at,
 )
-from orderloom.schemas import RAW_RESOURCES, REQUIRED_KEYS
+from orderloom.schemas import RAW_RESOURCES, REQUIRED_KEYS, REQUIRED_NESTED_KEYS
 
 
 def _struct(**fields: Column) -> Column:
@@ -28,6 +29,24 @@ def absent_required_keys(resource: Column) -> Column:
     return F.coalesce(*(F.when(resource == name, missing_keys(record, REQUIRED_KEYS[name])) for name in RAW_RESOURCES))
 
 
+def nested_objects(name: str) -> Column:
+    """The objects under a top-level key as a list of maps: the lines for ``products``, else the value itself."""
+    record, members = F.col("record"), "map<string,variant>"
+    if name == "products":
+        return F.array_compact(F.try_variant_get(record, f"$.{name}", f"array<{members}>"))
+    return F.array_compact(F.array(F.try_variant_get(record, f"$.{name}", members)))
+
+
+def key_presence(dataset: str) -> dict[str, Column]:
+    """For each key that a dataset requires, whether a record has it; null where no object could hold a nested one."""
+
+    def has_nested(parent: str, name: str) -> Column:
+        return F.array_max(F.transform(nested_objects(parent), lambda members: F.map_contains_key(members, name)))
+
+    top_level = {key: value_at(F.col("record"), key).isNotNull() for key in REQUIRED_KEYS[dataset]}
+    return top_level | {path: has_nested(*path.split(".")) for path in REQUIRED_NESTED_KEYS.get(dataset, ())}
+
+
 def cart_line(line: Column) -> Column:
     """One element of a cart's list as a struct."""
     return _struct(
@@ -64,7 +83,7 @@ def user_columns() -> dict[str, Column]:
 
 
 def product_columns() -> dict[str, Column]:
-    """A catalogue entry."""
+    """A catalogue entry, and whether its price was malformed rather than missing."""
     record = F.col("record")
     return {
         "product_id": integer_at(record, "id"),
@@ -72,6 +91,7 @@ def product_columns() -> dict[str, Column]:
         "category": text_at(record, "category"),
         "price": number_at(record, "price"),
         "discount_percentage": number_at(record, "discountPercentage"),
+        "malformed_price": is_malformed_number(record, "price"),
     }
 
 

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import element_json, integer_value, parse_object, string_value
+from orderloom.functions.json_documents import read_object
+from orderloom.functions.json_values import element_json, integer_value, string_value
 from orderloom.schemas import ENRICHED_ORDERS, SYNTHETIC_ORDERS
-from orderloom.session import materialize
+from orderloom.session import materialize, task_count
 
 # The datasets that each source setting accepts, the preferred one first.
 ORDER_SOURCES = {
@@ -22,7 +23,9 @@ ORDER_SOURCES = {
     "auto": (SYNTHETIC_ORDERS, ENRICHED_ORDERS),
 }
 UNNAMED_RESOURCE = "orders"
-LONG_FILE_BYTES = 1 << 20
+RECORDS_PER_RUN = 64
+
+_DESCRIPTION = ("record_count", "declared_count", "resource_name", "fault")
 
 
 def source_datasets(source: str) -> tuple[str, ...]:
@@ -38,8 +41,8 @@ def latest_path(datasets: Sequence[str]) -> Column:
 
 
 def file_members(members: str) -> Column:
-    """Some top-level members (DDL) of ``file_text`` as a struct; null unless it is one JSON object that fits."""
-    return parse_object(F.col("file_text"), f"struct<{members}>")
+    """Some top-level members (DDL) of ``file_text`` as a struct; null unless it is one JSON object."""
+    return read_object("file_text", f"struct<{members}>", F.col("file_path"))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -49,19 +52,21 @@ def describe_files(files: DataFrame) -> DataFrame:
     and ``resource_name`` what it calls itself. All are null for an unreadable file, whose ``fault``
     says why.
     """
-    contents = file_members("records array<variant>, record_count variant, resource variant")
+    return _open(files).drop("file_text", "contents")
+
+
+def _open(files: DataFrame) -> DataFrame:
     readable = F.isnotnull("contents.records")
     resource = F.coalesce(string_value(F.col("contents.resource")), F.lit(UNNAMED_RESOURCE))
-    is_object = file_members("resource variant").isNotNull()
-    described = files.withColumn("contents", contents).withColumns(
+    contents = file_members("records array<variant>, record_count variant, resource variant")
+    return files.withColumn("contents", contents).withColumns(
         {
             "record_count": F.array_size("contents.records").cast("bigint"),
             "declared_count": F.when(readable, integer_value(F.col("contents.record_count"))),
             "resource_name": F.when(readable, resource),
-            "fault": F.when(~readable, F.when(is_object, "no_records_list").otherwise("invalid_json")),
+            "fault": F.when(F.isnull("contents"), "invalid_json").when(~readable, "no_records_list"),
         }
     )
-    return described.drop("file_text", "contents")
 
 
 def select_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -69,27 +74,26 @@ def select_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return files.join(materialize(chosen.select("file_path").dropna()), "file_path", "left_semi")
 
 
-def file_records(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
-    """One row per record of the readable files: ``record_index``, ``record`` (VARIANT) and ``record_json``.
+def file_records(files: DataFrame, with_json: bool = False, spread: bool = False) -> DataFrame:
+    """One row per record of the readable files: ``record_index``, ``record`` (VARIANT) and, if wanted, ``record_json``.
 
-    One task has to parse a whole document, but the records of long files are then spread over the
-    cluster. Those of all other files stay where they were read.
+    One task has to parse a whole document. Where much work on the records follows, ``spread`` deals
+    them out over the cluster in short runs.
     """
-    is_long = F.octet_length("file_text") > long_file_bytes
-    spread = _explode_records(files.where(is_long)).repartition("file_path", "record_index")
-    return _explode_records(files.where(~is_long)).unionByName(spread)
-
-
-def _explode_records(files: DataFrame) -> DataFrame:
-    carried = [name for name in files.columns if name != "file_text"]
-    values = file_members("records array<variant>")["records"]
-    return (
-        files.withColumn("texts", F.from_json("file_text", "records array<string>")["records"])
-        .select(*carried, "texts", F.posexplode(values).alias("position", "record"))
-        .select(
-            *carried,
-            F.col("position").cast("bigint").alias("record_index"),
-            "record",
-            element_json(F.col("record"), F.get("texts", "position")).alias("record_json"),
-        )
+    return described_records(files, with_json, spread).where("record_index IS NOT NULL").drop(*_DESCRIPTION)
+
+
+def described_records(files: DataFrame, with_json: bool = False, spread: bool = False) -> DataFrame:
+    """``file_records`` with the columns of ``describe_files``, from one parse. A file without records has one row."""
+    texts = F.from_json("file_text", "records array<string>")["records"] if with_json else F.array()
+    elements = F.arrays_zip(F.col("contents.records").alias("value"), texts.alias("text"))
+    carried = [*(name for name in files.columns if name != "file_text"), *_DESCRIPTION]
+    exploded = _open(files).select(*carried, F.posexplode_outer(elements).alias("position", "element"))
+    as_json = [element_json(F.col("element.value"), F.col("element.text")).alias("record_json")] if with_json else []
+    records = exploded.select(
+        *carried, F.expr("bigint(position) AS record_index"), F.col("element.value").alias("record"), *as_json
     )
+    if spread:
+        run = F.expr(f"record_index DIV {RECORDS_PER_RUN}")
+        return records.repartition(task_count(files.sparkSession), "file_path", run)
+    return records

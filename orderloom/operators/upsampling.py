@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.baskets import total
 from orderloom.functions.derived import varied_discount, varied_quantity
 from orderloom.functions.money import cents
 from orderloom.operators.enrichment import DOCUMENT_COLUMNS, signup_dates, with_net_and_shipping, with_time_and_payment
 from orderloom.operators.keyed import lookup
-from orderloom.operators.ordering import sort_by_position
+from orderloom.operators.ordering import sort_by_position, spread_by_position
 
 FIRST_ORDER_ID = 1_000_001
 REPLICAS_PER_RUN = 1024
@@ -31,14 +30,12 @@ def upsample(templates: DataFrame, template_count: int, target_rows: int) -> Dat
     runs = _replica_runs(templates, template_count, target_rows)
 
     def expand(rows: DataFrame) -> DataFrame:
-        return (
-            sort_by_position(rows, "first_row", target_rows)
-            .withColumn("row", F.explode(F.sequence("first_row", "last_row")))
-            .withColumns({"order_id": F.col("row") + FIRST_ORDER_ID, "replica_index": F.expr("row - template_row")})
+        return rows.withColumn("row", F.explode(F.sequence("first_row", "last_row"))).withColumns(
+            {"order_id": F.col("row") + FIRST_ORDER_ID, "replica_index": F.expr("row - template_row")}
         )
 
-    signups = signup_dates(expand(runs.drop("customer", "products")))
-    replicas = expand(lookup(runs, signups, ["customer_id"])).withColumns(
+    signups = signup_dates(expand(spread_by_position(runs.drop("customer", "products"), "first_row", target_rows)))
+    replicas = expand(sort_by_position(lookup(runs, signups, ["customer_id"]), "first_row", target_rows)).withColumns(
         {
             "customer": F.col("customer").withField("signup_date", F.col("signup_date")),
             "products": F.transform("products", _varied_line),
@@ -73,12 +70,17 @@ def _varied_line(line: Column) -> Column:
 
 def _with_basket_sums(orders: DataFrame) -> DataFrame:
     """Total each order's own lines, whose prices and discounts are rounded already, without a shuffle."""
-    gross = F.zip_with("products.price", "products.quantity", lambda price, quantity: cents(price * quantity))
-    discounts = F.zip_with("gross_cents", "products.discount", lambda whole, off: cents(whole / 100.0 * (off / 100.0)))
-    return orders.withColumn("gross_cents", gross).withColumns(
+
+    def add_line(sums: Column, line: Column) -> Column:
+        gross = cents(line["price"] * line["quantity"])
+        amounts = {"items": line["quantity"], "gross": gross, "off": cents(gross / 100.0 * (line["discount"] / 100.0))}
+        return F.struct(*((sums[name] + F.zeroifnull(amount)).alias(name) for name, amount in amounts.items()))
+
+    sums = F.aggregate("products", F.expr("struct(0L AS items, 0D AS gross, 0D AS off)"), add_line)
+    return orders.withColumn("sums", sums).withColumns(
         {
-            "total_items": total(F.col("products.quantity"), "bigint"),
-            "gross_amount": total(F.col("gross_cents"), "double") / 100.0,
-            "total_discount_amount": total(discounts, "double") / 100.0,
+            "total_items": F.col("sums.items"),
+            "gross_amount": F.col("sums.gross") / 100.0,
+            "total_discount_amount": F.col("sums.off") / 100.0,
         }
     )

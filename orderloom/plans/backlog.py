@@ -31,7 +31,7 @@ from orderloom.operators.validation import REASONS
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.saved_tables import SavedTable
 from orderloom.sources.snapshots import Draft
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Warehouse, attach_rows
 
 COMMITTED, CONSTRAINT_FAILED, FOREIGN_KEY_FAILED = "committed", "constraint_failed", "foreign_key_failed"
 VIOLATIONS = "violations"
@@ -94,7 +94,7 @@ def replay_batches(
         else:
             held.update(growth[batch.number])
             for table in filter(batch.rows.get, committed):
-                draft.attach(table.name, SavedTable(table.schema, (f"{folder}/{table.name}/batch={batch.number}",)))
+                attach_rows(draft, table, f"{folder}/{table.name}/batch={batch.number}")
         current = draft.publish(batch=_log_entry(batch, held))
     return batch_log(warehouse)
 

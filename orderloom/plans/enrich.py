@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.errors import RejectedRowsError
 from orderloom.operators.enrichment import enrich
 from orderloom.operators.keyed import repeated_keys
 from orderloom.operators.upsampling import upsample
-from orderloom.operators.validation import refuse_rejects
+from orderloom.operators.validation import refuse_rejects, screen
 from orderloom.schemas import ENRICHED_ORDERS, SYNTHETIC_ORDERS
 from orderloom.session import in_parallel
 from orderloom.sources.inputs import RawInputs, source_paths
@@ -24,11 +27,16 @@ def run_enrichment(
 ) -> Snapshot:
     """Publish the enriched orders, sorted by ``order_sequence``, with the rejected ``carts`` quarantined.
 
-    A ``strict`` run fails instead, and also if a user or product id occurs twice.
+    JSON ``products`` with a malformed price are quarantined too, so that their carts are rejected rather than
+    sold for nothing. A ``strict`` run fails instead, and also if a user or product id occurs twice.
     """
-    documents, rejected = enrich(raw["carts"].rows, raw["users"].rows, raw["products"].rows)
+    products, rejected = raw["products"].rows, {}
+    if "malformed_price" in products.columns:
+        products, rejected["products", "product_id"] = screen(products, {"malformed_price": F.col("malformed_price")})
+    documents, rejected["carts", "cart_id"] = enrich(raw["carts"].rows, raw["users"].rows, products)
     if strict:
-        refuse_rejects(rejected, "carts", "cart_id")
+        for (resource, key), rows in rejected.items():
+            refuse_rejects(rows, resource, key)
         for resource, key in (("users", "user_id"), ("products", "product_id")):
             repeated = repeated_keys(raw[resource].rows, [key]).orderBy(key).first()
             if repeated is not None:
@@ -38,7 +46,7 @@ def run_enrichment(
     in_parallel(
         spark,
         lambda: draft.write(RECORDS, documents, file_format=file_format),
-        lambda: draft.quarantine("carts", rejected),
+        *(partial(draft.quarantine, resource, rows) for (resource, _), rows in rejected.items()),
     )
     return draft.publish(source_snapshot_paths=source_paths(raw))
 

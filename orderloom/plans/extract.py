@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.errors import ExtractionError
-from orderloom.functions.json_values import value_at
 from orderloom.operators.keyed import lookup
 from orderloom.operators.paging import COLLECTION, page_bodies, page_chains, page_records
-from orderloom.operators.records import absent_required_keys
+from orderloom.operators.record_faults import DUPLICATE_ID, MISSING_KEYS, inspect_records, record_faults
 from orderloom.schemas import RAW_RESOURCES
-from orderloom.session import in_parallel, materialize
+from orderloom.session import Scratch, in_parallel, materialize
 from orderloom.sources.inputs import RawInputs
 from orderloom.sources.shop_api import PageSource, RetryPolicy
 from orderloom.sources.snapshots import RECORDS, Draft, Snapshot, SnapshotStore
 
 SAVED = "saved"
+FAULTS = "extraction_faults"
 
 
 def run_extraction(
@@ -35,21 +35,31 @@ def run_extraction(
     saved collection keeps its records unchanged and in order, and has a row in ``collections`` with
     its endpoint, time and count. The collections of one resource share part files, sorted by run,
     so that a million runs do not make a million folders; ``extracted_run`` reads any one of them.
+    The records that fail a collection are listed, with their faults, in the quarantine of ``extraction_faults``.
     """
     unknown = sorted(set(resources) - set(RAW_RESOURCES))
     if unknown:
         raise ValueError(f"Unknown resources {unknown}; choose from {', '.join(RAW_RESOURCES)}.")
     resources = list(dict.fromkeys(resources))
-    log = source.responses(spark, resources, retry)
-    responses = log.where(F.col("resource_name").isin(resources))
-    chains = page_chains(responses, retry.max_attempts)
-    pages = materialize(page_bodies(responses, chains))
-    outcomes = materialize(_outcomes(log.select("run_id").distinct(), resources, chains, pages))
 
-    saved = outcomes.where(F.col("outcome") == SAVED)
-    by_time = F.struct("extracted_at", "run_id")
-    latest_runs = dict(saved.groupBy("resource_name").agg(F.max_by("run_id", by_time)).collect())
-    drafts = in_parallel(spark, *(partial(_write, source, raw_root, pages, saved, name) for name in latest_runs))
+    def is_sound(log: DataFrame, resource: str) -> bool:
+        with Scratch(spark) as scratch:
+            chains, records = _read_collections(log, retry, scratch)
+            return _outcomes(log, [resource], chains, record_faults(records)).where(F.col("outcome") != SAVED).isEmpty()
+
+    log = source.responses(spark, resources, retry, is_sound)
+    report = SnapshotStore(spark, raw_root, FAULTS).draft()
+    with Scratch(spark) as scratch:
+        chains, records = _read_collections(log.where(F.col("resource_name").isin(resources)), retry, scratch)
+        has_faults = report.quarantine(RECORDS, record_faults(records)) > 0
+        outcomes = materialize(_outcomes(log, resources, chains, report.quarantined[RECORDS].read(spark)))
+
+        saved = outcomes.where(F.col("outcome") == SAVED)
+        by_time = F.struct("extracted_at", "run_id")
+        latest_runs = dict(saved.groupBy("resource_name").agg(F.max_by("run_id", by_time)).collect())
+        drafts = in_parallel(spark, *(partial(_write, source, raw_root, records, saved, name) for name in latest_runs))
+    if has_faults:
+        report.publish()
     for draft, (resource, run_id) in zip(drafts, latest_runs.items()):
         draft.publish(endpoint=source.endpoint(resource), latest_run_id=run_id)
     return outcomes
@@ -59,7 +69,7 @@ def require_saved(outcomes: DataFrame) -> None:
     """Fail if an extraction left any collection unsaved, naming the one that stopped the earliest such run."""
     failed = outcomes.where(~F.col("outcome").isin(SAVED, "skipped")).orderBy("run_id").first()
     if failed is not None:
-        where = f" ({failed.cause} at offset {failed.failed_page})" if failed.cause else ""
+        where = f" ({failed.cause})" if failed.cause else ""
         raise ExtractionError(f"Run {failed.run_id} stopped at {failed.resource_name}: {failed.outcome}{where}.")
 
 
@@ -74,54 +84,53 @@ def import_raw(spark: SparkSession, raw: RawInputs, raw_root: str) -> list[Snaps
     return in_parallel(spark, *(partial(save, resource) for resource in raw))
 
 
-def _outcomes(runs: DataFrame, resources: list[str], chains: DataFrame, pages: DataFrame) -> DataFrame:
+def _read_collections(responses: DataFrame, retry: RetryPolicy, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The pages of each collection, and its records, parsed once for both validation and writing."""
+    chains = page_chains(responses, retry.max_attempts)
+    return chains, scratch.materialize(inspect_records(page_records(page_bodies(responses, chains))))
+
+
+def _outcomes(log: DataFrame, resources: list[str], chains: DataFrame, faults: DataFrame) -> DataFrame:
     fetched = chains.groupBy(*COLLECTION).agg(
         F.sum("length").alias("record_count"),
         F.min("fetched_at").alias("extracted_at"),
-        F.max("cause").alias("cause"),
-        F.max(F.when(F.isnotnull("cause"), F.col("page_skip"))).alias("failed_page"),
+        F.expr("max(cause || ' at offset ' || page_skip) AS failure"),
+    )
+    complaint = "'record ' || record_index || coalesce(' lacks ' || missing_keys, ' repeats the id of ' || first_index)"
+    first_faults = faults.groupBy(*COLLECTION).agg(
+        F.expr(f"min(struct(missing_keys IS NULL, record_index, fault, {complaint} AS complaint)) AS first")
     )
     verdict = (
-        F.when(F.isnull("record_count") | F.isnotnull("cause"), "fetch_failed")
+        F.when(F.isnull("record_count") | F.isnotnull("failure"), "fetch_failed")
         .when(F.col("record_count") == 0, "empty")
-        .when(F.col("lacks_keys"), "missing_keys")
-        .when(F.col("repeats_ids"), "duplicate_ids")
+        .when(F.col("first.fault") == MISSING_KEYS, "missing_keys")
+        .when(F.col("first.fault") == DUPLICATE_ID, "duplicate_ids")
         .otherwise(SAVED)
     )
     earlier_turns = Window.partitionBy("run_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     outcome = F.when(F.bool_or(verdict != SAVED).over(earlier_turns), "skipped").otherwise(verdict)
+    turns = F.posexplode(F.lit(resources)).alias("turn", "resource_name")
     return (
-        runs.select("run_id", F.posexplode(F.lit(resources)).alias("turn", "resource_name"))
+        log.select("run_id")
+        .distinct()
+        .select("run_id", turns)
         .join(fetched, COLLECTION, "left")
-        .join(_record_faults(page_records(pages)), COLLECTION, "left")
+        .join(first_faults, COLLECTION, "left")
         .withColumn("outcome", outcome)
         .withColumn("record_count", F.when(~F.col("outcome").isin("skipped", "fetch_failed"), F.col("record_count")))
-        .select(*COLLECTION, "outcome", "record_count", "extracted_at", "failed_page", "cause")
+        .selectExpr(
+            *COLLECTION, "outcome", "record_count", "extracted_at", "coalesce(failure, first.complaint) AS cause"
+        )
     )
 
 
-def _record_faults(records: DataFrame) -> DataFrame:
-    """Per collection, whether a record lacks a required key and whether two ids are equal JSON values."""
-    id_as_json = F.regexp_replace(F.to_json(value_at(F.col("record"), "id")), r"\.0\z", "")
-    per_id = records.groupBy(*COLLECTION, id_as_json).agg(
-        F.count("*").alias("copies"), F.bool_or(absent_required_keys(F.col("resource_name")) != "").alias("lacks_keys")
-    )
-    return per_id.groupBy(*COLLECTION).agg(
-        F.bool_or("lacks_keys").alias("lacks_keys"), (F.max("copies") > 1).alias("repeats_ids")
-    )
-
-
-def _write(source: PageSource, raw_root: str, pages: DataFrame, saved: DataFrame, resource: str) -> Draft:
+def _write(source: PageSource, raw_root: str, records: DataFrame, saved: DataFrame, resource: str) -> Draft:
     collections = saved.where(F.col("resource_name") == resource)
-    own_pages = pages.where(F.col("resource_name") == resource)
-    in_order = lookup(own_pages, collections.select("run_id"), ["run_id"], "left_semi").orderBy("run_id", "page_skip")
+    own = records.where(F.col("resource_name") == resource).select("run_id", "record_index", "record_json")
+    in_order = lookup(own, collections.select("run_id"), ["run_id"], "left_semi").orderBy("run_id", "record_index")
     endpoint = F.lit(source.endpoint(resource)).alias("endpoint")
     described = collections.select(*COLLECTION, endpoint, "extracted_at", "record_count")
 
-    draft = SnapshotStore(pages.sparkSession, raw_root, resource).draft()
-    in_parallel(
-        draft.spark,
-        lambda: draft.write(RECORDS, page_records(in_order).select("run_id", "record_index", "record_json")),
-        lambda: draft.write("collections", described),
-    )
+    draft = SnapshotStore(records.sparkSession, raw_root, resource).draft()
+    in_parallel(draft.spark, lambda: draft.write(RECORDS, in_order), lambda: draft.write("collections", described))
     return draft

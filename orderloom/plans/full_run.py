@@ -14,7 +14,7 @@ from orderloom.plans.load import load_analytics
 from orderloom.plans.transform import ANALYTICS, run_transformation, today
 from orderloom.schemas import ENRICHED_ORDERS
 from orderloom.sources.inputs import latest_orders, latest_raw, raw_tables
-from orderloom.sources.shop_api import PageSource
+from orderloom.sources.shop_api import PageSource, RetryPolicy
 from orderloom.sources.snapshots import Snapshot, SnapshotStore
 from orderloom.sources.warehouse import Warehouse
 
@@ -30,12 +30,15 @@ def run_all(
     as_of: date | None = None,
     target_rows: int | None = None,
     stop_after: str = STAGES[-1],
+    strict: bool = False,
+    retry: RetryPolicy = RetryPolicy(),
 ) -> Snapshot | None:
     """Run all stages on a data folder's raw tables or on an API, and return the warehouse's latest snapshot.
 
     Stages hand over through the latest snapshots in ``raw``, ``interim`` and ``processed`` below
     ``root``, and the load replaces the warehouse's content. Each finished stage is noted in a
-    journal: after a stop, a call with the same arguments goes on from there.
+    journal: after a stop, a call with the same arguments goes on from there. A ``strict`` run ends at
+    the first stage that would have to quarantine a row, before that stage publishes anything.
     """
     raw_root, interim_root, processed_root = (f"{root}/{zone}" for zone in ("raw", "interim", "processed"))
     warehouse, journal = Warehouse(spark, root), SnapshotStore(spark, root, "journal")
@@ -44,26 +47,27 @@ def run_all(
         if isinstance(source, str):
             import_raw(spark, raw_tables(spark, source), raw_root)
         else:
-            require_saved(run_extraction(spark, source, raw_root))
+            require_saved(run_extraction(spark, source, raw_root, retry=retry))
 
     def enrich() -> None:
-        run_enrichment(spark, latest_raw(spark, raw_root), interim_root)
+        run_enrichment(spark, latest_raw(spark, raw_root), interim_root, strict)
 
     def upsample() -> None:
         enriched = SnapshotStore(spark, interim_root, ENRICHED_ORDERS).current()
         run_upsampling(spark, latest_raw(spark, raw_root), interim_root, target_rows, enriched=enriched)
 
     def transform() -> None:
-        run_transformation(spark, latest_orders(spark, interim_root), processed_root, as_of or today())
+        run_transformation(spark, latest_orders(spark, interim_root), processed_root, as_of or today(), strict)
 
     def load() -> None:
-        load_analytics(warehouse, SnapshotStore(spark, processed_root, ANALYTICS).current(), truncate=True)
+        load_analytics(warehouse, SnapshotStore(spark, processed_root, ANALYTICS).current(), strict, truncate=True)
 
     steps: dict[str, Callable[[], None]] = dict(zip(STAGES, (extract, enrich, upsample, transform, load)))
     arguments = {
         "source": source if isinstance(source, str) else source.endpoint(""),
         "as_of": as_of and as_of.isoformat(),
         "target_rows": target_rows,
+        "strict": strict,
     }
     for stage in STAGES[_finished_stages(journal, arguments) : STAGES.index(stop_after) + 1]:
         log.info("Starting stage %s", stage)

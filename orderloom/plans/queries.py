@@ -15,6 +15,7 @@ from orderloom.functions.json_values import integer_at
 from orderloom.operators import enrichment, paging
 from orderloom.operators.constraints import CUSTOMERS, ORDERS
 from orderloom.operators.keyed import lookup
+from orderloom.operators.record_faults import inspect_records, record_faults
 from orderloom.plans.backlog import replay_batches
 from orderloom.plans.enrich import run_enrichment, run_upsampling
 from orderloom.plans.export import export_json, read_as_written
@@ -22,6 +23,7 @@ from orderloom.plans.extract import run_extraction
 from orderloom.plans.full_run import run_all
 from orderloom.plans.load import delete_customers, load_analytics, load_database, merge_staged
 from orderloom.plans.shops import SHOPS_TABLE, run_shop_transformation
+from orderloom.plans.strict_shops import run_shops_strictly
 from orderloom.plans.transform import CUSTOMER_TABLE, ORDER_TABLE, run_transformation
 from orderloom.schemas import RAW_RESOURCES
 from orderloom.session import materialize, new_work_folder
@@ -46,7 +48,7 @@ def extract_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unvalidated records of every recorded collection that can be read to its end."""
-    responses = RecordedPages(table_path(data_dir, "api_responses")).responses(spark, RAW_RESOURCES, RetryPolicy())
+    responses = _unchecked_responses(spark, data_dir)
     chains = paging.page_chains(responses)
     report_skipped(paging.failed_pages(chains), "collections")
     return paging.page_records(paging.page_bodies(responses, chains)).select(
@@ -54,6 +56,13 @@ def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extraction_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that make a recorded collection invalid, with the keys they lack or the id they repeat."""
+    responses = _unchecked_responses(spark, data_dir)
+    records = paging.page_records(paging.page_bodies(responses, paging.page_chains(responses)))
+    return record_faults(materialize(inspect_records(records).drop("record_json")))
+
+
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean profile per user."""
     return enrichment.customer_dimension(read_table(spark, data_dir, "shop_users"))
@@ -161,6 +170,17 @@ def raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.read(CUSTOMERS.name).join(held, "customer_id", "left").fillna(0, ["orders_held"])
 
 
+def fail_fast_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich, transform and load every shop's files all or nothing; one outcome per shop and stage."""
+    files = read_table(spark, data_dir, "snapshot_files")
+    return run_shops_strictly(spark, files, new_work_folder(spark, "shops"), as_of=REPORTING_DATE).outcomes()
+
+
+def _unchecked_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = RecordedPages(table_path(data_dir, "api_responses"))
+    return source.responses(spark, RAW_RESOURCES, RetryPolicy(), check=lambda log, resource: True)
+
+
 def _transform(spark: SparkSession, data_dir: str, *tables: str) -> Snapshot:
     processed_root = new_work_folder(spark, "processed")
     return run_transformation(spark, order_table(spark, data_dir), processed_root, REPORTING_DATE, tables=tables)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import sum_money
 from orderloom.operators.analytics import customer_facts, document_faults, order_facts, order_lines
 from orderloom.operators.records import order_columns
-from orderloom.operators.snapshot_files import describe_files, file_records, latest_path, select_files, source_datasets
+from orderloom.operators.snapshot_files import described_records, latest_path, select_files, source_datasets
 from orderloom.operators.validation import REASONS, any_fault, screen
 from orderloom.plans.transform import CUSTOMER_TABLE, ORDER_TABLE, today
 from orderloom.session import in_parallel, materialize
@@ -32,15 +32,12 @@ def run_shop_transformation(
     as_of = as_of or today()
     paths = files.groupBy(*SHOP).agg(latest_path(source_datasets(source)).alias("file_path"))
     chosen = select_files(files, paths).select(*SHOP, "file_path", "file_text")
-    typed = file_records(chosen).withColumns({"seq": F.col("record_index"), **order_columns()})
+    typed = described_records(chosen, spread=True).withColumns({"seq": F.col("record_index"), **order_columns()})
     faults = document_faults(typed)
     with_evidence = typed.withColumn("record_json", F.when(any_fault(faults), F.to_json("record")))
-    sources, documents = in_parallel(
-        spark,
-        lambda: materialize(describe_files(chosen)),
-        lambda: materialize(with_evidence.drop("record_index", "record")),
-    )
-    accepted, rejected = screen(documents, faults)
+    parsed = materialize(with_evidence.drop("record_index", "record", "record_count", "declared_count"))
+    sources = parsed.where("zeroifnull(seq) = 0").select(*SHOP, "file_path", "resource_name", "fault")
+    accepted, rejected = screen(parsed.where("seq IS NOT NULL").drop("resource_name", "fault"), faults)
     unreadable = sources.where("fault IS NOT NULL").select(*SHOP, "file_path", F.array("fault").alias(REASONS))
     draft = SnapshotStore(spark, processed_root, "shop_analytics").draft()
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.baskets import line_fields
 from orderloom.functions.money import finite, line_discount, line_gross, whole_cents
-from orderloom.operators.enrichment import judge_carts, product_dimension
+from orderloom.operators.enrichment import judge_carts, judged_lines, product_dimension
 from orderloom.operators.keyed import lookup
 from orderloom.operators.validation import REASONS
 
 
 def cart_rejects(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """One row per cart and reason for which enrichment rejects it. Rows without a cart id count as one cart."""
-    verdicts = judge_carts(carts, users, product_dimension(products))
+    verdicts = judge_carts(judged_lines(carts, product_dimension(products)), users)
     return verdicts.select("first_seq", F.explode(REASONS).alias("reason"), "cart_id", "record_count")
 
 

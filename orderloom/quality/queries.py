@@ -68,6 +68,16 @@ def snapshot_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.field_coverage(read_snapshot_files(spark, data_dir))
 
 
+def check_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the customers and lines of each cart and order file have their required fields."""
+    return records.nested_field_coverage(read_snapshot_files(spark, data_dir))
+
+
+def parse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of all JSON catalogues, with their faults."""
+    return records.parse_catalogue(read_snapshot_files(spark, data_dir))
+
+
 def parse_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of all JSON carts, with their faults."""
     return records.parse_cart_lines(read_snapshot_files(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,16 @@ from orderloom.functions.money import round_money
 from orderloom.functions.text import clean_email, trimmed_name
 from orderloom.operators.keyed import lookup
 from orderloom.operators.ordering import with_previous
-from orderloom.operators.records import absent_required_keys, cart_columns, cart_line, order_columns, product_columns
-from orderloom.operators.snapshot_files import describe_files, file_members, file_records
-from orderloom.schemas import ORDER_RESOURCES, RAW_RESOURCES, REQUIRED_KEYS
+from orderloom.operators.records import (
+    absent_required_keys,
+    cart_columns,
+    cart_line,
+    nested_objects,
+    order_columns,
+    product_columns,
+)
+from orderloom.operators.snapshot_files import describe_files, described_records, file_records
+from orderloom.schemas import ORDER_RESOURCES, RAW_RESOURCES, REQUIRED_KEYS, REQUIRED_NESTED_KEYS
 from orderloom.session import materialize
 
 PLACE = ("file_path", "record_index")
@@ -23,32 +32,23 @@ def scan_records(files: DataFrame) -> DataFrame:
     record = F.col("record")
     is_order = F.col("dataset_name").isin(*ORDER_RESOURCES)
     record_id = F.when(is_order, integer_at(record, "order_id")).otherwise(integer_at(record, "id"))
-    return file_records(files).select(*PLACE, "dataset_name", record_id.alias("record_id"), "record_json")
+    records = file_records(files, with_json=True)
+    return records.select(*PLACE, "dataset_name", record_id.alias("record_id"), "record_json")
 
 
 def missing_required_keys(files: DataFrame) -> DataFrame:
     """The raw records that lack a required key. A key whose value is null is present."""
     absent = absent_required_keys(F.col("dataset_name"))
-    checked = _records(files, *RAW_RESOURCES).select(*PLACE, "dataset_name", absent.alias("missing_keys"))
+    records = file_records(files.where(F.col("dataset_name").isin(*RAW_RESOURCES)))
+    checked = records.select(*PLACE, "dataset_name", absent.alias("missing_keys"))
     return checked.where("missing_keys != ''")
 
 
 def field_coverage(files: DataFrame) -> DataFrame:
     """Per readable file and top-level field, required or found, how many records have it and a value for it."""
-    requirements = (F.when(F.col("dataset_name") == name, F.lit(list(keys))) for name, keys in REQUIRED_KEYS.items())
-    opened = files.select(
-        "file_path",
-        F.coalesce(*requirements, F.array()).alias("required"),
-        F.inline(F.array(file_members("records array<variant>"))),
-    )
-    records = opened.where("records IS NOT NULL").select(
-        "file_path",
-        "required",
-        F.size("records").cast("bigint").alias("record_count"),
-        F.posexplode_outer("records").alias("position", "record"),
-    )
+    records = described_records(files).withColumn("required", _required(REQUIRED_KEYS))
     # The first record also names the required fields, so that these get a row even if no record has them.
-    names = F.expr("array_union(map_keys(members), if(position > 0, array(), required))")
+    names = F.expr("array_union(map_keys(members), if(record_index > 0 OR record_count IS NULL, array(), required))")
     fields = (
         records.withColumn("members", F.expr("coalesce(try_cast(record AS map<string, variant>), map())"))
         .withColumn("field_name", F.explode(names))
@@ -58,13 +58,61 @@ def field_coverage(files: DataFrame) -> DataFrame:
         F.count("value").alias("with_key"),
         F.count_if(F.isnotnull("value") & ~F.is_variant_null("value")).alias("with_value"),
     )
-    finding = (
-        F.when(F.col("record_count") == 0, "empty_input")
+    return coverage.withColumn("finding", _finding("record_count", "empty_input"))
+
+
+def nested_field_coverage(files: DataFrame) -> DataFrame:
+    """Per readable cart or order file and required customer or line field, how many of those objects have it.
+
+    A renamed field would otherwise read as missing values, and a missing price as zero revenue.
+    """
+    records = described_records(files.where(F.col("dataset_name").isin(*REQUIRED_NESTED_KEYS)), spread=True)
+    paths = F.when(F.isnull("fault"), _required(REQUIRED_NESTED_KEYS))
+
+    def tally(path: Column) -> Column:
+        parents = F.when(path.startswith("customer."), F.col("customer")).otherwise(F.col("products"))
+        name = F.substring_index(path, ".", -1)
+        is_null = F.transform(
+            parents, lambda members: F.when(members[name].isNotNull(), F.is_variant_null(members[name]))
+        )
+        return F.struct(path.alias("field_path"), is_null.alias("is_null"))
+
+    def total(flags: str, name: str) -> Column:
+        return F.expr(f"zeroifnull(sum(array_size({flags}))) AS {name}")
+
+    nested = records.withColumns({name: nested_objects(name) for name in ("customer", "products")})
+    fields = nested.select("file_path", F.inline(F.transform(paths, tally)))
+    coverage = fields.groupBy("file_path", "field_path").agg(
+        total("is_null", "parent_count"),
+        total("array_compact(is_null)", "with_key"),
+        total("filter(is_null, flag -> NOT flag)", "with_value"),
+    )
+    return coverage.withColumn("finding", _finding("parent_count", "no_parents"))
+
+
+def _required(keys: Mapping[str, Sequence[str]]) -> Column:
+    return F.coalesce(
+        *(F.when(F.col("dataset_name") == name, F.lit(list(own))) for name, own in keys.items()), F.array()
+    )
+
+
+def _finding(holders: str, without_holders: str) -> Column:
+    return (
+        F.when(F.col(holders) == 0, without_holders)
         .when(F.col("with_key") == 0, "missing_column")
-        .when(F.col("with_key") < F.col("record_count"), "sparse")
+        .when(F.col("with_key") < F.col(holders), "sparse")
         .otherwise("complete")
     )
-    return coverage.withColumn("finding", finding)
+
+
+def parse_catalogue(files: DataFrame) -> DataFrame:
+    """Every catalogue record typed, with a missing or malformed id and a malformed price named in ``bad_fields``."""
+    bad_fields = F.concat_ws(
+        ",", F.when(F.isnull("product_id"), "product_id"), F.when(F.col("malformed_price"), "price")
+    )
+    discount = F.coalesce("discount_percentage", F.lit(0.0)).alias("discount_percentage")
+    typed = _records(files, "products").withColumns(product_columns())
+    return typed.select(*PLACE, "product_id", "title", "category", "price", discount, bad_fields.alias("bad_fields"))
 
 
 def parse_cart_lines(files: DataFrame) -> DataFrame:
@@ -140,4 +188,4 @@ def catalogue_changes(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, *datasets: str) -> DataFrame:
-    return file_records(files.where(F.col("dataset_name").isin(*datasets)))
+    return file_records(files.where(F.col("dataset_name").isin(*datasets)), spread=True)

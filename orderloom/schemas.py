@@ -142,3 +142,14 @@ REQUIRED_KEYS = {
     ENRICHED_ORDERS: ORDER_KEYS,
     SYNTHETIC_ORDERS: ORDER_KEYS,
 }
+
+# The keys that the customer and the lines within such a record must have.
+NESTED_ORDER_KEYS = (
+    *(f"customer.{name}" for name in ("id", "name", "email", "city", "signup_date")),
+    *(f"products.{name}" for name in ("id", "category", "price", "quantity", "discount")),
+)
+REQUIRED_NESTED_KEYS = {
+    "carts": ("products.id", "products.quantity"),
+    ENRICHED_ORDERS: NESTED_ORDER_KEYS,
+    SYNTHETIC_ORDERS: NESTED_ORDER_KEYS,
+}

@@ -21,8 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object that repeats a key keeps the last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterations and stream batches repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 class Folder:
     """A folder, which need not exist yet, on a Hadoop-compatible file system."""
@@ -17,6 +21,7 @@ class Folder:
         self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._location = self._system.makeQualified(location)
         self.path: str = self._location.toString()
+        self.is_local = self.path.startswith("file:")
 
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
@@ -45,20 +50,43 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. Returns False if the name is taken."""
-        pending, target = self._child(f"_{uuid.uuid4().hex}.pending"), self._child(name)
-        stream = self._system.create(pending, False)
+        """Make a small file appear whole or not at all. Returns False if the name is taken.
+
+        The name is claimed in one step that refuses to overwrite: a conditional upload to an object store
+        that has one, a hard link on a local disk, and elsewhere a rename, as HDFS has it.
+        """
+        target = self._child(name)
+        if self._system.hasPathCapability(target, _CREATE_IF_ABSENT):
+            try:
+                _write(self._system.createFile(target).must(_CREATE_IF_ABSENT, "true").build(), text)
+            except Py4JJavaError:
+                if not self.exists(name):
+                    raise
+            return self.read_text(name) == text
+        pending = self._child(f"_{uuid.uuid4().hex}.pending")
+        _write(self._system.create(pending, False), text)
         try:
-            stream.write(text.encode("utf-8"))
+            if not self.is_local:
+                return not self.exists(name) and self._system.rename(pending, target)
+            os.link(pending.toUri().getPath(), target.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
         finally:
-            stream.close()
-        return not self._system.exists(target) and self._system.rename(pending, target)
+            self._system.delete(pending, False)
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
         self._system.setTimes(self._child(name), epoch_millis, -1)
 
 
+def _write(stream, text: str) -> None:
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
 class WorkFolder(Folder):
     """A folder made here and now under a random name. It is the only kind that the library ever removes."""
 

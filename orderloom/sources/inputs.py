@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import InvalidInputError, MissingSnapshotError
-from orderloom.functions.json_values import value_at
+from orderloom.functions.json_documents import read_value
 from orderloom.operators import analytics
-from orderloom.operators.records import RAW_COLUMNS, order_columns
+from orderloom.operators.records import RAW_COLUMNS, key_presence, order_columns
 from orderloom.operators.snapshot_files import file_records, source_datasets
 from orderloom.operators.validation import require_columns
-from orderloom.schemas import ENRICHED_ORDERS, RAW_RESOURCES, REQUIRED_KEYS
+from orderloom.schemas import ENRICHED_ORDERS, RAW_RESOURCES
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.files import Folder
 from orderloom.sources.snapshots import Snapshot, SnapshotStore
@@ -116,22 +116,21 @@ def _records(snapshot: Snapshot) -> DataFrame:
 
 
 def _read_run(snapshot: Snapshot, run_id: int) -> Dataset:
-    records = snapshot.read().where(F.col("run_id") == run_id).withColumn("record", F.try_parse_json("record_json"))
+    records = snapshot.read().where(F.col("run_id") == run_id).withColumn("record", read_value("record_json"))
     return _typed(snapshot.resource, f"{snapshot.path}#run={run_id}", records, RAW_COLUMNS[snapshot.resource]())
 
 
 def _read_document(spark: SparkSession, resource: str, path: str, columns: Mapping[str, Column]) -> Dataset:
     file = spark.read.text(path, wholetext=True).toDF("file_text").withColumn("file_path", F.lit(path))
-    return _typed(resource, path, file_records(file), columns)
+    return _typed(resource, path, file_records(file, spread=True), columns)
 
 
 def _typed(resource: str, path: str, records: DataFrame, columns: Mapping[str, Column]) -> Dataset:
-    """Type JSON records once. Fails if there are none, or if none of them has one of the required keys."""
-    keys = REQUIRED_KEYS[resource]
-    has_key = F.struct(*(value_at(F.col("record"), key).isNotNull().alias(key) for key in keys))
-    typed = records.withColumns({"seq": F.col("record_index"), **columns, "has_key": has_key})
+    """Type JSON records once. Fails if there are none, or if a required key, nested or not, is in none of them."""
+    keys = key_presence(resource)
+    typed = records.withColumns({"seq": F.col("record_index"), **columns, "has_key": F.array(*keys.values())})
     saved = materialize(typed.select("seq", *columns, "has_key"))
-    count, *found = saved.agg(F.count("*"), *(F.bool_or(f"has_key.{key}") for key in keys)).first()
+    count, *found = saved.agg(F.count("*"), *(F.bool_or(F.col("has_key")[place]) for place in range(len(keys)))).first()
     if count == 0:
         raise InvalidInputError(f"{path} holds no list of records, or an empty one.")
     require_columns((key for key, is_found in zip(keys, found) if is_found), keys, path)

@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 from http.client import HTTPException
 from typing import Any, Protocol
 from urllib.error import HTTPError
@@ -28,6 +28,8 @@ from orderloom.session import new_work_folder
 from orderloom.sources.saved_tables import save_table
 
 Transport = Callable[[str, float], tuple[int | None, str | None]]
+# Given the log of one resource and its name, says whether the run may go on to the next.
+Check = Callable[[DataFrame, str], bool]
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,8 @@ class PageSource(Protocol):
     def endpoint(self, resource: str) -> str:
         """Where a resource comes from, for the record."""
 
-    def responses(self, spark: SparkSession, resources: Sequence[str], retry: RetryPolicy) -> DataFrame:
-        """A stable log, in the ``API_RESPONSES`` schema, that covers these resources."""
+    def responses(self, spark: SparkSession, resources: Sequence[str], retry: RetryPolicy, check: Check) -> DataFrame:
+        """A stable log, in the ``API_RESPONSES`` schema, of these resources up to the first that fails the check."""
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class RecordedPages:
     def endpoint(self, resource: str) -> str:
         return f"{self.path}#{resource}"
 
-    def responses(self, spark: SparkSession, resources: Sequence[str], retry: RetryPolicy) -> DataFrame:
+    def responses(self, spark: SparkSession, resources: Sequence[str], retry: RetryPolicy, check: Check) -> DataFrame:
         return spark.read.schema(API_RESPONSES).parquet(self.path)
 
 
@@ -86,7 +88,7 @@ class LivePages:
 
     The first pages tell the totals. The remaining offsets are then shared out over at most
     ``connections`` tasks, which bounds the load on the API. The log is saved as it is fetched, so
-    no later step asks again.
+    no later step asks again, and a resource is only asked for once those before it have passed the check.
     """
 
     base_url: str
@@ -102,16 +104,21 @@ class LivePages:
     def endpoint(self, resource: str) -> str:
         return f"{self.base_url.rstrip('/')}/{resource}"
 
-    def responses(self, spark: SparkSession, resources: Sequence[str], retry: RetryPolicy) -> DataFrame:
+    def responses(self, spark: SparkSession, resources: Sequence[str], retry: RetryPolicy, check: Check) -> DataFrame:
         fetch_spans = partial(self._fetch_spans, time.time_ns() // 1_000_000, retry)
 
         def fetch(spans: DataFrame) -> DataFrame:
             log = spans.repartition(self.connections).mapInArrow(fetch_spans, API_RESPONSES)
             return save_table(log, new_work_folder(spark, "api-log")).read(spark)
 
-        names = spark.range(1).select(F.explode(F.lit(list(resources))).alias("resource_name"))
-        first_pages = fetch(names.selectExpr("resource_name", "0L AS start", "1L AS stop", "false AS exact"))
-        return first_pages.unionByName(fetch(self._remaining_spans(first_pages)))
+        logs = []
+        for resource in resources:
+            named = spark.range(1).select(F.lit(resource).alias("resource_name"))
+            first_page = fetch(named.selectExpr("resource_name", "0L AS start", "1L AS stop", "false AS exact"))
+            logs.append(first_page.unionByName(fetch(self._remaining_spans(first_page))))
+            if resource != resources[-1] and not check(logs[-1], resource):
+                break
+        return reduce(DataFrame.unionByName, logs)
 
     def _remaining_spans(self, first_pages: DataFrame) -> DataFrame:
         """Cut the offsets behind each first page into spans of whole pages."""

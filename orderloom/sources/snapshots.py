@@ -185,11 +185,15 @@ class Draft:
         return Snapshot(self.spark, **manifest)
 
     def _compact(self, name: str) -> None:
-        """Merge a table's later folders into one, and the first with them once they are as large."""
+        """Merge a table's newest folders, back to one that is larger than all after it.
+
+        A row is thus rewritten a logarithmic number of times. The result is sorted by the key, or else by
+        the first column, so that a reader of a few ranges can skip the rest.
+        """
         table = self.tables[name]
-        first, *later = (Folder(self.spark, path).size() for path in table.paths)
-        kept = 1 if sum(later) < first else 0
-        rows = replace(table, paths=table.paths[kept:]).read(self.spark)
+        sizes = [Folder(self.spark, path).size() for path in table.paths]
+        kept = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        rows = replace(table, paths=table.paths[kept:]).read(self.spark).orderBy(*(table.key or table.schema.names[:1]))
         merged = save_table(rows, f"{self.path}/{name}_merged", table.key, table.file_format)
         self.tables[name] = replace(table, paths=(*table.paths[:kept], *merged.paths))
 

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
-from orderloom.operators.constraints import CUSTOMERS, ORDERS
+from orderloom.operators.constraints import CUSTOMERS, ORDERS, WarehouseTable
 from orderloom.sources.saved_tables import SavedTable
-from orderloom.sources.snapshots import Snapshot, SnapshotStore
+from orderloom.sources.snapshots import Draft, Snapshot, SnapshotStore
 from orderloom.sources.tables import WAREHOUSE, table_path
 
+# Per customer, the batch that their stored row came from. It is a narrow view of the customers' own files.
+CUSTOMER_BATCHES = "customer_batches"
+_BATCH_SCHEMA = T.StructType().add(CUSTOMERS.key, T.LongType()).add("batch_at", T.TimestampType())
+
+
+def attach_rows(draft: Draft, table: WarehouseTable, path: str) -> None:
+    """Upsert a saved folder of a table's rows with their ``batch_at``. Every writer comes through here."""
+    for name in (table.name, CUSTOMER_BATCHES) if table is CUSTOMERS else (table.name,):
+        draft.attach(name, SavedTable(draft.tables[name].schema, (path,)))
+
 
 class Warehouse(SnapshotStore):
     """Every load publishes one snapshot of both tables. Read both from one ``current()`` to see them agree."""
@@ -17,14 +28,15 @@ class Warehouse(SnapshotStore):
         super().__init__(spark, root, WAREHOUSE)
 
     def initial_tables(self) -> dict[str, SavedTable]:
-        return {table.name: SavedTable(table.schema, key=(table.key,)) for table in (CUSTOMERS, ORDERS)}
+        tables = {table.name: SavedTable(table.schema, key=(table.key,)) for table in (CUSTOMERS, ORDERS)}
+        return tables | {CUSTOMER_BATCHES: SavedTable(_BATCH_SCHEMA, key=(CUSTOMERS.key,))}
 
     def compact(self) -> Snapshot:
         """Fold past upserts into one folder per table, after which reading needs no join."""
         draft = self.revise()
-        for table in (CUSTOMERS, ORDERS):
-            if len(draft.tables[table.name].paths) > 1:
-                draft.write(table.name, draft.read(table.name), [table.key])
+        for name, table in list(draft.tables.items()):
+            if len(table.paths) > 1:
+                draft.write(name, draft.read(name).orderBy(*table.key), table.key)
         return draft.publish()
 
     @classmethod

@@ -10,61 +10,61 @@ from orderloom.functions.utc import MICROS_PER_SECOND, MINUTE
 from orderloom.operators.constraints import CUSTOMERS, latest_rows, screen_rows
 from orderloom.operators.scoring import score_customers
 from orderloom.reports.customers import customer_totals
-from orderloom.session import in_parallel, materialize
+from orderloom.session import Scratch, in_parallel
+from orderloom.sources.saved_tables import save_table
 from orderloom.sources.snapshots import RECORDS, Draft, Snapshot
+from orderloom.sources.warehouse import CUSTOMER_BATCHES, attach_rows
 from orderloom.streaming.sink import SnapshotSink, forget_after, stored_like
 
 SESSION_GAP_MINUTES = 30
-_STREAMED = "streamed_customers"
 
 
 def upsert_customers(staged: DataFrame, sink: SnapshotSink) -> StreamingQuery:
-    """Upsert customer rows into the sink's warehouse; a late row never overwrites that of a later batch."""
+    """Upsert customer rows into the sink's warehouse.
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
+    A late row never overwrites that of a later batch, whichever job loaded it.
+    """
+
+    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         accepted, rejected = screen_rows(batch, CUSTOMERS)
-        winners = latest_rows(accepted, CUSTOMERS)
-        applied = _last_batches(stored_like(accepted, draft, _STREAMED, batch.select("customer_id")))
-        newer = winners.join(applied, "customer_id", "left").where("last_batch_at IS NULL OR last_batch_at < batch_at")
+        stored = stored_like(
+            batch.select("customer_id", "batch_at"), draft, CUSTOMER_BATCHES, batch.select("customer_id")
+        )
+        compared = latest_rows(accepted, CUSTOMERS).join(_last_batches(stored), "customer_id", "left")
+        newer = compared.where("last_batch_at IS NULL OR last_batch_at < batch_at").drop("last_batch_at")
         added, _ = in_parallel(
             draft.spark,
-            lambda: draft.add(_STREAMED, newer.drop("last_batch_at"), key=[CUSTOMERS.key]),
+            lambda: save_table(newer.sortWithinPartitions("customer_id"), f"{draft.path}/{CUSTOMERS.name}"),
             lambda: draft.quarantine(CUSTOMERS.name, rejected),
         )
-        draft.attach(CUSTOMERS.name, added)
+        attach_rows(draft, CUSTOMERS, *added.paths)
 
     return sink.start("customer_upserts", staged, apply)
 
 
 def read_upserted_customers(snapshot: Snapshot) -> DataFrame:
-    """The warehouse's customers, each with the ``last_batch_at`` that the stream applied, if any."""
-    return snapshot.read(CUSTOMERS.name).join(_last_batches(snapshot.read(_STREAMED)), "customer_id", "left")
+    """The warehouse's customers, each with the ``last_batch_at`` that was applied to them, if any."""
+    return snapshot.read(CUSTOMERS.name).join(_last_batches(snapshot.read(CUSTOMER_BATCHES)), "customer_id", "left")
 
 
-def _last_batches(streamed: DataFrame) -> DataFrame:
-    return streamed.selectExpr("customer_id", "batch_at AS last_batch_at")
+def _last_batches(batches: DataFrame) -> DataFrame:
+    return batches.withColumnRenamed("batch_at", "last_batch_at")
 
 
 def maintain_scores(orders: DataFrame, sink: SnapshotSink) -> StreamingQuery:
-    """Keep every customer's totals, score and segment.
-
-    Totals are incremental, but one order can move the scale, so every batch rescores everyone.
-    """
+    """Keep every customer's totals, writing only those that a batch changes. See ``read_scores``."""
     totals = customer_totals(orders).withColumn("total_spent", F.col("total_spent").cast("double"))
 
-    def apply(draft: Draft, all_totals: DataFrame) -> None:
-        scored = score_customers(materialize(all_totals)).select(
-            "customer_id",
-            "total_orders",
-            "total_spent",
-            "avg_order_value",
-            "last_order_date",
-            "lifetime_value_score",
-            "customer_segment",
-        )
-        draft.write(RECORDS, scored)
+    def apply(draft: Draft, changed: DataFrame, scratch: Scratch) -> None:
+        draft.add(RECORDS, changed, key=["customer_id"])
+
+    return sink.start("customer_scores", totals, apply, "update")
+
 
-    return sink.start("customer_scores", totals, apply, "complete")
+def read_scores(snapshot: Snapshot) -> DataFrame:
+    """All customers with their scores as of a batch. One order can move the scale, so scores are never stored."""
+    totals = ("total_orders", "total_spent", "avg_order_value", "last_order_date")
+    return score_customers(snapshot.read()).select("customer_id", *totals, "lifetime_value_score", "customer_segment")
 
 
 def track_sessions(documents: DataFrame, sink: SnapshotSink, max_delay: str | None = None) -> StreamingQuery:
@@ -86,7 +86,7 @@ def track_sessions(documents: DataFrame, sink: SnapshotSink, max_delay: str | No
         .selectExpr("customer_id", "window.start AS slot", "first", "last", "events")
     )
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
+    def apply(draft: Draft, changed: DataFrame, scratch: Scratch) -> None:
         draft.add(RECORDS, changed, key=["customer_id", "slot"])
 
     return sink.start("customer_sessions", slots, apply, "update")

@@ -10,18 +10,17 @@ from orderloom.functions.money import sum_money
 from orderloom.operators.enrichment import (
     LINE_FAULTS,
     basket_sums,
-    faulty_lines,
-    priced_lines,
+    judged_lines,
     product_dimension,
     with_net_and_shipping,
 )
 from orderloom.operators.keyed import lookup
 from orderloom.operators.paging import OK, PAGE, THROTTLED
 from orderloom.operators.snapshot_files import describe_files
-from orderloom.operators.validation import screen
-from orderloom.session import in_parallel, materialize
+from orderloom.operators.validation import any_fault, screen
+from orderloom.session import Scratch, in_parallel, materialize
 from orderloom.sources.snapshots import RECORDS, Draft, Snapshot
-from orderloom.streaming.sink import SnapshotSink, forget_after, with_stored
+from orderloom.streaming.sink import SnapshotSink, forget_after, store, with_stored
 
 _DATASET = ["shop_id", "dataset_name"]
 
@@ -48,7 +47,7 @@ def watch_api_health(responses: DataFrame, sink: SnapshotSink, max_delay: str |
         )
     )
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
+    def apply(draft: Draft, changed: DataFrame, scratch: Scratch) -> None:
         draft.add(RECORDS, changed, key=["resource_name", "period_start"])
 
     return sink.start("api_health", periods, apply, "update")
@@ -65,10 +64,11 @@ def catalogue_snapshots(files: DataFrame, sink: SnapshotSink) -> StreamingQuery:
     )
     entries = describe_files(files).select("file_path", *_DATASET, count, "declared_count", outcome.alias("outcome"))
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         arrived = draft.add(RECORDS, batch).read(draft.spark).selectExpr(*_DATASET, "file_path AS latest_path")
         contenders = with_stored(arrived, draft, "latest", arrived.select(*_DATASET))
-        draft.add("latest", contenders.groupBy(*_DATASET).agg(F.max("latest_path").alias("latest_path")), key=_DATASET)
+        latest = contenders.groupBy(*_DATASET).agg(F.max("latest_path").alias("latest_path"))
+        store(draft, "latest", latest, key=_DATASET)
 
     return sink.start("snapshot_catalogue", entries, apply)
 
@@ -87,15 +87,16 @@ def total_carts(carts: DataFrame, products: DataFrame, sink: SnapshotSink) -> St
     any_line = [F.bool_or(name).alias(name) for name in LINE_FAULTS]
     amounts = [sum_money(F.col(name)).alias(name) for name in ("gross_amount", "total_discount_amount")]
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        flags = faulty_lines(batch, catalogue).groupBy("seq").agg(*any_line)
-        accepted, rejected = screen(batch.join(materialize(flags), "seq", "left"), faults)
-        arrived = priced_lines(accepted, catalogue).groupBy("cart_id").agg(*basket_sums())
+    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+        lines = scratch.materialize(judged_lines(batch, catalogue).drop("title", "category"))
+        flags = lines.where(any_fault(faults)).groupBy("seq").agg(*any_line)
+        rejected = screen(batch.join(flags, "seq"), faults).rejected
+        arrived = lines.join(flags, "seq", "left_anti").groupBy("cart_id").agg(*basket_sums())
         parts = with_stored(arrived, draft, RECORDS, batch.select("cart_id"))
         totals = parts.groupBy("cart_id").agg(F.sum("total_items").alias("total_items"), *amounts)
         in_parallel(
             draft.spark,
-            lambda: draft.add(RECORDS, with_net_and_shipping(totals), key=["cart_id"]),
+            lambda: store(draft, RECORDS, with_net_and_shipping(totals), key=["cart_id"]),
             lambda: draft.quarantine("carts", rejected.drop(*LINE_FAULTS)),
         )
 

@@ -48,7 +48,7 @@ ORDER_ANALYTICS = StreamJob("order_analytics", "order_documents", orders.maintai
 HOURLY_SALES = StreamJob("hourly_sales", "order_documents", orders.total_hourly_sales, orders.read_hourly_sales)
 DOUBLE_ORDERS = StreamJob("double_orders", "order_documents", orders.flag_double_orders)
 CUSTOMER_SESSIONS = StreamJob("customer_sessions", "order_documents", customers.track_sessions, customers.read_sessions)
-CUSTOMER_SCORES = StreamJob("customer_scores", "warehouse_orders", customers.maintain_scores)
+CUSTOMER_SCORES = StreamJob("customer_scores", "warehouse_orders", customers.maintain_scores, customers.read_scores)
 CUSTOMER_UPSERT = StreamJob(
     "customer_upsert",
     "staged_customers",

@@ -12,9 +12,9 @@ from orderloom.functions.utc import MICROS_PER_SECOND, MINUTE, hour_start
 from orderloom.operators.analytics import document_faults, merge_lines, order_facts, order_lines
 from orderloom.operators.keyed import lookup
 from orderloom.operators.validation import screen
-from orderloom.session import in_parallel, materialize
+from orderloom.session import Scratch, in_parallel
 from orderloom.sources.snapshots import RECORDS, Draft, Snapshot
-from orderloom.streaming.sink import SnapshotSink, stored_like, with_stored
+from orderloom.streaming.sink import SnapshotSink, store, stored_like, with_stored
 
 _COUNTED = "counted_orders"
 _SALES = ("order_count", "units", "gross_cents")
@@ -25,14 +25,14 @@ def maintain_order_facts(documents: DataFrame, sink: SnapshotSink) -> StreamingQ
     """Keep the order table equal to the batch result, recomputing only the orders that a batch touches."""
     faults = document_faults(documents)
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         accepted, rejected = screen(batch, faults)
         arrived = order_lines(accepted)
         orders = order_facts(with_stored(arrived, draft, "lines", batch.select("order_id")))
         in_parallel(
             draft.spark,
-            lambda: draft.add(RECORDS, orders, key=["order_id"]),
-            lambda: draft.add("lines", merge_lines(arrived)),
+            lambda: store(draft, RECORDS, orders, key=["order_id"]),
+            lambda: store(draft, "lines", merge_lines(arrived)),
             lambda: draft.quarantine("documents", rejected),
         )
 
@@ -55,21 +55,22 @@ def total_hourly_sales(documents: DataFrame, sink: SnapshotSink) -> StreamingQue
         total(gross, "bigint").alias("gross_cents"),
     )
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         contribution = F.struct("seq", "hour_start", *_SALES)
         arrived = batch.groupBy("order_id").agg(F.min(contribution).alias("new"))
         counted = stored_like(batch, draft, _COUNTED, batch.select("order_id"))
         compared = arrived.join(counted.select("order_id", contribution.alias("old")), "order_id", "left")
-        replaced = materialize(compared.where("old IS NULL OR new.seq < old.seq"))
+        replaced = scratch.materialize(compared.where("old IS NULL OR new.seq < old.seq"))
 
         gained = replaced.selectExpr("new.hour_start", *(f"new.{name}" for name in _SALES))
         lost = replaced.selectExpr("old.hour_start", *(f"-old.{name}" for name in _SALES))
         changes = gained.union(lost).where("hour_start IS NOT NULL")
         hours = with_stored(changes, draft, RECORDS, changes.select("hour_start")).groupBy("hour_start")
+        totals = hours.agg(*(F.sum(name).alias(name) for name in _SALES))
         in_parallel(
             draft.spark,
-            lambda: draft.add(RECORDS, hours.agg(*(F.sum(name).alias(name) for name in _SALES)), key=["hour_start"]),
-            lambda: draft.add(_COUNTED, replaced.select("order_id", "new.*"), key=["order_id"]),
+            lambda: store(draft, RECORDS, totals, key=["hour_start"]),
+            lambda: store(draft, _COUNTED, replaced.select("order_id", "new.*"), key=["order_id"]),
         )
 
     return sink.start("hourly_sales", summaries, apply)
@@ -89,24 +90,24 @@ def flag_double_orders(documents: DataFrame, sink: SnapshotSink, minutes: int =
     width = minutes * MINUTE * MICROS_PER_SECOND
     complete = documents.where("order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer.id IS NOT NULL")
     submissions = screen(complete, basket_faults()).accepted.selectExpr(
+        f"(unix_micros(order_timestamp) - pmod(unix_micros(order_timestamp), {width})) DIV {width} AS slot",
         "order_id",
         "customer.id AS customer_id",
         "unhex(sha2(to_json(array(products.id, products.quantity)), 256)) AS basket",
         f"pmod(unix_micros(order_timestamp), {width}) AS offset",
-        f"(unix_micros(order_timestamp) - pmod(unix_micros(order_timestamp), {width})) DIV {width} AS slot",
     )
     flag_key = ["order_id", "customer_id"]
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        around = batch.selectExpr(*_BASKET, "explode(sequence(slot - 1, slot + 1)) AS slot")
-        nearby = materialize(with_stored(batch, draft, "submissions", around))
+    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+        around = batch.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot", *_BASKET)
+        nearby = scratch.materialize(with_stored(batch, draft, "submissions", around))
 
         def update_flags() -> None:
-            found = materialize(_doubles(nearby))
+            found = scratch.materialize(_doubles(nearby))
             flags = with_stored(found, draft, RECORDS, found.select(*flag_key)).groupBy(*flag_key)
-            draft.add(RECORDS, flags.agg(F.min("original_order_id").alias("original_order_id")), key=flag_key)
+            store(draft, RECORDS, flags.agg(F.min("original_order_id").alias("original_order_id")), key=flag_key)
 
-        in_parallel(draft.spark, update_flags, lambda: draft.add("submissions", batch.distinct()))
+        in_parallel(draft.spark, update_flags, lambda: store(draft, "submissions", batch.distinct()))
 
     return sink.start("double_orders", submissions, apply)
 

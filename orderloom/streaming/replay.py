@@ -12,6 +12,7 @@ from orderloom.sources.files import Folder
 from orderloom.sources.tables import read_table, table_path
 
 SMALLEST_PIECE_BYTES, LARGEST_PIECE_BYTES = 256 << 10, 1 << 30
+LARGEST_BATCH_BYTES = 64 << 30
 BYTES_PER_STATE_PARTITION = 8 << 20
 
 
@@ -21,15 +22,17 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: list[str], batches: int = 3) -> DataFrame:
-    """All rows of a table, unchanged, as a stream of about ``batches`` batches.
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, arrival: list[str], batch_bytes: int = LARGEST_BATCH_BYTES
+) -> DataFrame:
+    """All rows of a table, unchanged, as a stream in the order of the ``arrival`` columns.
 
-    Batches are cut between files. A table that has enough files is read where it lies; any other
-    is first copied into pieces, which then arrive in the order of the ``arrival`` columns.
+    A file stream keeps no order within or across arbitrary files, so the table is first copied into sorted
+    pieces. They come in at least three batches, and in as many more as keep each to about ``batch_bytes``.
     """
-    folder = Folder(spark, table_path(data_dir, table))
-    if len(folder.names(".parquet")) < batches:
-        folder = _cut_into_pieces(read_table(spark, data_dir, table), folder.size(), arrival, batches)
+    rows, size = read_table(spark, data_dir, table), Folder(spark, table_path(data_dir, table)).size()
+    batches = max(3, -(-size // batch_bytes))
+    folder = _cut_into_pieces(rows, size, arrival, batches)
     return read_arrivals(spark, folder.path, table, -(-len(folder.names(".parquet")) // batches))
 
 

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.keyed import lookup
-from orderloom.session import SHUFFLE_PARTITIONS
+from orderloom.session import SHUFFLE_PARTITIONS, Scratch, changed_settings
+from orderloom.sources.saved_tables import SavedTable
 from orderloom.sources.snapshots import Draft, SnapshotStore
 
+# State is kept for good, so it lies on the executors' disks and a batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+MAX_RANGES = 32
+_MAX_CELLS = 4096
+
+ApplyBatch = Callable[[Draft, DataFrame, Scratch], None]
+
 
 @dataclass(frozen=True)
 class SnapshotSink:
@@ -27,10 +42,11 @@ class SnapshotSink:
     interval: str | None = None
     partitions: int | None = None
 
-    def start(
-        self, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None], output_mode: str = "append"
-    ) -> StreamingQuery:
-        """Start the job called ``name``, or resume it from its checkpoint beside the snapshots."""
+    def start(self, name: str, stream: DataFrame, apply: ApplyBatch, output_mode: str = "append") -> StreamingQuery:
+        """Start the job called ``name``, or resume it from its checkpoint beside the snapshots.
+
+        ``apply`` gets each batch with the draft to change, and scratch space that goes when it returns.
+        """
 
         def commit(batch: DataFrame, batch_number: int) -> None:
             draft = self.store.revise()
@@ -38,38 +54,50 @@ class SnapshotSink:
                 # Stateful operators save their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
                 return
-            apply(draft, batch)
+            with Scratch(batch.sparkSession) as scratch:
+                apply(draft, batch, scratch)
             draft.progress[name] = batch_number
             draft.publish()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-        with _shuffle_partitions(stream.sparkSession, self.partitions) if self.partitions else nullcontext():
+        settings = STATE_SETTINGS | ({SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {})
+        # A stream copies the session's settings as it starts, so the change need last no longer than that.
+        with changed_settings(stream.sparkSession, settings):
             return writer.option("checkpointLocation", f"{self.store.path}/checkpoints/{name}").start()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the change need last no longer than that."""
-    before = spark.conf.get(SHUFFLE_PARTITIONS, None)
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(SHUFFLE_PARTITIONS, before)
+def store(draft: Draft, table: str, rows: DataFrame, key: Sequence[str] = ()) -> SavedTable:
+    """Add rows to a table in the order of their first column, by which ``stored_like`` will look for them."""
+    return draft.add(table, rows.sortWithinPartitions(rows.columns[0]), key)
 
 
 def stored_like(rows: DataFrame, draft: Draft, table: str, touched: DataFrame) -> DataFrame:
     """The table's rows for the keys in ``touched``, in the columns of ``rows``; none before it exists.
 
-    A batch of ordinary size is broadcast against the table, which is then scanned but not shuffled.
+    The ranges of the first key column are pushed into the scan, which skips the stored files and pages
+    outside them. A batch thus reads about as much as it touches, however long the history is.
     """
     if table not in draft.tables:
         return rows.where("false")
-    return lookup(draft.read(table), touched.distinct(), touched.columns, "left_semi").select(*rows.columns)
+    nearby = draft.read(table).where(_within_ranges(touched))
+    return lookup(nearby, touched.distinct(), touched.columns, "left_semi").select(*rows.columns)
+
+
+def _within_ranges(touched: DataFrame) -> Column:
+    """A test for at most ``MAX_RANGES`` ranges that hold all of the first column's whole numbers or seconds."""
+    field = touched.schema[0]
+    key, number = F.col(field.name), F.col(field.name).cast("bigint")
+    for bits in range(8, 64, 8):
+        cells = touched.groupBy(F.shiftright(number, bits)).agg(F.min(number), F.max(number)).take(_MAX_CELLS + 1)
+        if len(cells) <= _MAX_CELLS:
+            break
+    spans = sorted((low, high) for _, low, high in cells if low is not None)
+    widest_gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: MAX_RANGES - 1]
+    firsts = [0, *sorted(widest_gaps)] if spans else []
+    ranges = [(spans[first][0], spans[end - 1][1]) for first, end in zip(firsts, [*firsts[1:], len(spans)])]
+    tests = (key.between(*(F.lit(bound).cast(field.dataType) for bound in bounds)) for bounds in ranges)
+    return reduce(operator.or_, tests, key.isNull() & (len(spans) < len(cells)))
 
 
 def with_stored(rows: DataFrame, draft: Draft, table: str, touched: DataFrame) -> DataFrame:
