@@ -57,6 +57,22 @@ def in_file_order(uri: str, column: str) -> list:
     return [value for part in parts for value in pq.read_table(part)[column].to_pylist()]
 
 
+def response(resource, body, skip=0, attempt=1, status=200, run=1, time="2026-01-01T00:00") -> dict:
+    request = {"run_id": run, "resource_name": resource, "page_skip": skip, "page_limit": 100, "attempt": attempt}
+    return request | {"fetched_at": at(time), "http_status": status, "body_text": body}
+
+
+def snapshot_file(dataset, content, shop=1, day=1, **metadata) -> dict:
+    """A file with this text or, given a list, with these records."""
+    return {
+        "file_path": f"shop{shop}/{dataset}/{day}.json",
+        "shop_id": shop,
+        "dataset_name": dataset,
+        "written_at": at(f"2026-01-{day:02d}T00:00"),
+        "file_text": content if isinstance(content, str) else json.dumps({**metadata, "records": content}),
+    }
+
+
 def user(user_id, first="Mira", last="Holt", email="mira@shop.example", city="Lund") -> dict:
     return {"user_id": user_id, "first_name": first, "last_name": last, "email": email, "address": {"city": city}}
 

@@ -3,43 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.session import build_session
 from tests.compare import SPREAD_OUT
 from tests.messy_shop import write_messy_shop
-
-# Tiny inputs repay neither the optimizing compiler nor a checksum or marker beside every local file.
-SMALL_INPUT_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "10000",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
-    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+from tests.sessions import shared_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.checkpoint.dir": str(scratch / "checkpoints"),
-        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.driver.memory": "6g",
-        **SMALL_INPUT_SETTINGS,
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
-        # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    session = build_session("orderloom tests", "local[8]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return shared_session(tmp_path_factory.getbasetemp())
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,20 +1,21 @@
 import pytest
 
-from orderloom.cli import main
+from orderloom import cli
 from orderloom.plans import full_run
 from orderloom.plans.load import merge_staged
 from orderloom.quality.queries import warehouse_counts
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.sources.tables import read_tables
 from orderloom.sources.warehouse import Warehouse
-from tests.builders import AS_OF, staged_order, stored, write_tables
+from orderloom.streaming.customers import read_scores
+from tests.builders import AS_OF, response, staged_order, stored, write_tables
 from tests.compare import rows
 
 
 @pytest.fixture
 def run(spark, capsys):
     def command(*arguments, status=0):
-        assert main([str(argument) for argument in arguments]) == status
+        assert cli.main([str(argument) for argument in arguments]) == status
         captured = capsys.readouterr()
         return captured.err if status else captured.out
 
@@ -35,10 +36,11 @@ def test_stages_run_one_by_one(spark, run, messy_dir, tmp_path):
 def test_queries_see_a_loaded_warehouse_before_and_after_compaction(spark, run, messy_dir, tmp_path):
     warehouse = Warehouse.copy_of(spark, messy_dir, tmp_path)
     loads = merge_staged(warehouse, *read_tables(spark, messy_dir, "staged_customers", "staged_orders"))
-    expected = [rows(load.counts(), "table_name", "rows_held", "amount_held")[0] for load in loads.values()]
+    counts = [load.summarise(table.key)[0] for table, load in loads.items()]
+    expected = [rows(own, "table_name", "rows_held", "amount_held")[0] for own in counts]
     assert rows(warehouse_counts(spark, tmp_path)) == expected != rows(warehouse_counts(spark, messy_dir))
     run("compact", "--warehouse-root", tmp_path)
-    assert [len(table.paths) for table in warehouse.current().tables.values()] == [1, 1]
+    assert [len(table.paths) for table in warehouse.current().tables.values()] == [1, 1, 1]
     assert rows(warehouse_counts(spark, tmp_path)) == expected
 
 
@@ -54,10 +56,28 @@ def test_a_stream_picks_up_only_new_files(spark, run, tmp_path):
     for delivery in (1, 2):
         write_tables(tmp_path / "landing" / str(delivery), warehouse_orders=[stored(staged_order(delivery, 1))])
         run("stream", "customer_scores", "--input", tmp_path / "landing/*", "--root", tmp_path)
-        scores = SnapshotStore(spark, tmp_path, "customer_scores").current().read()
+        scores = read_scores(SnapshotStore(spark, tmp_path, "customer_scores").current())
         assert rows(scores, "total_orders", "customer_segment") == [(delivery, "High")]
 
 
+def test_a_strict_run_ends_at_the_first_stage_with_a_faulty_row(spark, run, messy_dir, tmp_path):
+    assert "Rejected carts" in run("run", "--data-dir", messy_dir, "--root", tmp_path, "--strict", status=1)
+    assert SnapshotStore(spark, tmp_path, "interim/enriched_orders").latest() is None
+
+
+def test_a_run_takes_the_retry_options(run, tmp_path):
+    attempts = [response("carts", None, status=503), response("carts", "{}", attempt=2)]
+    recording = f"{write_tables(tmp_path, api_responses=attempts)}/api_responses.parquet"
+    assert "retries_exhausted" in run(
+        "run", "--recording", recording, "--root", tmp_path, "--max-attempts", 1, status=1
+    )
+
+
+def test_a_cluster_refuses_the_default_folders_on_a_local_disk(run, monkeypatch):
+    monkeypatch.setattr(cli, "is_single_process", lambda _: False)
+    assert "Give --warehouse-root a folder that all executors share" in run("compact", status=1)
+
+
 def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, messy_dir, tmp_path, monkeypatch):
     def run_all():
         return full_run.run_all(spark, str(messy_dir), str(tmp_path), AS_OF, target_rows=200)

@@ -6,7 +6,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from orderloom.errors import ExtractionError
-from orderloom.plans.extract import require_saved, run_extraction
+from orderloom.plans.extract import FAULTS, require_saved, run_extraction
 from orderloom.sources.inputs import extracted_run, latest_raw
 from orderloom.sources.shop_api import LivePages, RecordedPages, RetryPolicy, http_get
 from orderloom.sources.snapshots import SnapshotStore
@@ -95,6 +95,7 @@ def test_a_failed_page_stops_the_run(spark, shop, extract, tmp_path, statuses, c
         ("users", "skipped"),
     ]
     assert shop.requests().count("carts@8") == attempts
+    assert all(request.startswith("carts@") for request in shop.requests())
     assert all(SnapshotStore(spark, tmp_path, resource).latest() is None for resource in RECORDS)
     with pytest.raises(ExtractionError, match=f"{cause} at offset 8"):
         require_saved(outcomes)
@@ -108,6 +109,22 @@ def test_an_invalid_collection_leaves_the_earlier_snapshot(spark, shop, extract,
     assert SnapshotStore(spark, tmp_path, "products").current() == earlier
 
 
+def test_the_records_that_fail_a_collection_are_named(spark, shop, extract, tmp_path):
+    saw = RECORDS["products"][3]
+    ids = [saw | {"id": value} for value in (3.0, "3", None, None)]
+    shop.records = {"products": [saw, *ids, {"id": 3, "Price": 1, "title": None}, 7, 7]}
+    with pytest.raises(ExtractionError, match=r"missing_keys \(record 5 lacks category,price\)"):
+        require_saved(extract("products"))
+    faults = SnapshotStore(spark, tmp_path, FAULTS).current().rejected("records")
+    assert rows(faults, "record_index", "fault", "record_id", "missing_keys", "first_index") == [
+        (1, "duplicate_id", 3, None, 0),
+        (4, "duplicate_id", None, None, 3),
+        (5, "duplicate_id", 3, None, 0),
+        (5, "missing_keys", 3, "category,price", None),
+        *((index, "missing_keys", None, "id,title,category,price", None) for index in (6, 7)),
+    ]
+
+
 def test_every_saved_run_of_a_recording_can_be_read_back(spark, messy_dir, tmp_path):
     outcomes = run_extraction(spark, RecordedPages(f"{messy_dir}/api_responses.parquet"), tmp_path)
     saved = rows(outcomes.where("resource_name = 'carts' AND outcome = 'saved'"), *COUNTED)

@@ -7,6 +7,7 @@ from math import inf, nan
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.functions import derived, json_values, money, text, utc
@@ -44,7 +45,13 @@ def test_rounding_scales_before_it_rounds_half_to_even(evaluate):
 
 def test_only_finite_numbers_count(evaluate):
     assert evaluate(money.finite, [1.5, nan, inf, -inf, None]) == [1.5, None, None, None, None]
-    assert evaluate(money.whole_cents, [1.5, nan, inf, 1e300]) == [150, None, None, None]
+    assert evaluate(money.whole_cents, [1.5, nan, inf, None]) == [150, None, None, None]
+
+
+@pytest.mark.parametrize("amount", [1e17, -1e308])
+def test_an_amount_with_too_many_cents_fails_instead_of_being_skipped(evaluate, amount):
+    with pytest.raises(PySparkException, match="too many cents"):
+        evaluate(money.whole_cents, [1.5, amount])
 
 
 def test_discount_ratio_has_four_places_and_is_zero_without_gross(evaluate):
@@ -112,6 +119,8 @@ def test_only_one_whole_json_object_parses(evaluate):
 def test_json_integers_are_exact_and_lose_fractions(read_json):
     usable = ["3", " 3 ", 3.7, "-3.7", 2**63 - 1, str(-(2**63)), 1e18]
     assert read_json(json_values.integer_at, usable) == [3, 3, 3, -3, 2**63 - 1, -(2**63), 10**18]
+    almost = ["0." + "9" * 40, "9" * 30 + "e-29", f"{2**63 - 1}.{'9' * 25}", "0." + "0" * 25 + "19e26"]
+    assert read_json(json_values.integer_at, almost) == [0, 9, 2**63 - 1, 1]
     assert set(read_json(json_values.integer_at, [2**63, 1e300, "x", "", "1_0", None, True, [1]])) == {None}
 
 
@@ -123,6 +132,7 @@ def test_json_amounts_tell_missing_from_malformed(read_json):
 
 def test_json_times_are_iso_and_default_to_utc(read_json):
     times = ["2025-03-09T07:05:00", "2025-03-09T07:05:00Z", "2025-03-09T12:35:00+05:30", "2025-03-09 02:05:00.0-0500"]
+    times += ["2025-03-09T07:05", "2025-03-09T07:05Z", "2025-03-09T09:05+02"]
     assert set(read_json(json_values.timestamp_at, times)) == {datetime(2025, 3, 9, 7, 5)}
     assert set(read_json(json_values.timestamp_at, ["2025-02-30T00:00:00Z", "2025", "now", 7])) == {None}
     assert read_json(json_values.date_at, ["2024-02-29", "2025-02-29", "2025"]) == [date(2024, 2, 29), None, None]

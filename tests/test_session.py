@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from orderloom.errors import ConfigurationError
-from orderloom.session import in_parallel, materialize, shared_folder
+from orderloom.session import Scratch, in_parallel, materialize, shared_folder
 from orderloom.sources.database import embedded_database
+from tests.builders import local_path
 
 
 def cluster_session(settings):
@@ -18,6 +19,14 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    kept = materialize(spark.range(3))
+    with Scratch(spark) as scratch:
+        files = scratch.materialize(spark.range(10)).inputFiles()
+    assert files and not any(local_path(file).exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

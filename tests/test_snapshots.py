@@ -1,4 +1,5 @@
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from math import nan
 
@@ -12,11 +13,12 @@ from orderloom.plans.transform import ORDER_TABLE, run_transformation
 from orderloom.quality import queries
 from orderloom.quality.files import preferred_sources
 from orderloom.sources import snapshots
+from orderloom.sources.files import Folder
 from orderloom.sources.inputs import latest_orders, latest_raw
 from orderloom.sources.json_folders import read_snapshot_folder
 from orderloom.sources.snapshots import RECORDS, SnapshotStore
 from orderloom.sources.tables import read_table
-from tests.builders import document, frame, line, local_path, write_document
+from tests.builders import document, frame, line, local_path, snapshot_file, write_document
 from tests.compare import rows
 
 
@@ -154,9 +156,19 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
 
 
 def test_records_of_long_files_are_spread_and_none_is_lost(spark, messy_dir, many_partitions):
-    files = read_table(spark, messy_dir, "snapshot_files")
+    long_file = frame(spark, "snapshot_files", [snapshot_file("carts", [{"id": n} for n in range(1000)])])
+    files = read_table(spark, messy_dir, "snapshot_files").union(long_file)
     columns = ("file_path", "record_index", "record_json")
-    spread = file_records(files, long_file_bytes=1500)
-    assert rows(spread, *columns) == rows(file_records(files), *columns)
+    spread = file_records(files, with_json=True, spread=True)
+    assert rows(spread, *columns) == rows(file_records(files, with_json=True), *columns)
     placements = set(rows(spread, "file_path", "spark_partition_id()"))
     assert len(placements) > len({path for path, _ in placements})
+
+
+def test_exactly_one_of_many_simultaneous_writers_gets_a_name(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for name in map(str, range(20)):
+            won = list(pool.map(folder.publish_text, [name] * 8, "abcdefgh"))
+            assert won.count(True) == 1 and folder.read_text(name) == "abcdefgh"[won.index(True)]
+    assert len(list(tmp_path.iterdir())) == 20

@@ -7,17 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.plans.backlog import replay_batches
+from orderloom.plans.load import delete_customers, merge_staged
 from orderloom.quality.orders import document_rejects
-from orderloom.session import SHUFFLE_PARTITIONS
+from orderloom.session import SHUFFLE_PARTITIONS, shared_folder
 from orderloom.sources.snapshots import Draft, SnapshotStore
 from orderloom.sources.tables import read_table, read_tables
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import customers, orders
 from orderloom.streaming.jobs import STREAM_JOBS
 from orderloom.streaming.replay import read_arrivals, replay_table
-from orderloom.streaming.sink import SnapshotSink
-from tests.builders import arrow_table, document, line, read_records
+from orderloom.streaming.sink import SnapshotSink, stored_like
+from tests.builders import arrow_table, document, frame, line, local_path, read_records, staged_customer
 from tests.compare import assert_matches_definition, rows
+from tests.sessions import event_log
 
 
 class Landing:
@@ -66,17 +69,20 @@ def test_a_replay_comes_in_ordered_batches_and_quarantines_each_fault_once(spark
     assert len(by_batch) == 3 and sum(by_batch, []) == expected == rows(store.all_rejected("documents"), "seq")
 
 
-def test_a_table_of_several_files_is_replayed_where_it_lies_with_state_of_the_given_size(spark, messy_dir, tmp_path):
+def test_a_table_of_several_files_is_replayed_in_order_too_with_state_of_the_given_size(spark, messy_dir, tmp_path):
     table = read_table(spark, messy_dir, "warehouse_orders")
     table.repartition(6).write.parquet(f"{tmp_path}/warehouse_orders.parquet")
     store, session_partitions = SnapshotStore(spark, tmp_path, "scores"), spark.conf.get(SHUFFLE_PARTITIONS)
     stream = replay_table(spark, tmp_path, "warehouse_orders", ["order_id"])
     query = customers.maintain_scores(stream, SnapshotSink(store, partitions=2))
     query.awaitTermination()
-    assert str(tmp_path) in query.lastProgress.sources[0].description and len(store.history()) == 3
+    assert len(store.history()) == 3
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    first_batch = table.orderBy("order_id").limit(query.recentProgress[0].numInputRows)
+    assert rows(store.at(1).read(), "customer_id", "total_orders") == rows(first_batch.groupBy("customer_id").count())
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
     assert spark.conf.get(SHUFFLE_PARTITIONS) == session_partitions
-    assert_matches_definition(store.current().read(), "stream_customer_scores", messy_dir)
+    assert_matches_definition(customers.read_scores(store.current()), "stream_customer_scores", messy_dir)
 
 
 @pytest.mark.parametrize(("max_delay", "sizes"), [(None, [3, 1]), ("1 hour", [1, 1, 1])])
@@ -88,3 +94,46 @@ def test_a_late_order_joins_two_sessions_unless_the_delay_is_bounded(spark, tmp_
         customers.track_sessions(landing.stream, sink, max_delay).awaitTermination()
     sessions = rows(customers.read_sessions(sink.store.current()), "session_start", "event_count")
     assert [size for _, size in sessions] == sizes
+
+
+@pytest.mark.parametrize("load", [merge_staged, replay_batches])
+def test_a_late_streamed_row_loses_to_a_newer_loaded_one_and_deletion_reaches_every_table(spark, tmp_path, load):
+    warehouse, landing = Warehouse(spark, tmp_path), Landing(spark, tmp_path / "landing", "staged_customers")
+    loaded = [staged_customer(customer_id, batch=9, city="loaded") for customer_id in (1, 2)]
+    load(warehouse, frame(spark, "staged_customers", loaded), frame(spark, "staged_orders", []))
+    landing.deliver([staged_customer(*arrival, city="streamed") for arrival in ((1, 1), (2, 10), (3, 1))])
+    customers.upsert_customers(landing.stream, SnapshotSink(warehouse)).awaitTermination()
+    cities = rows(warehouse.current().read("customers"), "customer_id", "city")
+    assert cities == [(1, "loaded"), (2, "streamed"), (3, "streamed")]
+
+    remaining = delete_customers(warehouse, frame(spark, "customer_deletions", [{"customer_id": 2}]))
+    folders = [path for table in remaining.tables.values() for path in table.paths]
+    assert rows(spark.read.schema("customer_id bigint").parquet(*folders)) == [(1,), (1,), (3,), (3,)]
+
+
+def test_a_small_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path):
+    def cost(history_batches: int) -> tuple[int, int]:
+        landing = Landing(spark, tmp_path / f"landing{history_batches}", "order_documents")
+        sink = SnapshotSink(SnapshotStore(spark, tmp_path, f"facts{history_batches}"))
+        for batch in range(history_batches):
+            landing.deliver([document(5000 * batch + n, n, line(n, n / 7)) for n in range(5000)])
+        orders.maintain_order_facts(landing.stream, sink).awaitTermination()
+        landing.deliver([document(17, 1, line(1)), document(10**9, 1, line(1))])
+        with event_log(spark, tmp_path / f"events{history_batches}") as events:
+            orders.maintain_order_facts(landing.stream, sink).awaitTermination()
+            reads = [task["Task Metrics"]["Input Metrics"] for task in events("TaskEnd")]
+        assert rows(sink.store.current().read().where("order_id = 17"), "total_items") == [(2,)]
+        return sum(read["Records Read"] for read in reads), sum(read["Bytes Read"] for read in reads)
+
+    scratch_before = set(local_path(shared_folder(spark)).glob("orderloom-*"))
+    (short_rows, short_bytes), (long_rows, long_bytes) = cost(1), cost(10)
+    assert long_rows <= 1.1 * short_rows and long_bytes < 2 * short_bytes
+    assert set(local_path(shared_folder(spark)).glob("orderloom-*")) == scratch_before
+
+
+def test_stored_rows_are_found_for_scattered_negative_and_null_keys(spark, tmp_path):
+    draft = SnapshotStore(spark, tmp_path, "state").draft()
+    keys = spark.range(-10_000, 10_000).selectExpr("nullif(id * id * id * 1001, 0) AS key")
+    draft.write("keys", keys)
+    for touched in (keys.where("zeroifnull(key) % 3 = 0"), keys.where("key = 1001"), keys.where("false")):
+        assert rows(stored_like(keys, draft, "keys", touched)) == rows(touched)

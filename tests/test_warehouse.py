@@ -67,14 +67,14 @@ def test_a_load_replaces_adds_keeps_and_can_be_repeated(spark, warehouse, tmp_pa
 
 
 def test_a_merge_that_stops_between_the_tables_changes_neither(spark, warehouse, monkeypatch):
-    before, add = contents(warehouse.current()), Draft.add
+    before, add = contents(warehouse.current()), Draft.attach
 
     def add_customers_only(draft, table, *arguments):
         if table == ORDERS.name:
             raise OSError("storage went away")
         return add(draft, table, *arguments)
 
-    monkeypatch.setattr(Draft, "add", add_customers_only)
+    monkeypatch.setattr(Draft, "attach", add_customers_only)
     with pytest.raises(OSError, match="went away"):
         merge_staged(warehouse, *staged(spark, [staged_customer(3)], [staged_order(12, 3)]))
     assert contents(warehouse.current()) == before
