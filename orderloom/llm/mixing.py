@@ -23,6 +23,7 @@ from orderloom.operators.ordering import running_sums
 from orderloom.session import Scratch
 
 _WORD = r"[^ \t\n\x0B\f\r]+"
+_COPIES_PER_RUN = 256
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,9 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     One of the rows that agree in id, text and source stands for all their copies.
     """
     copies = _draw(docs, recipe).where("copies > 0").groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"))
-    drawn = one_row_per_key(docs, _source()).join(copies, ROW_KEY)
-    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    runs = copies.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN))))
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN - 1, "copies"))
+    return one_row_per_key(docs, _source()).join(runs, ROW_KEY).select("row", F.explode(numbers)).select("row.*")
 
 
 def _source() -> Column:

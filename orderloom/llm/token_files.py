@@ -78,7 +78,9 @@ def write_token_files(
             yield pa.record_batch({"file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     texts = docs.select(*row_key(), F.col("doc_id").isNull().alias("is_null"), text_bytes().alias("text"))
-    in_order = texts.repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
+    # The partition that a row came from lets even a crowd of identical rows be cut into ranges.
+    ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*ROW_KEY, "origin")
+    in_order = ranged.sortWithinPartitions(*ROW_KEY)
     with working_space(spark) as scratch:
         shards = scratch.materialize(in_order.mapInArrow(write_shards, "file string, n_docs long, n_tokens long"))
         placed = running_sums(shards, ["file"], {"end": F.col("n_tokens")})
