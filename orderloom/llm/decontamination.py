@@ -4,8 +4,8 @@ The index has a posting for every word of the training documents. A phrase is so
 terms: their lists, moved back by each term's offset in the phrase, are intersected, and only the places
 that survive are looked up in the long lists of its other terms.
 
-Postings are partitioned by document, and lists meet on document and position, never on a term alone.
-So neither a very common word nor a passage that is in many documents makes a hot key.
+Postings are partitioned by document, and two lists meet on document and position. So neither a very
+common word nor a passage that is in many documents gathers in one task.
 """
 
 from __future__ import annotations
@@ -61,8 +61,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         sized = phrases.select("phrase_id", "terms", F.size("terms").alias("length"))
         terms = scratch.materialize(sized.select("phrase_id", "length", F.posexplode("terms").alias("offset", "term")))
 
-        leads = _rarest_terms(index, terms, scratch).select("*", shifts).where("place > 1 OR shift = 0")
-        lists = index.join(broadcast_if_small(scratch.materialize(leads)), "term")
+        leads = scratch.materialize(_rarest_terms(index, terms, scratch))
+        lists = _postings_of(index, leads, scratch).join(broadcast_if_small(leads), "term")
+        lists = lists.select("*", shifts).where("place > 1 OR shift = 0")
         met = lists.withColumn("start", F.expr("position - offset - shift")).groupBy(*place)
         met = met.agg(F.expr("bit_count(bit_or(shiftleft(1, int(place)))) AS lists"))
         candidates = scratch.materialize(met.where(f"lists = least(length, {_LEADING_TERMS})").select(*place))
@@ -83,12 +84,15 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
 def _rarest_terms(index: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFrame:
     """Each phrase's terms with the shortest lists in the whole index, numbered from 1 in ``place``."""
-    vocabulary = broadcast_if_small(scratch.materialize(terms.select("term").distinct()))
-    list_sizes = index.join(vocabulary, "term", "left_semi").groupBy("term").count()
-    counted = lookup(terms, list_sizes, ["term"])
+    counted = lookup(terms, _postings_of(index, terms, scratch).groupBy("term").count(), ["term"])
     return top_per_key(counted, ["phrase_id"], [F.asc_nulls_first("count"), "offset"], _LEADING_TERMS).drop("count")
 
 
+def _postings_of(index: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lists of some terms. Their vocabulary stays small enough to broadcast long after the phrases do not."""
+    return index.join(broadcast_if_small(scratch.materialize(terms.select("term").distinct())), "term", "left_semi")
+
+
 def _postings_near(index: DataFrame, candidates: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
     """The postings of the stretches of documents that a candidate touches, and by chance a few more."""
     touched = f"greatest(start - {slop}, 0) DIV {_REGION_WORDS}, (start + length + {slop}) DIV {_REGION_WORDS}"
