@@ -6,6 +6,9 @@ last return rows with the columns that they were given, whatever those are calle
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.decontamination import drop_contaminated
@@ -13,7 +16,7 @@ from orderloom.llm.language import drop_unidentified, fit_languages
 from orderloom.llm.mixing import mix_documents
 from orderloom.llm.queries import MIX_RECIPE, corpus_table, export_tokens
 from orderloom.llm.simhash import drop_near_duplicates
-from orderloom.session import Scratch
+from orderloom.session import Scratch, build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, MIX_RECIPE)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token shards, and return its place there. A null text is empty."""
-    return export_tokens(docs)
+    return export_tokens(docs, folder)
 
 
 STAGES = [
@@ -50,11 +53,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each hands its rows on as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``. Each hands its rows on as Parquet in the shared folder.
+
+    The token shards go to ``folder``, or else to a new one in the shared folder.
+    """
     *selections, (_, output) = STAGES
     docs = corpus_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
+    with ExitStack() as handed_over:
         for _, stage in selections:
-            docs = scratch.materialize(stage(spark, docs, sf_dir))
-        return output(spark, docs, sf_dir)
+            # Leaving the block removes the stage's input, so that no more than two copies of the corpus exist.
+            with handed_over.pop_all():
+                docs = handed_over.enter_context(Scratch(spark)).materialize(stage(spark, docs, sf_dir))
+        return output(spark, docs, sf_dir, folder)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into token shards for training.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token shards, which all executors share")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
 from orderloom.llm import decontamination, language, mixing, neighbours, repeats, simhash, token_files, urls, warc
-from orderloom.session import Scratch, new_work_folder
+from orderloom.session import Scratch, shared_folder
 from orderloom.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 URL_RULES = (
     urls.Rule(urls.BLOCK, "net", "/"),
     urls.Rule(urls.ALLOW, "example.net", "/en/"),
@@ -69,15 +73,15 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write documents as token shards in the shared folder; each one's place, length and checksum as read back.
+def export_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write documents as token shards; each one's place, length and checksum as read back.
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    ``folder`` defaults to a new one in the shared folder, and ``tokenizer_dir`` to the variable ``TOKENIZER_DIR``.
     """
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise ConfigurationError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    folder = new_work_folder(docs.sparkSession, "tokens")
+    folder = folder or _new_output_folder(docs.sparkSession, "tokens")
     token_files.write_token_files(docs, folder, os.path.join(tokenizer_dir, TOKENIZER_FILE), END_OF_DOCUMENT)
     stored = token_files.read_token_files(docs.sparkSession, folder)
     return stored.selectExpr("doc_id", "start", "bigint(size(ids)) AS n_tokens", "ids_crc32")
@@ -92,7 +96,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, normalise and index the archives, and list the pages that they then hold."""
     with Scratch(spark) as scratch:
         streams = warc.write_archives(corpus_table(spark, data_dir, "pages"), scratch.new_path(), min_revisit_bytes=100)
-        indexed = warc.normalise_archives(streams, new_work_folder(spark, "archives"))
+        indexed = warc.normalise_archives(streams, _new_output_folder(spark, "archives"))
     return warc.archived_pages(warc.read_records(indexed))
 
 
@@ -108,3 +112,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(documents.where("NOT held_out"))
     identified = documents.withColumn("found", language.identify(model))
     return identified.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.rejected")
+
+
+def _new_output_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder for files that outlast the application."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    log.info("Writing %s to %s", label, folder)
+    return folder

@@ -1,12 +1,13 @@
 import random
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm.queries import URL_RULES
+from orderloom.llm.queries import URL_RULES, url_verdicts
 from orderloom.llm.urls import ALLOW, BLOCK, Rule, judge_pages, propagate
-from tests.llm.corpora import bag, table
+from tests.llm.corpora import bag, lower_ascii, stored_rows, table
 
 SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
@@ -29,6 +30,16 @@ def test_the_longest_fitting_rule_decides(spark):
     assert bag(judge_pages(pages, URL_RULES).drop("trust", "distrust")) == bag((case[0], *case[2:]) for case in cases)
 
 
+def test_stored_pages(spark, corpus_dir):
+    expected = []
+    for page_id, url in stored_rows(corpus_dir, "pages", "page_id", "url"):
+        host, path = lower_ascii(urlsplit(url).netloc), urlsplit(url).path
+        fits = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        decisions = sorted(((rule.host + rule.path, rule.verdict) for rule in fits), key=lambda fit: -len(fit[0]))
+        expected.append((page_id, host, path, *(decisions or [(None, ALLOW)])[0]))
+    assert bag(url_verdicts(spark, str(corpus_dir)).drop("trust", "distrust")) == bag(expected)
+
+
 def test_hosts_answer_for_their_links_but_not_for_links_to_them(spark, many_partitions):
     # Made-up sites.
     sites = {
