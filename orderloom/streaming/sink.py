@@ -6,6 +6,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
 }
 MAX_RANGES = 32
 _MAX_CELLS = 4096
+_STARTING = Lock()
 
 ApplyBatch = Callable[[Draft, DataFrame, Scratch], None]
 
@@ -63,7 +65,7 @@ class SnapshotSink:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
         settings = STATE_SETTINGS | ({SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {})
         # A stream copies the session's settings as it starts, so the change need last no longer than that.
-        with changed_settings(stream.sparkSession, settings):
+        with _STARTING, changed_settings(stream.sparkSession, settings):
             return writer.option("checkpointLocation", f"{self.store.path}/checkpoints/{name}").start()
 
 
