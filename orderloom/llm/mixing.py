@@ -151,7 +151,7 @@ def _with_scale(sources: DataFrame, histogram: DataFrame, recipe: Recipe) -> Dat
     """Add the ``scale`` at which probabilities ``min(1, scale * measure)`` are expected to give the sample's words.
 
     Each distinct size is tried as the last below certainty. A wrong guess gives too low a scale,
-    so the highest is right.
+    so the highest is right. However many documents a source has, it has no more sizes than its longest has words.
     """
     up_to_here = Window.partitionBy("source").orderBy("size")
     guesses = histogram.where("size > 0").select(

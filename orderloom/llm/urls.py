@@ -7,7 +7,8 @@ against the links: a host answers for what it links to, not for who links to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import lower_ascii, text_or_empty, working_space
 from orderloom.operators.keyed import lookup
-from orderloom.session import materialize
+from orderloom.session import Scratch, materialize, task_count
 
 ALLOW, BLOCK = "allow", "block"
+EDGES_PER_LANE = 50_000
 
+_NODE = ["is_trust", "host"]
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)(?![^<>]*nofollow)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 _PARENT_DOMAIN = r"^[^.]++\.(.+\.[^.0-9]++)$"
@@ -98,22 +101,40 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Damping lies from 0 to under 1, and the tolerance above 0.")
-    node = ["is_trust", "host"]
-    with working_space(edges.sparkSession) as scratch:
-        links = scratch.materialize(edges.select("source", "target").where("source != target").distinct())
-        ways = links.selectExpr("stack(2, true, source, target, false, target, source) AS (is_trust, host, receiver)")
-        shares = ways.groupBy(*node).agg((damping / F.count("*")).alias("share"))
-        routes = scratch.materialize(lookup(ways, shares, node, "inner"))
-
-        def arrivals(amounts: DataFrame) -> DataFrame:
-            return scratch.materialize(amounts.groupBy(*node).agg(F.sum("amount").alias("amount")))
-
-        planted = seeds.selectExpr(
-            "host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, amount)"
-        )
-        steps = [arrivals(planted.where("host IS NOT NULL AND amount > 0 AND amount < double('inf')"))]
-        while not steps[-1].where(F.col("amount") > tolerance).isEmpty():
-            passed = routes.join(steps[-1], node)
-            steps.append(arrivals(passed.selectExpr("is_trust", "receiver AS host", "amount * share AS amount")))
+    planted = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, amount)")
+    sent = planted.where("host IS NOT NULL AND amount > 0 AND amount < double('inf')")
+    with working_space(edges.sparkSession) as scratch, _graph(edges, damping, scratch) as pass_on:
+        steps = []
+        while True:
+            steps.append(scratch.materialize(sent.groupBy(*_NODE).agg(F.sum("amount").alias("amount"))))
+            if steps[-1].where(F.col("amount") > tolerance).isEmpty():
+                break
+            sent = pass_on(steps[-1])
         totals = [F.expr("sum(if(is_trust, amount, 0)) AS trust"), F.expr("sum(if(is_trust, 0, amount)) AS distrust")]
         return materialize(reduce(DataFrame.union, steps).groupBy("host").agg(*totals))
+
+
+@contextmanager
+def _graph(edges: DataFrame, damping: float, scratch: Scratch) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that sends amounts one step on: trust along the edges, and distrust against them.
+
+    The edges are partitioned once, so a step shuffles only amounts. Those of a hub are split into lanes.
+    """
+    links = scratch.materialize(edges.select("source", "target").where("source != target").distinct())
+    ways = links.selectExpr("stack(2, true, source, target, false, target, source) AS (is_trust, host, receiver)")
+    degrees = ways.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+    senders = scratch.materialize(degrees.withColumn("lanes", F.ceil(F.col("degree") / EDGES_PER_LANE)))
+    lane = [*_NODE, "lane"]
+    laned = lookup(ways, senders, _NODE, "inner").withColumn("lane", F.pmod(F.xxhash64("receiver"), "lanes"))
+    routes = scratch.materialize(laned.select(*lane, "receiver"))
+    routes = routes.repartition(task_count(edges.sparkSession), *lane).sortWithinPartitions(*lane).persist()
+
+    def pass_on(amounts: DataFrame) -> DataFrame:
+        shared = amounts.join(senders, _NODE).withColumn("amount", damping * F.col("amount") / F.col("degree"))
+        per_lane = shared.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+        return routes.join(per_lane, lane).selectExpr("is_trust", "receiver AS host", "amount")
+
+    try:
+        yield pass_on
+    finally:
+        routes.unpersist()

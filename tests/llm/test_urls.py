@@ -31,12 +31,17 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_stored_pages(spark, corpus_dir):
-    expected = []
+    ruled, expected = [], []
     for page_id, url in stored_rows(corpus_dir, "pages", "page_id", "url"):
         host, path = lower_ascii(urlsplit(url).netloc), urlsplit(url).path
         fits = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
         decisions = sorted(((rule.host + rule.path, rule.verdict) for rule in fits), key=lambda fit: -len(fit[0]))
-        expected.append((page_id, host, path, *(decisions or [(None, ALLOW)])[0]))
+        ruled.append((page_id, host, path, *(decisions or [(None, None)])[0]))
+    # No stored page links to another host, so a host's standing is that of its own pages.
+    for *page, verdict in ruled:
+        own = [row[-1] for row in ruled if row[1] == page[1]]
+        is_distrusted = own.count(BLOCK) >= len(own) / 2 and own.count(BLOCK) > own.count(ALLOW)
+        expected.append((*page, verdict or (BLOCK if is_distrusted else ALLOW)))
     assert bag(url_verdicts(spark, str(corpus_dir)).drop("trust", "distrust")) == bag(expected)
 
 
@@ -58,7 +63,8 @@ def test_hosts_answer_for_their_links_but_not_for_links_to_them(spark, many_part
     assert [row.verdict for row in judged] == [BLOCK, BLOCK, ALLOW, ALLOW, ALLOW, ALLOW, ALLOW]
 
 
-def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles(spark):
+def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles_and_hubs(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.llm.urls.EDGES_PER_LANE", 2)
     rng = random.Random(4)
     edges = [(rng.randrange(12), rng.randrange(12)) for _ in range(40)]
     linked = np.array([[(a, b) in edges and a != b for b in range(12)] for a in range(12)])
