@@ -44,7 +44,7 @@ _CUT_BYTES = 1 << 18
 _SORT_BYTES = 1 << 16
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, crowd_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 100, crowd_bytes: int = 1 << 17) -> DataFrame:
     """Remove every byte that is covered by a string of ``window`` bytes which also starts earlier.
 
     Texts count as UTF-8 bytes, and a string never spans two of them. Earlier means in a document with a
