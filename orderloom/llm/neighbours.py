@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bounds_of
+from orderloom.llm.corpus import working_space
 from orderloom.operators.keyed import top_per_key
-from orderloom.session import Scratch, materialize
+from orderloom.session import materialize
+
+MAX_PIVOTS = 4096
 
-_ENTRY_SCHEMA = "vec_id long, vector array<double>, nearest_pivots array<int>"
 _ROWS_AT_ONCE = 1024
+_PIVOTS_OF_A_CROWD = 3
 
 
 @dataclass(frozen=True)
@@ -37,18 +40,21 @@ class PermutationIndex:
 
 
 def build_index(vectors: DataFrame, pivot_count: int = 1024, prefix_length: int = 96) -> PermutationIndex:
-    """Index every row of ``vec_id`` and ``embedding``. The pivots are a sample of ``pivot_count`` distinct vectors.
+    """Index every row of ``vec_id`` and ``embedding``. The pivots come from a sample of ``pivot_count`` vectors.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component,
     take no part. Of rows that share an id, the smallest vector stands for all. Other columns are ignored.
     """
-    with Scratch(vectors.sparkSession) as scratch:
+    if not 0 < pivot_count <= MAX_PIVOTS or prefix_length < 1:
+        raise ValueError(f"An index has from 1 to {MAX_PIVOTS} pivots, and a vector is posted under at least one.")
+    with working_space(vectors.sparkSession) as scratch:
         usable = scratch.materialize(_usable(vectors))
         sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivot_count).collect()
         pivots = np.zeros((len(sample), max((len(row.vector) for row in sample), default=1)))
         for pivot, row in zip(pivots, sample):
             pivot[: len(row.vector)] = row.vector
-        pivots, prefix_length = _unit(pivots), min(prefix_length, len(pivots))
+        pivots = _well_apart(_unit(pivots))
+        prefix_length = min(prefix_length, len(pivots))
         return PermutationIndex(pivots, prefix_length, materialize(_entries(usable, pivots, prefix_length)))
 
 
@@ -56,7 +62,7 @@ def search(
     index: PermutationIndex,
     queries: DataFrame,
     count: int = 5,
-    first_round: int = 256,
+    first_depth: int = 256,
     shard_rows: int = 8192,
     block_rows: int = 8192,
 ) -> DataFrame:
@@ -65,15 +71,16 @@ def search(
     Queries have the columns and rules of ``build_index``. A query never finds its own id, nor a vector
     of another length. Ties go to the smaller id. An empty index or query table gives no rows.
 
-    No shortlist is fixed in advance. In each shard the ``first_round`` vectors of least footrule distance
-    are reranked, and that number is doubled until a doubling changes nothing.
+    No shortlist is fixed in advance. In each shard the ``first_depth`` vectors of least footrule distance
+    are reranked, and that number is doubled until a doubling changes nothing. Vectors with the same few
+    nearest pivots count as one in this, so that a crowd of near copies cannot hide what lies behind it.
     """
     shards = max(math.ceil(index.entries.count() / shard_rows), 1)
     asked = materialize(_entries(_usable(queries), index.pivots, index.prefix_length))
     blocks = max(math.ceil(asked.count() / block_rows), 1)
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, count, first_round)
+        return _search_shard(shard, block, count, first_depth)
 
     cell = ["length", "shard", "block"]
     stored = index.entries.select("*", F.size("vector").alias("length"), _own("shard", shards), _every("block", blocks))
@@ -93,11 +100,21 @@ def _every(name: str, parts: int) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    """Single precision stays so in storage and shuffles. All arithmetic is in double precision."""
+    stored_as = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(stored_as).alias("vector"))
     is_sound = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
     return typed.where(F.col("vec_id").isNotNull() & is_sound).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _well_apart(pivots: np.ndarray) -> np.ndarray:
+    """Leave out pivots that are ten times nearer to an earlier one than is usual. They would fill whole prefixes."""
+    if len(pivots) < 2:
+        return pivots
+    distances = 1 - pivots @ pivots.T
+    return pivots[~np.triu(distances < np.median(distances) / 10, 1).any(axis=0)]
+
+
 def _entries(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
     def add_nearest_pivots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +124,11 @@ def _entries(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> Data
                 for first in range(0, len(alike), _ROWS_AT_ONCE):
                     rows = alike.slice(first, _ROWS_AT_ONCE)
                     nearness = _unit(_matrix(rows["vector"]))[:, :shared] @ pivots[:, :shared].T
-                    nearest = np.argsort(-nearness, axis=1)[:, :prefix_length].astype(np.int32)
-                    yield rows.append_column("nearest_pivots", pa.array(list(nearest), pa.list_(pa.int32())))
+                    nearest = np.argsort(-nearness, axis=1)[:, :prefix_length].astype(np.int16)
+                    yield rows.append_column("nearest_pivots", pa.array(list(nearest), pa.list_(pa.int16())))
 
-    return vectors.mapInArrow(add_nearest_pivots, _ENTRY_SCHEMA)
+    schema = f"vec_id long, vector {dict(vectors.dtypes)['vector']}, nearest_pivots array<short>"
+    return vectors.mapInArrow(add_nearest_pivots, schema)
 
 
 class InvertedFiles:
@@ -135,17 +153,20 @@ class InvertedFiles:
         return (prefix * (prefix + 1) - 2 * saved).astype(np.min_scalar_type(prefix * (prefix + 1)))
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, count: int, first_round: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, count: int, first_depth: int) -> pa.Table:
     found = {"query_id": [], "vec_id": [], "score": []}
     if len(shard) and len(block):
         shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), _unit(_matrix(shard["vector"].combine_chunks()))
-        files = InvertedFiles(_matrix(shard["nearest_pivots"].combine_chunks()))
+        nearest_pivots = _matrix(shard["nearest_pivots"].combine_chunks())
+        files, leading = InvertedFiles(nearest_pivots), nearest_pivots[:, :_PIVOTS_OF_A_CROWD]
+        _, crowds, crowd_sizes = np.unique(leading, axis=0, return_inverse=True, return_counts=True)
+        shares = 1 / crowd_sizes[crowds.ravel()]
         queries = _unit(_matrix(block["vector"].combine_chunks()))
         prefixes = _matrix(block["nearest_pivots"].combine_chunks())
         for query_id, query, prefix in zip(block["vec_id"].to_pylist(), queries, prefixes):
             order = np.argsort(files.footrule_distances(prefix), kind="stable")
-            rows, scores = _rerank(order[ids[order] != query_id], vectors, query, count, first_round)
+            rows, scores = _rerank(order[ids[order] != query_id], shares, vectors, query, count, first_depth)
             found["query_id"] += [query_id] * len(rows)
             found["vec_id"] += ids[rows].tolist()
             found["score"] += scores.tolist()
@@ -153,12 +174,13 @@ def _search_shard(shard: pa.Table, block: pa.Table, count: int, first_round: int
 
 
 def _rerank(
-    order: np.ndarray, vectors: np.ndarray, query: np.ndarray, count: int, first_round: int
+    order: np.ndarray, shares: np.ndarray, vectors: np.ndarray, query: np.ndarray, count: int, first_depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    best, best_scores, seen = order[:0], np.empty(0), 0
+    """The best rows and their cosines. Going down ``order``, each row adds its share of its crowd to the depth."""
+    best, best_scores, seen, depth, depths = order[:0], np.empty(0), 0, first_depth, np.cumsum(shares[order])
     while seen < len(order):
-        further = order[seen : max(2 * seen, first_round)]
-        seen += len(further)
+        further = order[seen : np.searchsorted(depths, depth, side="right")]
+        seen, depth = seen + len(further), 2 * depth
         # Summed row by row, unlike in a matrix product, equal vectors get equal scores wherever they stand.
         scores = np.concatenate([best_scores, (vectors[further] * query).sum(axis=1)])
         rows = np.concatenate([best, further])
@@ -175,5 +197,5 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Rows of length one. Scaling by a power of two first is exact and keeps the squares in range."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    scaled = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))

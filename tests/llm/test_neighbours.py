@@ -37,6 +37,14 @@ def test_recall_on_random_vectors_in_several_shards_and_blocks(spark):
     assert recall(search(build_index(rows), rows.where("vec_id % 50 = 0"), block_rows=100), vectors) >= 0.9
 
 
+def test_recall_holds_when_a_third_of_the_vectors_are_near_copies(spark):
+    matrix = np.random.default_rng(3).normal(size=(6000, 64))
+    matrix[::3] = matrix[0] + matrix[::3] / 1000
+    vectors = list(enumerate(matrix.tolist()))
+    rows = table(spark, SCHEMA, vectors)
+    assert recall(search(build_index(rows), rows.where("vec_id % 50 = 0")), vectors) >= 0.95
+
+
 def test_inverted_files_give_the_footrule_distance():
     rng = np.random.default_rng(2)
     query, *stored = [rng.permutation(12)[:4].tolist() for _ in range(30)]
@@ -50,7 +58,7 @@ def test_inverted_files_give_the_footrule_distance():
 
 def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark):
     rows = table(spark, SCHEMA, [(vec_id, [0.1, 0.7, -0.3]) for vec_id in range(700)])
-    found = search(build_index(rows), rows.where("vec_id IN (0, 650)"), first_round=8, shard_rows=200)
+    found = search(build_index(rows), rows.where("vec_id IN (0, 650)"), first_depth=8, shard_rows=200)
     assert [row.vec_id for row in found.orderBy("query_id", "rank").collect()] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
 
 
