@@ -68,7 +68,7 @@ def element_json(value: Column, text: Column) -> Column:
 
     The string keeps key order and the form of numbers, but has lost the quotes of a JSON string.
     """
-    is_object = value.try_cast("map<string,variant>").isNotNull()
+    is_object = value.try_cast("struct<_ string>").isNotNull()
     return F.when(is_object, text).otherwise(F.to_json(value))
 
 

@@ -21,7 +21,7 @@ from orderloom.operators.keyed import first_per_key
 from orderloom.operators.records import MALFORMED_FLAGS
 from orderloom.operators.scoring import score_customers
 from orderloom.schemas import NESTED_ORDER_KEYS, WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
-from orderloom.session import materialize
+from orderloom.session import in_parallel, materialize
 
 COMPLEXITY_PER_PRODUCT = 2
 
@@ -139,5 +139,5 @@ def customer_facts(documents: DataFrame, orders: DataFrame, as_of: date, within:
     totals = orders.groupBy(*customer).agg(
         F.count("*").alias("total_orders"), sum_money(F.col("final_amount")).alias("total_spent")
     )
-    scored = score_customers(materialize(totals), within)
-    return scored.join(profiles, customer).select(*within, *WAREHOUSE_CUSTOMERS.names)
+    totals, profiles = in_parallel(orders.sparkSession, lambda: materialize(totals), lambda: materialize(profiles))
+    return score_customers(totals, within).join(profiles, customer).select(*within, *WAREHOUSE_CUSTOMERS.names)

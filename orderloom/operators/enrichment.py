@@ -177,10 +177,13 @@ def enrich(carts: DataFrame, users: DataFrame, products: DataFrame, within: Sequ
 
     profile = F.struct(F.col("customer_id").alias("id"), "name", "email", "city", "signup_date")
     customers = signup_dates(orders, within).join(customer_dimension(users, within), customer)
-    numbered, order_count = in_parallel(
-        carts.sparkSession, lambda: number_rows(orders, [*within, "first_seq"], "order_sequence"), orders.count
+    numbered, order_count, profiles = in_parallel(
+        carts.sparkSession,
+        lambda: number_rows(orders, [*within, "first_seq"], "order_sequence"),
+        orders.count,
+        lambda: materialize(customers.select(*customer, profile.alias("customer"))),
     )
-    headers = lookup(numbered, customers.select(*customer, profile.alias("customer")), customer)
+    headers = lookup(numbered, profiles, customer)
     baskets = _gather_baskets(lookup(lines, refused.select(*cart), cart, "left_anti"), within)
     documents = sort_by_position(baskets.join(headers, order), "order_sequence", order_count)
     return Screened(

@@ -51,14 +51,18 @@ def run_extraction(
     report = SnapshotStore(spark, raw_root, FAULTS).draft()
     with Scratch(spark) as scratch:
         chains, records = _read_collections(log.where(F.col("resource_name").isin(resources)), retry, scratch)
-        has_faults = report.quarantine(RECORDS, record_faults(records)) > 0
-        outcomes = materialize(_outcomes(log, resources, chains, report.quarantined[RECORDS].read(spark)))
+        faults = record_faults(records)
+        fault_count, outcomes = in_parallel(
+            spark,
+            lambda: report.quarantine(RECORDS, faults),
+            lambda: materialize(_outcomes(log, resources, chains, faults)),
+        )
 
         saved = outcomes.where(F.col("outcome") == SAVED)
         by_time = F.struct("extracted_at", "run_id")
         latest_runs = dict(saved.groupBy("resource_name").agg(F.max_by("run_id", by_time)).collect())
         drafts = in_parallel(spark, *(partial(_write, source, raw_root, records, saved, name) for name in latest_runs))
-    if has_faults:
+    if fault_count:
         report.publish()
     for draft, (resource, run_id) in zip(drafts, latest_runs.items()):
         draft.publish(endpoint=source.endpoint(resource), latest_run_id=run_id)

@@ -31,8 +31,9 @@ def run_shop_transformation(
     """
     as_of = as_of or today()
     paths = files.groupBy(*SHOP).agg(latest_path(source_datasets(source)).alias("file_path"))
-    chosen = select_files(files, paths).select(*SHOP, "file_path", "file_text")
-    typed = described_records(chosen, spread=True).withColumns({"seq": F.col("record_index"), **order_columns()})
+    eligible = files.where(F.col("dataset_name").isin(*source_datasets(source))).select(*SHOP, "file_path", "file_text")
+    chosen, columns = in_parallel(spark, lambda: select_files(eligible, paths), order_columns)
+    typed = described_records(chosen, spread=True).withColumns({"seq": F.col("record_index"), **columns})
     faults = document_faults(typed)
     with_evidence = typed.withColumn("record_json", F.when(any_fault(faults), F.to_json("record")))
     parsed = materialize(with_evidence.drop("record_index", "record", "record_count", "declared_count"))

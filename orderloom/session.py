@@ -17,12 +17,18 @@ from orderloom.sources.files import WorkFolder
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON and nested rows compress so well that a megabyte of shuffle is a second of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Iterations and stream batches repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Nothing reads the plan descriptions, which are otherwise formatted anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -117,7 +123,7 @@ class Scratch:
 
 
 def _saved(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    rows.write.options(**(options or {})).parquet(path)
+    rows.write.options(**_WITHOUT_MARKER, **(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

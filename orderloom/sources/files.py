@@ -30,6 +30,10 @@ class Folder:
         """Whether there is anything at this path or, given a name, an entry of that name."""
         return self._system.exists(self._child(name) if name else self._location)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._system.isFile(self._location)
+
     def names(self, suffix: str = "") -> list[str]:
         """The sorted names of the visible entries that end in ``suffix``."""
         if not self.exists():

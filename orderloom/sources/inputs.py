@@ -23,7 +23,7 @@ from orderloom.schemas import ENRICHED_ORDERS, RAW_RESOURCES
 from orderloom.session import in_parallel, materialize
 from orderloom.sources.files import Folder
 from orderloom.sources.snapshots import Snapshot, SnapshotStore
-from orderloom.sources.tables import read_checked_table, table_path
+from orderloom.sources.tables import read_checked_table, spread_if_one_file, table_path
 
 _RAW_TABLES = {"carts": "carts", "users": "shop_users", "products": "products"}
 _REQUIRED_RAW_COLUMNS = {
@@ -56,7 +56,8 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawInputs:
     def read(resource: str) -> Dataset:
         table = _RAW_TABLES[resource]
         rows = read_checked_table(spark, data_dir, table, _REQUIRED_RAW_COLUMNS[resource])
-        return Dataset(resource, table_path(data_dir, table), rows)
+        path = table_path(data_dir, table)
+        return Dataset(resource, path, spread_if_one_file(rows, path))
 
     return _each_resource(spark, read)
 

@@ -18,6 +18,8 @@ from orderloom.sources.snapshots import SnapshotStore
 
 WAREHOUSE = "warehouse"
 _LOADED_TABLES = {"warehouse_customers": "customers", "warehouse_orders": "orders"}
+# The sizes in bytes at which a Parquet file is worth sharing out, but as a rule cannot be split.
+_ONE_ROW_GROUP = range(256 << 10, 128 << 20)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,6 +47,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read(name) for name in names]
 
 
+def spread_if_one_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a table that is one small file, which would leave all work up to the first shuffle to one task."""
+    table, cores = Folder(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if table.is_file() and table.size() in _ONE_ROW_GROUP else rows
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str]) -> DataFrame:
     """Read a table, failing if it is empty or lacks a required column, which would read as all null."""
     path, rows = table_path(data_dir, name), read_table(spark, data_dir, name)
