@@ -2,25 +2,9 @@ WITH sources AS (
     SELECT shop_id, file_path, record_count
     FROM {{preferred_source_scan}}
     WHERE source_choice = 'auto' AND file_path IS NOT NULL
-), records AS (
-    SELECT shop_id, file_path, record_index, json_extract(record, '$.products[*]') AS lines
-    FROM {{file_records}} SEMI JOIN sources USING (file_path)
-), shop_documents AS (
-    SELECT shop_id, record_index AS seq, order_id, order_timestamp, shipping_cost,
-        struct_pack(id := customer_id, name := full_name, email, city, signup_date) AS customer,
-        [{
-            id: try_cast(trunc(try_cast(line ->> 'id' AS DECIMAL(38, 18))) AS BIGINT),
-            category: (line ->> 'category'),
-            price: try_cast(line ->> 'price' AS DOUBLE),
-            quantity: try_cast(trunc(try_cast(line ->> 'quantity' AS DECIMAL(38, 18))) AS BIGINT),
-            discount: try_cast(line ->> 'discount' AS DOUBLE)
-        } FOR line IN lines] AS products
-    FROM records JOIN {{parse_order_headers}} USING (file_path, record_index)
-    WHERE is_valid AND [
-        amount FOR amount IN flatten([json_extract_string(line, ['price', 'discount']) FOR line IN lines])
-        IF amount <> '' AND isfinite(try_cast(amount AS DOUBLE)) IS NOT TRUE
-    ] = []
-), shop_orders AS (
+),
+shop_documents AS {{documents_of_shop_files}},
+shop_orders AS (
     SELECT shop_id, count(*) AS order_count, sum(final_amount) AS amount FROM {{orders_of_documents}} GROUP BY shop_id
 ), shop_customers AS (
     SELECT shop_id, count(*) AS customer_count, sum(lifetime_value_score) AS score
