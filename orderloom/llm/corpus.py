@@ -64,7 +64,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Scratch]:
-    """A ``Scratch`` within which every step also gives up its shuffle files as soon as its table is written."""
-    prompt_cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with changed_settings(spark, prompt_cleanup), Scratch(spark) as scratch:
+    """A ``Scratch`` within which steps hand Python small batches, and give up their shuffle files when they end."""
+    frugal = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    with changed_settings(spark, frugal), Scratch(spark) as scratch:
         yield scratch

@@ -83,6 +83,7 @@ def write_token_files(
     in_order = ranged.sortWithinPartitions(*ROW_KEY)
     with working_space(spark) as scratch:
         shards = scratch.materialize(in_order.mapInArrow(write_shards, "file string, n_docs long, n_tokens long"))
+        per_worker.destroy()
         placed = running_sums(shards, ["file"], {"end": F.col("n_tokens")})
         write_manifest(placed.selectExpr("file", "n_docs", "n_tokens", "end - n_tokens AS start"), folder)
     return read_manifest(spark, folder)

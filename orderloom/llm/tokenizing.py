@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from orderloom.llm.arrays import binary_array, flat_bytes
 
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 500_000
 
 _LONGEST_REMEMBERED = 32
 _SPACES = " \n\t\r"
