@@ -4,23 +4,32 @@ The index has a posting for every word of the training documents. A phrase is so
 terms: their lists, moved back by each term's offset in the phrase, are intersected, and only the places
 that survive are looked up in the long lists of its other terms.
 
-Postings are partitioned by document, and two lists meet on document and position. So neither a very
-common word nor a passage that is in many documents gathers in one task.
+The index is sharded by document and stored in buckets of whole shards. Lists are intersected within their
+shard, and the surviving places travel back to it, so only the postings near one are ever shuffled.
+Neither a very common word nor a passage that is in many documents gathers in one task.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import ROW_KEY, broadcast_if_small, lower_ascii, row_key, text_or_empty, working_space
 from orderloom.operators.keyed import lookup, top_per_key
-from orderloom.session import Scratch, materialize
+from orderloom.session import Scratch, changed_settings, materialize, task_count
 
 # Every ASCII character that is no letter or digit. Listed singly, they are matched by one table lookup.
 _SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Room for a file's whole vocabulary, so that a stored posting holds a number in place of its term.
-INDEX_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20)}
+_INDEX_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20)}
+# A task fills one bucket. As long as it may open another file, it does not sort its rows by bucket first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+# Lets buckets by shard serve a join on the shard and further columns.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _LEADING_TERMS = 2
 _REGION_WORDS = 32
@@ -31,12 +40,33 @@ def _words() -> Column:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """The index: the row key, ``position`` from 0 and ``term`` of every word. Save it before searching it.
+    """The ``shard``, row key, ``position`` from 0 and ``term`` of every word. Each input partition is one shard.
 
     A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
     """
-    split = docs.select(*row_key(), "text").select(*ROW_KEY, F.posexplode(_words()).alias("position", "word"))
-    return split.select(*ROW_KEY, "position", lower_ascii(F.col("word")).alias("term"))
+    sharded = docs.select(F.spark_partition_id().alias("shard"), *row_key(), "text")
+    split = sharded.select("shard", *ROW_KEY, F.posexplode(_words()).alias("position", "word"))
+    return split.select("shard", *ROW_KEY, "position", lower_ascii(F.col("word")).alias("term"))
+
+
+def save_index(docs: DataFrame, table: str, path: str) -> DataFrame:
+    """Store the ``postings`` at ``path``, without a shuffle, as a new ``table`` that is bucketed by shard."""
+    spark = docs.sparkSession
+    buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with changed_settings(spark, _WRITE_UNSORTED):
+        postings(docs).write.bucketBy(buckets, "shard").saveAsTable(table, "parquet", path=path, **_INDEX_OPTIONS)
+    return spark.table(table)
+
+
+@contextmanager
+def temporary_index(docs: DataFrame) -> Iterator[DataFrame]:
+    """A saved index in the shared folder that lasts as long as a ``with`` block."""
+    table = f"postings_{uuid.uuid4().hex}"
+    with Scratch(docs.sparkSession) as scratch:
+        try:
+            yield save_index(docs, table, scratch.new_path())
+        finally:
+            docs.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -57,16 +87,16 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     """
     shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
     place = [*ROW_KEY, "phrase_id", "length", "start"]
-    with working_space(index.sparkSession) as scratch:
+    with working_space(index.sparkSession) as scratch, changed_settings(index.sparkSession, _JOIN_IN_PLACE):
         sized = phrases.select("phrase_id", "terms", F.size("terms").alias("length"))
         terms = scratch.materialize(sized.select("phrase_id", "length", F.posexplode("terms").alias("offset", "term")))
 
         leads = scratch.materialize(_rarest_terms(index, terms, scratch))
         lists = _postings_of(index, leads, scratch).join(broadcast_if_small(leads), "term")
         lists = lists.select("*", shifts).where("place > 1 OR shift = 0")
-        met = lists.withColumn("start", F.expr("position - offset - shift")).groupBy(*place)
+        met = lists.withColumn("start", F.expr("position - offset - shift")).groupBy("shard", *place)
         met = met.agg(F.expr("bit_count(bit_or(shiftleft(1, int(place)))) AS lists"))
-        candidates = scratch.materialize(met.where(f"lists = least(length, {_LEADING_TERMS})").select(*place))
+        candidates = scratch.materialize(met.where(f"lists = least(length, {_LEADING_TERMS})").drop("lists"))
 
         wanted = candidates.join(broadcast_if_small(terms), ["phrase_id", "length"]).select("*", shifts)
         wanted = wanted.withColumn("position", F.expr("start + offset + shift"))
@@ -94,12 +124,15 @@ def _postings_of(index: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFr
 
 
 def _postings_near(index: DataFrame, candidates: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
-    """The postings of the stretches of documents that a candidate touches, and by chance a few more."""
+    """The postings of the stretches of documents that a candidate touches, and by chance a few more.
+
+    Each bucket is read past a hash table of its own stretches, which cannot outnumber those that it stores.
+    """
     touched = f"greatest(start - {slop}, 0) DIV {_REGION_WORDS}, (start + length + {slop}) DIV {_REGION_WORDS}"
-    regions = candidates.select(*ROW_KEY, F.expr(f"explode(sequence({touched})) AS region"))
-    regions = scratch.materialize(regions.select(F.xxhash64(*ROW_KEY, "region").alias("region")).distinct())
+    regions = candidates.select("shard", *ROW_KEY, F.expr(f"explode(sequence({touched})) AS region"))
+    regions = scratch.materialize(regions.select("shard", F.xxhash64(*ROW_KEY, "region").alias("region")).distinct())
     placed = index.withColumn("region", F.xxhash64(*ROW_KEY, F.expr(f"position DIV {_REGION_WORDS}")))
-    return placed.join(broadcast_if_small(regions), "region", "left_semi").drop("region")
+    return placed.join(regions.hint("shuffle_hash"), ["shard", "region"], "left_semi").drop("shard", "region")
 
 
 def benchmark_overlap(
@@ -139,8 +172,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, min_perce
     """The figures of ``benchmark_overlap`` by row key, for the documents that have words; null where none is hit."""
     if window_words < 1 or slop < 0:
         raise ValueError("A window has at least one word, and the slop is not negative.")
-    with working_space(docs.sparkSession) as scratch:
-        index = scratch.materialize(postings(docs), INDEX_OPTIONS)
+    with working_space(docs.sparkSession) as scratch, temporary_index(docs) as index:
         windows = scratch.materialize(benchmark_windows(benchmark, window_words).distinct())
         numbered = windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
         phrases = scratch.materialize(numbered)

@@ -2,10 +2,10 @@ import re
 
 import pyarrow as pa
 
-from orderloom.llm.decontamination import benchmark_overlap, drop_contaminated, find_phrases, postings
+from orderloom.llm.decontamination import benchmark_overlap, drop_contaminated, find_phrases, temporary_index
 from orderloom.llm.queries import contamination_report
-from orderloom.session import materialize
 from tests.llm.corpora import bag, documents, lower_ascii, odd_rows, prose, sha256, stored_rows, table
+from tests.sessions import event_log
 
 SCHEMA = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
@@ -62,9 +62,24 @@ def test_short_repetitive_and_odd_items_against_odd_documents(spark, many_partit
 
 def test_slop_adds_proximity_matches_with_their_distance(spark):
     texts = ["the red rare fox", "red and rare old fox", "red a b rare fox", "red fox", "fox red"]
-    index = materialize(postings(documents(spark, list(enumerate(texts)))))
     phrases = spark.sql("SELECT 7L AS phrase_id, array('red', 'rare', 'fox') AS terms")
-    assert bag(find_phrases(index, phrases, slop=1).drop("_variant")) == [(0, 7, 1, 3, 0), (1, 7, 0, 4, 1)]
+    with temporary_index(documents(spark, list(enumerate(texts)))) as index:
+        assert bag(find_phrases(index, phrases, slop=1).drop("_variant")) == [(0, 7, 1, 3, 0), (1, 7, 0, 4, 1)]
+
+
+def test_a_search_shuffles_only_postings_near_its_candidates_and_leaves_no_table(spark, many_partitions, tmp_path):
+    rows = [(n, f"{prose(n, 5000)} red rare fox") for n in range(20)]
+    docs, tables = documents(spark, rows + rows).repartition(7), spark.catalog.listTables()
+    phrases = spark.sql("SELECT 7L AS phrase_id, array('red', 'rare', 'fox') AS terms")
+    with event_log(spark, tmp_path) as events, temporary_index(docs) as index:
+        matches = bag(find_phrases(index, phrases).select("_id", "first"))
+        written = [task["Task Metrics"]["Shuffle Write Metrics"] for task in events("TaskEnd")]
+        plans = [query["physicalPlanDescription"] for query in events("SQLExecutionStart")]
+    assert matches == bag((n, 5000) for n, _ in rows)
+    assert sum(task["Shuffle Records Written"] for task in written) < 40 * 5000 / 50
+    indexing = [plan for plan in plans if "SPARK_PARTITION_ID" in plan]
+    assert indexing and not any("Sort " in plan for plan in indexing)
+    assert spark.catalog.listTables() == tables
 
 
 def test_only_contaminated_rows_are_dropped(spark):
