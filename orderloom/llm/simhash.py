@@ -4,14 +4,16 @@ Fingerprints are cut into segments, with one table for each. Two that differ in
 few within some segment, so every fingerprint looks up a small Hamming ball around each of its segments
 and verifies the complete distance to what it finds. No link is missed.
 
-Equal fingerprints are searched once, crowded table entries are split into tiles, and a task reduces
-the links that it finds to a spanning forest before they leave it.
+Equal fingerprints are searched once. A crowded table entry is split into cells by the bits outside its
+segment, and a lookup visits only a Hamming ball of those cells: a share that falls as the crowd grows.
+A task reduces the links that it finds to a spanning forest before they leave it.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -20,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import (
@@ -38,8 +40,9 @@ from orderloom.session import Scratch, materialize
 
 BITS = 64
 HASH_SEED = 42
-TILE_SIZE = 128
+CELL_SIZE = 128
 
+_TILE_SIZE = 512
 _BLOCK_BYTES = 1 << 20
 _FOREST_LINKS = 1 << 18
 
@@ -56,6 +59,13 @@ class Segment(NamedTuple):
         flips = (bits for size in range(self.radius + 1) for bits in combinations(range(self.width), size))
         return [sum(1 << bit for bit in bits) for bits in flips]
 
+    def cut(self, prints: Column) -> Column:
+        """A struct of the segment's ``value`` and the ``rest``: all other bits, with the gap closed."""
+        value = F.shiftrightunsigned(prints, self.shift).bitwiseAND(_low_bits(self.width))
+        below = prints.bitwiseAND(_low_bits(self.shift))
+        above = F.shiftrightunsigned(prints, self.width).bitwiseAND(~_low_bits(self.shift))
+        return F.struct(value.alias("value"), above.bitwiseOR(below).alias("rest"))
+
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Every row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it is linked with.
@@ -149,25 +159,56 @@ def choose_segments(fingerprints: int, max_distance: int) -> list[Segment]:
     return min((cut_segments(count, max_distance) for count in range(1, max_distance // 2 + 2)), key=work)
 
 
-def spanning_links(prints: DataFrame, segments: list[Segment], max_distance: int, scratch: Scratch) -> DataFrame:
+def spanning_links(
+    prints: DataFrame, segments: list[Segment], max_distance: int, scratch: Scratch, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """Pairs of distinct ``fingerprint`` values that connect just what all pairs within ``max_distance`` connect."""
-    values = [F.shiftrightunsigned("fingerprint", shift).bitwiseAND(_low_bits(width)) for shift, width, _ in segments]
-    key = ["segment", "value"]
-    entries = prints.select("fingerprint", F.posexplode(F.array(*values)).alias(*key))
-    sizes = entries.groupBy(*key).agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
-    crowded = broadcast_if_small(scratch.materialize(sizes.where("tiles > 1")))
+    fetched = table_matches(prints, segments, max_distance, scratch, cell_size)
+    return fetched.mapInArrow(partial(_verify, max_distance=max_distance), "high long, low long")
 
-    tiled = entries.join(crowded, key, "left").withColumn("tile", F.expr("pmod(xxhash64(fingerprint), nvl(tiles, 1))"))
-    table = tiled.groupBy(*key, "tile").agg(F.collect_list("fingerprint").alias("matches"))
+
+def table_matches(
+    prints: DataFrame, segments: list[Segment], max_distance: int, scratch: Scratch, cell_size: int = CELL_SIZE
+) -> DataFrame:
+    """Each ``fingerprint`` with short lists of unverified ``matches``. Of two within the distance, one lists the other.
+
+    An entry is split into as many cells, a power of two, as hold at least ``cell_size`` fingerprints on average.
+    """
+    key, cell = ["segment", "value"], ["segment", "value", "cell"]
+    cuts = F.posexplode(F.array(*(segment.cut(F.col("fingerprint")) for segment in segments))).alias("segment", "cut")
+    entries = prints.select("fingerprint", cuts).select("fingerprint", "segment", "cut.*")
+    sizes = entries.groupBy(*key).agg(F.floor(F.log2(F.count("*") / cell_size)).cast("int").alias("cell_bits"))
+    crowded = scratch.materialize(sizes.where("cell_bits > 0"))
+    most_bits = crowded.agg(F.max("cell_bits")).first()[0] or 0
+    crowded = broadcast_if_small(crowded)
+
+    tile = F.floor(F.row_number().over(Window.partitionBy(*cell).orderBy("fingerprint")) / _TILE_SIZE)
+    tiled = entries.join(crowded, key, "left").withColumn("cell", _cell()).withColumn("tile", tile)
+    table = tiled.groupBy(*cell, "tile").agg(F.collect_list("fingerprint").alias("matches"))
 
     balls = F.array(*(F.lit(np.array(segment.ball(), np.uint64).view(np.int64)) for segment in segments))
     flipped = entries.withColumn("flip", F.explode(F.get(balls, "segment")))
-    # Balls are symmetric, so only the one with the higher segment of a pair has to look for the other.
-    probes = flipped.where("value ^ flip <= value").selectExpr("fingerprint", "segment", "value ^ flip AS value")
-    probes = probes.join(crowded, key, "left").withColumn("tile", F.expr("explode(sequence(0L, nvl(tiles, 1) - 1))"))
-
-    fetched = lookup(probes, table, [*key, "tile"], "inner").select("fingerprint", "matches")
-    return fetched.mapInArrow(partial(_verify, max_distance=max_distance), "high long, low long")
+    # Balls are symmetric, so of a pair only the one in the higher entry, or else cell, has to look for the other.
+    probes = flipped.where("value ^ flip <= value").withColumn("value", F.expr("value ^ flip"))
+    probes = probes.join(crowded, key, "left").withColumn("cell", _cell())
+    probes = probes.withColumn("step", F.explode(_cell_ball(most_bits, max_distance)))
+    probes = probes.where(f"bit_count(flip) + bit_count(step) <= {max_distance} AND (flip != 0 OR cell ^ step <= cell)")
+    probes = probes.selectExpr("fingerprint", *key, "cell ^ step AS cell")
+    return lookup(probes, table, cell, "inner").select("fingerprint", "matches")
+
+
+def _cell() -> Column:
+    """The ``rest`` folded onto ``cell_bits`` bits by XOR. Each of its bits lands on one, so no distance grows."""
+    shifts = f"sequence(0, {BITS - 1}, cell_bits)"
+    folded = f"aggregate({shifts}, 0L, (folded, shift) -> folded ^ shiftrightunsigned(rest, shift))"
+    return F.expr(f"nvl({folded} & (shiftleft(1L, cell_bits) - 1), 0L)")
+
+
+def _cell_ball(most_bits: int, radius: int) -> Column:
+    """The masks that flip at most ``radius`` of a row's ``cell_bits``. In sorted order, narrower balls come first."""
+    masks = sorted(Segment(0, most_bits, radius).ball())
+    sizes = F.lit([bisect_left(masks, 1 << bits) for bits in range(most_bits + 1)])
+    return F.slice(F.lit(np.array(masks)), 1, F.get(sizes, F.zeroifnull("cell_bits")))
 
 
 def _low_bits(width: int) -> int:

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -64,8 +65,10 @@ def test_near_copies_and_odd_rows(spark, many_partitions):
     assert bag((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == brute_force(rows)
 
 
-@pytest.mark.parametrize(("segments", "distance"), [(1, 1), (2, 4), (3, 4), (5, 4), (3, 7)])
-def test_every_cut_connects_what_all_pairs_connect_also_in_a_crowd(spark, segments, distance):
+@pytest.mark.parametrize(
+    ("segments", "distance", "cell_size"), [(1, 1, 128), (2, 4, 128), (3, 4, 128), (5, 4, 128), (3, 7, 128), (3, 4, 1)]
+)
+def test_every_cut_connects_what_all_pairs_connect_also_in_a_crowd(spark, segments, distance, cell_size):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(40)] + [2**63 + 1] * 120
     flipped = (
@@ -74,11 +77,30 @@ def test_every_cut_connects_what_all_pairs_connect_also_in_a_crowd(spark, segmen
     prints = {value - 2**63 for value in flipped}
     with Scratch(spark) as scratch:
         stored = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
-        links = bag(simhash.spanning_links(stored, simhash.cut_segments(segments, distance), distance, scratch))
+        cut = simhash.cut_segments(segments, distance)
+        links = bag(simhash.spanning_links(stored, cut, distance, scratch, cell_size))
     assert roots(prints, links) == roots(prints, close_pairs(prints, distance))
     assert len(links) < 8 * len(prints)
 
 
+@pytest.mark.parametrize("shared", range(3))
+def test_a_crowded_entry_gives_every_close_pair_without_comparing_all(spark, shared):
+    rng, segments = random.Random(shared), simhash.cut_segments(3, 4)
+    shift, width, _ = segments[shared]
+    free_bits = [bit for bit in range(64) if not shift <= bit < shift + width]
+    crowd = [sum(rng.getrandbits(1) << bit for bit in free_bits) for _ in range(2100)]
+    variations = [own ^ sum(1 << bit for bit in rng.sample(range(64), 4)) for own in crowd[:500]]
+    prints = {value - 2**63 for value in crowd + variations}
+    with Scratch(spark) as scratch:
+        stored = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
+        fetched = simhash.table_matches(stored, segments, 4, scratch, cell_size=1)
+        pairs = fetched.selectExpr("fingerprint AS a", "explode(matches) AS b")
+        close = "collect_set(if(bit_count(a ^ b) BETWEEN 1 AND 4, struct(least(a, b), greatest(a, b)), NULL))"
+        compared, found = pairs.selectExpr("count(*)", close).first()
+    assert set(map(tuple, found)) == set(close_pairs(prints))
+    assert compared < math.comb(len(prints), 2) / 3
+
+
 def test_more_fingerprints_get_wider_segments():
     assert simhash.choose_segments(10**5, 4) == [(0, 22, 1), (22, 21, 1), (43, 21, 0)]
     assert simhash.choose_segments(10**10, 4) == [(0, 32, 2), (32, 32, 1)]
