@@ -117,13 +117,13 @@ class Scratch:
         """An unused path that goes with the block."""
         return f"{self._folder.path}/{next(self._numbers)}"
 
-    def materialize(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-        """Compute ``rows`` once, as ``materialize`` does. ``options`` are for the Parquet writer."""
-        return _saved(rows, self.new_path(), options)
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as ``materialize`` does."""
+        return _saved(rows, self.new_path())
 
 
-def _saved(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    rows.write.options(**_WITHOUT_MARKER, **(options or {})).parquet(path)
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_WITHOUT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
