@@ -31,7 +31,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
+) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one training example per conversation.
 
     The result has ``conv_id``, ``n_messages``, the formatted ``text``, and the same text cut into ``segments``
@@ -39,23 +41,30 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
 
     A null text or role is empty, and roles are percent-encoded. A null turn comes last; equal turns go by
     role, then text. Repeated rows are repeated turns, and the rows without a ``conv_id`` are one conversation.
-    Other columns are ignored, and no rows give no rows. An example is one row, so it has to fit in a task.
+    Other columns are ignored, and no rows give no rows.
+
+    An example is one row, so it has to fit in a task. ``turns_per_part`` spreads a conversation that does not:
+    each range of so many turn numbers is then an example of its own, numbered in ``part``. Null turns are part null.
     """
+    if turns_per_part is not None and turns_per_part < 1:
+        raise ValueError("A part has at least one turn.")
+    part = {"part": F.expr(f"bigint(turn) DIV {turns_per_part}")} if turns_per_part else {}
+    key = ["conv_id", *part]
     turn = F.struct(
         F.col("turn").isNull().alias("is_unplaced"),
         F.col("turn").cast("long").alias("turn"),
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    merged = ordered.select("conv_id", _messages(F.col("turns")).alias("messages"))
+    ordered = turns.withColumns(part).groupBy(*key).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    merged = ordered.select(*key, _messages(F.col("turns")).alias("messages"))
     messages = F.col("messages")
     rendered = merged.select(
-        "conv_id",
+        *key,
         F.size(F.filter(messages, lambda _, at: ~_continues(messages, at))).cast("long").alias("n_messages"),
         _segments(messages, loss_roles).alias("segments"),
     )
-    return rendered.select("conv_id", "n_messages", F.array_join("segments.text", "").alias("text"), "segments")
+    return rendered.select(*key, "n_messages", F.array_join("segments.text", "").alias("text"), "segments")
 
 
 def _messages(turns: Column) -> Column:

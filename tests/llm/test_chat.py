@@ -3,7 +3,7 @@ from itertools import groupby
 
 import pyarrow as pa
 
-from orderloom.llm.chat import format_conversations, read_back
+from orderloom.llm.chat import format_conversations, parse_turns, read_back
 from orderloom.llm.queries import corpus_table
 from tests.llm.corpora import bag, prose, sha256, stored_rows, table
 
@@ -64,6 +64,14 @@ def test_runs_merge_across_the_folds_of_a_long_conversation(spark):
     assert round_trip(table(spark, SCHEMA, rows)) == digests(rows)
 
 
+def test_the_parts_of_a_conversation_hold_all_its_turns(spark):
+    rows = [(1, turn, "user" if turn in (0, 5) else "assistant", f"made-up turn {turn}") for turn in (*range(10), None)]
+    parts = format_conversations(table(spark, SCHEMA, rows), turns_per_part=4)
+    held = {part: list(map(tuple, own)) for part, own in parts.select("part", parse_turns(parts.text)).collect()}
+    turns = [row[2:] for row in rows]
+    assert held == {0: turns[:4], 1: turns[4:8], 2: turns[8:10], None: turns[10:]}
+
+
 def test_stored_conversations_are_read_back_exactly(spark, corpus_dir):
     turns = corpus_table(spark, str(corpus_dir), "conversations")
     assert round_trip(turns) == digests(stored_rows(corpus_dir, "conversations", *SCHEMA.names))
