@@ -51,12 +51,8 @@ def run_extraction(
     report = SnapshotStore(spark, raw_root, FAULTS).draft()
     with Scratch(spark) as scratch:
         chains, records = _read_collections(log.where(F.col("resource_name").isin(resources)), retry, scratch)
-        faults = record_faults(records)
-        fault_count, outcomes = in_parallel(
-            spark,
-            lambda: report.quarantine(RECORDS, faults),
-            lambda: materialize(_outcomes(log, resources, chains, faults)),
-        )
+        fault_count = report.quarantine(RECORDS, record_faults(records))
+        outcomes = materialize(_outcomes(log, resources, chains, report.quarantined[RECORDS].read(spark)))
 
         saved = outcomes.where(F.col("outcome") == SAVED)
         by_time = F.struct("extracted_at", "run_id")
