@@ -1,12 +1,14 @@
 """Files in formats of their own that tasks write to, and read from, a shared folder.
 
 A task may run twice or die halfway. Each attempt therefore writes under names of its own and shows a
-file only when it is complete. A manifest, which Spark commits once, names the files that count.
+file only when it is complete. A manifest names the files that count, and is itself named by one small
+file that is claimed last and only once. A job that fails before that can run again in the same folder.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,13 +17,19 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.errors import ConcurrentWriteError, InvalidInputError
+from orderloom.sources.files import Folder
+
+_PUBLISHED = "PUBLISHED"
 _BUFFER_BYTES = 1 << 20
 
 
 def part_name(number: int, suffix: str) -> str:
-    """A name for this attempt's ``number``-th file. Names sort by partition, then by number."""
-    task = TaskContext.get()
-    return f"part-{task.partitionId():08d}-{number:06d}-{task.taskAttemptId()}{suffix}"
+    """A name for this attempt's ``number``-th file. Names sort by partition, then by number.
+
+    The rest is random, since Spark's attempt ids repeat from one application to the next.
+    """
+    return f"part-{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}{suffix}"
 
 
 @contextmanager
@@ -47,14 +55,28 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
+def unpublished_folder(spark: SparkSession, folder: str) -> str:
+    """The full path of a folder to write to. One that is published already is refused."""
+    target = Folder(spark, folder)
+    if target.exists(_PUBLISHED):
+        raise ConcurrentWriteError(f"{target.path} is published already. Choose a new folder.")
+    return target.path
+
+
 def write_manifest(files: DataFrame, folder: str) -> None:
-    """Publish a folder's files. Fails if the folder has been published before."""
-    files.write.parquet(f"{folder}/manifest")
+    """Publish a folder's files, all or none. Of two writers, the later one fails and changes nothing that is read."""
+    target, name = Folder(files.sparkSession, folder), f"manifest-{uuid.uuid4().hex}"
+    files.write.parquet(f"{target.path}/{name}")
+    if not target.publish_text(_PUBLISHED, name):
+        raise ConcurrentWriteError(f"Another writer published {target.path} first.")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each published file of a folder."""
-    return spark.read.parquet(f"{folder}/manifest")
+    source = Folder(spark, folder)
+    if not source.exists(_PUBLISHED):
+        raise InvalidInputError(f"No job has finished writing {source.path}.")
+    return spark.read.parquet(f"{source.path}/{source.read_text(_PUBLISHED)}")
 
 
 def one_task_each(files: DataFrame, column: str) -> DataFrame:

@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import bounds_of, portions, small_batches
 from orderloom.llm.corpus import ROW_KEY, row_key, text_bytes, working_space
 from orderloom.llm.pfor import BLOCK_SIZE, pack, unpack
-from orderloom.llm.task_files import create_file, one_task_each, open_file, part_name, read_manifest, write_manifest
+from orderloom.llm.task_files import (
+    create_file,
+    one_task_each,
+    open_file,
+    part_name,
+    read_manifest,
+    unpublished_folder,
+    write_manifest,
+)
 from orderloom.llm.tokenizing import TextEncoder
 from orderloom.operators.ordering import running_sums
 from orderloom.sources.files import Folder
@@ -52,7 +60,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and write the ids in the order of ``doc_id``. Returns the manifest.
 
-    ``folder`` is one that all executors share. ``tokenizer_file`` is a JSON file of the tokenizers library,
+    ``folder`` is an unpublished one that all executors share. ``tokenizer_file`` is JSON of the tokenizers library,
     which only this process has to see. Each block is packed at the width of its ``percentile``. A shard
     ends with a document, soon after ``shard_tokens`` ids. Special tokens that are spelled out in a text
     get their ids, unless ``special_strings_as_text`` is set.
@@ -63,7 +71,7 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("The percentile lies above 0 and up to 100.")
     spark = docs.sparkSession
-    folder = Folder(spark, folder).path
+    folder = unpublished_folder(spark, folder)
     encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), special_strings_as_text)
     # A worker keeps a broadcast value between tasks, and with it this slot for its warmed-up encoder.
     per_worker = spark.sparkContext.broadcast({})

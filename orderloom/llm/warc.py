@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import flat_bytes, small_batches
 from orderloom.llm.corpus import broadcast_if_small, text_bytes, working_space
-from orderloom.llm.task_files import create_file, one_task_each, open_file, part_name, read_manifest, write_manifest
+from orderloom.llm.task_files import (
+    create_file,
+    one_task_each,
+    open_file,
+    part_name,
+    read_manifest,
+    unpublished_folder,
+    write_manifest,
+)
 from orderloom.sources.files import Folder
 
 INDEX_SUFFIX = ".idx"
@@ -54,7 +62,7 @@ def write_archives(
     columns are ignored. No rows give no archives.
     """
     spark = pages.sparkSession
-    folder = Folder(spark, folder).path
+    folder = unpublished_folder(spark, folder)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     typed = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html").alias("payload")
@@ -134,7 +142,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     by name. Returns each new archive's ``path``, its ``source``, and its ``n_records`` and ``index_bytes``.
     """
     spark = archives.sparkSession
-    folder = Folder(spark, folder).path
+    folder = unpublished_folder(spark, folder)
 
     def normalise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, source in enumerate(chain.from_iterable(batch["path"].to_pylist() for batch in batches)):
