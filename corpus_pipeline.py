@@ -16,6 +16,7 @@ from orderloom.llm.language import drop_unidentified, fit_languages
 from orderloom.llm.mixing import mix_documents
 from orderloom.llm.queries import MIX_RECIPE, corpus_table, export_tokens
 from orderloom.llm.simhash import drop_near_duplicates
+from orderloom.llm.task_files import unpublished_folder
 from orderloom.session import Scratch, build_session
 
 
@@ -56,8 +57,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``. Each hands its rows on as Parquet in the shared folder.
 
-    The token shards go to ``folder``, or else to a new one in the shared folder.
+    The token shards go to ``folder``, or else to a new one in the shared folder. A folder that is
+    published already is refused before the first stage starts.
     """
+    folder = folder and unpublished_folder(spark, folder)
     *selections, (_, output) = STAGES
     docs = corpus_table(spark, sf_dir, "documents")
     with ExitStack() as handed_over:
