@@ -50,7 +50,8 @@ def odd_rows() -> list[tuple]:
 def table(spark: SparkSession, schema: pa.Schema, rows: list[tuple]) -> DataFrame:
     """The rows, filled up with nulls, and beside them extra columns with clashing names."""
     columns = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(columns).select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+    extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in schema.names)
+    return spark.createDataFrame(columns).select("*", *extras)
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from orderloom.errors import ConcurrentWriteError
+from orderloom.llm.task_files import write_manifest
 from orderloom.session import materialize
 from tests.llm.corpora import documents, prose
 
@@ -36,6 +38,12 @@ def test_the_run_ends_in_one_gapless_stream_of_ids(spark, data_root):
     assert all(a.start + a.n_tokens == b.start and a.doc_id <= b.doc_id for a, b in zip(stored, stored[1:]))
 
 
+def test_a_published_output_is_refused_before_any_input_is_read(spark, tmp_path):
+    write_manifest(spark.sql("SELECT 'earlier' AS file"), str(tmp_path))
+    with pytest.raises(ConcurrentWriteError, match="published already"):
+        corpus_pipeline.run(spark, str(tmp_path / "absent"), str(tmp_path))
+
+
 def test_no_documents_give_no_rows(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
