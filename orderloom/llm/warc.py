@@ -33,12 +33,17 @@ from orderloom.llm.task_files import (
     unpublished_folder,
     write_manifest,
 )
+from orderloom.operators.keyed import lookup
+from orderloom.session import materialize
 from orderloom.sources.files import Folder
 
 INDEX_SUFFIX = ".idx"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _LINE_END, _BLANK_LINE = "\r\n", b"\r\n\r\n"
+_EMPTY_LINES = (b"\r\n", b"\n")
+_FOLD = re.compile(r"\n[ \t]+")
+_VERSION_LINE_BYTES = 32
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _BYTES_AT_ONCE = 1 << 20
 
@@ -167,8 +172,8 @@ def _rewrite_records(source: BinaryIO, target: pa.NativeFile, index: pa.NativeFi
     n_records = 0
     while head := _read_head(source):
         fields, offset, deflater = _fields(head), target.tell(), zlib.compressobj(level, wbits=_GZIP_FRAMING)
-        if not head.startswith(b"WARC/") or not fields.get("content-length", "").isdigit():
-            raise ValueError(f"record {n_records} has no WARC header with a length")
+        if not fields.get("content-length", "").isdigit():
+            raise ValueError(f"record {n_records} states no length")
         target.write(deflater.compress(head))
         remaining = int(fields["content-length"])
         while remaining:
@@ -191,21 +196,29 @@ def _rewrite_records(source: BinaryIO, target: pa.NativeFile, index: pa.NativeFi
 
 
 def _read_head(source: BinaryIO) -> bytes:
-    """The next record's header with the blank line after it; nothing at the end of the archive."""
-    lines = []
-    while line := source.readline():
-        if line not in (b"\r\n", b"\n"):
-            lines.append(line)
-        elif lines:
-            return b"".join(lines) + line
-    if lines:
-        raise ValueError("the last header is cut short")
-    return b""
+    """The next record's header with the blank line after it; nothing at the end of the archive.
+
+    The version line is judged first, so that a file of another kind is not taken in whole as one endless header.
+    """
+    version = source.readline(_VERSION_LINE_BYTES)
+    while version in _EMPTY_LINES:
+        version = source.readline(_VERSION_LINE_BYTES)
+    if not version:
+        return b""
+    if not (version.startswith(b"WARC/") and version.endswith(b"\n")):
+        raise ValueError(f"a record starts with {version!r} instead of a version line")
+    lines = [version]
+    while lines[-1] not in _EMPTY_LINES:
+        lines.append(source.readline())
+        if not lines[-1]:
+            raise ValueError("the last header is cut short")
+    return b"".join(lines)
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    """The fields after a header's first line, by their names in lower case."""
-    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    """The fields after a header's first line, by their names in lower case. An indented line continues a value."""
+    unfolded = _FOLD.sub(" ", head.decode(errors="replace").replace(_LINE_END, "\n"))
+    pairs = (line.partition(":") for line in unfolded.split("\n")[1:])
     return {name.lower(): value.strip(" \t\r") for name, colon, value in pairs if colon}
 
 
@@ -265,6 +278,21 @@ def _split_head(message: bytes) -> tuple[bytes, bytes]:
     return (message[: gap.start()], message[gap.end() :]) if gap else (message, b"")
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The same records, but each revisit has the ``payload`` of a response with its digest, or null without one.
+
+    Of the responses, only those that are revisited are grouped, and equal ones are reduced before their shuffle.
+    """
+    kind, digest = F.col("fields")["warc-type"], F.col("fields")["warc-payload-digest"]
+    is_revisit = kind.eqNullSafe("revisit")
+    revisits = materialize(records.where(is_revisit).drop("payload").withColumn("digest", digest))
+    wanted = broadcast_if_small(materialize(revisits.select("digest").dropna().distinct()))
+    responses = records.where(kind == "response").select(digest.alias("digest"), "payload")
+    payloads = lookup(responses, wanted, ["digest"], "left_semi").groupBy("digest")
+    resolved = lookup(revisits, payloads.agg(F.min("payload").alias("payload")), ["digest"])
+    return records.where(~is_revisit).unionByName(resolved.drop("digest"))
+
+
 def archived_pages(records: DataFrame) -> DataFrame:
     """The ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` of page records.
 

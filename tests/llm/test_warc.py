@@ -1,4 +1,5 @@
 import gzip
+import io
 import json
 from pathlib import Path
 
@@ -61,6 +62,8 @@ def test_odd_pages_survive_writing_normalising_and_reading(spark, many_partition
     indexed = warc.normalise_archives(streams, str(tmp_path / "b"))
     records = warc.read_records(indexed, index_bytes_per_task=997)
     assert bag(warc.archived_pages(records)) == expected_pages(rows)
+    restored = warc.resolve_revisits(records).selectExpr("bigint(fields['page-id'])", "string(payload)")
+    assert bag(restored) == bag((page_id, html or "") for page_id, _, html in rows)
 
     archives = indexed.collect()
     assert len(archives) == 2
@@ -95,6 +98,36 @@ def test_a_damaged_archive_fails_by_name_and_publishes_nothing(spark, tmp_path,
     assert not list((tmp_path / "normalised").glob("part-*"))
 
 
+@pytest.mark.parametrize("line_end", [b"", b"\n"])
+def test_a_file_of_another_kind_is_refused_by_its_first_bytes(line_end):
+    source = io.BytesIO((b'{"text": "made up"}' + line_end) * 100_000)
+    with pytest.raises(ValueError, match="version line"):
+        warc._read_head(source)
+    assert source.tell() < 100
+
+
+def test_folded_header_lines_continue_their_field():
+    # A made-up record whose folded value looks like a field.
+    head = b"WARC/1.0\r\nWARC-Type:\r\n\tresource\r\nNote: see\r\n  also: this\r\nContent-Length:\r\n 2\r\n"
+    member = gzip.compress(head + b"\r\nok\r\n\r\n")
+    fetched = warc.fetch_record(pa.BufferReader(member), 0, len(member))
+    assert fetched["fields"] == {"warc-type": "resource", "note": "see also: this", "content-length": "2"}
+    assert fetched["payload"] == b"ok"
+
+
+def test_a_revisit_without_its_response_has_no_payload(spark):
+    rows = [
+        (1, {"warc-type": "response"}, b"undigested"),
+        (2, {"warc-type": "revisit"}, b""),
+        (3, {"warc-type": "revisit", "warc-payload-digest": "elsewhere"}, b""),
+        (4, {}, b"untyped"),
+    ]
+    schema = pa.schema({"offset": pa.int64(), "fields": pa.map_(pa.string(), pa.string()), "payload": pa.binary()})
+    records = table(spark, schema, rows).select(*schema.names)
+    resolved = warc.resolve_revisits(records).drop("fields")
+    assert bag(resolved) == [(1, b"undigested"), (2, None), (3, None), (4, b"untyped")]
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     streams = warc.write_archives(table(spark, SCHEMA, []), str(tmp_path / "a"))
     assert warc.read_records(warc.normalise_archives(streams, str(tmp_path / "b"))).count() == 0
