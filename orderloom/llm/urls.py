@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame | None = None, threshold: float = 0.5
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, seeds: DataFrame | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Allow or block every row of ``page_id``, ``url`` and ``html``.
 
@@ -45,6 +45,10 @@ def judge_pages(
     ``trust`` and ``distrust``. The longest fitting rule decides, and of equally long ones a blocking one.
     Any other page is blocked if its host's distrust reaches ``threshold`` and exceeds its trust.
 
+    A few ``rules`` are given as a list, and are tested while the pages are read. A blocklist of any size is
+    given as a table with the fields of ``Rule``, and is joined. In it, a null path is empty, the case of a
+    host does not matter, and a rule without a host is ignored.
+
     A host is a seed with the shares of its pages that the rules allow and block. ``seeds`` adds to these a
     list of any size, as in ``propagate``. Edges are the pages' links to other hosts, but for those marked
     ``nofollow``, and one from each domain to its subdomains.
@@ -60,7 +64,10 @@ def judge_pages(
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         F.array_distinct(F.regexp_extract_all(text_or_empty("html"), F.lit(_LINKED_HOST))).alias("linked"),
     )
-    ruled = materialize(parsed.withColumn("fit", _longest_fit(rules, F.col("host"), F.col("path"))))
+    if isinstance(rules, DataFrame):
+        ruled = _join_longest_fit(parsed, rules)
+    else:
+        ruled = materialize(parsed.withColumn("fit", _longest_fit(rules, F.col("host"), F.col("path"))))
     hosted = ruled.where("host != ''")
     shares = hosted.groupBy("host").agg(
         (F.count_if(F.col("fit.verdict") == ALLOW) / F.count("*")).alias("trust"),
@@ -77,13 +84,49 @@ def _longest_fit(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """A struct of the deciding ``rule`` and its ``verdict``, or null."""
     fit = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule)):
-        if rule.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {rule.verdict}.")
+        _require_verdict(rule.verdict)
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         fit = fit.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
     return fit
 
 
+def _join_longest_fit(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The saved pages with the ``fit`` that ``_longest_fit`` would give them, found by equality joins.
+
+    A URL asks each of its domains which lengths its rules' paths have, and looks up its own path cut to
+    these. A domain with a million rules thus costs a URL no more lookups than its path has characters.
+    """
+    rule, url = ["domain", "prefix"], ["host", "path"]
+    stated = rules.select(lower_ascii(text_or_empty("host")), text_or_empty("path"), text_or_empty("verdict"))
+    stated = stated.toDF(*rule, "verdict").where("domain != ''")
+    with working_space(pages.sparkSession) as scratch:
+        stated = scratch.materialize(stated.distinct())
+        unknown = F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))
+        verdict, most_labels = stated.agg(F.coalesce(F.min(unknown), F.lit(ALLOW)), F.max(_labels("domain"))).first()
+        _require_verdict(verdict)
+
+        pages = scratch.materialize(pages)
+        depths = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(most_labels or 1)))
+        asking = pages.select(*url).distinct().withColumn("depth", F.explode(depths))
+        asking = asking.selectExpr(*url, "substring_index(host, '.', -depth) AS domain")
+        lengths = stated.select("domain", F.length("prefix").alias("cut")).distinct()
+        asking = lookup(asking, lengths, ["domain"], "inner").where("cut <= length(path)")
+        fitting = lookup(asking.withColumn("prefix", F.left("path", "cut")), stated, rule, "inner")
+        fit = "struct(concat(domain, prefix) AS rule, verdict)"
+        precedence = f"struct(-length(domain) - cut, verdict != '{BLOCK}', domain)"
+        fits = fitting.groupBy(*url).agg(F.expr(f"min_by({fit}, {precedence}) AS fit"))
+        return materialize(lookup(pages, fits, url))
+
+
+def _labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
+def _require_verdict(verdict: str) -> None:
+    if verdict not in (ALLOW, BLOCK):
+        raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {verdict!r}.")
+
+
 def _host_edges(pages: DataFrame) -> DataFrame:
     links = pages.select("host", F.explode("linked").alias("target")).select("host", lower_ascii(F.col("target")))
     subdomains = pages.select(F.regexp_extract("host", _PARENT_DOMAIN, 1).alias("parent"), "host").where("parent != ''")

@@ -10,6 +10,7 @@ from orderloom.llm.urls import ALLOW, BLOCK, Rule, judge_pages, propagate
 from tests.llm.corpora import bag, lower_ascii, stored_rows, table
 
 SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+RULE_SCHEMA = pa.schema(dict.fromkeys(Rule._fields, pa.string()))
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -30,6 +31,40 @@ def test_the_longest_fitting_rule_decides(spark):
     assert bag(judge_pages(pages, URL_RULES).drop("trust", "distrust")) == bag((case[0], *case[2:]) for case in cases)
 
 
+def test_a_table_of_rules_decides_as_the_same_list_does(spark, many_partitions):
+    # Made-up hosts and paths from so few letters that rules overlap, tie and contradict each other.
+    rng = random.Random(3)
+
+    def host(most_labels: int) -> str:
+        return ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, most_labels)))
+
+    def path(longest: int) -> str:
+        return f"/{''.join(rng.choices('x🙂/', k=longest))}"[: rng.randint(0, longest)]
+
+    rules = [Rule(rng.choice([ALLOW, BLOCK]), host(3), path(4)) for _ in range(40)]
+    rules += [Rule(ALLOW, "tie.test"), Rule(BLOCK, "tie.test"), Rule(BLOCK, "upper.test")]
+    urls = [f"http://{host(4)}{path(6)}" for _ in range(400)]
+    urls += [None, "", "http://tie.test", "http://upper.test/", "http://unruled/", f"http://{'a.' * 50_000}b/x"]
+    pages = table(spark, SCHEMA, [*enumerate(urls), (None, urls[0]), (0, urls[0])])
+    stated = table(spark, RULE_SCHEMA, [*rules[:-1], rules[0], (BLOCK, "UPPER.test", None), (BLOCK, None, "")])
+    listed, joined = (bag(judge_pages(pages, given).drop("trust", "distrust")) for given in (rules, stated))
+    assert joined == listed
+    assert len({rule for *_, rule, _ in listed}) > 15
+
+
+def test_a_blocklist_with_very_many_rules_for_one_host(spark):
+    rules = spark.range(100_000).selectExpr("'block'", "'blogs.test'", "concat('/', id, '/')").toDF(*Rule._fields)
+    pages = table(spark, SCHEMA, [(n, f"http://www.blogs.test/{n}/post") for n in (-1, 99_999, 100_000)])
+    judged = judge_pages(pages, rules).select("page_id", "rule", "verdict")
+    assert bag(judged) == bag([(-1, None, ALLOW), (99_999, "blogs.test/99999/", BLOCK), (100_000, None, ALLOW)])
+
+
+def test_a_rule_without_a_known_verdict_is_refused(spark):
+    for rules in ([Rule("deny", "a.test")], table(spark, RULE_SCHEMA, [(ALLOW, "b.test"), (None, "a.test")])):
+        with pytest.raises(ValueError, match="allow or block"):
+            judge_pages(table(spark, SCHEMA, []), rules)
+
+
 def test_stored_pages(spark, corpus_dir):
     ruled, expected = [], []
     for page_id, url in stored_rows(corpus_dir, "pages", "page_id", "url"):
@@ -87,3 +122,4 @@ def test_a_table_of_seeds_blocks_hosts_without_any_rule(spark):
 
 def test_no_pages_give_no_rows(spark):
     assert judge_pages(table(spark, SCHEMA, []), URL_RULES).count() == 0
+    assert judge_pages(table(spark, SCHEMA, []), table(spark, RULE_SCHEMA, [])).count() == 0
