@@ -30,13 +30,13 @@ _COPIES_PER_RUN = 256
 class Recipe:
     """What a mix aims for.
 
-    ``weights`` maps sources to weights, with 0 for those not named; a sequence is dealt to the sources in
-    the order of their names, repeating. The mix has ``volume`` times the words of the corpus, and holds no
-    document more than ``max_copies`` times. Inclusion probabilities are proportional to a document's size
-    to the power ``size_exponent``: 0 treats all alike, and 1 samples in proportion to size.
+    ``weights`` maps sources to weights, with ``None`` for the null source and 0 for those not named; a sequence
+    is dealt to the sources in the order of their names, repeating. The mix has ``volume`` times the words of the
+    corpus, and holds no document more than ``max_copies`` times. Inclusion probabilities are proportional to a
+    document's size to the power ``size_exponent``: 0 treats all alike, and 1 samples in proportion to size.
     """
 
-    weights: Mapping[str, float] | Sequence[float]
+    weights: Mapping[str | None, float] | Sequence[float]
     volume: float = 1.0
     max_copies: int = 1
     size_exponent: float = 0.5
@@ -44,8 +44,11 @@ class Recipe:
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.volume, self.max_copies, self.size_exponent) < 0:
-            raise ValueError("A recipe has weights, and none of its amounts is negative.")
+        amounts = (*weights, self.volume, self.max_copies, self.size_exponent)
+        if not weights or not all(0 <= amount < math.inf for amount in amounts):
+            raise ValueError("A recipe has weights, and its amounts are finite and not negative.")
+        if self.max_copies % 1:
+            raise ValueError("A document is taken a whole number of times.")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -122,8 +125,10 @@ def _quotas(histogram: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame
 
 def _weight(recipe: Recipe) -> Column:
     if isinstance(recipe.weights, Mapping):
-        by_name = F.map_from_arrays(F.lit(list(recipe.weights)), F.lit([float(w) for w in recipe.weights.values()]))
-        return F.coalesce(F.try_element_at(by_name, "source"), F.lit(0.0))
+        named = {source: float(weight) for source, weight in recipe.weights.items() if source is not None}
+        by_name = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
+        unnamed = F.when(F.isnull("source"), float(recipe.weights.get(None, 0))).otherwise(0.0)
+        return F.coalesce(F.try_element_at(by_name, "source"), unnamed)
     return F.get(F.lit([float(w) for w in recipe.weights]), ((F.col("place") - 1) % len(recipe.weights)).cast("int"))
 
 

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 
@@ -71,6 +72,13 @@ def test_documents_are_drawn_as_often_as_their_unequal_probabilities_say(spark):
     assert [row.copies for row in plan if row.source == "unnamed"] == [0]
 
 
+@pytest.mark.parametrize(("weights", "taken"), [({None: 3, "web": 1}, {None: 30, "web": 10}), ({None: 1}, {None: 40})])
+def test_the_null_source_can_be_given_a_weight(spark, weights, taken):
+    rows = [(n, "word", None, (None, "web", "", "unnamed")[n % 4]) for n in range(160)]
+    plan = plan_mix(documents(spark, rows), Recipe(weights, volume=0.25)).collect()
+    assert Counter(row.source for row in plan if row.taken) == taken
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_mix(documents(spark, []), MIX_RECIPE).count() == 0
 
@@ -78,3 +86,16 @@ def test_no_documents_give_no_rows(spark):
 def test_a_recipe_with_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="negative"):
         Recipe({"web": -1})
+
+
+@pytest.mark.parametrize("amount", [math.nan, math.inf])
+def test_a_recipe_whose_targets_could_never_settle_is_refused(amount):
+    with pytest.raises(ValueError, match="finite"):
+        Recipe([1, amount])
+    with pytest.raises(ValueError, match="finite"):
+        Recipe([1], volume=amount)
+
+
+def test_a_recipe_with_a_fraction_of_a_copy_is_refused():
+    with pytest.raises(ValueError, match="whole number"):
+        Recipe([1], max_copies=1.5)
