@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.catalog import sql_definition
-from orderloom.schemas import TABLES
 
 # Columns that are unrounded results of sums or divisions. All other doubles must be equal bit for bit.
 INEXACT = {"mean_score", "running_share", "slope", "intercept", "r_squared", "rank_score", "lift", "mean_days"}
@@ -24,9 +23,8 @@ SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.s
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of every table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        if (data_dir / f"{name}.parquet").exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir / name}.parquet'")
+    for table in filter(Path.is_file, data_dir.glob("*.parquet")):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
@@ -37,8 +35,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: Path) -> int:
     """Fail unless the result has the columns and rows of the named SQL. Returns the number of rows."""
+    return assert_matches_sql(result, sql_definition(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> int:
+    """The same for SQL that is given as text."""
     with connect(data_dir) as connection:
-        expected = pa.table(connection.sql(sql_definition(name)))
+        expected = pa.table(connection.sql(sql))
     assert result.columns == expected.column_names
     actual_rows, expected_rows = rows(result), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
