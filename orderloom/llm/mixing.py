@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.corpus import ROW_KEY, one_row_per_key, row_key, text_or_empty, working_space
 from orderloom.operators.keyed import lookup
 from orderloom.operators.ordering import running_sums
-from orderloom.session import Scratch
+from orderloom.session import Scratch, materialize, task_count
 
 _WORD = r"[^ \t\n\x0B\f\r]+"
 _COPIES_PER_RUN = 256
@@ -70,12 +70,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows, with all their columns, as often as ``plan_mix`` takes them.
 
-    One of the rows that agree in id, text and source stands for all their copies.
+    One of the rows that agree in id, text and source stands for all their copies. A crowd of these is
+    cut into runs, which are spread over the cluster before they are expanded.
     """
-    copies = _draw(docs, recipe).where("copies > 0").groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"))
-    runs = copies.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN))))
+    drawn = _draw(docs, recipe).where("copies > 0")
+    copies = materialize(drawn.groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies")))
+    firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN))
+    runs = one_row_per_key(docs, _source()).join(copies.withColumn("first", F.explode(firsts)), ROW_KEY)
+    if not copies.where(F.col("copies") > _COPIES_PER_RUN).isEmpty():
+        further = runs.where("first > 1").repartition(task_count(docs.sparkSession), *ROW_KEY, "first")
+        runs = runs.where("first = 1").union(further)
     numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN - 1, "copies"))
-    return one_row_per_key(docs, _source()).join(runs, ROW_KEY).select("row", F.explode(numbers)).select("row.*")
+    return runs.select("row", F.explode(numbers)).select("row.*")
 
 
 def _source() -> Column:

@@ -61,6 +61,13 @@ def test_odd_rows_and_sources_give_the_same_mix_however_they_are_partitioned(spa
     assert bag(mixed.select("doc_id", "source")) == bag((r.doc_id, r.source) for r in plan for _ in range(r.copies))
 
 
+def test_a_crowd_of_identical_rows_is_written_by_many_tasks(spark, many_partitions):
+    docs = documents(spark, [(1, "same words", None, "web")] * 10_000)
+    mixed = mix_documents(docs, Recipe([1], volume=1.5, max_copies=2))
+    per_task = Counter(bag(mixed.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 15_000 and max(per_task.values()) < 5_000
+
+
 def test_documents_are_drawn_as_often_as_their_unequal_probabilities_say(spark):
     rows = [(n, "w " * (1, 2, 4, 20)[n % 4], None, "web") for n in range(8000)] + [(-1, "left out", None, "unnamed")]
     recipe = Recipe({"web": 1}, volume=(2000 * 24.2) / (2000 * 27 + 2), size_exponent=1)
