@@ -4,6 +4,7 @@ import pyarrow as pa
 
 from orderloom.llm.decontamination import benchmark_overlap, drop_contaminated, find_phrases, temporary_index
 from orderloom.llm.queries import contamination_report
+from tests.compare import assert_matches_definition
 from tests.llm.corpora import bag, documents, lower_ascii, odd_rows, prose, sha256, stored_rows, table
 from tests.sessions import event_log
 
@@ -36,7 +37,9 @@ def test_stored_documents(spark, corpus_dir):
     rows = stored_rows(corpus_dir, "documents", "doc_id", "text")
     expected = brute_force(rows, stored_rows(corpus_dir, "benchmark", "item_id", "text"))
     assert any(row[-1] for row in expected)
-    assert bag(contamination_report(spark, str(corpus_dir))) == bag(
+    report = contamination_report(spark, str(corpus_dir))
+    assert_matches_definition(report, "contamination_report", corpus_dir)
+    assert bag(report) == bag(
         (*counts, len(items), sha256(",".join(sorted(map(str, items)))), verdict)
         for *counts, items, verdict in expected
     )

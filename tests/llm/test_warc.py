@@ -4,11 +4,13 @@ import json
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from orderloom.llm import warc
 from orderloom.llm.queries import page_archive
+from tests.compare import assert_matches_definition
 from tests.llm.corpora import bag, prose, sha256, stored_rows, table
 
 SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -42,7 +44,9 @@ def normalise(spark, folder: Path, compressed: bytes):
 
 
 def test_stored_pages(spark, corpus_dir):
-    assert bag(page_archive(spark, str(corpus_dir))) == expected_pages(stored_rows(corpus_dir, "pages", *SCHEMA.names))
+    archived = page_archive(spark, str(corpus_dir))
+    assert bag(archived) == expected_pages(stored_rows(corpus_dir, "pages", *SCHEMA.names))
+    assert_matches_definition(archived, "page_archive", corpus_dir)
 
 
 def test_odd_pages_survive_writing_normalising_and_reading(spark, many_partitions, tmp_path):
@@ -62,6 +66,8 @@ def test_odd_pages_survive_writing_normalising_and_reading(spark, many_partition
     indexed = warc.normalise_archives(streams, str(tmp_path / "b"))
     records = warc.read_records(indexed, index_bytes_per_task=997)
     assert bag(warc.archived_pages(records)) == expected_pages(rows)
+    pq.write_table(pa.table(list(zip(*rows)), schema=SCHEMA), tmp_path / "pages.parquet")
+    assert_matches_definition(warc.archived_pages(records), "page_archive", tmp_path)
     restored = warc.resolve_revisits(records).selectExpr("bigint(fields['page-id'])", "string(payload)")
     assert bag(restored) == bag((page_id, html or "") for page_id, _, html in rows)
 
