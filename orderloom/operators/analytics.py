@@ -13,11 +13,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.baskets import basket_faults, line_fields
-from orderloom.functions.money import discount_ratio, finite, line_discount, line_gross, round_money, sum_money
+from orderloom.functions.baskets import basket_faults, line_fields, total
+from orderloom.functions.money import cents, discount_ratio, finite, line_discount, line_gross, round_money, sum_money
 from orderloom.functions.text import clean_email, email_domain, trimmed_name
 from orderloom.functions.utc import utc_date, utc_hour
-from orderloom.operators.keyed import first_per_key
+from orderloom.operators.keyed import first_per_key, repeated_keys, sieve
 from orderloom.operators.records import MALFORMED_FLAGS
 from orderloom.operators.scoring import score_customers
 from orderloom.schemas import NESTED_ORDER_KEYS, WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
@@ -54,9 +54,7 @@ def order_lines(documents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         *within,
         "order_id",
         "seq",
-        F.col("customer.id").alias("customer_id"),
-        "order_timestamp",
-        round_money(finite(F.col("shipping_cost"))).alias("shipping_cost"),
+        *_header(),
         F.inline(line_fields("id", "category", "quantity", "price", "discount")),
     )
     return (
@@ -72,6 +70,11 @@ def merge_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id", "product_id", "category").agg(*_first_header(), *_line_sums())
 
 
+def _header() -> list[Column]:
+    shipping = round_money(finite(F.col("shipping_cost")))
+    return [F.col("customer.id").alias("customer_id"), F.col("order_timestamp"), shipping.alias("shipping_cost")]
+
+
 def _first_header() -> list[Column]:
     return [F.min("seq").alias("seq"), *(F.min_by(name, "seq").alias(name) for name in _HEADER)]
 
@@ -87,6 +90,22 @@ def order_facts(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     One pass subtotals each order by category and by product, and a second folds the subtotals.
     Both keep constant state per group and combine before their shuffle, and there is no join.
     """
+    return _completed(_order_totals(lines, within), within)
+
+
+def sorted_order_facts(documents: DataFrame) -> DataFrame:
+    """The ``order_facts`` of accepted documents, sorted by id.
+
+    An order that came in one document is totalled where it lies. Only the lines of the others have to meet.
+    """
+    repeated = materialize(repeated_keys(documents, ["order_id"]))
+    scattered, whole = sieve(documents, repeated, ["order_id"])
+    totals = _document_totals(whole).unionByName(_order_totals(order_lines(scattered)))
+    return _completed(totals.orderBy("order_id"))
+
+
+def _order_totals(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each order's header, counts, sums in cents and dominant category."""
     order = [*within, "order_id"]
     groups = lines.groupingSets([[*order, "category"], [*order, "product_id"]], *order, "category", "product_id")
     subtotals = groups.agg(*_first_header(), *_line_sums())
@@ -99,17 +118,65 @@ def order_facts(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         *_first_header(),
         F.count("product_id").alias("product_count"),
         F.sum(over_products("quantity")).alias("total_items"),
-        sum_money(over_products("gross_amount")).alias("gross_amount"),
-        sum_money(over_products("discount_amount")).alias("total_discount_amount"),
+        F.zeroifnull(F.sum(cents(over_products("gross_amount")))).alias("gross_cents"),
+        F.zeroifnull(F.sum(cents(over_products("discount_amount")))).alias("discount_cents"),
         F.min(by_gross_then_name)["category"].alias("dominant_category"),
     )
+    return orders.where("dominant_category IS NOT NULL").drop("seq")
+
+
+def _document_totals(documents: DataFrame) -> DataFrame:
+    """The ``_order_totals`` of accepted documents that each hold a whole order, without a shuffle."""
+
+    def amounts(line: Column) -> Column:
+        gross = line_gross(line["price"], line["quantity"])
+        off = line_discount(gross, line["discount"])
+        return F.struct(line["category"].alias("category"), cents(gross).alias("gross"), cents(off).alias("off"))
+
+    priced = documents.where("array_max(products.category) IS NOT NULL").withColumn(
+        "lines", F.transform(line_fields("category", "quantity", "price", "discount"), amounts)
+    )
+    return priced.select(
+        "order_id",
+        *_header(),
+        F.array_size(F.array_distinct("products.id")).cast("bigint").alias("product_count"),
+        total(F.col("products.quantity"), "bigint").alias("total_items"),
+        total(F.col("lines.gross"), "double").alias("gross_cents"),
+        total(F.col("lines.off"), "double").alias("discount_cents"),
+        _dominant_category(F.col("lines")).alias("dominant_category"),
+    )
+
+
+def _dominant_category(lines: Column) -> Column:
+    """The category with the highest gross, ties to the first by name, from one walk over the sorted lines."""
+
+    def add_line(so_far: Column, line: Column) -> Column:
+        best, current = so_far["best"], so_far["current"]
+        goes_on = current["category"] == line["category"]
+        negated = F.when(goes_on, current["negated_gross"]).otherwise(0.0) - F.zeroifnull(line["gross"])
+        return F.struct(
+            F.when(goes_on, best).otherwise(F.least(best, current)).alias("best"),
+            F.struct(negated.alias("negated_gross"), line["category"].alias("category")).alias("current"),
+        )
+
+    none = F.lit(None).cast("struct<negated_gross: double, category: string>")
+    return F.aggregate(
+        F.sort_array(F.filter(lines, lambda line: line["category"].isNotNull())),
+        F.struct(none.alias("best"), none.alias("current")),
+        add_line,
+        lambda ends: F.least(ends["best"], ends["current"])["category"],
+    )
+
 
-    gross, discount = F.col("gross_amount"), F.col("total_discount_amount")
+def _completed(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    gross, discount = F.col("gross_cents") / 100.0, F.col("discount_cents") / 100.0
     net = round_money(gross - discount)
-    completed = orders.where("dominant_category IS NOT NULL").withColumns(
+    completed = totals.withColumns(
         {
             "order_date": utc_date(F.col("order_timestamp")),
             "order_hour": utc_hour(F.col("order_timestamp")),
+            "gross_amount": gross,
+            "total_discount_amount": discount,
             "net_amount": net,
             "final_amount": round_money(net + F.col("shipping_cost")),
             "discount_ratio": discount_ratio(discount, gross),

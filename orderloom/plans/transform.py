@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from orderloom.operators.analytics import customer_facts, document_faults, order_facts, order_lines
+from orderloom.operators.analytics import customer_facts, document_faults, sorted_order_facts
 from orderloom.operators.validation import refuse_rejects, screen
 from orderloom.session import in_parallel
 from orderloom.sources.inputs import Dataset
@@ -45,9 +45,9 @@ def run_transformation(
     draft = SnapshotStore(spark, processed_root, ANALYTICS if len(set(tables)) > 1 else tables[0]).draft()
 
     def write_tables() -> None:
-        orders = order_facts(order_lines(accepted))
+        orders = sorted_order_facts(accepted)
         if ORDER_TABLE in tables:
-            draft.write(ORDER_TABLE, orders.orderBy("order_id"), file_format=file_format)
+            draft.write(ORDER_TABLE, orders, file_format=file_format)
             orders = draft.read(ORDER_TABLE)
         if CUSTOMER_TABLE in tables:
             customers = customer_facts(accepted, orders, as_of)

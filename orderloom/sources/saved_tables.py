@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 # JSON is written for other tools to read: every key present, times in UTC, dates and times as ISO text.
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "json": {
         "ignoreNullFields": "false",
         "timeZone": "UTC",

@@ -69,3 +69,8 @@ def event_log(spark: SparkSession, folder: Path) -> Iterator[Callable[[str], lis
     finally:
         context.removeSparkListener(listener)
         listener.stop()
+
+
+def task_metrics(events: Callable[[str], list[dict]], group: str, name: str) -> list[int]:
+    """One figure of every task in an ``event_log``."""
+    return [task["Task Metrics"][group][name] for task in events("TaskEnd") if "Task Metrics" in task]

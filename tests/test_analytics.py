@@ -10,6 +10,7 @@ from orderloom.sources.inputs import order_table
 from orderloom.sources.tables import read_table
 from tests.builders import AS_OF, document, in_file_order, line, local_path, write_tables
 from tests.compare import rows
+from tests.sessions import event_log, task_metrics
 
 
 @pytest.fixture
@@ -98,3 +99,16 @@ def test_shop_tables_are_sorted_json_with_their_rejects(spark, messy_dir, tmp_pa
     assert rows(shops, "sum(order_count)", "sum(rejected_count)", "count_if(outcome = 'unreadable')") == [
         (len(orders), snapshot.rejected("records").count(), snapshot.rejected("files").count())
     ]
+
+
+def test_only_the_lines_of_repeated_orders_are_shuffled(spark, transform, tmp_path):
+    lines = [line(number, 1.0, category=("toys", "tools", None)[number % 3]) for number in range(60)]
+    documents = [document(number, 1, *lines) for number in range(200)]
+    with event_log(spark, tmp_path / "events") as events:
+        snapshot = transform(*documents, document(7, 2, line(0, 1.0, category="toys")))
+        shuffled = sum(task_metrics(events, "Shuffle Write Metrics", "Shuffle Records Written"))
+    shown = ("order_id", "customer_id", "gross_amount", "order_complexity_score", "dominant_category")
+    assert rows(snapshot.read(ORDER_TABLE), *shown) == [
+        (7, 1, 61.0, 181, "toys") if number == 7 else (number, 1, 60.0, 180, "tools") for number in range(200)
+    ]
+    assert shuffled < 5 * len(documents)

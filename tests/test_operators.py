@@ -144,3 +144,14 @@ def test_screening_loses_no_row_and_names_every_reason(spark):
     assert rows(rejected) == [(1, -3, ["negative", "odd"])]
     with pytest.raises(RejectedRowsError, match=r"1 x negative \(such as id 1\)"):
         refuse_rejects(rejected, "values", "id")
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(keyed.SIEVE_WORDS, 110), (1, 2000)])
+def test_a_sieve_of_any_size_passes_every_wanted_row_and_keeps_keys_together(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", words)
+    facts = spark.range(2000).selectExpr("nullif(id % 1000, 0) AS key", "id")
+    wanted = spark.range(0, 1000, 20).selectExpr("nullif(id, 0) AS key")
+    passed, held = map(rows, keyed.sieve(facts, wanted, ["key"]))
+    assert sorted(number for _, number in passed + held) == list(range(2000))
+    assert {None, *range(20, 1000, 20)} <= {key for key, _ in passed}
+    assert {key for key, _ in passed}.isdisjoint(key for key, _ in held) and len(passed) <= most_passed
