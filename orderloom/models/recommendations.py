@@ -7,6 +7,9 @@ A candidate's score is the best reason to offer it: its share of all purchases,
 companion of one of the customer's products, weighted by how often they buy that product. Since the best
 reason counts, and not their sum, the winners stand at the heads of the lists, just behind what the
 customer owns. Reading that far gives exactly the result of scoring every product.
+
+Candidates far outnumber purchases. They are counted beforehand and ranked in as many tasks as their number
+calls for, so the memory of a task does not grow with the shop.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.utc import DAY, MICROS_PER_SECOND
 from orderloom.models.holdout import HORIZON_DAYS
 from orderloom.operators.keyed import lookup, top_per_key
-from orderloom.operators.ordering import number_rows
+from orderloom.operators.ordering import number_rows, tasks_for
+from orderloom.operators.pairs import tiled_join
 from orderloom.session import in_parallel, materialize
 
 # How many lines before and after a line are its companions, and their weight against popularity.
@@ -25,7 +29,10 @@ CONTEXT_LINES = 4
 COMPANION_WEIGHT = 2
 # Added to small denominators, so that thin evidence counts for less.
 SMOOTHING = 3
-PLACES_PER_BLOCK = 4096
+# Lists are joined in rows of this many places.
+PLACES_PER_ROW = 256
+# A customer's candidates are shared out among one more task for every so many products that they own.
+PRODUCTS_PER_LANE = 256
 
 
 def recommend(documents: DataFrame, count: int = 10, held_out_days: int = HORIZON_DAYS) -> DataFrame:
@@ -33,25 +40,36 @@ def recommend(documents: DataFrame, count: int = 10, held_out_days: int = HORIZO
     past = _past_documents(documents, held_out_days)
     lines = past.selectExpr("customer.id AS customer_id", "explode(products.id) AS product_id").dropna()
     owned = materialize(lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("lines").alias("all_lines"))
-    popularity, companions = in_parallel(documents.sparkSession, lambda: _popularity(owned), lambda: _companions(past))
+    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("lines").alias("all_lines"))
+    customers, popularity, companions = in_parallel(
+        documents.sparkSession,
+        lambda: materialize(sizes.withColumn("lanes", F.expr(f"products DIV {PRODUCTS_PER_LANE} + 1"))),
+        lambda: _popularity(owned),
+        lambda: _companions(past),
+    )
 
+    purchases = lookup(owned, customers, ["customer_id"], "inner")
     lists = companions.groupBy("product_id").agg(F.min("place").alias("first"), F.max("place").alias("end"))
-    tastes = lookup(lookup(owned, customers, ["customer_id"], "inner"), lists, ["product_id"], "inner").selectExpr(
-        "customer_id",
-        f"{COMPANION_WEIGHT} * lines / (all_lines + {SMOOTHING}) AS weight",
-        "first",
-        f"least(first + products + {count - 1}, end) AS last",
+    tastes = materialize(
+        lookup(purchases, lists, ["product_id"], "inner").selectExpr(
+            "customer_id",
+            "lanes",
+            f"{COMPANION_WEIGHT} * lines / (all_lines + {SMOOTHING}) AS weight",
+            "first",
+            f"least(first + products + {count - 1}, end) AS last",
+        )
     )
-    related = lookup(_places(tastes), companions, ["place"], "inner").selectExpr(
-        "customer_id", "companion AS product_id", "weight * chance AS score"
+    heads = customers.selectExpr(
+        "customer_id", "lanes", "1D AS weight", "0L AS first", f"products + {count - 1} AS last"
     )
-    heads = customers.selectExpr("customer_id", "0L AS first", f"products + {count - 1} AS last")
-    popular = lookup(_places(heads), popularity, ["place"], "inner").withColumnRenamed("share", "score").drop("place")
+    (places,) = tastes.union(heads).agg(F.expr("zeroifnull(sum(last - first + 1))")).first()
     candidates = (
-        related.unionByName(popular)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        _offers(tastes, companions.selectExpr("place", "companion AS product_id", "chance"))
+        .union(_offers(heads, popularity.selectExpr("place", "product_id", "share AS chance")))
+        .unionByName(purchases.select("customer_id", "lanes", "product_id", "lines"), allowMissingColumns=True)
+        .withColumn("lane", F.pmod(F.xxhash64("product_id"), "lanes"))
+        .repartition(tasks_for(documents.sparkSession, places), "customer_id", "lane")
+        .groupBy("customer_id", "lane", "product_id")
         .agg(F.max("score").alias("score"), F.count("lines").alias("owned"))
         .where("owned = 0")
     )
@@ -78,8 +96,9 @@ def _companions(past: DataFrame) -> DataFrame:
     later = ", ".join(f"slice(ids, {1 + gap}, size(ids))" for gap in range(1, CONTEXT_LINES + 1))
     context = baskets.selectExpr(f"inline(arrays_zip(ids, {later}))")
     meetings = context.select(F.col("ids").alias("one"), F.explode(F.array(*context.columns[1:])).alias("other"))
-    both_ways = meetings.where("one != other").selectExpr("stack(2, one, other, other, one) AS (product_id, companion)")
-    repeated = both_ways.groupBy("product_id", "companion").count().where("count > 1")
+    pairs = meetings.where("one != other").selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+    counted = pairs.groupBy("low", "high").count().where("count > 1")
+    repeated = counted.selectExpr("stack(2, low, high, high, low) AS (product_id, companion)", "count")
     sales = context.groupBy(F.col("ids").alias("product_id")).agg(F.count("*").alias("lines"))
     chances = lookup(repeated, sales, ["product_id"], "inner").selectExpr(
         "product_id", "companion", f"(count - 1) / (lines + {SMOOTHING}) AS chance"
@@ -87,11 +106,17 @@ def _companions(past: DataFrame) -> DataFrame:
     return number_rows(chances, ["product_id", F.desc("chance"), "companion"], "place")
 
 
-def _places(ranges: DataFrame) -> DataFrame:
-    """One row per ``place`` from ``first`` to ``last``, listed in blocks so that no row is as long as a whole range."""
-    block_end = F.least(F.col("first") + (PLACES_PER_BLOCK - 1), "last")
-    return (
-        ranges.withColumn("first", F.expr(f"explode(sequence(first, last, {PLACES_PER_BLOCK}))"))
-        .withColumn("place", F.explode(F.sequence("first", block_end)))
-        .drop("first", "last")
-    )
+def _offers(ranges: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``listed`` products from place ``first`` to ``last`` of each range, with their ``score``.
+
+    Ranges meet whole blocks of places and are expanded only afterwards, so the join sorts no candidates.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("place", "product_id", "chance")))
+    blocks = listed.groupBy(F.expr(f"place DIV {PLACES_PER_ROW}").alias("block")).agg(entries.alias("entries"))
+    touched = F.expr(f"explode(sequence(first DIV {PLACES_PER_ROW}, last DIV {PLACES_PER_ROW}))")
+    block_start = F.col("block") * PLACES_PER_ROW
+    first, last = F.greatest("first", block_start), F.least("last", block_start + (PLACES_PER_ROW - 1))
+    in_range = F.slice("entries", (first - block_start + 1).cast("int"), (last - first + 1).cast("int"))
+    met = tiled_join(ranges.withColumn("block", touched), blocks, ["block"])
+    offered = met.select("customer_id", "lanes", "weight", F.inline(in_range))
+    return offered.selectExpr("customer_id", "lanes", "product_id", "weight * chance AS score")

@@ -15,7 +15,7 @@ from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import lookup
@@ -38,6 +38,11 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str, start: int = 0) ->
     return carried.withColumn(name, F.col(name) + F.zeroifnull("_before") + start).drop(_SLICE, "_before")
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks keep every core busy and give none much more than ``ROWS_PER_TASK`` of ``size`` rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-size // ROWS_PER_TASK))
+
+
 def spread_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
     """Cut into ranges of a column that is spread evenly over 0 to ``size``, without the pass that sampling takes."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // ROWS_PER_TASK)

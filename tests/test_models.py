@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.errors import UnsettledModelError
-from orderloom.models import queries
+from orderloom.models import queries, recommendations
 from orderloom.models.categories import propose_categories
 from orderloom.models.clusters import AXES, cluster_customers
 from orderloom.models.demand import forecast_demand
 from orderloom.models.outlook import future_spend, repeat_purchase
 from orderloom.models.recommendations import recommend
+from orderloom.operators import ordering
 from orderloom.sources.tables import read_table
 from tests.builders import document, frame, line, product, read_records, staged_customer, staged_order, stored
 from tests.compare import rows
+from tests.sessions import event_log, task_metrics
 
 
 @pytest.fixture
@@ -135,6 +137,25 @@ def test_a_product_bought_with_hundreds_of_others_keeps_them_all_as_evidence(spa
     assert rows(result.where("customer_id = 2"), "product_id") == [(1000 + n,) for n in range(10)]
 
 
+def test_candidates_are_ranked_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, many_partitions):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10_000)
+    documents = spark.range(1000).selectExpr(
+        "struct(id) AS customer",
+        "timestamp_seconds(0) AS order_timestamp",
+        "transform(sequence(1, 20), n -> named_struct('id', pmod(xxhash64(id, n), 60))) AS products",
+    )
+    with event_log(spark, tmp_path) as events:
+        assert len(rows(recommend(documents, held_out_days=0))) == 10_000
+        assert max(task_metrics(events, "Shuffle Read Metrics", "Total Records Read")) < 20_000
+
+
+def test_lanes_and_blocks_change_no_recommendation(spark, messy_dir, monkeypatch):
+    expected = rows(queries.product_recommendations(spark, str(messy_dir)))
+    monkeypatch.setattr(recommendations, "PLACES_PER_ROW", 3)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_LANE", 2)
+    assert rows(queries.product_recommendations(spark, str(messy_dir))) == expected != []
+
+
 def test_clustering_that_cannot_settle_in_time_fails(spark, data_dir):
     with pytest.raises(UnsettledModelError, match="after 1 iterations"):
         cluster_customers(read_table(spark, data_dir, "warehouse_customers"), settled_share=1.0, max_iterations=1)
