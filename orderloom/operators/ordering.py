@@ -25,6 +25,7 @@ SortOrder = Sequence[Column | str]
 
 ROWS_PER_TASK = 1_000_000
 
+_SAMPLES_PER_SLICE = 100
 _SLICE = "_slice"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -54,6 +55,25 @@ def sort_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
     return spread_by_position(rows, position, size).sortWithinPartitions(position)
 
 
+def slice_number(rows: DataFrame, order: Sequence[str], size: int, slices: int) -> Column:
+    """An expression that cuts the ascending order of about ``size`` rows into even ranges, numbered from 0.
+
+    A sample fixes the bounds once. Tables that are dealt out by this number therefore agree on it, and can be
+    joined, grouped and sorted within each slice without another shuffle.
+    """
+    key = F.struct(*order)
+    one_in = max(size // (slices * _SAMPLES_PER_SLICE), 1)
+    sampled = rows.where(F.pmod(F.xxhash64(*order), one_in) == 0).agg(F.sort_array(F.collect_set(key)).alias("keys"))
+    picks = f"transform(sequence(1L, {slices}L), n -> get(keys, int(n * size(keys) DIV {slices})))"
+    bounds = sampled.selectExpr(f"array_compact({picks})")
+    listed = F.array(*(F.struct(*map(F.lit, bound)) for bound in bounds.first()[0])).cast(bounds.schema[0].dataType)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(slices.bit_length()))]), F.lit(0), advance)
+
+
 def running_sums(rows: DataFrame, order: SortOrder, sums: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of a non-null value over this row and all before it."""
     totals = {f"_before_{name}": F.sum(value) for name, value in sums.items()}

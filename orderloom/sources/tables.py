@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.errors import InvalidInputError
 from orderloom.operators.validation import column_paths, require_columns, require_rows
 from orderloom.schemas import TABLES
-from orderloom.session import in_parallel
+from orderloom.session import in_parallel, materialize
 from orderloom.sources.files import Folder
 from orderloom.sources.snapshots import SnapshotStore
 
@@ -48,9 +48,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread_if_one_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a table that is one small file, which would leave all work up to the first shuffle to one task."""
+    """Deal out a table that is one small file, which would leave all work up to the first shuffle to one task.
+
+    The parts are saved, so that the table is dealt out once however often it is read.
+    """
     table, cores = Folder(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if table.is_file() and table.size() in _ONE_ROW_GROUP else rows
+    return materialize(rows.repartition(cores)) if table.is_file() and table.size() in _ONE_ROW_GROUP else rows
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str]) -> DataFrame:

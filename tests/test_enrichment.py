@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from orderloom.sources.inputs import raw_tables
 from orderloom.sources.snapshots import SnapshotStore
 from tests.builders import arrow_table, cart, in_file_order, product, read_records, user, write_tables
 from tests.compare import rows
+from tests.sessions import event_log, task_metrics
 
 USERS = [user(10, email="MIRA@shop.example"), user(11, "Jon", "Berg")]
 PRODUCTS = [product(100, "tools", 100.0, "Drill"), product(101, "garden", 25.0, "Rake")]
@@ -112,3 +114,21 @@ def test_upsampling_meets_any_target_exactly(spark, raw, tmp_path):
 
 def test_no_sound_cart_gives_no_orders(spark, raw, tmp_path):
     assert run_upsampling(spark, raw([cart(1, 99, RAKE)]), tmp_path).record_count() == 0
+
+
+def long_titled_carts(count=200, title_bytes=4000):
+    # The titles are made-up noise that cannot be compressed, so every shuffle of them shows in full.
+    titles = [Random(number).randbytes(title_bytes // 2).hex() for number in range(count)]
+    return [cart(count - place, 10, RAKE | {"title": title}) for place, title in enumerate(titles)], count * title_bytes
+
+
+def test_enrichment_shuffles_cart_lines_once(spark, raw, tmp_path, many_partitions):
+    carts, title_bytes = long_titled_carts()
+    inputs = raw([*carts, cart(200, 10, DRILLS), cart(999, 99, RAKE)])
+    with event_log(spark, tmp_path / "events") as events:
+        snapshot = run_enrichment(spark, inputs, tmp_path)
+        shuffled = sum(task_metrics(events, "Shuffle Write Metrics", "Shuffle Bytes Written"))
+    assert in_file_order(f"{snapshot.path}/records", "order_id") == list(range(200, 0, -1))
+    assert rows(snapshot.read(), "order_sequence", "size(products)") == [(0, 2), *((n, 1) for n in range(1, 200))]
+    assert rows(snapshot.rejected("carts"), "cart_id", "reasons") == [(999, ["unknown_user"])]
+    assert shuffled < 1.5 * title_bytes
