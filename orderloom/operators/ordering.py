@@ -46,13 +46,13 @@ def tasks_for(spark: SparkSession, size: int) -> int:
 
 def spread_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
     """Cut into ranges of a column that is spread evenly over 0 to ``size``, without the pass that sampling takes."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
-    return rows.repartitionById(tasks, F.expr(f"int({position} DIV {size // tasks + 1})"))
+    return _position_slices(rows, position, size).drop(_SLICE)
 
 
-def sort_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:
-    """Sort by such a column."""
-    return spread_by_position(rows, position, size).sortWithinPartitions(position)
+def join_by_position(rows: DataFrame, details: DataFrame, position: str, size: int) -> DataFrame:
+    """Join on such a column and sort by it, in one shuffle of each side."""
+    left, right = (_position_slices(side, position, size) for side in (rows, details))
+    return left.join(right.hint("merge"), [_SLICE, position]).sortWithinPartitions(_SLICE, position).drop(_SLICE)
 
 
 def slice_number(rows: DataFrame, order: Sequence[str], size: int, slices: int) -> Column:
@@ -116,6 +116,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     return materialize(lookup(placed, extents, keys, "inner").groupBy(*keys).agg(*picks))
 
 
+def _position_slices(rows: DataFrame, position: str, size: int) -> DataFrame:
+    tasks = tasks_for(rows.sparkSession, size)
+    return rows.withColumn(_SLICE, F.expr(f"int({position} DIV {size // tasks + 1})")).repartitionById(tasks, _SLICE)
+
+
 def _range_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
     """Range bounds are sampled anew by every action, so callers materialize this before using it twice."""
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())

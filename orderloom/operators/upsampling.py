@@ -9,7 +9,7 @@ from orderloom.functions.derived import varied_discount, varied_quantity
 from orderloom.functions.money import cents
 from orderloom.operators.enrichment import DOCUMENT_COLUMNS, signup_dates, with_net_and_shipping, with_time_and_payment
 from orderloom.operators.keyed import lookup
-from orderloom.operators.ordering import sort_by_position, spread_by_position
+from orderloom.operators.ordering import join_by_position, spread_by_position
 
 FIRST_ORDER_ID = 1_000_001
 REPLICAS_PER_RUN = 1024
@@ -22,21 +22,20 @@ def upsample(templates: DataFrame, template_count: int, target_rows: int) -> Dat
     the last templates may go unused. Quantities and discounts vary by hash, and time, payment,
     totals, shipping and signup dates are derived anew.
 
-    Only the templates are shuffled. They are cut into runs of replicas and spread by range, and
-    each task then expands its runs in order.
+    Only the templates are shuffled, and only once. They are cut into runs of replicas and spread by
+    range, and each task then expands its runs in order. Signup dates are found from the ids alone.
     """
     if target_rows <= 0:
         raise ValueError("The target row count must be positive.")
-    runs = _replica_runs(templates, template_count, target_rows)
+    per_template = -(-target_rows // max(template_count, 1))
+    runs = _replica_runs(templates, per_template, target_rows)
 
-    def expand(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("row", F.explode(F.sequence("first_row", "last_row"))).withColumns(
-            {"order_id": F.col("row") + FIRST_ORDER_ID, "replica_index": F.expr("row - template_row")}
-        )
-
-    signups = signup_dates(expand(spread_by_position(runs.drop("customer", "products"), "first_row", target_rows)))
-    replicas = expand(sort_by_position(lookup(runs, signups, ["customer_id"]), "first_row", target_rows)).withColumns(
+    owners = runs.select("first_row", F.col("customer.id").alias("customer_id"))
+    signups = signup_dates(_expand(spread_by_position(owners, "first_row", target_rows), per_template, target_rows))
+    dates = lookup(owners, signups, ["customer_id"]).select("first_row", "signup_date")
+    replicas = _expand(join_by_position(runs, dates, "first_row", target_rows), per_template, target_rows).withColumns(
         {
+            "customer_id": F.col("customer.id"),
             "customer": F.col("customer").withField("signup_date", F.col("signup_date")),
             "products": F.transform("products", _varied_line),
         }
@@ -45,20 +44,25 @@ def upsample(templates: DataFrame, template_count: int, target_rows: int) -> Dat
     return documents.select("order_id", "template_order_id", "replica_index", *DOCUMENT_COLUMNS)
 
 
-def _replica_runs(templates: DataFrame, template_count: int, target_rows: int) -> DataFrame:
-    """One row per template and run of output rows, from ``first_row`` to ``last_row``."""
-    replicas = -(-target_rows // max(template_count, 1))
-    used = templates.select(
+def _replica_runs(templates: DataFrame, per_template: int, target_rows: int) -> DataFrame:
+    """One row per template and run of output rows, which starts at ``first_row``."""
+    template_row = F.col("order_sequence") * per_template
+    template_end = F.least(template_row + per_template, F.lit(target_rows)) - 1
+    return templates.where(template_row < target_rows).select(
+        F.explode(F.sequence(template_row, template_end, F.lit(REPLICAS_PER_RUN))).alias("first_row"),
         F.col("order_id").alias("template_order_id"),
-        F.col("customer.id").alias("customer_id"),
-        (F.col("order_sequence") * replicas).alias("template_row"),
         "customer",
         "products",
-    ).where(F.col("template_row") < target_rows)
-    template_end = F.least(F.col("template_row") + replicas, F.lit(target_rows)) - 1
-    run_starts = F.sequence("template_row", template_end, F.lit(REPLICAS_PER_RUN))
-    return used.withColumn("first_row", F.explode(run_starts)).withColumn(
-        "last_row", F.least(F.col("first_row") + (REPLICAS_PER_RUN - 1), template_end)
+    )
+
+
+def _expand(runs: DataFrame, per_template: int, target_rows: int) -> DataFrame:
+    """One row per replica of each run, with its ``order_id`` and ``replica_index``."""
+    first_row, row = F.col("first_row"), F.col("row")
+    next_template_row = first_row - first_row % per_template + per_template
+    last_row = F.least(first_row + REPLICAS_PER_RUN, next_template_row, F.lit(target_rows)) - 1
+    return runs.withColumn("row", F.explode(F.sequence(first_row, last_row))).withColumns(
+        {"order_id": row + FIRST_ORDER_ID, "replica_index": row % per_template}
     )
 
 

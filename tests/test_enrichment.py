@@ -132,3 +132,14 @@ def test_enrichment_shuffles_cart_lines_once(spark, raw, tmp_path, many_partitio
     assert rows(snapshot.read(), "order_sequence", "size(products)") == [(0, 2), *((n, 1) for n in range(1, 200))]
     assert rows(snapshot.rejected("carts"), "cart_id", "reasons") == [(999, ["unknown_user"])]
     assert shuffled < 1.5 * title_bytes
+
+
+def test_upsampling_shuffles_templates_once(spark, raw, tmp_path, many_partitions):
+    carts, title_bytes = long_titled_carts()
+    inputs = raw(carts)
+    enriched = run_enrichment(spark, inputs, tmp_path)
+    with event_log(spark, tmp_path / "events") as events:
+        snapshot = run_upsampling(spark, inputs, tmp_path, 600, enriched=enriched)
+        shuffled = sum(task_metrics(events, "Shuffle Write Metrics", "Shuffle Bytes Written"))
+    assert in_file_order(f"{snapshot.path}/records", "template_order_id") == [200 - n // 3 for n in range(600)]
+    assert shuffled < 1.5 * title_bytes
