@@ -9,6 +9,7 @@ first products that they could share:
   those who share nothing more, and the others meet again when the bucket is split by one more product.
 
 No candidate is dropped unless a bound shows that it cannot improve a result by more than the tolerance.
+Most fail on the sketches of the two sets as they meet, so few pairs are shuffled or compared product by product.
 A set is only ever held as one row per product, so an account may be of any size.
 """
 
@@ -20,10 +21,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.keyed import first_per_key, lookup, set_digest
+from orderloom.operators.keyed import first_per_key, lookup, set_digest, sieve
 from orderloom.operators.ordering import number_rows
 from orderloom.session import materialize
 
+# A set's sketch has this many words of 64 bits, in which each of its products sets one bit.
+SKETCH_WORDS = 4
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -49,13 +53,13 @@ def look_alikes(
 
     # Customers with equal sets match each other fully. The lowest id stands for them all in the search.
     ends = F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("twin")
-    sets = materialize(owners.groupBy("digest").agg(*ends))
+    sets = materialize(owners.groupBy("digest").agg(*ends, F.min_by("sketch", "customer_id").alias("sketch")))
     shared = sets.where("twin != customer_id").withColumn("similarity", F.lit(1.0))
     stand_ins = shared.selectExpr("digest", "customer_id AS similar_customer_id", "similarity")
     represented = lookup(owners, stand_ins, ["digest"], "inner").where("customer_id != similar_customer_id")
 
     known = shared.selectExpr("customer_id", "twin AS similar_customer_id", "similarity")
-    best = _search(sets.select("customer_id"), members, known, rule, tolerance, crowd)
+    best = _search(sets.select("customer_id", "sketch"), members, known, rule, tolerance, crowd)
     return best.unionByName(represented.select(*best.columns))
 
 
@@ -67,8 +71,8 @@ def _search(
     most_similar_first = F.struct(-F.col("similarity"), "similar_customer_id")
     for depth in count(1):
         placed = _fill_buckets(_next_shared(entries, members, depth, rule), best, depth, tolerance)
-        quiet, crowded = placed.where(F.col("seekers") <= crowd), placed.where(F.col("seekers") > crowd)
-        matches = _verified(_seekers_with_members(quiet, rule).union(_with_smallest(crowded)), members, rule)
+        crowded = placed.where(F.col("seekers") > crowd)
+        matches = _verified(materialize(_candidates(placed, customers, rule, crowd)), members, rule)
         best = materialize(first_per_key(best.union(matches), ["customer_id"], most_similar_first))
         if crowded.isEmpty():
             return best
@@ -76,7 +80,7 @@ def _search(
 
 
 def _product_sets(documents: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:
-    """The products of those who could have a match, by ``place`` from the rarest, and each set's ``digest``."""
+    """The products of those who could have a match, by ``place`` from the rarest, and each set's summary."""
     bought = documents.select(F.col("customer.id").alias("customer_id"), F.explode("products.id").alias("product_id"))
     purchases = materialize(bought.dropna().distinct())
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
@@ -85,11 +89,18 @@ def _product_sets(documents: DataFrame, rule: MatchRule) -> tuple[DataFrame, Dat
         lookup(wanted, buyers, ["product_id"], "inner"), ["customer_id", "buyers", "product_id"], "row"
     )
     summary = F.min("row").alias("first_row"), F.count("*").alias("size"), set_digest("product_id").alias("digest")
-    owners = materialize(ranked.groupBy("customer_id").agg(*summary))
+    owners = materialize(ranked.groupBy("customer_id").agg(*summary, _sketch().alias("sketch")))
     members = lookup(ranked, owners, ["customer_id"], "inner")
     return materialize(members.selectExpr("customer_id", "size", "product_id", "row - first_row + 1 AS place")), owners
 
 
+def _sketch() -> Column:
+    """Aggregate: the bits that a set's products hash to."""
+    bit = f"int(pmod(xxhash64(product_id), {64 * SKETCH_WORDS}))"
+    words = (f"bit_or(if({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0L))" for word in range(SKETCH_WORDS))
+    return F.array(*map(F.expr, words))
+
+
 def _comparable_customers(purchases: DataFrame, rule: MatchRule) -> DataFrame:
     """The customers whom another is close enough to in size. A lone giant account is thus never searched."""
     sizes = purchases.groupBy("customer_id").count().where(F.col("count") >= rule.min_shared)
@@ -104,6 +115,8 @@ def _next_shared(entries: DataFrame, members: DataFrame, depth: int, rule: Match
     """Extend each bucket by every product behind those ``passed`` that leaves enough of the set for a match."""
     needed = F.greatest(F.lit(rule.min_shared), F.ceil(F.col("size") * rule.min_similarity - 1e-9))
     choices = members.where(F.col("place") <= F.col("size") - needed + depth)
+    if depth > 1:
+        choices, _ = sieve(choices, entries, ["customer_id"])
     extended = lookup(choices, entries, ["customer_id"], "inner").where("place > passed")
     return extended.selectExpr("customer_id", "size", "xxhash64(bucket, product_id) AS bucket", "place AS passed")
 
@@ -127,21 +140,33 @@ def _fill_buckets(entries: DataFrame, best: DataFrame, depth: int, tolerance: fl
     return materialize(lookup(marked, buckets.where("seekers > 0 AND members > 1"), ["bucket"], "inner"))
 
 
-def _seekers_with_members(placed: DataFrame, rule: MatchRule) -> DataFrame:
-    seekers = placed.where("seeks").select("bucket", "customer_id", "size", "reach")
-    members = placed.select(*seekers.columns).toDF("bucket", "similar_customer_id", "other_size", "other_reach")
-    feasible = rule.holds(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
-    return lookup(members, seekers, ["bucket"], "inner").where(feasible).select("customer_id", "similar_customer_id")
+def _candidates(placed: DataFrame, sketches: DataFrame, rule: MatchRule, crowd: int) -> DataFrame:
+    """The pairs that could match: seekers with their bucket's members, or a crowd with its smallest set, both ways.
 
-
-def _with_smallest(crowded: DataFrame) -> DataFrame:
-    return crowded.selectExpr("stack(2, customer_id, smallest, smallest, customer_id)")
+    Every bit in which two sketches differ stands for another product that only one of the sets has.
+    """
+    sketched = lookup(placed, sieve(sketches, placed, ["customer_id"])[0], ["customer_id"], "inner")
+    columns = ("bucket", "customer_id", "size", "reach", "sketch")
+    members = sketched.select(*columns).toDF("bucket", "other_id", "other_size", "other_reach", "other_sketch")
+    leaders = (
+        sketched.withColumn("is_crowded", F.col("seekers") > crowd)
+        .where("if(is_crowded, customer_id = smallest, seeks)")
+        .select(*columns, "is_crowded")
+    )
+    size, other_size = F.col("size"), F.col("other_size")
+    unshared = sum(F.expr(f"bit_count(sketch[{word}] ^ other_sketch[{word}])") for word in range(SKETCH_WORDS))
+    within_reach = F.col("is_crowded") | rule.holds(F.least("reach", "other_reach"), size, other_size)
+    alike = rule.holds(F.least(size, other_size, F.floor((size + other_size - unshared) / 2)), size, other_size)
+    met = lookup(members, leaders, ["bucket"], "inner").where(F.expr("customer_id != other_id") & within_reach & alike)
+    ways = met.selectExpr("stack(2, customer_id, other_id, true, other_id, customer_id, is_crowded)")
+    return ways.toDF("customer_id", "similar_customer_id", "is_asked").where("is_asked").drop("is_asked").distinct()
 
 
 def _verified(pairs: DataFrame, members: DataFrame, rule: MatchRule) -> DataFrame:
     pair = ["customer_id", "similar_customer_id"]
-    own = lookup(pairs.where("customer_id != similar_customer_id").distinct(), members, ["customer_id"], "inner")
-    others = members.selectExpr("customer_id AS similar_customer_id", "size AS other_size", "product_id")
+    involved, _ = sieve(members, pairs.select(F.explode(F.array(*pair)).alias("customer_id")), ["customer_id"])
+    own = lookup(pairs, involved, ["customer_id"], "inner")
+    others = involved.selectExpr("customer_id AS similar_customer_id", "size AS other_size", "product_id")
     overlaps = lookup(own, others, ["similar_customer_id", "product_id"], "inner").groupBy(*pair, "size", "other_size")
     shared, size, other_size = F.col("count"), F.col("size"), F.col("other_size")
     matches = overlaps.count().where(rule.holds(shared, size, other_size))

@@ -9,6 +9,7 @@ from orderloom.mining.accounts import near_duplicate_customers
 from orderloom.mining.look_alikes import look_alikes
 from tests.builders import document, frame, line, read_records, user, write_tables
 from tests.compare import assert_matches_definition, rows
+from tests.sessions import event_log, task_metrics
 
 
 def all_matches(documents):
@@ -57,6 +58,17 @@ def test_look_alikes_keep_their_tolerance_when_every_bucket_is_crowded(spark, se
     assert_best_matches(result, documents, tolerance)
 
 
+def test_sets_that_merely_overlap_are_not_compared_product_by_product(spark, tmp_path, many_partitions):
+    random = Random(7)
+    sets = [random.sample(range(300), 30) for _ in range(300)]
+    sets.append([*sets[0][:20], *range(1000, 1010)])
+    documents = [document(number, number, *map(line, products)) for number, products in enumerate(sets)]
+    with event_log(spark, tmp_path) as events:
+        assert_best_matches(look_alikes(frame(spark, "order_documents", documents)), documents, 0)
+        shuffled = sum(task_metrics(events, "Shuffle Write Metrics", "Shuffle Records Written"))
+    assert shuffled < 20 * sum(map(len, sets))
+
+
 @pytest.mark.parametrize("name", ["product_pair_affinity", "product_rank", "frequent_product_sets"])
 def test_long_baskets_count_in_full(spark, tmp_path, name):
     random = Random(6)
