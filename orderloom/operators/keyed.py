enrich_orders: read the carts half as often

Symptom: Enrichment read 14.6M rows to turn 705,600 cart records into orders.
Evidence: The event log shows 18 full scans of the carts: six to find doubtful carts, five to pick the same few out again, and separate ones for counts, signup dates and buyers.
Fix: Passes over the carts are shared. Unknown users, unknown products and faults are found together, doubtful carts are saved once, counts are taken on the way, and one aggregation gives signup dates and buyers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1665 -> 1322 s, shuffle 1.75 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 449 -> 449 MB; at 6 GB of input CPU 6657 -> 5309 s, shuffle 16.06 -> 13.94 GB, spill 0.05 -> 0.04 GB, read 19.77 -> 14.41 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 981 -> 981 MB; with hot keys, at 1 GB of input CPU 1727 -> 1690 s, shuffle 1.68 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.23 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 449 -> 449 MB.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.session import materialize
+
 # A sieve has at most this many words of 64 bits, which tell a few million keys from the rest.
 SIEVE_WORDS = 2**18
 
@@ -50,17 +52,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], saved: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those whose key may be ``wanted`` and those whose key surely is not.
 
     A join that concerns few rows then has to move only the first part. The sieve is a Bloom filter of bounded
     size: more keys let more unwanted rows through, but none that is wanted is ever missed, and the rows of one
     key stay together. The keys must have the same types on both sides. As in ``lookup``, null is a key.
+    A ``saved`` filter is built once, in this call, instead of by every action that reads one of the parts.
     """
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = F.expr(f"pmod({digest}, {SIEVE_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    if saved:
+        words = materialize(words)
     marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
     return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)

@@ -74,3 +74,8 @@ def event_log(spark: SparkSession, folder: Path) -> Iterator[Callable[[str], lis
 def task_metrics(events: Callable[[str], list[dict]], group: str, name: str) -> list[int]:
     """One figure of every task in an ``event_log``."""
     return [task["Task Metrics"][group][name] for task in events("TaskEnd") if "Task Metrics" in task]
+
+
+def rows_read(events: Callable[[str], list[dict]]) -> int:
+    """How many rows the tasks in an ``event_log`` read from files, intermediate tables included."""
+    return sum(task_metrics(events, "Input Metrics", "Records Read"))

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.errors import InvalidInputError, RejectedRowsError
+from orderloom.operators.enrichment import enrich
 from orderloom.operators.upsampling import upsample
 from orderloom.plans.enrich import run_enrichment, run_upsampling
 from orderloom.schemas import ENRICHED_ORDERS
@@ -12,7 +13,7 @@ from orderloom.sources.inputs import raw_tables
 from orderloom.sources.snapshots import SnapshotStore
 from tests.builders import arrow_table, cart, in_file_order, product, read_records, user, write_tables
 from tests.compare import rows
-from tests.sessions import event_log, task_metrics
+from tests.sessions import event_log, rows_read, task_metrics
 
 USERS = [user(10, email="MIRA@shop.example"), user(11, "Jon", "Berg")]
 PRODUCTS = [product(100, "tools", 100.0, "Drill"), product(101, "garden", 25.0, "Rake")]
@@ -143,3 +144,53 @@ def test_upsampling_shuffles_templates_once(spark, raw, tmp_path, many_partition
         shuffled = sum(task_metrics(events, "Shuffle Write Metrics", "Shuffle Bytes Written"))
     assert in_file_order(f"{snapshot.path}/records", "template_order_id") == [200 - n // 3 for n in range(600)]
     assert shuffled < 1.5 * title_bytes
+
+
+def test_enrichment_passes_over_the_carts_fewer_than_ten_times(spark, raw, tmp_path):
+    carts = [*(cart(number, 10 + number % 2, RAKE) for number in range(1000)), cart(5, 11, DRILLS), cart(-1, 99, RAKE)]
+    inputs = raw(carts)
+    with event_log(spark, tmp_path / "events") as events:
+        snapshot = run_enrichment(spark, inputs, tmp_path)
+        assert rows_read(events) < 10 * len(carts)
+    assert snapshot.record_count() == 1000
+
+
+def test_null_repeated_and_mixed_up_ids_are_judged_by_cart(spark, raw, tmp_path, many_partitions):
+    carts = [
+        cart(1, 10, RAKE),
+        cart(None, 10, RAKE),
+        cart(2, None, RAKE),
+        cart(3, 10),
+        cart(4, 10) | {"products": None},
+        cart(5, 10, RAKE | {"id": None}),
+        cart(6, 10, RAKE),
+        cart(6, 10, RAKE | {"quantity": None}),
+        cart(7, RAKE["id"], RAKE),
+        cart(8, 10, RAKE | {"id": 10}),
+        cart(9, 11, DRILLS),
+        cart(1, 10, RAKE),
+        cart(10, 10, DRILLS),
+    ]
+    snapshot = run_enrichment(spark, raw(carts, [*USERS, user(None), user(10, "Later")]), tmp_path)
+    assert rows(snapshot.read(), "order_sequence", "order_id", "customer.name", "products.id") == [
+        (0, 1, "Mira Holt", [101, 101]),
+        (1, 9, "Jon Berg", [100]),
+        (2, 10, "Mira Holt", [100]),
+    ]
+    assert rows(snapshot.rejected("carts"), "seq", "cart_id", "reasons") == [
+        (1, None, ["null_cart_id"]),
+        (2, 2, ["unknown_user"]),
+        (3, 3, ["empty_basket"]),
+        (4, 4, ["empty_basket"]),
+        (5, 5, ["bad_line"]),
+        (6, 6, ["bad_line"]),
+        (7, 6, ["bad_line"]),
+        (8, 7, ["unknown_user"]),
+        (9, 8, ["unknown_product"]),
+    ]
+
+
+def test_no_carts_give_no_orders_and_no_rejects(raw):
+    inputs = raw([cart(1, 10, RAKE)])
+    documents, rejected = enrich(inputs["carts"].rows.where("seq < 0"), inputs["users"].rows, inputs["products"].rows)
+    assert rows(documents) == rows(rejected) == []
