@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.baskets import basket_faults, line_fields, total
@@ -18,6 +18,7 @@ from orderloom.functions.money import cents, discount_ratio, finite, line_discou
 from orderloom.functions.text import clean_email, email_domain, trimmed_name
 from orderloom.functions.utc import utc_date, utc_hour
 from orderloom.operators.keyed import first_per_key, repeated_keys, sieve
+from orderloom.operators.ordering import sort_by_sample
 from orderloom.operators.records import MALFORMED_FLAGS
 from orderloom.operators.scoring import score_customers
 from orderloom.schemas import NESTED_ORDER_KEYS, WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
@@ -98,10 +99,14 @@ def sorted_order_facts(documents: DataFrame) -> DataFrame:
 
     An order that came in one document is totalled where it lies. Only the lines of the others have to meet.
     """
-    repeated = materialize(repeated_keys(documents, ["order_id"]))
+    distinct = Observation()
+    repeated = materialize(repeated_keys(documents, ["order_id"], distinct))
     scattered, whole = sieve(documents, repeated, ["order_id"])
+    if repeated.isEmpty():
+        # Spark would read all documents to learn that the sieve passes none.
+        scattered = scattered.limit(0)
     totals = _document_totals(whole).unionByName(_order_totals(order_lines(scattered)))
-    return _completed(totals.orderBy("order_id"))
+    return _completed(sort_by_sample(totals, documents, ["order_id"], distinct.get["keys"]))
 
 
 def _order_totals(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:

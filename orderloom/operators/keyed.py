@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderloom.session import materialize
@@ -76,12 +76,15 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming).select(*stored.columns)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys: Sequence[str], distinct: Observation | None = None) -> DataFrame:
     """The non-null keys that occur more than once, with their number of ``copies``.
 
     A many-to-one join is sound when this is empty for its right side, a one-to-one join for both.
+    When the result is saved, ``distinct`` learns how many non-null ``keys`` there are, repeated or not.
     """
     counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("copies"))
+    if distinct is not None:
+        counted = counted.observe(distinct, F.count("*").alias("keys"))
     return counted.where("copies > 1")
 
 

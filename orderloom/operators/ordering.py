@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import lookup
-from orderloom.session import materialize
+from orderloom.session import materialize, task_count
 
 SortOrder = Sequence[Column | str]
 
 ROWS_PER_TASK = 1_000_000
 
 _SAMPLES_PER_SLICE = 100
+# Fewer rows than this are not worth a further task and file.
+_SMALLEST_SLICE = 50_000
 _SLICE = "_slice"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -74,6 +76,16 @@ def slice_number(rows: DataFrame, order: Sequence[str], size: int, slices: int)
     return F.aggregate(F.lit([2**power for power in reversed(range(slices.bit_length()))]), F.lit(0), advance)
 
 
+def sort_by_sample(rows: DataFrame, keys: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Sort ``size`` costly rows, which ``orderBy`` would compute twice, by ranges sampled from their cheap ``keys``.
+
+    Sampled ranges are uneven, so a large table gets at least two of them for each shuffle partition.
+    """
+    spark = rows.sparkSession
+    slices = max(tasks_for(spark, size), min(2 * task_count(spark), size // _SMALLEST_SLICE))
+    return rows.repartitionById(slices, slice_number(keys, order, size, slices)).sortWithinPartitions(*order)
+
+
 def running_sums(rows: DataFrame, order: SortOrder, sums: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of a non-null value over this row and all before it."""
     totals = {f"_before_{name}": F.sum(value) for name, value in sums.items()}

@@ -4,13 +4,14 @@ from datetime import date
 import pytest
 
 from orderloom.errors import InvalidInputError, RejectedRowsError
+from orderloom.operators.analytics import sorted_order_facts
 from orderloom.plans.shops import SHOPS_TABLE, run_shop_transformation
 from orderloom.plans.transform import CUSTOMER_TABLE, ORDER_TABLE, run_transformation
 from orderloom.sources.inputs import order_table
 from orderloom.sources.tables import read_table
 from tests.builders import AS_OF, document, in_file_order, line, local_path, write_tables
 from tests.compare import rows
-from tests.sessions import event_log, task_metrics
+from tests.sessions import event_log, rows_read, task_metrics
 
 
 @pytest.fixture
@@ -112,3 +113,24 @@ def test_only_the_lines_of_repeated_orders_are_shuffled(spark, transform, tmp_pa
         (7, 1, 61.0, 181, "toys") if number == 7 else (number, 1, 60.0, 180, "tools") for number in range(200)
     ]
     assert shuffled < 5 * len(documents)
+
+
+def test_orders_of_one_document_each_are_totalled_in_three_passes(spark, tmp_path, many_partitions):
+    documents = [document(number**3, 1, line(1)) for number in range(150, -150, -1)]
+    source = order_table(spark, write_tables(tmp_path / "tables", order_documents=documents))
+    with event_log(spark, tmp_path / "events") as events:
+        ids = [order.order_id for order in sorted_order_facts(source.rows).collect()]
+        assert rows_read(events) == 3 * len(documents)
+    assert ids == [number**3 for number in range(-149, 151)]
+
+
+def test_null_and_repeated_order_ids_leave_the_orders_sorted(transform, many_partitions):
+    snapshot = transform(*(document(order_id, 1, line(1, 1.0)) for order_id in (7, None, 2**62, 7, -3, None, 7)))
+    assert in_file_order(f"{snapshot.path}/{ORDER_TABLE}", "order_id") == [-3, 7, 2**62]
+    assert rows(snapshot.read(ORDER_TABLE), "order_id", "gross_amount") == [(-3, 1.0), (7, 3.0), (2**62, 1.0)]
+    assert rows(snapshot.rejected("documents"), "seq", "reasons") == [(1, ["null_order_id"]), (5, ["null_order_id"])]
+
+
+def test_only_rejected_documents_give_empty_tables(transform):
+    snapshot = transform(document(None, 1, line(1)), document(2, None, line(1)))
+    assert (snapshot.record_count(ORDER_TABLE), snapshot.record_count(CUSTOMER_TABLE)) == (0, 0)
