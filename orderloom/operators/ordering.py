@@ -130,7 +130,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 
 def _position_slices(rows: DataFrame, position: str, size: int) -> DataFrame:
     tasks = tasks_for(rows.sparkSession, size)
-    return rows.withColumn(_SLICE, F.expr(f"int({position} DIV {size // tasks + 1})")).repartitionById(tasks, _SLICE)
+    # A join would filter a nullable slice number, and could then not share the shuffle with other readers.
+    number = F.expr(f"zeroifnull(int({position} DIV {size // tasks + 1}))")
+    return rows.withColumn(_SLICE, number).repartitionById(tasks, _SLICE)
 
 
 def _range_slices(rows: DataFrame, order: SortOrder) -> DataFrame:

@@ -23,7 +23,8 @@ def upsample(templates: DataFrame, template_count: int, target_rows: int) -> Dat
     totals, shipping and signup dates are derived anew.
 
     Only the templates are shuffled, and only once. They are cut into runs of replicas and spread by
-    range, and each task then expands its runs in order. Signup dates are found from the ids alone.
+    range, and each task then expands its runs in order. Signup dates are found from the ids alone, which
+    are read once: the same shuffle of them serves to find the dates and to hand them back to the runs.
     """
     if target_rows <= 0:
         raise ValueError("The target row count must be positive.")
@@ -31,7 +32,8 @@ def upsample(templates: DataFrame, template_count: int, target_rows: int) -> Dat
     runs = _replica_runs(templates, per_template, target_rows)
 
     owners = runs.select("first_row", F.col("customer.id").alias("customer_id"))
-    signups = signup_dates(_expand(spread_by_position(owners, "first_row", target_rows), per_template, target_rows))
+    owners = spread_by_position(owners, "first_row", target_rows)
+    signups = signup_dates(_expand(owners, per_template, target_rows))
     dates = lookup(owners, signups, ["customer_id"]).select("first_row", "signup_date")
     replicas = _expand(join_by_position(runs, dates, "first_row", target_rows), per_template, target_rows).withColumns(
         {

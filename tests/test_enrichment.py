@@ -194,3 +194,10 @@ def test_no_carts_give_no_orders_and_no_rejects(raw):
     inputs = raw([cart(1, 10, RAKE)])
     documents, rejected = enrich(inputs["carts"].rows.where("seq < 0"), inputs["users"].rows, inputs["products"].rows)
     assert rows(documents) == rows(rejected) == []
+
+
+def test_upsampling_reads_the_templates_once_and_their_ids_once(spark, raw, tmp_path, many_partitions):
+    templates = run_enrichment(spark, raw([cart(number, 10 + number % 2, RAKE) for number in range(100)]), tmp_path)
+    with event_log(spark, tmp_path / "events") as events:
+        assert len(rows(upsample(templates.read(), 100, 300))) == 300
+        assert rows_read(events) == 2 * 100
